@@ -51,10 +51,14 @@ def _tally(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
+def _collect(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The sorted `items` of groups that are known to be small. Lists do not shrink before a shuffle."""
+    return rows.repartition(*group).groupBy(*group).agg(F.expr("sort_array(collect_list(item)) AS items"))
+
+
 def _pairs_in_small_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return (
-        rows.groupBy(*group)
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        _collect(rows, group)
         .selectExpr("items", "posexplode(items) AS (place, a)")
         .selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b")
     )
@@ -95,31 +99,34 @@ def frequent_sets(rows: DataFrame, group: Sequence[str], item: str, min_count: i
     most (mean group size / share) of those, however large the data.
     """
     pairs = materialize(count_together(rows, group, item, min_count))
-    partners = materialize(
-        pairs.selectExpr("inline(array(struct(a AS item, b AS later), struct(b AS item, NULL AS later)))")
-        .groupBy("item")
-        .agg(F.collect_list("later").alias("partners"))
-    )
+    partners = materialize(_later_partners(pairs))
 
     def grow(sets: DataFrame) -> DataFrame:
         extended = join_dimension(sets.selectExpr("*", "explode(tail) AS item"), partners, "item")
-        tail = "filter(tail, later -> later > item AND array_contains(partners, later)) AS tail"
-        return extended.selectExpr("array_append(items, item) AS items", tail, "together")
+        return extended.selectExpr("array_append(items, item) AS items", "array_intersect(partners, tail) AS tail", "together")
 
     def total_by(sets: DataFrame, *columns: str) -> DataFrame:
         return sets.groupBy(*columns).agg(F.sum("together").alias("together"))
 
-    empty_sets = (
-        join_dimension(rows.select(*group, F.col(item).alias("item")), partners.select("item"), "item")
-        .groupBy(*group)
-        .agg(F.expr("sort_array(collect_list(item)) AS tail"))
-        .where("size(tail) > 2")
-        .selectExpr("slice(tail, 1, 0) AS items", "tail", "1L AS together")
-    )
+    paired = join_dimension(rows.select(*group, F.col(item).alias("item")), partners.select("item"), "item")
+    groups = _collect(paired, group).where("size(items) > 2")
+    open_sets = grow(grow(groups.selectExpr("slice(items, 1, 0) AS items", "items AS tail", "1L AS together")))
     found = [pairs.selectExpr("array(a, b) AS items", "together")]
-    open_sets = grow(grow(total_by(empty_sets, "items", "tail")))
     while not found[-1].isEmpty():
         candidates = materialize(total_by(grow(open_sets), "items", "tail"))
         found.append(materialize(total_by(candidates, "items").where(f"together >= {min_count}")))
         open_sets = join_dimension(candidates, found[-1].select("items"), "items", "left_semi")
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, found).withColumn("items", F.sort_array("items"))
+
+
+def _later_partners(pairs: DataFrame) -> DataFrame:
+    """Each item's `partners` that come after it, when items with few pairs come first.
+
+    That order keeps the lists short: an item that pairs with everything has nothing after it.
+    """
+    both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    return (
+        with_item_counts(both_ways, both_ways.groupBy("a").count())
+        .groupBy(F.col("a").alias("item"))
+        .agg(F.expr("collect_list(b) FILTER (WHERE count_a < count_b OR count_a = count_b AND a < b) AS partners"))
+    )

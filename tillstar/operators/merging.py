@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from tillstar.schema import LOT, TableSpec
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch, which must be unique by key, and the stored rows that it does not replace."""
-    untouched = stored.join(batch.select(*key), list(key), "left_anti")
-    return batch.select(stored.columns).unionByName(untouched)
-
-
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by the SQL expressions `order`, null being smallest.
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Spark gives a task at least this much of a file, so smaller inputs leave cores idle.
-_SMALLEST_SPLIT_BYTES = 2 * 1024 * 1024
+_MEGABYTE = 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,7 +19,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly row work. A large one is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a Parquet table out to all cores, if Spark would leave its rows to only a few.
+
+    Spark gives a task several megabytes of a file, which is a lot of rows to clean. A large table
+    is left alone, and so is one too small to repay the shuffle.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if _MEGABYTE / 2 < estimated_bytes(table) < cores * 2 * _MEGABYTE:
+        return table.repartition(cores, F.col("_metadata.row_index"))
+    return table

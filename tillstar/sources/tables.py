@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.merging import keep_greatest, upsert
+from tillstar.operators.merging import keep_greatest
 from tillstar.sources.files import Location
-from tillstar.sources.scratch import materialize
 
 UNPARTITIONED = "'all'"
 BY_MONTH = "trunc(date_id, 'month')"
 BY_DAY = "date_id"
 
+_BEFORE_ANY_DELIVERY = -(2**63)
+
 Marks = Mapping[str, object]
 
 
@@ -68,8 +69,11 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong to."""
-        touched = rows.select(F.expr(self._current().partitioning).alias("part")).distinct()
-        return [row[0] for row in touched.select(F.col("part").cast("string")).collect()]
+        partitioning = self._current().partitioning
+        if partitioning == UNPARTITIONED:
+            return ["all"]
+        touched = rows.selectExpr(f"{partitioning} AS part").distinct().selectExpr("string(part)")
+        return sorted(row[0] for row in touched.collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that does not exist yet has none."""
@@ -88,7 +92,12 @@ class Table:
     ) -> None:
         """Replace the whole table, or the given partitions, by the rows."""
         base = self._current()
-        self._replace(base, rows, base.writes if partitions is None else partitions, marks)
+        replaced = base.writes if partitions is None else partitions
+        kept = {part: writes for part, writes in base.writes.items() if part not in replaced}
+        written = self._write(base, rows)
+        if strays := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
+        self._publish(base, kept | written, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows whose keys are known to be new."""
@@ -97,15 +106,15 @@ class Table:
         grown = {part: base.writes.get(part, []) + writes for part, writes in added.items()}
         self._publish(base, base.writes | grown, marks)
 
-    def upsert(self, rows: DataFrame, latest_by: str | None = None, marks: Marks | None = None) -> list[str]:
+    def upsert(self, rows: DataFrame, latest_by: str = "0", marks: Marks | None = None) -> list[str]:
         """Insert or replace rows by key, and return the partitions touched.
 
-        If a key may come more than once, `latest_by` names the column whose greatest value wins.
+        A key may come once per delivery if `latest_by` names the integer column that orders them.
         """
         base, touched = self._current(), self.partitions_of(rows)
-        if latest_by:
-            rows = materialize(keep_greatest(rows.select(*self.schema.names, latest_by), self.key, [latest_by]))
-        self._replace(base, upsert(self._read(base, touched), rows, self.key), touched, marks)
+        stored = self._read(base, touched).withColumn("_delivery", F.lit(_BEFORE_ANY_DELIVERY))
+        rivals = stored.unionByName(rows.selectExpr(*self.schema.names, f"{latest_by} AS _delivery"))
+        self._merge(base, rivals, ["_delivery"], touched, marks)
         return touched
 
     def upsert_greatest(self, rows: DataFrame, order: Sequence[str]) -> list[str]:
@@ -114,8 +123,8 @@ class Table:
         The outcome is the same in whatever order, and however often, rows are sent.
         """
         base, touched = self._current(), self.partitions_of(rows)
-        rivals = self._read(base, touched).unionByName(rows.select(self.schema.names))
-        self._replace(base, keep_greatest(rivals, self.key, order), touched)
+        best_sent = keep_greatest(rows.select(self.schema.names), self.key, order)
+        self._merge(base, self._read(base, touched).unionByName(best_sent), order, touched)
         return touched
 
     @contextmanager
@@ -157,24 +166,26 @@ class Table:
             return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
         return spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, base: _Version, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, base: _Version, rows: DataFrame, clustered: bool = False) -> dict[str, list[str]]:
         write = uuid.uuid4().hex
         folder = self.location / "rows" / write
-        rows = rows.select(self.schema.names).to(self.schema).withColumn("part", F.expr(base.partitioning))
-        if base.partitioning != UNPARTITIONED:
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        rows = rows.selectExpr(*typed, f"{base.partitioning} AS part")
+        if base.partitioning != UNPARTITIONED and not clustered:
             # Gives each partition few files, yet spreads a large one over as many tasks as it needs.
             rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(folder.uri)
         return {name.removeprefix("part="): [write] for name in folder.names()}
 
-    def _replace(
-        self, base: _Version, rows: DataFrame, partitions: Collection[str], marks: Marks | None = None
+    def _merge(
+        self, base: _Version, rivals: DataFrame, order: Sequence[str], touched: list[str], marks: Marks | None = None
     ) -> None:
-        kept = {part: writes for part, writes in base.writes.items() if part not in partitions}
-        written = self._write(base, rows)
-        if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
-        self._publish(base, kept | written, marks)
+        if base.partitioning != UNPARTITIONED:
+            # One shuffle does for two: key ranges of even size bring the versions of a row together,
+            # and leave each task only a partition or two to write.
+            rivals = rivals.repartitionByRange(*self.key)
+        written = self._write(base, keep_greatest(rivals, self.key, order), clustered=True) if touched else {}
+        self._publish(base, base.writes | written, marks)
 
     def _publish(self, base: _Version, writes: dict[str, list[str]], marks: Marks | None = None) -> None:
         version = _Version(base.number + 1, base.partitioning, writes, {**base.marks, **(marks or {})})
