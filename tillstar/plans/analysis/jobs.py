@@ -1,177 +1,177 @@
-"""The analyses over a folder of Parquet extracts."""
+"""The analyses over a warehouse or a folder of Parquet extracts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.analysis import baskets, customers, demand, estimates, products, stores
-from tillstar.sources.dataset import Dataset
+from tillstar.sources.dataset import open_star
 from tillstar.sources.scratch import scratch_location
 
 
 def store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per store, with rolling and year-to-date totals."""
-    return stores.revenue_trend(Dataset(spark, data_dir).sales)
+    return stores.revenue_trend(open_star(spark, data_dir).sales)
 
 
 def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional growth with store openings and closures taken out."""
-    data = Dataset(spark, data_dir)
-    return stores.like_for_like_growth(data.sales, data.stores)
+    star = open_star(spark, data_dir)
+    return stores.like_for_like_growth(star.sales, star.stores)
 
 
 def revenue_per_square_metre(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each store makes of its floor area, beside its region."""
-    data = Dataset(spark, data_dir)
-    return stores.revenue_per_square_metre(data.sales, data.stores)
+    star = open_star(spark, data_dir)
+    return stores.revenue_per_square_metre(star.sales, star.stores)
 
 
 def store_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times that a store sold nothing for seven days or longer."""
-    return stores.sales_gaps(Dataset(spark, data_dir).sales)
+    return stores.sales_gaps(open_star(spark, data_dir).sales)
 
 
 def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a store took unusually much or little."""
-    return stores.revenue_anomalies(Dataset(spark, data_dir).sales)
+    return stores.revenue_anomalies(open_star(spark, data_dir).sales)
 
 
 def list_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the amounts paid stray from the catalogue, by store and month."""
-    data = Dataset(spark, data_dir)
-    return stores.list_price_gap(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return stores.list_price_gap(star.sales, star.products)
 
 
 def store_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stores serve the same customers."""
-    return stores.customer_overlap(Dataset(spark, data_dir).sales)
+    return stores.customer_overlap(open_star(spark, data_dir).sales)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's place and class in the ABC analysis of revenue."""
-    data = Dataset(spark, data_dir)
-    return products.abc_classes(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return products.abc_classes(star.sales, star.products)
 
 
 def supplier_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category's yearly revenue divides among its suppliers."""
-    data = Dataset(spark, data_dir)
-    return products.supplier_share(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return products.supplier_share(star.sales, star.products)
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each category's revenue moved from one year to the next."""
-    data = Dataset(spark, data_dir)
-    return products.price_volume_bridge(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return products.price_volume_bridge(star.sales, star.products)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's elasticity of quantity to unit price."""
-    data = Dataset(spark, data_dir)
-    return products.price_elasticity(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return products.price_elasticity(star.sales, star.products)
 
 
 def product_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's repeat buyers and the time between their purchases."""
-    return products.repurchase(Dataset(spark, data_dir).sales)
+    return products.repurchase(open_star(spark, data_dir).sales)
 
 
 def category_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories have their good and bad days together."""
-    data = Dataset(spark, data_dir)
-    return demand.category_correlation(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return demand.category_correlation(star.sales, star.products)
 
 
 def category_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's seasonal index for every month of the year."""
-    data = Dataset(spark, data_dir)
-    return demand.seasonal_index(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return demand.seasonal_index(star.sales, star.products)
 
 
 def seasonal_stock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week's cover plus safety stock, per product and month of the year."""
-    return demand.stock_targets(Dataset(spark, data_dir).sales)
+    return demand.stock_targets(open_star(spark, data_dir).sales)
 
 
 def product_baseline_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's level of demand, comparable whenever it was on sale."""
-    data = Dataset(spark, data_dir)
-    return demand.baseline_demand(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return demand.baseline_demand(star.sales, star.products)
 
 
 def segment_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each kind of customer spends their money."""
-    data = Dataset(spark, data_dir)
-    return customers.segment_category_spend(data.sales, data.customers, data.products)
+    star = open_star(spark, data_dir)
+    return customers.segment_category_spend(star.sales, star.customers, star.products)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's recency, frequency and monetary quintile."""
-    return customers.rfm_scores(Dataset(spark, data_dir).sales)
+    return customers.rfm_scores(open_star(spark, data_dir).sales)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and value to date of the customers won in each month."""
-    return customers.cohort_retention(Dataset(spark, data_dir).sales)
+    return customers.cohort_retention(open_star(spark, data_dir).sales)
 
 
 def customer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the active customer base turns over from month to month."""
-    return customers.lifecycle(Dataset(spark, data_dir).sales)
+    return customers.lifecycle(open_star(spark, data_dir).sales)
 
 
 def basket_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and extremes of basket value, by customer category and year."""
-    data = Dataset(spark, data_dir)
-    return customers.basket_value_percentiles(data.sales, data.customers)
+    star = open_star(spark, data_dir)
+    return customers.basket_value_percentiles(star.sales, star.customers)
 
 
 def lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers of twenty products or more who have half their range in common."""
-    return customers.lookalikes(Dataset(spark, data_dir).sales)
+    return customers.lookalikes(open_star(spark, data_dir).sales)
 
 
 def winback_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the regulars who have been away for over 180 days, and return them."""
-    data = Dataset(spark, data_dir)
-    audience = customers.winback_audience(data.sales, data.customers, data.products)
+    star = open_star(spark, data_dir)
+    audience = customers.winback_audience(star.sales, star.customers, star.products)
     return customers.export_audience(audience, scratch_location(spark, "audience"))
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Association rules between two products."""
-    return baskets.product_pairs(Dataset(spark, data_dir).sales)
+    return baskets.product_pairs(open_star(spark, data_dir).sales)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets of the baskets."""
-    return baskets.frequent_product_sets(Dataset(spark, data_dir).sales)
+    return baskets.frequent_product_sets(open_star(spark, data_dir).sales)
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of products that belong on the same shelf."""
-    return baskets.product_families(Dataset(spark, data_dir).sales)
+    return baskets.product_families(open_star(spark, data_dir).sales)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch each store's customers by month, and count buyers at four grains from the sketches."""
-    sales = Dataset(spark, data_dir).sales
+    sales = open_star(spark, data_dir).sales
     sketches = estimates.write_customer_sketches(sales, scratch_location(spark, "sketches"))
     return estimates.distinct_customers(sketches.read())
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's approximate 50th, 90th and 99th percentile of basket value."""
-    return estimates.basket_quantiles(Dataset(spark, data_dir).sales)
+    return estimates.basket_quantiles(open_star(spark, data_dir).sales)
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make up half a percent or more of a year's sales rows."""
-    return estimates.frequent_products(Dataset(spark, data_dir).sales)
+    return estimates.frequent_products(open_star(spark, data_dir).sales)
 
 
 def sample_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sample of one visit in ten, and scale its revenue up to each year's."""
-    sales = Dataset(spark, data_dir).sales
+    sales = open_star(spark, data_dir).sales
     sample = estimates.write_visit_sample(sales, scratch_location(spark, "sample"))
     return estimates.revenue_from_sample(sales, sample.read())

@@ -80,8 +80,7 @@ class ResumableLoad:
     def _complete(self, run: str) -> Iterator[Progress]:
         table, audit, lots = self.warehouse.table(self.spec), self.warehouse.audit(self.spec), self._lots(run)
         staged = self.warehouse.spark.read.parquet((self.folder / run / "verdicts").uri)
-        if not audit.rejected(run).exists():
-            audit.quarantine(run, staged)
+        if not audit.rejected(run).exists() and audit.quarantine(run, staged):
             yield Progress(lots, QUARANTINED)
         if table.marks.get("resumable_run") != run:
             table.upsert(passed(staged), latest_by=LOT, marks={"resumable_run": run})

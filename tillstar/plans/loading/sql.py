@@ -10,7 +10,7 @@ _CALENDAR_DAYS = "(SELECT *, month(date_id)::INT AS mois_num FROM accepted_temps
 def _merged(stored: str, accepted: str, key: str) -> str:
     return f"""(
         SELECT * EXCLUDE lot FROM (FROM {stored} UNION ALL BY NAME FROM {accepted})
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY lot DESC NULLS LAST) = 1)"""
+        QUALIFY lot IS NOT DISTINCT FROM max(lot) OVER (PARTITION BY {key}))"""
 
 
 _SALES = _merged("fact_ventes", "accepted_ventes", SALES_KEY)

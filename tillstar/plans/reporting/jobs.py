@@ -1,117 +1,117 @@
-"""The reports, key figures and exports over a folder of Parquet extracts."""
+"""The reports, key figures and exports over a warehouse or a folder of Parquet extracts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.reporting import kpis, publishing, reports
-from tillstar.sources.dataset import Dataset
+from tillstar.sources.dataset import open_star
 from tillstar.sources.scratch import scratch_location
 
 
 def top_product_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest revenues that a product name made in a month."""
-    data = Dataset(spark, data_dir)
-    return reports.top_product_months(data.sales, data.products, data.calendar)
+    star = open_star(spark, data_dir)
+    return reports.top_product_months(star.sales, star.products, star.calendar)
 
 
 def customer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers there are per category and age band."""
-    return reports.customer_mix(Dataset(spark, data_dir).customers)
+    return reports.customer_mix(open_star(spark, data_dir).customers)
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions by the revenue of their stores."""
-    data = Dataset(spark, data_dir)
-    return reports.revenue_by_region(data.sales, data.stores)
+    star = open_star(spark, data_dir)
+    return reports.revenue_by_region(star.sales, star.stores)
 
 
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per category and month name, months in alphabetical order."""
-    data = Dataset(spark, data_dir)
-    return reports.category_seasonality(data.sales, data.products, data.calendar)
+    star = open_star(spark, data_dir)
+    return reports.category_seasonality(star.sales, star.products, star.calendar)
 
 
 def category_seasonality_calendar_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per category and month name, from January to December."""
-    data = Dataset(spark, data_dir)
-    return reports.category_seasonality_calendar_order(data.sales, data.products, data.calendar)
+    star = open_star(spark, data_dir)
+    return reports.category_seasonality_calendar_order(star.sales, star.products, star.calendar)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue month after month."""
-    data = Dataset(spark, data_dir)
-    return reports.monthly_revenue(data.sales, data.calendar)
+    star = open_star(spark, data_dir)
+    return reports.monthly_revenue(star.sales, star.calendar)
 
 
 def purchases_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product categories by their number of sales rows."""
-    data = Dataset(spark, data_dir)
-    return reports.purchases_by_category(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return reports.purchases_by_category(star.sales, star.products)
 
 
 def revenue_by_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the month by their revenue."""
-    data = Dataset(spark, data_dir)
-    return reports.revenue_by_day_of_month(data.sales, data.calendar)
+    star = open_star(spark, data_dir)
+    return reports.revenue_by_day_of_month(star.sales, star.calendar)
 
 
 def store_list_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores by what their sales are worth at today's catalogue prices."""
-    data = Dataset(spark, data_dir)
-    return reports.store_list_revenue(data.sales, data.products, data.stores)
+    star = open_star(spark, data_dir)
+    return reports.store_list_revenue(star.sales, star.products, star.stores)
 
 
 def export_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales with all their attributes, by month, and read the export back."""
-    return publishing.export_wide_sales(Dataset(spark, data_dir), scratch_location(spark, "export")).read()
+    return publishing.export_wide_sales(open_star(spark, data_dir), scratch_location(spark, "export")).read()
 
 
 def sales_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units at twelve grains of time, store and category."""
-    data = Dataset(spark, data_dir)
-    return kpis.sales_by_grain(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return kpis.sales_by_grain(star.sales, star.products)
 
 
 def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits per active month."""
-    return kpis.purchase_frequency(Dataset(spark, data_dir).sales)
+    return kpis.purchase_frequency(open_star(spark, data_dir).sales)
 
 
 def average_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per visit for the chain and for each store, customer and month."""
-    return kpis.average_basket(Dataset(spark, data_dir).sales)
+    return kpis.average_basket(open_star(spark, data_dir).sales)
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month and year-on-year growth of revenue."""
-    return kpis.revenue_growth(Dataset(spark, data_dir).sales)
+    return kpis.revenue_growth(open_star(spark, data_dir).sales)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue and the ten with the least."""
-    data = Dataset(spark, data_dir)
-    return kpis.product_performance(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return kpis.product_performance(star.sales, star.products)
 
 
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's revenue and rank."""
-    data = Dataset(spark, data_dir)
-    return kpis.store_performance(data.sales, data.stores)
+    star = open_star(spark, data_dir)
+    return kpis.store_performance(star.sales, star.stores)
 
 
 def monthly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A top ten of product names for every month."""
-    data = Dataset(spark, data_dir)
-    return kpis.monthly_top_products(data.sales, data.products)
+    star = open_star(spark, data_dir)
+    return kpis.monthly_top_products(star.sales, star.products)
 
 
 def best_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best days of each store and year."""
-    return kpis.best_sales_days(Dataset(spark, data_dir).sales)
+    return kpis.best_sales_days(open_star(spark, data_dir).sales)
 
 
 def weekly_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's revenue, units and visits by ISO week."""
-    data = Dataset(spark, data_dir)
-    return kpis.weekly_region_revenue(data.sales, data.stores)
+    star = open_star(spark, data_dir)
+    return kpis.weekly_region_revenue(star.sales, star.stores)

@@ -49,12 +49,13 @@ class AuditTrail:
     def processed(self, run: str) -> Location:
         return self.folder / "processed" / run
 
-    def quarantine(self, run: str, screened: DataFrame) -> None:
-        """Write the rows that have a reason, as they were sent. Writes nothing if there are none."""
-        rejects = screened.where("reasons IS NOT NULL")
-        if not rejects.isEmpty():
-            rows = rejects.select("raw.*", "reasons", *self._extra_columns(screened))
-            self.rejected(run).create(lambda draft: _write_by_lot(rows, draft))
+    def quarantine(self, run: str, screened: DataFrame) -> bool:
+        """Write the rows that have a reason, as they were sent, if there are any. Says if there were."""
+        rejects = screened.where("reasons IS NOT NULL").select("raw.*", "reasons", *self._extra_columns(screened))
+        if rejects.isEmpty():
+            return False
+        self.rejected(run).create(lambda draft: _write_by_lot(rejects, draft))
+        return True
 
     def archive(self, run: str, accepted: DataFrame, lots: Collection[int] = ()) -> None:
         """Write accepted rows as they are stored. Each of `lots` gets a file even if it has none."""

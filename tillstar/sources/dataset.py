@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.sizing import spread
 from tillstar.schema import TABLES, TableSpec
 from tillstar.sources.star import Star
+from tillstar.sources.warehouse import Warehouse
 
 
 class Dataset(Star):
@@ -34,3 +35,9 @@ class Dataset(Star):
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def open_star(spark: SparkSession, folder: str | os.PathLike) -> Star:
+    """The five tables in a folder, be it a warehouse or a set of Parquet extracts."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.exists() else Dataset(spark, folder)

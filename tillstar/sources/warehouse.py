@@ -37,6 +37,9 @@ class Warehouse(Star):
         warehouse.create(source, specs)
         return warehouse
 
+    def exists(self) -> bool:
+        return self.table(SALES).exists()
+
     def create(self, source: Star | None = None, specs: tuple[TableSpec, ...] = TABLES) -> list[str]:
         """Create the tables that are absent, filled from `source` if given. Returns their names."""
 
