@@ -1,22 +1,65 @@
-"""Joins from many rows to the one row that describes their key."""
+"""Joins from many rows to the few that describe their key.
+
+Nothing is broadcast without a check of its size, and no key, however hot, is left to one task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.sizing import fits_broadcast
 
+# A key that is not among so many most frequent ones holds only a sliver of the rows.
+HOT_KEYS = 1000
+_SAMPLE_SHARE = 0.01
+
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join every fact to a stored table that is unique by `key`.
+    """`join_dimensions` for a single one."""
+    return join_dimensions(facts, {key: dimension}, how)
+
+
+def join_dimensions(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Join row-level facts to stored tables, each on the column that it is listed under.
+
+    A table that passes the size check is broadcast. The others are joined first, while the rows
+    are still narrow, by a shuffle in which the hot keys that a sample reveals are salted.
+    """
+    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    hot = _sample_hot_keys(facts, large) if large and not facts.isStreaming else []
+    for key in large:
+        facts = join_salted(facts, dimensions[key], [key], how, hot)
+    for key in dimensions:
+        if key not in large:
+            facts = facts.join(F.broadcast(dimensions[key]), key, how)
+    return facts
+
+
+def hottest(counts: DataFrame, key_hash: Column, count: str) -> list[int]:
+    """From counted keys, the hashes of the most frequent, for `join_salted`."""
+    return [row[0] for row in counts.orderBy(F.desc(count)).limit(HOT_KEYS).select(key_hash).collect()]
+
+
+def _sample_hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    hashes = facts.sample(_SAMPLE_SHARE, seed=0).select(F.explode(F.array(*map(F.xxhash64, keys))).alias("hash"))
+    return hottest(hashes.groupBy("hash").count().where("count >= 10"), F.col("hash"), "count")
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the keys whose `xxhash64` is in `hot`.
 
-    A dimension that passes the size check is broadcast. A larger one is joined by shuffle, where
-    adaptive execution splits the partition of a hot key over many tasks.
+    A hot row's salt is the number of the partition that it comes from, and the lookup's hot rows
+    are repeated for every salt. Unlike a hash of the row, that parts even identical copies; unlike
+    a random number, it is the same when a lost task is run again.
     """
-    return facts.join(F.broadcast(dimension) if fits_broadcast(dimension) else dimension, key, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    rows = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
+    lookup = lookup.selectExpr("*", f"explode(if({is_hot}, sequence(0, {salts - 1}), array(0))) AS _salt")
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def sum_through(
@@ -38,7 +81,7 @@ def sum_through(
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a summary of their group, null being a group like any other.
+    """Join rows that are already aggregated to a summary of their group, null being a group like any other.
 
     Null-safe keys also make Spark shuffle the summary anew rather than join it where it was
     aggregated, and only then can adaptive execution split a hot group.

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import cleaning
-from tillstar.operators.joins import join_dimension
+from tillstar.operators.joins import hottest, join_dimensions, join_salted
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.schema import LOT, Field, TableSpec
 from tillstar.sources.scratch import materialize
 
@@ -129,23 +130,20 @@ def check_references(screened: DataFrame, known_keys: KnownKeys) -> DataFrame:
     `lot` column, a key counts from that lot on, or from the start where the lot is null. The added
     column `unknown` lists the failed references of every row, well-formed or not.
     """
-    rows, faults = screened, []
-    for column in sorted(known_keys):
-        keys = known_keys[column]
+    markers, faults = {}, []
+    for column, keys in sorted(known_keys.items()):
         dated = LOT in keys.columns
-        marker = f"struct({LOT})" if dated else "true"
-        rows = join_dimension(rows, keys.selectExpr(column, f"{marker} AS _known_{column}"), column, "left")
+        markers[column] = keys.selectExpr(column, f"{f'struct({LOT})' if dated else 'true'} AS _known_{column}")
         too_early = f" OR _known_{column}.{LOT} > {LOT}" if dated else ""
         faults.append(F.expr(f"CASE WHEN _known_{column} IS NULL{too_early} THEN 'unknown:{column}' END"))
-    rows = rows.withColumn("unknown", F.concat_ws(",", *faults)).drop(*[f"_known_{c}" for c in known_keys])
+    rows = join_dimensions(screened, markers, "left").withColumn("unknown", F.concat_ws(",", *faults))
+    rows = rows.drop(*[f"_known_{column}" for column in markers])
     return reject(rows, F.expr("unknown != ''"), ORPHANED, F.col("unknown"))
 
 
 def with_references(rows: DataFrame, known_keys: KnownKeys) -> DataFrame:
     """Only the cleaned rows whose references all exist."""
-    for column, keys in known_keys.items():
-        rows = join_dimension(rows, keys, column, "left_semi")
-    return rows
+    return join_dimensions(rows, known_keys, "left_semi")
 
 
 def valid_rows(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys) -> DataFrame:
@@ -167,7 +165,10 @@ def reject_duplicates(rows: DataFrame, rivals: DataFrame, within: Sequence[str])
     that was sent a billion times is never gathered in one task.
     """
     repeated = materialize(rivals.groupBy(*within).agg(F.expr("count(*) AS _copies")).where("_copies > 1"))
-    flagged = rows.join(repeated, list(within), "left")
+    if fits_broadcast(repeated):
+        flagged = rows.join(F.broadcast(repeated), list(within), "left")
+    else:
+        flagged = join_salted(rows, repeated, within, "left", hottest(repeated, F.xxhash64(*within), "_copies"))
     return reject(flagged, F.expr("_copies IS NOT NULL"), DUPLICATED, F.lit("duplicate")).drop("_copies")
 
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import join_summary
+from tillstar.operators.joins import join_dimension, join_summary
 from tillstar.operators.ranking import running_totals
 from tillstar.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ def _at_least(share: Fraction, whole: str) -> str:
 def _rarest_first(rows: DataFrame, min_size: int) -> DataFrame:
     """Each row with its item's number of `owners`, its `place` in its set and the set's `size`."""
     rows = materialize(rows)
-    counted = join_summary(rows, rows.groupBy("item").agg(F.count("*").alias("owners")), ["item"])
+    counted = join_dimension(rows, materialize(rows.groupBy("item").agg(F.count("*").alias("owners"))), "item")
     ranked = running_totals(counted.withColumn("n", F.lit(1)), ["owners", "item"], ["n"], by=["owner"])
     return ranked.where(f"n_total >= {min_size}").selectExpr(
         "owner", "item", "owners", "n_before + 1 AS place", "n_total AS size"

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import ratio, row_count
 from tillstar.operators.components import connected_components
 from tillstar.operators.cooccurrence import count_together, frequent_sets, with_item_counts
-from tillstar.operators.joins import join_dimension, join_summary
+from tillstar.operators.joins import join_summary
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.schema import VISIT
 from tillstar.sources.scratch import materialize
 
@@ -22,8 +23,11 @@ def visits_per_product(sales: DataFrame) -> DataFrame:
 
 
 def _without_rare_products(sales: DataFrame, counts: DataFrame, min_visits: int) -> DataFrame:
-    """A product that is in too few visits by itself cannot be in enough of them with others."""
-    return join_dimension(sales, counts.where(F.col("visits") >= min_visits), "produit_id", "left_semi")
+    """Leave out products that are in too few visits to be in any pair, if that needs no shuffle."""
+    common = counts.where(F.col("visits") >= min_visits)
+    if not fits_broadcast(common):
+        common = materialize(common)
+    return sales.join(F.broadcast(common), "produit_id", "left_semi") if fits_broadcast(common) else sales
 
 
 def bought_together(sales: DataFrame, counts: DataFrame, min_visits: int) -> DataFrame:

@@ -119,7 +119,7 @@ def lifecycle(sales: DataFrame) -> DataFrame:
 def basket_value_percentiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact percentiles of basket value per customer category and year."""
     group = ["categorie_client", "annee"]
-    values = join_dimension(baskets(sales), customers.select("client_id", "categorie_client"), "client_id")
+    values = baskets(sales).join(customers.select("client_id", "categorie_client"), "client_id")
     return (
         value_counts(values.withColumn("annee", F.year("date_id")), group, "revenue")
         .groupBy(*group)
@@ -149,7 +149,7 @@ def winback_audience(
         .agg(row_count("dates"), F.max("date_id").alias("last_purchase"), money_sum("revenue"))
         .where((F.col("dates") >= min_dates) & (F.datediff(latest_day(sales), "last_purchase") > away_days))
     )
-    audience = materialize(join_dimension(lapsed, customers.select("client_id", "nom"), "client_id"))
+    audience = materialize(lapsed.join(customers.select("client_id", "nom"), "client_id"))
     theirs = join_dimension(sales, audience.select("client_id"), "client_id", "left_semi")
     stores = (
         theirs.select(*VISIT)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.measures import ratio, row_count, unit_sum
-from tillstar.operators.joins import join_dimension, join_summary, sum_through
+from tillstar.operators.joins import join_summary, sum_through
 from tillstar.sources.scratch import materialize
 
 # Sums of squares are kept as whole numbers, so that a constant series has a variance of exactly 0.
@@ -117,7 +117,7 @@ def baseline_demand(sales: DataFrame, products: DataFrame, iterations: int = 10)
     exposure, so the iteration runs on those spans, whose number the calendar bounds.
     """
     monthly = sales.where("quantite > 0").groupBy("produit_id", month_start()).agg(unit_sum())
-    monthly = materialize(join_dimension(monthly, products.select("produit_id", "categorie"), "produit_id"))
+    monthly = materialize(monthly.join(products.select("produit_id", "categorie"), "produit_id"))
     lives = monthly.groupBy("categorie", "produit_id").agg(
         F.min("month_start").alias("since"), F.max("month_start").alias("until"), unit_sum("units")
     )

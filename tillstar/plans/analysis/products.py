@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import MONEY, money_sum, ratio, row_count, unit_sum
-from tillstar.operators.joins import join_dimension, join_summary, sum_through
+from tillstar.operators.joins import join_summary, sum_through
 from tillstar.operators.ranking import percentiles, running_totals, value_counts
 from tillstar.operators.rollups import catalogue_revenue
 from tillstar.sources.scratch import materialize
@@ -67,7 +67,7 @@ def price_volume_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     return (
-        join_dimension(side_by_side, products.select("produit_id", "categorie"), "produit_id")
+        side_by_side.join(products.select("produit_id", "categorie"), "produit_id")
         .groupBy("categorie", "annee")
         .agg(
             money_sum("if(this_units IS NULL, 0, last_revenue)", "kept_previous"),

@@ -43,7 +43,7 @@ def like_for_like_growth(sales: DataFrame, stores: DataFrame) -> DataFrame:
         .where("previous IS NOT NULL")
     )
     return (
-        join_dimension(comparable, stores.select("magasin_id", "region"), "magasin_id")
+        comparable.join(stores.select("magasin_id", "region"), "magasin_id")
         .groupBy("region", "month_start")
         .agg(row_count("stores"), money_sum("revenue"), money_sum("previous", "previous_revenue"))
         .withColumn("growth", ratio("revenue - previous_revenue", "previous_revenue"))
@@ -59,7 +59,7 @@ def revenue_per_square_metre(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
     areas = stores.selectExpr("magasin_id", "region", "CASE WHEN surface_m2 > 0 THEN surface_m2 END AS area")
     region = Window.partitionBy("region", "annee")
-    densities = join_dimension(years, areas, "magasin_id").withColumns(
+    densities = years.join(areas, "magasin_id").withColumns(
         {
             "revenue_per_m2": ratio("revenue", "area"),
             "region_revenue": F.sum(F.when(F.isnotnull("area"), F.col("revenue"))).over(region),

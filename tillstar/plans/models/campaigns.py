@@ -51,13 +51,13 @@ def plan_campaign(
     fading = F.exp(-F.datediff(today, "date_id") / _MEMORY_DAYS) * campaign.days / _MEMORY_DAYS
     recent = sales.withColumn("usual", F.expr("double(greatest(montant, 0))") * fading)
     usual = sum_through(recent, products, "produit_id", ["client_id", "categorie"], ["usual"])
-    usual = materialize(join_dimension(usual, customers.select("client_id"), "client_id"))
+    usual = materialize(usual.join(customers.select("client_id"), "client_id"))
     budget = campaign.budget
     if budget is None:
         budget = campaign.budget_share * usual.selectExpr("zeroifnull(sum(usual))").first()[0]
 
     offers = _offers(join_dimension(usual, _elastic_categories(sales, products), "categorie"), campaign)
-    timing = join_dimension(_next_visits(sales, today, campaign), customers.select("client_id"), "client_id")
+    timing = _next_visits(sales, today, campaign).join(customers.select("client_id"), "client_id")
     return timing.join(_within_budget(offers, budget), "client_id", "left").selectExpr(
         "client_id",
         "categorie AS offer_category",

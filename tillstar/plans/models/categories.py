@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import money_sum, row_count, unit_sum
-from tillstar.operators.joins import join_dimension
 from tillstar.schema import CUSTOMER_CATEGORIES, VISIT
 from tillstar.sources.scratch import materialize
 
@@ -29,7 +28,7 @@ def predict_categories(sales: DataFrame, customers: DataFrame, hold_out_one_in:
     Customers whose id is a multiple of `hold_out_one_in` are `held_out` of the training, to judge
     the model by. The categories are weighted equally, so that the rare ones are found too.
     """
-    described = join_dimension(_behaviour(sales), customers.select("client_id", "categorie_client"), "client_id")
+    described = _behaviour(sales).join(customers.select("client_id", "categorie_client"), "client_id")
     described = materialize(described).withColumn("held_out", F.col("client_id") % hold_out_one_in == 0)
     points = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(described)
     examples = points.where(~F.col("held_out") & F.col("categorie_client").isin(*CUSTOMER_CATEGORIES))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start, months_apart
 from tillstar.functions.measures import row_count, unit_sum
-from tillstar.operators.joins import join_dimension, join_summary
+from tillstar.operators.joins import join_summary
 from tillstar.sources.scratch import materialize
 
 # A month weighs this much beside the month after it.
@@ -26,7 +26,7 @@ _QUANTITY_PRIOR = 10
 def product_months(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, listed or not, and month with sales: `purchases`, `units` and its `categorie`."""
     months = sales.groupBy("produit_id", month_start()).agg(row_count("purchases"), unit_sum())
-    return materialize(join_dimension(months, products.select("produit_id", "categorie"), "produit_id", "left"))
+    return materialize(months.join(products.select("produit_id", "categorie"), "produit_id", "left"))
 
 
 def last_month(months: DataFrame) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import months_apart
 from tillstar.functions.measures import row_count
-from tillstar.operators.joins import join_dimension, join_summary
+from tillstar.operators.joins import join_dimension
 from tillstar.plans.models.forecast import expected_demand, last_month, product_months
 from tillstar.sources.scratch import materialize
 
@@ -62,9 +62,9 @@ def plan_orders(
     room = f"sqrt({costs.shelf_area_m2} / if(surface_m2 > 0, surface_m2, {costs.shelf_area_m2}))"
     holding = stores.selectExpr("magasin_id", f"{costs.holding}D + {costs.shelf}D * {room} AS over")
     prices = products.selectExpr("produit_id", "CASE WHEN prix_ht > 0 THEN double(prix_ht) END AS price")
-    ranges = join_dimension(join_dimension(_store_ranges(sales, start), holding, "magasin_id"), prices, "produit_id")
+    ranges = _store_ranges(sales, start).join(holding, "magasin_id").join(prices, "produit_id")
     demand = (
-        join_summary(ranges, chain, ["produit_id"])
+        ranges.join(chain, "produit_id")
         .withColumn("mean", F.expr("chain_purchases * share * quantity"))
         # Poisson purchases of varying size, plus the doubt about the store's share itself.
         .withColumn("variance", F.expr("mean * lumpiness + mean * mean / evidence"))
@@ -106,7 +106,8 @@ def _store_ranges(sales: DataFrame, start: Column) -> DataFrame:
         F.sum("purchases").alias("product_purchases"), F.expr("sum(squares) / sum(units) AS lumpiness")
     )
     return (
-        join_summary(join_summary(cells, open_stores, ["magasin_id"]), ranged, ["produit_id"])
+        join_dimension(cells, materialize(open_stores), "magasin_id")
+        .join(ranged, "produit_id")
         .withColumn("evidence", F.expr(f"purchases + {_SHARE_PRIOR} * weight"))
         .withColumn("share", F.expr(f"evidence / (product_purchases + {_SHARE_PRIOR})"))
         .select("magasin_id", "produit_id", "share", "evidence", "lumpiness")

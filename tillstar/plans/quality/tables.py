@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.cleaning import breaks_limit, clean_text
 from tillstar.functions.dates import each_day, month_name
 from tillstar.functions.measures import row_count
-from tillstar.operators.joins import join_dimension
+from tillstar.operators.joins import join_dimensions
 from tillstar.schema import CALENDAR, TABLES, TEXT, Field, TableSpec
 from tillstar.sources.star import Star
 
@@ -46,9 +46,8 @@ def audit_tables(star: Star) -> DataFrame:
     """Per stored column: nulls, placeholders such as 'nan', broken limits and orphans."""
 
     def audit(spec: TableSpec) -> DataFrame:
-        rows, known_keys = star.read(spec), star.known_keys(spec)
-        for column, keys in known_keys.items():
-            rows = join_dimension(rows, keys.withColumn(f"known_{column}", F.lit(True)), column, "left")
+        known_keys = {name: keys.selectExpr(name, f"true AS known_{name}") for name, keys in star.known_keys(spec).items()}
+        rows = join_dimensions(star.read(spec), known_keys, "left")
 
         def figures(field: Field) -> list[Column]:
             name, none = field.name, F.expr("0L")

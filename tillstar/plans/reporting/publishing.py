@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import age_band
-from tillstar.operators.joins import join_dimension
+from tillstar.operators.joins import join_dimensions
 from tillstar.plans.reporting import reports
 from tillstar.schema import SALES
 from tillstar.session import run_together
@@ -27,11 +27,7 @@ def wide_sales(star: Star) -> DataFrame:
         "client_id": customers.selectExpr("client_id", "categorie_client", "tranche_age", "ville AS client_ville"),
         "magasin_id": star.stores.selectExpr("magasin_id", "region", "ville AS magasin_ville"),
     }
-    rows = star.sales
-    # The joins that may need a shuffle come first, while the rows are still narrow.
-    for key in ("client_id", "produit_id", "date_id", "magasin_id"):
-        rows = join_dimension(rows, attributes[key], key)
-    return rows.select(
+    return join_dimensions(star.sales, attributes).select(
         *SALES.columns,
         *["annee", "mois", "designation", "categorie", "fournisseur"],
         (F.col("quantite") * F.col("prix_ht")).alias("list_value"),

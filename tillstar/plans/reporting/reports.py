@@ -87,7 +87,7 @@ def revenue_by_day_of_month(sales: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def store_list_revenue(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's units valued at today's catalogue prices, whatever was paid, largest first."""
-    priced = join_dimension(sales, products.select("produit_id", "prix_ht"), "produit_id")
+    priced = sum_through(sales, products, "produit_id", ["magasin_id", "prix_ht"], ["quantite"])
     value = F.sum(F.col("quantite") * F.col("prix_ht")).cast(LIST_VALUE).alias("chiffre_affaires")
     listed = priced.groupBy("magasin_id").agg(value).join(stores.select("magasin_id"), "magasin_id")
     return numbered(listed, [descending("chiffre_affaires"), ascending("magasin_id")])

@@ -2,5 +2,5 @@
 
 Sales are corrected months after the fact, so no watermark drops a row here. Whatever grows with
 the feed is therefore kept in partitioned tables. Spark's state store holds only what the calendar
-bounds, such as a row per hour. No result depends on arrival order, batch cuts or restarts.
+bounds, such as a row per store and window. No result depends on arrival order, batch cuts or restarts.
 """

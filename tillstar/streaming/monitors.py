@@ -1,4 +1,4 @@
-"""Watching the sales feed itself. Both monitors are windowed aggregations on the time of arrival."""
+"""Watching the sales feed itself, by the time of arrival."""
 
 from __future__ import annotations
 
@@ -19,35 +19,37 @@ from tillstar.streaming.live import LiveTable
 
 
 class FeedQuality(LiveTable):
-    """Rows read and rows at fault per UTC hour, against the dimensions as the stream's start finds them."""
+    """Rows read and rows at fault per UTC hour.
 
-    output_mode = "update"
+    Each batch is checked against the dimensions as they stand then, and added to the written
+    counts. The batch's number is saved with them, so one that comes twice is added once.
+    """
+
+    _VERDICTS = {"incomplete": INCOMPLETE, "over_limit": OVER_LIMIT, "orphaned": ORPHANED, "valid_rows": VALID}
 
     def __init__(self, folder: Location, star: Star):
         super().__init__(folder)
         self.star = star
-        schema = T.StructType.fromDDL(
-            "hour_start timestamp, rows_read bigint, incomplete bigint, over_limit bigint,"
-            " orphaned bigint, valid_rows bigint, bad_share double"
-        )
-        self.hours = Table(folder / "hours", schema, ["hour_start"])
+        counts = ", ".join(f"{name} bigint" for name in ["rows_read", *self._VERDICTS])
+        self.hours = Table(folder / "hours", T.StructType.fromDDL(f"hour_start timestamp, {counts}"), ["hour_start"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        columns = {"incomplete": INCOMPLETE, "over_limit": OVER_LIMIT, "orphaned": ORPHANED, "valid_rows": VALID}
-        counts = [F.expr(f"count_if(verdict = '{verdict}') AS {name}") for name, verdict in columns.items()]
-        return (
-            check_references(screen(feed, SALES), self.star.known_keys(SALES))
-            .groupBy(F.window(ARRIVAL, "1 hour"))
-            .agg(row_count("rows_read"), *counts)
-            .select(F.col("window.start").alias("hour_start"), "rows_read", *columns)
-            .withColumn("bad_share", ratio("rows_read - valid_rows", "rows_read"))
-        )
+        return screen(feed, SALES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(materialize(batch))
+        if self.hours.marks.get("batch") == batch_id:
+            return
+        counts = [F.expr(f"count_if(verdict = '{verdict}') AS {name}") for name, verdict in self._VERDICTS.items()]
+        added = (
+            check_references(batch, self.star.known_keys(SALES))
+            .groupBy(F.window(ARRIVAL, "1 hour").start.alias("hour_start"))
+            .agg(row_count("rows_read"), *counts)
+        )
+        totals = added.unionByName(self.hours.read()).groupBy("hour_start").sum().toDF(*added.columns)
+        self.hours.overwrite(totals, marks={"batch": batch_id})
 
     def read(self) -> DataFrame:
-        return self.hours.read()
+        return self.hours.read().withColumn("bad_share", ratio("rows_read - valid_rows", "rows_read"))
 
 
 class StoreSilences(LiveTable):
