@@ -68,6 +68,7 @@ _DAYS = [
 _PRODUCTS = ["7", "007", "é", "Z", "z", "😀", "￮", "x" * 51, *[f"P{n:02}" for n in range(26)]]
 _CUSTOMERS = [-5, 0, 2**40, *range(1, 28)]
 _STORES = ["S1", "s1", "S1 ", "S2", "S3", "S4", "STORE-TOO-LONG"]
+_SMALL_STORES = {"T1": ["7", "Z", "z"], "T2": ["7", "Z"], "T3": ["7"]}
 _LABELS = ["Cave", "cave", "Épicerie", "nan", "", " ", None]
 
 _BAD_TEXTS = [None, "", " \t", "NA", " NA ", "nan", "#N/A N/A", "y" * 300, 'a,"b"\\', "a\r\nb", "#c"]
@@ -107,7 +108,7 @@ def _dimensions(rng: random.Random) -> dict[str, list[tuple]]:
             (key, pick(_LABELS), pick(["Nord", "nord", None]), pick([None, 0, -5, 100, 250, 250]))
             for key in [*_STORES[:4], _STORES[-1], "idle"]
         ]
-        + [("blank", None, "Only nulls", 10)],
+        + [("blank", None, "Only nulls", 10), *[(store, "Pau", "Sud", 50) for store in _SMALL_STORES]],
         "dim_temps": [
             (
                 day,
@@ -133,6 +134,8 @@ def _sales(rng: random.Random) -> list[tuple]:
             sales[day, product, customer, store] = (rng.choice([None, 0, -1, 1, 1, 2, 2, 9]), rng.choice(amounts))
     # A product, a store, a customer and a month that have nothing but null measures.
     sales[date(2020, 2, 3), "blank", 901, "blank"] = (None, None)
+    for store, products in _SMALL_STORES.items():
+        sales |= {(_DAYS[-3], product, 1, store): (1, Decimal(3)) for product in products}
     return [(*key, *measures) for key, measures in sales.items()]
 
 

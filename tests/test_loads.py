@@ -9,15 +9,15 @@ import pytest
 
 from tests.odd_tables import FEB, HEADER, JAN, MAR, TINY, at, frame
 from tillstar import CUSTOMERS, PRODUCTS, SALES, Warehouse
+from tillstar.operators.screening import MissingColumnsError
 from tillstar.plans.loading import orphans
 from tillstar.plans.loading.backlog import load_files, read_files
 from tillstar.plans.loading.history import update_history
 from tillstar.plans.loading.load import load, load_into_database
 from tillstar.plans.loading.refresh import refresh
 from tillstar.plans.loading.resumable import ResumableLoad
-from tillstar.plans.loading.strict import load_sales_strictly
+from tillstar.plans.loading.strict import load_strictly
 from tillstar.plans.loading.summary import MonthlySummary
-from tillstar.operators.screening import MissingColumnsError
 from tillstar.sources.audit import AuditTrail
 from tillstar.sources.csv_feeds import read_lines
 from tillstar.sources.database import Database
@@ -132,13 +132,25 @@ def test_a_sale_may_not_refer_to_a_customer_of_a_later_lot(spark, warehouse):
 
 
 def test_a_strict_load_drops_a_whole_lot_and_does_not_archive_it(spark, warehouse):
-    outcomes = load_sales_strictly(warehouse, feed_of(spark, FEED[:4] + FEED[5:]))
+    outcomes = load_strictly(warehouse, SALES, feed_of(spark, FEED[:4] + FEED[5:]))
     assert rows_of(outcomes.select("lot", "outcome")) == [(1, "repeated_key"), (2, "loaded"), (3, "loaded")]
     assert rows_of(warehouse.sales) == [*TINY["fact_ventes"], LOADED[2]]
     processed = warehouse.audit(SALES).folder / "processed"
     assert [(processed / run).names() for run in processed.names()] == [["lot=2", "lot=3"]]
 
 
+def test_a_strict_customer_load_sets_unknown_categories_aside_but_fails_on_a_negative_age(spark, warehouse):
+    rows = [("3", "Eve", "30", "Pau", "VIP", 1), ("4", "Max", "-1", "Pau", "Gold", 1), ("5", "Zoé", "-1", "", "VIP", 2)]
+    outcomes = load_strictly(warehouse, CUSTOMERS, feed_of(spark, rows, CUSTOMERS))
+    assert rows_of(outcomes) == [(1, "loaded", 2, 1), (2, "broken_limit", 1, 0)]
+
+
+def test_a_feed_with_other_date_formats(spark, warehouse):
+    feed = feed_of(spark, [(day, "7", "1", "S2", "1", "0", 1) for day in ("05/03/2021", "31/02/2021")])
+    assert load(warehouse, SALES.with_date_formats("dd/MM/yyyy"), feed).lots == [(1, 2, 1, 1)]
+    assert rows_of(warehouse.sales) == [*TINY["fact_ventes"], LOADED[2]]
+
+
 def test_a_load_that_is_stopped_after_every_stage_equals_an_unbroken_one(spark, warehouse):
     feed, stages = feed_of(spark, FEED), []
     while progress := next(ResumableLoad(Warehouse(spark, warehouse.root.uri), SALES, 2).steps(feed), None):
@@ -240,3 +252,7 @@ def test_a_database_load_is_repeatable_and_all_or_nothing(spark, tiny, tmp_path)
     for _ in range(2):
         load_into_database(database, SALES, feed_of(spark, FEED), audit_root)
         assert rows_of(database.sales) == LOADED
+
+    customers = feed_of(spark, [("2", "Ben", "9", "", "vip", 1), ("3", "Eve", "30", "Pau", "VIP", 1)], CUSTOMERS)
+    load_into_database(database, CUSTOMERS, customers, audit_root)
+    assert rows_of(database.customers)[1:] == [(2, "Ben", 9, None, "VIP"), (3, "Eve", 30, "Pau", "VIP")]

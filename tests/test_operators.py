@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import frame
+from tillstar import SALES
 from tillstar.operators.components import connected_components
 from tillstar.operators.cooccurrence import count_together, frequent_sets
-from tillstar.operators.joins import sum_through
+from tillstar.operators.joins import join_dimension, sum_through
 from tillstar.operators.ranking import running_totals
+from tillstar.operators.screening import triage
 from tillstar.operators.similarity import similar_sets
 
 
@@ -42,6 +44,32 @@ def test_running_totals_carry_a_group_across_ranges(spark):
     }
 
 
+def largest_task_share(rows) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_dimension_is_joined_without_gathering_hot_or_null_keys(spark, settings, how):
+    facts = spark.range(0, 30_000, numPartitions=16).selectExpr("id", "array(7L, NULL, id)[int(id % 3)] AS k")
+    dimension = spark.range(20_000).selectExpr("id AS k", "-id AS label")
+    with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        salted, plain = join_dimension(facts, dimension, "k", how), facts.join(dimension, "k", how)
+        assert Counter(salted.collect()) == Counter(plain.collect())
+        assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
+
+
+def test_a_feed_that_is_one_third_copies_of_a_row_stays_spread(spark, settings, tiny):
+    feed = spark.range(0, 30_000, numPartitions=16).selectExpr(
+        *["'2021-01-05' AS date_id", "'7' AS produit_id", "string(if(id % 3 = 0, 1, id + 9)) AS client_id"],
+        *["'S1' AS magasin_id", "'1' AS quantite", "'1' AS montant", "1 AS lot"],
+    )
+    with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        triaged = triage(feed, SALES, tiny.known_keys(SALES))
+        assert dict(triaged.groupBy("verdict").count().collect()) == {"duplicated": 10_000, "orphaned": 20_000}
+        assert largest_task_share(triaged) < 0.25
+
+
 def test_sums_through_a_dimension_that_is_too_large_to_broadcast(spark):
     facts = frame(spark, [(1, "x", 2), (1, "x", 3), (2, "x", None), (3, "x", 7), (1, "y", 1)], "k int, own string, v int")
     dimension = frame(spark, [(1, "a"), (2, None), (4, "b")], "k int, label string")

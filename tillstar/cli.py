@@ -14,7 +14,7 @@ from tillstar.plans.loading import jobs as loading_jobs
 from tillstar.plans.loading.backlog import load_files
 from tillstar.plans.loading.refresh import refresh
 from tillstar.plans.loading.resumable import ResumableLoad
-from tillstar.plans.loading.strict import load_sales_strictly
+from tillstar.plans.loading.strict import load_strictly
 from tillstar.plans.models import jobs as model_jobs
 from tillstar.plans.quality import jobs as quality_jobs
 from tillstar.plans.quality.tables import describe_tables
@@ -62,7 +62,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_strict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load_sales_strictly(Warehouse(spark, args.warehouse), _source(spark, args.path))
+    return load_strictly(Warehouse(spark, args.warehouse), _FEEDS[args.feed], _source(spark, args.path))
 
 
 def _load_resumable(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,11 +113,11 @@ def _parser() -> argparse.ArgumentParser:
     for feed in _FEEDS:
         load.add_argument(f"--{feed}", metavar="PATH", help="a CSV file or folder, or a .parquet table")
 
-    command("load-strict", _load_strict, "load sales, each lot whole or not at all", "warehouse", "path")
+    strict = command("load-strict", _load_strict, "load each lot whole or not at all", "warehouse", "path")
     resumable = command("load-resumable", _load_resumable, "load in steps, or resume", "warehouse", "path")
     resumable.add_argument("--lots-per-step", type=int, default=1)
     backlog = command("load-files", _load_files, "load CSV files with differing headers", "warehouse", "path")
-    for sub in (resumable, backlog):
+    for sub in (strict, resumable, backlog):
         sub.add_argument("--feed", choices=_FEEDS, default=SALES.feed)
 
     publish = command("publish", _publish, "write the seven standard reports", "data", "folder")

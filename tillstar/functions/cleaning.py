@@ -62,9 +62,10 @@ def clean_text(raw: str) -> Column:
         END""")
 
 
-def read_date(text: str) -> Column:
-    """The day named by `yyyy-MM-dd` or `yyyy-MM-dd HH:mm:ss`."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_DATE}' THEN try_cast(left({text}, 10) AS date) END")
+def read_date(text: str, other_formats: tuple[str, ...] = ()) -> Column:
+    """The day named by `yyyy-MM-dd`, `yyyy-MM-dd HH:mm:ss` or, failing those, another format."""
+    iso = F.expr(f"CASE WHEN {text} RLIKE r'{_DATE}' THEN try_cast(left({text}, 10) AS date) END")
+    return F.coalesce(iso, *[F.try_to_date(text, pattern) for pattern in other_formats])
 
 
 def number_text(text: str) -> Column:
@@ -92,7 +93,7 @@ def readable(field: Field, raw: str, text: str) -> Column:
         return F.when(F.isnotnull(text), canonical_spelling(raw, field.allowed))
     if field.type == TEXT:
         return F.col(text)
-    return read_date(text) if field.type == DATE else number_text(text)
+    return read_date(text, field.date_formats) if field.type == DATE else number_text(text)
 
 
 def stored_value(field: Field, value: str) -> Column:

@@ -175,7 +175,7 @@ def reject_duplicates(rows: DataFrame, rivals: DataFrame, within: Sequence[str])
 def triage(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys, delivery: str = LOT) -> DataFrame:
     """Apply every check of a load: fields, references, and one valid row per key and delivery."""
     screened = screen(feed, spec)
-    checked = check_references(screened, known_keys) if known_keys else screened
+    checked = check_references(screened, known_keys)
     # References are part of the key, so the copies of a key are all valid or all orphaned, and
     # they can be counted without joining the dimensions a second time.
     return reject_duplicates(checked, passed(screened), [delivery, *spec.key])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.analysis import baskets, customers, demand, estimates, products, stores
+from tillstar.plans.analysis import baskets, customers, demand, estimates, pricing, products, stores
 from tillstar.sources.dataset import open_star
 from tillstar.sources.scratch import scratch_location
 
@@ -47,6 +47,23 @@ def store_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.customer_overlap(open_star(spark, data_dir).sales)
 
 
+def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store does not sell although most of its region does, and what that may cost it."""
+    star = open_star(spark, data_dir)
+    return stores.assortment_gaps(star.sales, star.stores)
+
+
+def suspect_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales whose amount looks mistyped, each with the amount that was probably meant."""
+    return pricing.suspect_amounts(open_star(spark, data_dir).sales)
+
+
+def markdown_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What markdowns of each depth did to the units and revenue of each category."""
+    star = open_star(spark, data_dir)
+    return pricing.markdown_uplift(star.sales, star.products)
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's place and class in the ABC analysis of revenue."""
     star = open_star(spark, data_dir)

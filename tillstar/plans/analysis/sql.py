@@ -279,3 +279,40 @@ PRODUCT_FAMILIES = f"""
     SELECT *, count(*) OVER (PARTITION BY family_id) AS family_size,
            (SELECT count(*) FROM linked WHERE a = produit_id) AS links
     FROM (SELECT produit_id, min(origin) AS family_id FROM reached GROUP BY ALL)"""
+
+_PRICED = """(
+    SELECT *, quantile_disc(paid, 0.5) OVER (PARTITION BY produit_id, year(date_id)) AS usual
+    FROM (SELECT *, (montant * 100)::BIGINT // quantite AS paid FROM fact_ventes WHERE quantite > 0 AND montant > 0)
+    QUALIFY usual > 0)"""
+
+SUSPECT_AMOUNTS = f"""
+    SELECT * EXCLUDE (paid, usual), (usual * 0.01)::DECIMAL(22,2) AS usual_unit_price,
+           round(montant * (0.1 ^ round(log10(montant * 100 / quantite / usual)))::DECIMAL(25,10), 2)
+               ::DECIMAL(22,2) AS likely_montant
+    FROM {_PRICED} WHERE paid > 5 * usual OR 5 * paid < usual"""
+
+MARKDOWN_UPLIFT = f"""
+    WITH priced AS {_PRICED},
+    regular AS (
+        SELECT produit_id, avg(quantite) AS q, avg(montant) AS m FROM priced
+        WHERE paid > 0.85 * usual AND paid < 1.15 * usual GROUP BY ALL)
+    SELECT categorie, round(10 * (usual - paid) / usual)::INT * 10 AS markdown_pct, count(*) AS sales_rows,
+           {UNITS} AS units, {REVENUE} AS revenue, sum(quantite) / sum(q) - 1 AS unit_uplift,
+           sum(montant) / sum(m) - 1 AS revenue_uplift
+    FROM priced JOIN regular USING (produit_id) JOIN dim_produits USING (produit_id)
+    WHERE paid <= 0.85 * usual GROUP BY 1, 2"""
+
+ASSORTMENT_GAPS = f"""
+    WITH cells AS (
+        SELECT region, magasin_id, produit_id, {REVENUE} AS revenue
+        FROM fact_ventes JOIN dim_magasins USING (magasin_id) WHERE date_id > {_LAST_DAY} - 365 GROUP BY ALL),
+    stores AS (SELECT region, magasin_id, sum(revenue) AS turnover FROM cells GROUP BY ALL),
+    grid AS (
+        FROM stores JOIN (SELECT DISTINCT region, produit_id FROM cells) USING (region)
+        LEFT JOIN cells USING (region, magasin_id, produit_id))
+    SELECT magasin_id, produit_id, region, count(revenue) OVER peers AS selling_stores,
+           count(*) OVER peers AS region_stores,
+           turnover::DOUBLE * sum(revenue) OVER peers
+               / nullif(sum(turnover) FILTER (revenue IS NOT NULL) OVER peers, 0) AS missed_revenue
+    FROM grid WINDOW peers AS (PARTITION BY region, produit_id)
+    QUALIFY revenue IS NULL AND 2 * selling_stores > region_stores"""

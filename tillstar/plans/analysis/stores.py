@@ -13,7 +13,7 @@ from tillstar.functions.dates import each_day, month_start
 from tillstar.functions.measures import LIST_VALUE, MONEY, money_sum, ratio, row_count
 from tillstar.operators.cooccurrence import count_together, with_item_counts
 from tillstar.operators.joins import join_dimension
-from tillstar.operators.rollups import store_days, store_months
+from tillstar.operators.rollups import latest_day, store_days, store_months
 from tillstar.sources.scratch import materialize
 
 
@@ -145,3 +145,27 @@ def customer_overlap(sales: DataFrame) -> DataFrame:
         F.col("together").alias("shared_customers"),
         ratio("together", "count_a + count_b - together").alias("jaccard"),
     )
+
+
+def assortment_gaps(sales: DataFrame, stores: DataFrame, days: int = 365) -> DataFrame:
+    """Products that most trading stores of a region sold in the last `days`, but one of them did not.
+
+    `missed_revenue` gives the product the same share of that store's revenue as it has in the
+    stores that sell it. Most stores sell it, so the gaps are fewer than the products sold.
+    """
+    recent = sales.where(F.datediff(latest_day(sales), "date_id") < days)
+    regions = stores.where("region IS NOT NULL").select("magasin_id", "region")
+    cells = materialize(recent.groupBy("magasin_id", "produit_id").agg(money_sum()))
+    trading = materialize(cells.groupBy("magasin_id").agg(money_sum("revenue", "turnover")).join(regions, "magasin_id"))
+    staples = (
+        join_dimension(cells, trading.selectExpr("*", "count(*) OVER (PARTITION BY region) AS peers"), "magasin_id")
+        .groupBy("region", "produit_id", F.col("peers").alias("region_stores"))
+        .agg(row_count("selling_stores"), ratio("sum(revenue)", "sum(turnover)").alias("share"))
+        .where("2 * selling_stores > region_stores AND selling_stores < region_stores")
+    )
+    return (
+        join_dimension(staples, trading, "region")
+        .join(cells, ["magasin_id", "produit_id"], "left_anti")
+        .withColumn("missed_revenue", F.expr("share * turnover"))
+        .select("magasin_id", "produit_id", "region", "selling_stores", "region_stores", "missed_revenue")
+    )

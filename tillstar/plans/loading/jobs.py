@@ -18,7 +18,7 @@ from tillstar.plans.loading import backlog, history, orphans
 from tillstar.plans.loading.load import load, load_into_database, pending_lots
 from tillstar.plans.loading.refresh import refresh
 from tillstar.plans.loading.resumable import MERGED, ResumableLoad
-from tillstar.plans.loading.strict import load_sales_strictly
+from tillstar.plans.loading.strict import load_strictly
 from tillstar.plans.loading.summary import MonthlySummary
 from tillstar.plans.quality.tables import describe_tables
 from tillstar.plans.reporting.publishing import publish_reports
@@ -74,7 +74,7 @@ def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sales_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each sales lot when one broken constraint fails all of it."""
     data = Dataset(spark, data_dir)
-    return load_sales_strictly(Warehouse.scratch_copy(spark, data), data.feed(SALES))
+    return load_strictly(Warehouse.scratch_copy(spark, data), SALES, data.feed(SALES))
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The sales load as a database with constraints would run it: a lot goes in whole or not at all."""
+"""A load as a database with constraints would run it: a lot goes in whole or not at all."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import MONEY, money_sum, row_count
 from tillstar.operators.merging import with_previous
 from tillstar.operators.screening import DUPLICATED, OVER_LIMIT, passed, stage, triage
-from tillstar.schema import LOT, SALES
+from tillstar.schema import LOT, SALES, TableSpec
 from tillstar.sources.audit import new_run_id
 from tillstar.sources.csv_feeds import Source, open_feed
 from tillstar.sources.scratch import materialize
@@ -17,39 +17,41 @@ from tillstar.sources.warehouse import Warehouse
 LOADED = "loaded"
 
 
-def lot_outcomes(staged: DataFrame) -> DataFrame:
-    """Per lot: the first constraint that fails it, or LOADED.
+def lot_outcomes(staged: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per lot: its `outcome`, which is LOADED or the first constraint that fails it, and its rows.
 
-    Incomplete and orphaned rows never reach the table, so they fail nothing. The exception is a
-    customer id that cannot be read, which casts doubt on the whole delivery.
+    Rows that are incomplete, orphaned or of an unknown customer category are only set aside. But a
+    sale whose customer id cannot be read casts doubt on the whole delivery.
     """
     outcome = F.expr(f"""
-        CASE WHEN any(contains(reasons, 'missing:client_id')) THEN 'bad_customer_id'
-             WHEN any(verdict = '{OVER_LIMIT}' AND unknown = '') THEN 'broken_limit'
+        CASE WHEN {spec.name == SALES.name} AND any(contains(reasons, 'missing:client_id')) THEN 'bad_customer_id'
+             WHEN any(verdict = '{OVER_LIMIT}' AND unknown = '' AND NOT contains(reasons, 'categorie_client'))
+                 THEN 'broken_limit'
              WHEN any(verdict = '{DUPLICATED}') THEN 'repeated_key'
              ELSE '{LOADED}'
-        END AS outcome""")
-    return staged.groupBy(LOT).agg(outcome, row_count("rows_read"))
+        END""")
+    loaded = F.when(outcome == LOADED, F.expr("count_if(reasons IS NULL)")).otherwise(0)
+    return staged.groupBy(LOT).agg(outcome.alias("outcome"), row_count("rows_read"), loaded.alias("rows_loaded"))
 
 
-def load_sales_strictly(warehouse: Warehouse, feed: Source) -> DataFrame:
-    """Load the lots that break no constraint. A failed lot leaves rejects, but no sale or archive.
+def load_strictly(warehouse: Warehouse, spec: TableSpec, feed: Source) -> DataFrame:
+    """Load the lots that break no constraint. A failed lot leaves rejects, but no row or archive.
 
-    Returns per lot: `outcome`, `rows_read`, `rows_loaded`, and the table's size and revenue after it.
+    Returns the `lot_outcomes`; for sales, also the table's size and revenue after each lot.
     """
-    staged = stage(triage(open_feed(warehouse.spark, feed, SALES), SALES, warehouse.known_keys(SALES)))
-    outcomes = materialize(lot_outcomes(staged))
+    staged = stage(triage(open_feed(warehouse.spark, feed, spec), spec, warehouse.known_keys(spec)))
+    outcomes = materialize(lot_outcomes(staged, spec))
     good_lots = [row.lot for row in outcomes.where(F.col("outcome") == LOADED).collect()]
     loaded = passed(staged).where(F.col(LOT).isin(good_lots))
 
-    table, audit, run = warehouse.table(SALES), warehouse.audit(SALES), new_run_id()
+    table, audit, run = warehouse.table(spec), warehouse.audit(spec), new_run_id()
     before = table.read()
     audit.quarantine(run, staged)
     if good_lots:
         with table.restored_on_error():
             table.upsert(loaded, latest_by=LOT)
             audit.archive(run, loaded, good_lots)
-    return _with_table_totals(outcomes, loaded, before)
+    return _with_table_totals(outcomes, loaded, before) if spec.name == SALES.name else outcomes
 
 
 def _with_table_totals(outcomes: DataFrame, loaded: DataFrame, before: DataFrame) -> DataFrame:
@@ -58,7 +60,6 @@ def _with_table_totals(outcomes: DataFrame, loaded: DataFrame, before: DataFrame
         with_previous(loaded, before, SALES)
         .groupBy(LOT)
         .agg(
-            row_count("rows_loaded"),
             F.expr("count_if(previous IS NULL) AS new_rows"),
             money_sum("montant - zeroifnull(previous.montant)", "new_revenue"),
         )

@@ -13,7 +13,7 @@ from tillstar.functions.measures import money_sum, row_count, unit_sum
 from tillstar.operators import screening
 from tillstar.operators.merging import with_previous
 from tillstar.operators.ranking import percentiles, value_counts
-from tillstar.operators.screening import check_references, passed, screen, triage, valid_rows
+from tillstar.operators.screening import accepted_rows, check_references, passed, screen, triage, valid_rows
 from tillstar.schema import ARRIVAL, LOT, SALES, TableSpec
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Star
@@ -120,3 +120,23 @@ def lateness(feed: DataFrame, star: Star) -> DataFrame:
             *percentiles("delay", {"median_delay": 50, "p95_delay": 95, "max_delay": 100}),
         )
     )
+
+
+def sales_corrections(feed: DataFrame, star: Star) -> DataFrame:
+    """Per store and lot: the sales that the lot overwrites with other values, and by how much.
+
+    An upsert leaves no trace of this, yet a store that keeps restating its sales needs a look.
+    """
+    versions = with_previous(accepted_rows(feed, SALES, star.known_keys(SALES)), star.sales, SALES)
+    return (
+        versions.where("previous != struct(quantite, montant)")
+        .withColumn("change", F.expr("montant - zeroifnull(previous.montant)"))
+        .groupBy("magasin_id", LOT)
+        .agg(
+            row_count("corrected_rows"),
+            unit_sum("bigint(quantite) - zeroifnull(previous.quantite)", "unit_change"),
+            money_sum("greatest(change, 0)", "revenue_added"),
+            money_sum("greatest(-change, 0)", "revenue_withdrawn"),
+            F.min("date_id").alias("oldest_sale"),
+        )
+    )

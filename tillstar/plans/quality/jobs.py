@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.screening import accepted_rows, triage
 from tillstar.plans.loading.load import pending_lots
-from tillstar.plans.quality import feeds, tables
+from tillstar.plans.quality import duplicates, feeds, tables
 from tillstar.schema import CALENDAR, DIMENSIONS, LOT, SALES, TableSpec
 from tillstar.session import run_together
 from tillstar.sources.audit import AuditTrail, new_run_id
 from tillstar.sources.csv_feeds import check_headers
-from tillstar.sources.dataset import Dataset
+from tillstar.sources.dataset import Dataset, open_star
 from tillstar.sources.scratch import materialize, scratch_location
 from tillstar.sources.tables import Table
 
@@ -87,15 +87,31 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of every stored column. Tables whose key is not unique are logged as errors."""
-    data = Dataset(spark, data_dir)
-    for table, keys in tables.count_repeated_keys(data).items():
+    star = open_star(spark, data_dir).snapshot()
+    for table, keys in tables.count_repeated_keys(star).items():
         log.error("%s holds %d keys more than once", table, keys)
-    return tables.audit_tables(data)
+    return tables.audit_tables(star)
 
 
 def repair_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a corrected, gap-free calendar, and read it back with each day's status."""
-    repaired = tables.repair_calendar(Dataset(spark, data_dir).calendar)
+    repaired = tables.repair_calendar(open_star(spark, data_dir).calendar)
     table = Table(scratch_location(spark, "calendar"), repaired.schema, CALENDAR.key)
     table.overwrite(repaired)
     return table.read()
+
+
+def sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each lot restates of each store's earlier sales."""
+    data = Dataset(spark, data_dir)
+    return feeds.sales_corrections(data.feed(SALES), data)
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of categories, regions and other labels, each with the usual one."""
+    return duplicates.label_variants(open_star(spark, data_dir))
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer accounts that may belong to one person."""
+    return duplicates.duplicate_customers(open_star(spark, data_dir).customers)

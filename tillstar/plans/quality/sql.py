@@ -255,3 +255,31 @@ SALES_FILE_FIELDS = f"""{_WITH_FILES},
     SELECT fichier, no_ligne, malformed,
            {", ".join(f"if(malformed OR {_text(c)} IS NULL, NULL, {c}) AS {c}" for c in _FIELDS["ventes"])}
     FROM bound"""
+
+SALES_CORRECTIONS = f"""{with_feeds("ventes")},
+    versions AS (
+        SELECT *, lag({{'q': quantite, 'm': montant}}) OVER (PARTITION BY {SALES_KEY} ORDER BY lot NULLS FIRST) AS old
+        FROM (FROM accepted_ventes UNION ALL BY NAME FROM fact_ventes))
+    SELECT magasin_id, lot, count(*) AS corrected_rows,
+           (sum(quantite) - coalesce(sum(old.q), 0))::BIGINT AS unit_change,
+           sum(greatest(montant - coalesce(old.m, 0), 0))::DECIMAL(22,2) AS revenue_added,
+           sum(greatest(coalesce(old.m, 0) - montant, 0))::DECIMAL(22,2) AS revenue_withdrawn,
+           min(date_id) AS oldest_sale
+    FROM versions WHERE old IS NOT NULL AND (old.q IS DISTINCT FROM quantite OR old.m IS DISTINCT FROM montant)
+    GROUP BY ALL"""
+
+LABEL_VARIANTS = _union(
+    f"""SELECT 'dim_{feed}' AS table_name, '{name}' AS column_name, {name} AS stored_value,
+               first({name}) OVER (PARTITION BY folded ORDER BY -row_count, {name}) AS usual_value, row_count
+        FROM (SELECT {name}, lower({_text(name)}) AS folded, count(*) AS row_count FROM dim_{feed} GROUP BY ALL)
+        WHERE folded IS NOT NULL QUALIFY stored_value != usual_value"""
+    for feed in DIMENSION_OF.values()
+    for name, (_, stored, _) in _FIELDS[feed].items()
+    if stored == "TEXT" and name not in (*DIMENSION_OF, "nom")
+)
+
+DUPLICATE_CUSTOMERS = f"""
+    SELECT client_id, nom, ville, min(client_id) OVER person AS first_client_id, count(*) OVER person AS accounts,
+           count(DISTINCT age) OVER person <= 1 AS ages_agree
+    FROM (SELECT *, lower({_text("nom")}) AS name, lower({_text("ville")}) AS town FROM dim_clients)
+    WHERE name IS NOT NULL AND town IS NOT NULL WINDOW person AS (PARTITION BY name, town) QUALIFY accounts > 1"""

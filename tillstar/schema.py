@@ -6,7 +6,7 @@ everything that is done to a table: cleaning its feed, checking it, merging it a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ class Field:
         minimum, maximum: inclusive bounds of a number, on top of the range of its type.
         allowed: the only texts accepted; a feed may send them in any case, but not padded.
         truncated: drop the fraction of a number instead of rounding it.
+        date_formats: further patterns, such as 'dd/MM/yyyy', to try on a date that is not in ISO form.
         optional: a feed row may leave the value out.
         derived_as: SQL expression over the other cleaned columns, for a column no feed sends.
     """
@@ -42,6 +43,7 @@ class Field:
     maximum: int | None = None
     allowed: tuple[str, ...] = ()
     truncated: bool = False
+    date_formats: tuple[str, ...] = ()
     optional: bool = False
     derived_as: str | None = None
 
@@ -87,6 +89,11 @@ class TableSpec:
         """The columns that a feed must send."""
         return [field.name for field in self.feed_fields]
 
+    def with_date_formats(self, *patterns: str) -> TableSpec:
+        """The same table, for a feed that also writes its dates in other ways."""
+        fields = [replace(field, date_formats=patterns) if field.type == DATE else field for field in self.fields]
+        return replace(self, fields=tuple(fields))
+
 
 PRODUCTS = TableSpec(
     name="produits",

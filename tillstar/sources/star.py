@@ -57,7 +57,7 @@ class Snapshot(Star):
     """A star made of given DataFrames."""
 
     def __init__(self, tables: Mapping[TableSpec, DataFrame]):
-        self._tables = dict(tables)
+        self._tables = {spec.name: rows for spec, rows in tables.items()}
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self._tables[spec]
+        return self._tables[spec.name]

@@ -50,7 +50,7 @@ class Warehouse(Star):
         return [spec.name for spec, is_new in zip(specs, created) if is_new]
 
     def table(self, spec: TableSpec) -> Table:
-        partitioning = self.sales_partitioning if spec == SALES else UNPARTITIONED
+        partitioning = self.sales_partitioning if spec.name == SALES.name else UNPARTITIONED
         return Table(self.root / "tables" / spec.name, spec.schema, spec.key, partitioning)
 
     def read(self, spec: TableSpec) -> DataFrame:

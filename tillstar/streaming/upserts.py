@@ -18,7 +18,7 @@ def precedence(spec: TableSpec) -> list[str]:
 
     Sales compare by amount first. A null value counts as the greatest.
     """
-    if spec == SALES:
+    if spec.name == SALES.name:
         return [ARRIVAL, "montant", "quantite"]
     return [ARRIVAL, *[term for name in spec.attributes for term in (f"{name} IS NULL", name)]]
 
