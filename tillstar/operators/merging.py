@@ -7,22 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.ranking import top_per_group
 from tillstar.schema import LOT, TableSpec
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by the SQL expressions `order`, null being smallest.
 
-    Rows that tie must be equal. Being an aggregation, this thins out a hot key before the shuffle.
+    Rows that tie must be equal. Each task keeps only its own greatest before the shuffle.
     """
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    others = [F.expr(f"max_by({name}, {rank}) AS {name}") for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*others).select(rows.columns)
+    return top_per_group(rows, key, [F.expr(term).desc() for term in order], 1, "_rank").drop("_rank")
 
 
-def last_delivered(accepted: DataFrame, spec: TableSpec, delivery: str = LOT) -> DataFrame:
-    """Per key, the row of the last delivery: what loading them one after another would leave."""
-    return keep_greatest(accepted.select(*spec.columns, delivery), spec.key, [delivery]).drop(delivery)
+def last_delivered(accepted: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key, the row of the highest lot: what loading the lots one after another would leave."""
+    return accepted.groupBy(*spec.key).agg(*[F.max_by(name, LOT).alias(name) for name in spec.attributes])
 
 
 def with_previous(accepted: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:

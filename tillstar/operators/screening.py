@@ -107,7 +107,7 @@ def screen(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumns({"verdict": verdict, "reasons": F.expr("nullif(reasons, '')"), **derived})
 
 
-def reject(rows: DataFrame, faulty: Column, verdict: str, reasons: Column) -> DataFrame:
+def _reject(rows: DataFrame, faulty: Column, verdict: str, reasons: Column) -> DataFrame:
     """Give the verdict and reasons to the faulty rows among those that were valid so far."""
     newly = F.expr("reasons IS NULL") & faulty
     return rows.withColumns(
@@ -138,7 +138,7 @@ def check_references(screened: DataFrame, known_keys: KnownKeys) -> DataFrame:
         faults.append(F.expr(f"CASE WHEN _known_{column} IS NULL{too_early} THEN 'unknown:{column}' END"))
     rows = join_dimensions(screened, markers, "left").withColumn("unknown", F.concat_ws(",", *faults))
     rows = rows.drop(*[f"_known_{column}" for column in markers])
-    return reject(rows, F.expr("unknown != ''"), ORPHANED, F.col("unknown"))
+    return _reject(rows, F.expr("unknown != ''"), ORPHANED, F.col("unknown"))
 
 
 def with_references(rows: DataFrame, known_keys: KnownKeys) -> DataFrame:
@@ -158,37 +158,31 @@ def accepted_rows(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys) -> Da
     return copies.where("_copies = 1").select(LOT, *spec.columns)
 
 
-def reject_duplicates(rows: DataFrame, rivals: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Reject every valid row whose values of `within` occur more than once among `rivals`.
+def triage(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys, delivery: str = LOT) -> DataFrame:
+    """Apply every check of a load: fields, references, and one valid row per key and delivery.
 
-    The copies are counted by aggregation and only the repeated keys are joined back, so a key
-    that was sent a billion times is never gathered in one task.
+    The feed is read once and the verdicts are written down, so that rejects, table and archive all
+    see the same ones. Copies are counted by aggregation and only repeated keys are joined back:
+    a row that was sent a billion times is never gathered in one task.
     """
-    repeated = materialize(rivals.groupBy(*within).agg(F.expr("count(*) AS _copies")).where("_copies > 1"))
+    checked = materialize(check_references(screen(feed, spec), known_keys))
+    key = [delivery, *spec.key]
+    repeated = materialize(passed(checked).groupBy(key).agg(F.expr("count(*) AS _copies")).where("_copies > 1"))
     if fits_broadcast(repeated):
-        flagged = rows.join(F.broadcast(repeated), list(within), "left")
-    else:
-        flagged = join_salted(rows, repeated, within, "left", hottest(repeated, F.xxhash64(*within), "_copies"))
-    return reject(flagged, F.expr("_copies IS NOT NULL"), DUPLICATED, F.lit("duplicate")).drop("_copies")
-
+        return _reject_copies(checked.join(F.broadcast(repeated), key, "left"))
+    hot = hottest(repeated, F.xxhash64(*key), "_copies")
+    return stage(_reject_copies(join_salted(checked, repeated, key, "left", hot)))
 
-def triage(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys, delivery: str = LOT) -> DataFrame:
-    """Apply every check of a load: fields, references, and one valid row per key and delivery."""
-    screened = screen(feed, spec)
-    checked = check_references(screened, known_keys)
-    # References are part of the key, so the copies of a key are all valid or all orphaned, and
-    # they can be counted without joining the dimensions a second time.
-    return reject_duplicates(checked, passed(screened), [delivery, *spec.key])
 
+def _reject_copies(rows: DataFrame) -> DataFrame:
+    return _reject(rows, F.expr("_copies IS NOT NULL"), DUPLICATED, F.lit("duplicate")).drop("_copies")
 
-def stage(triaged: DataFrame) -> DataFrame:
-    """Fix the verdicts, so that rejects, table and archive all see the same ones.
 
-    Only rejected rows keep their raw fields.
-    """
-    return materialize(without_spare_raw(triaged))
+def stage(judged: DataFrame) -> DataFrame:
+    """Write down final verdicts, for several steps to read."""
+    return materialize(without_spare_raw(judged))
 
 
-def without_spare_raw(triaged: DataFrame) -> DataFrame:
+def without_spare_raw(judged: DataFrame) -> DataFrame:
     """Blank the raw fields of accepted rows, which nothing reads and which double their size."""
-    return triaged.withColumn("raw", F.expr("CASE WHEN reasons IS NOT NULL THEN raw END"))
+    return judged.withColumn("raw", F.expr("CASE WHEN reasons IS NOT NULL THEN raw END"))

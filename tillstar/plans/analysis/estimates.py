@@ -17,6 +17,7 @@ _HLL_BITS = 14
 
 # With this many counters the frequent-items sketch is off by less than 0.05% of the rows.
 _TRACKED_PRODUCTS = 10_000
+_MERGERS = 512
 
 
 def write_customer_sketches(sales: DataFrame, target: Location) -> Table:
@@ -56,13 +57,18 @@ def basket_quantiles(
 def frequent_products(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The products with at least `min_share` of a year's sales rows, and their estimated counts.
 
-    The bar is lowered by a tenth, so that the error of the sketch cannot hide one of them.
+    The bar is lowered by a tenth, so that the error of the sketch cannot hide one of them. A year
+    has too many partial sketches for one task, so they are merged in two steps.
     """
     bar = 0.9 * min_share
-    leaders = F.expr(f"approx_top_k(produit_id, {int(2 / bar)}, {_TRACKED_PRODUCTS}) AS leaders")
+    sketch = F.expr(f"approx_top_k_accumulate(produit_id, {_TRACKED_PRODUCTS}) AS sketch")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {int(2 / bar)}) AS leaders")
     return (
-        sales.groupBy(F.year("date_id").alias("annee"))
-        .agg(row_count("year_rows"), leaders)
+        sales.selectExpr("year(date_id) AS annee", "produit_id", f"spark_partition_id() % {_MERGERS} AS merger")
+        .groupBy("annee", "merger")
+        .agg(row_count(), sketch)
+        .groupBy("annee")
+        .agg(unit_sum("sales_rows", "year_rows"), leaders)
         .selectExpr("annee", "year_rows", "inline(leaders) AS (produit_id, est_rows)")
         .where(F.col("est_rows") >= bar * F.col("year_rows"))
         .select("annee", "produit_id", "year_rows", "est_rows")

@@ -106,13 +106,15 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def repurchase(sales: DataFrame) -> DataFrame:
-    """Per product: how many of its buyers came back for it, and after how many days."""
+    """Per product: how many of its buyers came back for it, and after how many days.
+
+    One customer's sales of one product are bounded by days times stores, and so is the window.
+    """
     history = Window.partitionBy("produit_id", "client_id").orderBy("date_id")
     purchases = (
-        sales.select("produit_id", "client_id", "date_id")
-        .distinct()
-        .withColumn("nth", F.row_number().over(history))
+        sales.withColumn("nth", F.dense_rank().over(history))
         .withColumn("gap", F.datediff("date_id", F.lag("date_id").over(history)))
+        .where("gap IS DISTINCT FROM 0")
     )
     buyers = [F.expr("count_if(nth = 1) AS firsts"), F.expr("count_if(nth = 2) AS seconds")]
     return (

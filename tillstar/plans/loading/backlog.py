@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.cleaning import clean_text
 from tillstar.operators.merging import keep_greatest
-from tillstar.operators.screening import passed, stage, triage
+from tillstar.operators.screening import passed, triage
 from tillstar.plans.loading.load import delivery_counts
 from tillstar.schema import TableSpec
 from tillstar.session import run_together
@@ -69,7 +69,7 @@ def load_files(warehouse: Warehouse, spec: TableSpec, source: Source) -> Backlog
     A file that lacks a required column is refused whole, and the others go on.
     """
     lines = open_lines(warehouse.spark, source)
-    staged = stage(triage(bind_fields(lines, spec), spec, warehouse.known_keys(spec), delivery="fichier"))
+    staged = triage(bind_fields(lines, spec), spec, warehouse.known_keys(spec), delivery="fichier")
     traced = passed(staged).select(*spec.columns, "fichier", "no_ligne")
     winners = materialize(keep_greatest(traced, spec.key, ["fichier"]))
     files = _file_checks(lines, spec).join(delivery_counts(staged, "fichier"), "fichier", "left").fillna(0)

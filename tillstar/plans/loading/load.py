@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.merging import last_delivered
-from tillstar.operators.screening import passed, stage, triage
+from tillstar.operators.screening import passed, triage
 from tillstar.schema import LOT, TableSpec
 from tillstar.session import run_together
 from tillstar.sources.audit import AuditTrail, new_run_id
@@ -89,12 +89,12 @@ def load(warehouse: Warehouse, spec: TableSpec, feed: Source) -> LoadReport:
         MissingColumnsError: the feed lacks required columns. Nothing has been written.
     """
     rows = open_feed(warehouse.spark, feed, spec)
-    return apply_staged(warehouse, spec, stage(triage(rows, spec, warehouse.known_keys(spec))))
+    return apply_staged(warehouse, spec, triage(rows, spec, warehouse.known_keys(spec)))
 
 
 def load_into_database(database: Database, spec: TableSpec, feed: Source, audit_root: Location) -> LoadReport:
     """The same load against a SQL database. One transaction merges all the feed's lots, or none."""
-    staged = stage(triage(open_feed(database.spark, feed, spec), spec, database.known_keys(spec)))
+    staged = triage(open_feed(database.spark, feed, spec), spec, database.known_keys(spec))
     audit, run = AuditTrail(audit_root, spec), new_run_id()
     audit.quarantine(run, staged)
     database.upsert(spec, last_delivered(passed(staged), spec))

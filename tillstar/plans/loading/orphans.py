@@ -7,15 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.operators.joins import join_summary
-from tillstar.operators.screening import (
-    DUPLICATED,
-    ORPHANED,
-    check_references,
-    passed,
-    screen,
-    stage,
-    triage,
-)
+from tillstar.operators.screening import DUPLICATED, ORPHANED, check_references, passed, screen, triage
 from tillstar.schema import INT, LOT, SALES, TEXT
 from tillstar.sources.star import Star
 from tillstar.sources.tables import Table
@@ -47,7 +39,7 @@ def replay(warehouse: Warehouse, orphans: DataFrame) -> DataFrame:
     its lot, 'superseded' by a higher lot, or 'loaded'. The first two kinds replace their lots in
     `held_sales`, so replaying the same rows again changes nothing.
     """
-    staged = stage(triage(orphans, SALES, warehouse.known_keys(SALES)))
+    staged = triage(orphans, SALES, warehouse.known_keys(SALES))
     held = held_sales(warehouse)
     with held.restored_on_error():
         remaining = staged.where("reasons IS NOT NULL").select(LOT, "raw.*", "reasons")

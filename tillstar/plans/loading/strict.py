@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import MONEY, money_sum, row_count
 from tillstar.operators.merging import with_previous
-from tillstar.operators.screening import DUPLICATED, OVER_LIMIT, passed, stage, triage
+from tillstar.operators.screening import DUPLICATED, OVER_LIMIT, passed, triage
 from tillstar.schema import LOT, SALES, TableSpec
 from tillstar.sources.audit import new_run_id
 from tillstar.sources.csv_feeds import Source, open_feed
@@ -39,7 +39,7 @@ def load_strictly(warehouse: Warehouse, spec: TableSpec, feed: Source) -> DataFr
 
     Returns the `lot_outcomes`; for sales, also the table's size and revenue after each lot.
     """
-    staged = stage(triage(open_feed(warehouse.spark, feed, spec), spec, warehouse.known_keys(spec)))
+    staged = triage(open_feed(warehouse.spark, feed, spec), spec, warehouse.known_keys(spec))
     outcomes = materialize(lot_outcomes(staged, spec))
     good_lots = [row.lot for row in outcomes.where(F.col("outcome") == LOADED).collect()]
     loaded = passed(staged).where(F.col(LOT).isin(good_lots))

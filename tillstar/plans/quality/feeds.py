@@ -15,14 +15,13 @@ from tillstar.operators.merging import with_previous
 from tillstar.operators.ranking import percentiles, value_counts
 from tillstar.operators.screening import accepted_rows, check_references, passed, screen, triage, valid_rows
 from tillstar.schema import ARRIVAL, LOT, SALES, TableSpec
-from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Star
 
 
 def load_summary(feed: DataFrame, star: Star, spec: TableSpec = SALES) -> DataFrame:
     """What loading would do with each lot: rows rejected by cause, inserted, updated, unchanged."""
     causes = [screening.INCOMPLETE, screening.OVER_LIMIT, screening.ORPHANED, screening.DUPLICATED]
-    triaged = materialize(triage(feed, spec, star.known_keys(spec)).select(LOT, *spec.columns, "verdict"))
+    triaged = triage(feed, spec, star.known_keys(spec))
     is_valid = F.col("verdict") == screening.VALID
     effect = f"""
         CASE WHEN previous IS NULL THEN 'inserted'

@@ -15,7 +15,7 @@ from tillstar.session import run_together
 from tillstar.sources.audit import AuditTrail, new_run_id
 from tillstar.sources.csv_feeds import check_headers
 from tillstar.sources.dataset import Dataset, open_star
-from tillstar.sources.scratch import materialize, scratch_location
+from tillstar.sources.scratch import scratch_location
 from tillstar.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -23,8 +23,7 @@ log = logging.getLogger(__name__)
 
 def _quarantine(data: Dataset, spec: TableSpec) -> DataFrame:
     audit, run = AuditTrail(scratch_location(data.spark, "audit"), spec), new_run_id()
-    rejects = triage(data.feed(spec), spec, data.known_keys(spec)).where("reasons IS NOT NULL")
-    audit.quarantine(run, materialize(rejects))
+    audit.quarantine(run, triage(data.feed(spec), spec, data.known_keys(spec)))
     return audit.read_rejected(run)
 
 
