@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests import odd_tables
 from tillstar import Dataset, Warehouse, build_session
+from tillstar.session import changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -28,19 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {name: spark.conf.get(name) for name in values}
-        try:
-            for name, value in values.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture(scope="session")

@@ -143,7 +143,7 @@ def _spoil(rng: random.Random, value: object, bad: list, rate: float = 0.08) ->
     roll = rng.random()
     if roll < rate:
         return rng.choice(bad)
-    return f"　{value}\xa0\t" if roll < rate + 0.04 else str(value)
+    return f"\u3000{value}\xa0\t" if roll < rate + 0.04 else str(value)
 
 
 def _sale_fields(rng: random.Random) -> list[str | None]:
@@ -193,11 +193,18 @@ def _feeds(rng: random.Random) -> dict[str, list[tuple]]:
         ),
         "raw_produits": feed(
             70,
-            lambda: (text(*_PRODUCTS[:8], *_PRODUCTS[-2:]), text("Thé"), text("Cave"), number("2.5", "2.50", 5), text("Ada")),
+            lambda: (
+                text(*_PRODUCTS[:8], *_PRODUCTS[-2:]),
+                text("Thé"),
+                text("Cave"),
+                number("2.5", "2.50", 5),
+                text("Ada"),
+            ),
         ),
         "raw_magasins": feed(40, lambda: (text(*_STORES), text("Pau"), text("Nord", "Sud"), number(100, "99.5"))),
         "raw_temps": feed(
-            40, lambda: (_spoil(rng, rng.choice(_DAYS[-7:]), _BAD_DATES), number(1), number(53), text("mai"), number(2021))
+            40,
+            lambda: (_spoil(rng, rng.choice(_DAYS[-7:]), _BAD_DATES), number(1), number(53), text("mai"), number(2021)),
         ),
     }
 
@@ -206,7 +213,7 @@ def _files(rng: random.Random) -> list[tuple]:
     names = HEADER.split(",")
     headers = [
         HEADER,
-        f"﻿{HEADER}\r",
+        f"\ufeff{HEADER}\r",
         ",".join(f'"{name}"' for name in reversed(names)),
         f"note,{HEADER},montant,note,",
         HEADER.upper(),
@@ -218,8 +225,8 @@ def _files(rng: random.Random) -> list[tuple]:
     ]
     rows = [("header-only.csv", 1, HEADER)]
     for index, header in enumerate(headers):
-        columns = (header or HEADER).strip("﻿\r").replace('"', "").split(",")
-        lines = ["", "\r", "\r\r", " ", header or HEADER, '"a"b,,,,,', ',,,,,"', "﻿,,,,,", '"",,"""",",",,\r']
+        columns = (header or HEADER).strip("\ufeff\r").replace('"', "").split(",")
+        lines = ["", "\r", "\r\r", " ", header or HEADER, '"a"b,,,,,', ',,,,,"', "\ufeff,,,,,", '"",,"""",",",,\r']
         for _ in range(60):
             sale = dict(zip(names, _sale_fields(rng)))
             values = [(sale.pop(name, "x,y") or "").replace("\n", "") for name in columns]

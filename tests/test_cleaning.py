@@ -30,14 +30,14 @@ def assert_reads(spark, expected: dict, *steps) -> None:
 
 def test_text_is_stripped_and_words_for_nothing_are_missing(spark):
     expected = {
-        "\t 007\xa0 ": "007",
+        "\t 007\xa0\u2028": "007",
         "É  b": "É  b",
-        "été　": "été",
-        "​x\x1f": "​x\x1f",
+        "été\u3000": "été",
+        "\u200bx\x1f": "\u200bx\x1f",
         "~": "~",
         " NA": "NA",
         "na": "na",
-        **dict.fromkeys([None, "", " \n", "NA", "None", "-1.#IND"]),
+        **dict.fromkeys([None, "", "\u202f\n", "NA", "None", "-1.#IND"]),
     }
     assert_reads(spark, expected, clean_text("x"))
 
@@ -82,7 +82,7 @@ def test_csv_lines_split_into_fields(spark):
         "": [""],
         "a,, b ,": ["a", "", " b ", ""],
         '"a,b","""",""': ["a,b", '"', ""],
-        '"😀",é ': ["😀", "é "],
+        '"😀",é\u2028': ["😀", "é\u2028"],
         '"' + 'x""' * 50_000 + '"' + ",y" * 20_000: ['x"' * 50_000, *["y"] * 20_000],
         **dict.fromkeys(['"a', 'a"b', '"a"b', ' "a"', '"a" ,b', '"""']),
     }
@@ -96,7 +96,8 @@ def test_a_row_gets_all_its_reasons_and_keeps_its_raw_values(spark):
         ("9223372036854775808", "x" * 256, "-0.5", None, "VIP"),
         ("1e28", "Ben", "30", None, None),
     ]
-    screened = screen(frame(spark, rows, ", ".join(f"{name} string" for name in CUSTOMERS.columns)), CUSTOMERS).collect()
+    feed = frame(spark, rows, ", ".join(f"{name} string" for name in CUSTOMERS.columns))
+    screened = screen(feed, CUSTOMERS).collect()
     assert [(row.verdict, row.reasons) for row in screened] == [
         ("valid", None),
         ("incomplete", "limit:age,limit:categorie_client,missing:nom"),

@@ -2,14 +2,16 @@
 
 import csv
 import json
+from collections import Counter
 from decimal import Decimal
+from itertools import cycle, product
 from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import FEB, HEADER, JAN, MAR, TINY, at, frame
 from tillstar import CUSTOMERS, PRODUCTS, SALES, Warehouse
-from tillstar.operators.screening import MissingColumnsError
+from tillstar.operators.screening import MissingColumnsError, screen, valid_rows
 from tillstar.plans.loading import orphans
 from tillstar.plans.loading.backlog import load_files, read_files
 from tillstar.plans.loading.history import update_history
@@ -53,10 +55,6 @@ def csv_rows(folder: Location) -> list[dict]:
     return [row for file in files for row in csv.DictReader(file.read_text().splitlines(keepends=True))]
 
 
-def fail(*_):
-    raise OSError("disk full")
-
-
 def test_a_load_accounts_for_every_row_and_can_be_repeated(spark, warehouse):
     audit, report = warehouse.audit(SALES), load(warehouse, SALES, feed_of(spark, FEED))
     assert report.lots == [(1, 3, 2, 1), (2, 1, 1, 0), (3, 2, 0, 2)]
@@ -73,6 +71,21 @@ def test_a_load_accounts_for_every_row_and_can_be_repeated(spark, warehouse):
     assert (audit.folder / "processed").names() == (audit.folder / "rejected").names() == [report.run, again.run]
 
 
+def test_rejects_and_archives_read_back_exactly(spark, tmp_path):
+    pieces = ["", '"', ",", "\r", "\n", "\\", " ", "\t", "#", "\0", "\ufeff", "\uffff", "😀", "a"]
+    texts = ["".join(parts) for parts in product(pieces, repeat=3)]
+    audit = AuditTrail(Location(spark, tmp_path), SALES)
+
+    audit.quarantine("run", screen(feed_of(spark, [(*[text] * 6, 1) for text in texts]), SALES))
+    read_back = audit.read_rejected().select(SALES.columns).collect()
+    assert Counter(map(tuple, read_back)) == Counter((text or None,) * 6 for text in texts)
+
+    days = cycle(["0001-01-01", "1582-10-10", "9999-12-31"])
+    accepted = valid_rows(feed_of(spark, [(next(days), text, "1", "S", "1", "1e-2", 1) for text in texts]), SALES, {})
+    audit.archive("run", accepted)
+    assert rows_of(audit.read_processed()) == rows_of(accepted.select("lot", *SALES.columns))
+
+
 def test_many_lots_at_once_equal_one_lot_after_another(spark, odd):
     at_once, in_turn = (Warehouse.scratch_copy(spark, odd, (CUSTOMERS,)) for _ in range(2))
     feed = odd.feed(CUSTOMERS)
@@ -83,7 +96,7 @@ def test_many_lots_at_once_equal_one_lot_after_another(spark, odd):
 
 def test_a_feed_may_be_a_csv_file_with_its_own_column_order(warehouse, tmp_path):
     lines = [
-        "﻿nom,client_id,age,ville,categorie_client,n° de.carte",
+        "\ufeffnom,client_id,age,ville,categorie_client,n° de.carte",
         '"Eve, ""la grande""",3,25.9,NA,entreprise,12',
         "Ann,1,30,,vip,",
         "Short,4,30,Pau,VIP",
@@ -112,7 +125,13 @@ def test_a_feed_without_required_columns_writes_nothing(warehouse, tmp_path):
 
 def test_a_failure_after_the_merge_leaves_all_tables_as_they_were(spark, warehouse, monkeypatch):
     archive = AuditTrail.archive
-    monkeypatch.setattr(AuditTrail, "archive", lambda audit, *rest: (fail if audit.spec == SALES else archive)(audit, *rest))
+
+    def archive_all_but_sales(audit: AuditTrail, *rest) -> None:
+        if audit.spec == SALES:
+            raise OSError("disk full")
+        archive(audit, *rest)
+
+    monkeypatch.setattr(AuditTrail, "archive", archive_all_but_sales)
     customers = feed_of(spark, [("3", "Eve", "30", "Pau", "VIP", 1)], CUSTOMERS)
     with pytest.raises(OSError, match="disk full"):
         refresh(warehouse, {CUSTOMERS: customers, SALES: feed_of(spark, FEED)})
@@ -140,7 +159,7 @@ def test_a_strict_load_drops_a_whole_lot_and_does_not_archive_it(spark, warehous
 
 
 def test_a_strict_customer_load_sets_unknown_categories_aside_but_fails_on_a_negative_age(spark, warehouse):
-    rows = [("3", "Eve", "30", "Pau", "VIP", 1), ("4", "Max", "-1", "Pau", "Gold", 1), ("5", "Zoé", "-1", "", "VIP", 2)]
+    rows = [("3", "Eve", "30", "Pau", "VIP", 1), ("4", "Max", "-1", "Pau", "Gold", 1), ("5", "Zoe", "-1", "", "VIP", 2)]
     outcomes = load_strictly(warehouse, CUSTOMERS, feed_of(spark, rows, CUSTOMERS))
     assert rows_of(outcomes) == [(1, "loaded", 2, 1), (2, "broken_limit", 1, 0)]
 
@@ -182,7 +201,9 @@ def test_a_folder_of_files_with_differing_headers(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "1.csv").write_text(f'{HEADER}\n2021-01-05,007,1,S1,7,7\n2021-03-05,7,1,S2,1,0\n"broken\n')
-    (inbox / "2.csv").write_text("montant,till,quantite,magasin_id,client_id,produit_id,date_id\n\n1.01,T9,3,S1,1,007,2021-01-05\n")
+    (inbox / "2.csv").write_text(
+        "montant,till,quantite,magasin_id,client_id,produit_id,date_id\n\n1.01,T9,3,S1,1,007,2021-01-05\n"
+    )
     (inbox / "3.csv").write_text("date_id,produit_id,client_id,magasin_id\n2021-01-05,007,1,S1\n")
     audit, report = warehouse.audit(SALES), load_files(warehouse, SALES, inbox)
 

@@ -78,7 +78,8 @@ def test_the_forecast_beats_repeating_the_last_month_without_seeing_the_future(s
     last_known = sales.month.max() - 3
     known_products = set(sales[sales.month <= last_known].produit_id)
     assert len(rows) == 3 * len(known_products)
-    assert rows.actual_units.sum() == sales[(sales.month > last_known) & sales.produit_id.isin(known_products)].quantite.sum()
+    held_out = sales[(sales.month > last_known) & sales.produit_id.isin(known_products)]
+    assert rows.actual_units.sum() == held_out.quantite.sum()
 
     naive = sales[sales.month == last_known].groupby("produit_id").quantite.sum()
     naive = naive.reindex(rows.index.get_level_values(0), fill_value=0).to_numpy()
@@ -106,7 +107,8 @@ def test_categories_are_recognized_without_seeing_the_held_out_ones(spark, folde
     rows = jobs.predict_customer_category(spark, folder).toPandas().sort_values("client_id")
     held_out = rows[rows.held_out]
     assert list(rows.held_out) == list(rows.client_id % 5 == 0)
-    assert (held_out.predicted_category == held_out.categorie_client).groupby(held_out.categorie_client).mean().mean() > 0.7
+    right = held_out.predicted_category == held_out.categorie_client
+    assert right.groupby(held_out.categorie_client).mean().mean() > 0.7
 
     relabelled = data.customers.withColumn("categorie_client", F.expr("if(client_id % 5 = 0, 'VIP', categorie_client)"))
     again = categories.predict_categories(data.sales, relabelled).toPandas().sort_values("client_id")
@@ -156,7 +158,7 @@ def test_a_campaign_uses_its_budget_and_stays_within_it(data, sales):
 def test_offers_are_chosen_as_well_as_by_trying_every_combination(spark):
     rng = np.random.default_rng(6)
     menus = [[tuple(map(int, rng.integers(1, 12, size=2))) for _ in range(4)] for _ in range(6)]
-    rows = [(n, "Cave", i, Decimal(cost), Decimal(gain)) for n, menu in enumerate(menus) for i, (cost, gain) in enumerate(menu)]
+    rows = [(n, "Cave", i, *map(Decimal, offer)) for n, menu in enumerate(menus) for i, offer in enumerate(menu)]
     offers = odd_tables.frame(spark, rows, "client_id int, categorie string, discount int, cost decimal, gain decimal")
     chosen = campaigns._within_budget(offers, 20).collect()
     spent, gained = sum(row.cost for row in chosen), sum(row.gain for row in chosen)

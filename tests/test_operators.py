@@ -17,6 +17,13 @@ from tillstar.operators.ranking import running_totals
 from tillstar.operators.screening import triage
 from tillstar.operators.similarity import similar_sets
 
+# No help from adaptive execution, and a task per file, so that rows read back lie as they were written.
+UNAIDED = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.files.openCostInBytes": "1g",
+}
+
 
 @pytest.fixture(autouse=True)
 def as_on_large_data(settings):
@@ -37,7 +44,8 @@ def memberships(spark, sets: list[set[int]]):
 
 def test_running_totals_carry_a_group_across_ranges(spark):
     rng = random.Random(1)
-    rows = [(rng.choice([None, None, "a", "b", "hot", "hot", "hot", str(n)]), n, rng.randint(-3, 9)) for n in range(300)]
+    groups = [None, None, "a", "b", "hot", "hot", "hot"]
+    rows = [(rng.choice([*groups, str(n)]), n, rng.randint(-3, 9)) for n in range(300)]
     result = running_totals(frame(spark, rows, "g string, n int, w int"), [F.desc("n")], ["w"], by=["g"])
     assert {row.n: (row.w_before, row.w_total) for row in result.collect()} == {
         n: (sum(w for h, m, w in rows if h == g and m > n), sum(w for h, _, w in rows if h == g)) for g, n, _ in rows
@@ -53,7 +61,7 @@ def largest_task_share(rows) -> float:
 def test_a_large_dimension_is_joined_without_gathering_hot_or_null_keys(spark, settings, how):
     facts = spark.range(0, 30_000, numPartitions=16).selectExpr("id", "array(7L, NULL, id)[int(id % 3)] AS k")
     dimension = spark.range(20_000).selectExpr("id AS k", "-id AS label")
-    with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    with settings(UNAIDED):
         salted, plain = join_dimension(facts, dimension, "k", how), facts.join(dimension, "k", how)
         assert Counter(salted.collect()) == Counter(plain.collect())
         assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
@@ -64,14 +72,15 @@ def test_a_feed_that_is_one_third_copies_of_a_row_stays_spread(spark, settings,
         *["'2021-01-05' AS date_id", "'7' AS produit_id", "string(if(id % 3 = 0, 1, id + 9)) AS client_id"],
         *["'S1' AS magasin_id", "'1' AS quantite", "'1' AS montant", "1 AS lot"],
     )
-    with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    with settings(UNAIDED):
         triaged = triage(feed, SALES, tiny.known_keys(SALES))
         assert dict(triaged.groupBy("verdict").count().collect()) == {"duplicated": 10_000, "orphaned": 20_000}
         assert largest_task_share(triaged) < 0.25
 
 
 def test_sums_through_a_dimension_that_is_too_large_to_broadcast(spark):
-    facts = frame(spark, [(1, "x", 2), (1, "x", 3), (2, "x", None), (3, "x", 7), (1, "y", 1)], "k int, own string, v int")
+    rows = [(1, "x", 2), (1, "x", 3), (2, "x", None), (3, "x", 7), (1, "y", 1)]
+    facts = frame(spark, rows, "k int, own string, v int")
     dimension = frame(spark, [(1, "a"), (2, None), (4, "b")], "k int, label string")
     totals = sum_through(facts, dimension, "k", ["label", "own"], ["v"])
     assert set(map(tuple, totals.collect())) == {("a", "x", 5), ("a", "y", 1), (None, "x", None)}

@@ -53,7 +53,8 @@ def test_an_export_replaces_the_last_one_and_a_month_can_be_read_alone(spark, ti
 def test_an_audience_is_written_as_csv_with_a_header(spark, tiny, tmp_path):
     export_audience(tiny.customers, Location(spark, tmp_path / "list"))
     files = (tmp_path / "list").glob("*.csv")
-    assert sorted(row["nom"] for file in files for row in csv.DictReader(file.read_text().splitlines())) == ["Ann", "Ben"]
+    rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert sorted(row["nom"] for row in rows) == ["Ann", "Ben"]
 
 
 def test_the_audit_notices_a_repeated_key(tiny):

@@ -71,7 +71,7 @@ def test_upserts_and_their_quarantine(spark, odd, odd_dir, monkeypatch, spec, st
     deliver_out_of_order_with_a_crash(StreamingUpsert(warehouse, spec), odd.feeds((spec,)), monkeypatch)
     assert_matches_sql(warehouse.read(spec), statement, odd_dir)
     with connect(odd_dir) as connection:
-        faulty = f"{with_feeds(spec.feed)} SELECT lot, reasons FROM judged_{spec.feed} WHERE reasons != 'duplicate'"
+        faulty = f"{with_feeds(spec.feed)} SELECT lot, reasons FROM triaged_{spec.feed} WHERE reasons != 'duplicate'"
         expected = sorted(connection.sql(faulty).fetchall())
     assert sorted((row.lot, row.reasons) for row in warehouse.audit(spec).read_rejected().collect()) == expected
 
@@ -82,7 +82,8 @@ def test_a_late_row_splits_or_removes_a_silence(spark, tiny, tmp_path):
     def silent_hours_after(*hours: float) -> list[int]:
         signs = [(None, None, None, " S1", None, None, 1, at(hour)) for hour in hours]
         deliver(live, {SALES: frame(spark, signs, feed_schema(SALES))})
-        return sorted(row[0] for row in live.read().selectExpr("timestampdiff(HOUR, silent_from, resumed_at)").collect())
+        lengths = live.read().selectExpr("timestampdiff(HOUR, silent_from, resumed_at)")
+        return sorted(row[0] for row in lengths.collect())
 
     assert silent_hours_after(0, 200, 344) == [144, 200]
     assert silent_hours_after(80, 272) == [80, 120]

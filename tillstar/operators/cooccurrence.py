@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import join_dimension, join_summary
+from tillstar.operators.joins import join_counted, join_dimension, join_summary
 from tillstar.operators.ranking import top
 from tillstar.sources.scratch import materialize
 
@@ -21,8 +21,8 @@ def count_together(
 ) -> DataFrame:
     """Items `a` < `b` that share at least `min_count` groups, and that number, `together`.
 
-    `rows` must hold each item of a group once. Group sizes are measured first, and only groups of
-    up to `block_size` items are ever collected. The larger ones are handled in two ways:
+    `rows` must hold each item of a group once, and no null. Group sizes are measured first, and only
+    groups of up to `block_size` items are ever collected. The larger ones are handled in two ways:
 
     - The `min_count - 1` largest produce no pairs at all. They cannot bring a pair to `min_count`
       by themselves, so they only add to pairs found elsewhere, through a bit mask per item.
@@ -34,9 +34,8 @@ def count_together(
         return _tally(_pairs_in_small_groups(rows, group)).where(f"together >= {min_count}")
 
     largest = top(large, [F.desc("size"), *group], min(min_count - 1, _MASK_BITS), "bit").drop("size")
-    in_large = join_summary(join_summary(rows, large, group), F.broadcast(largest), group, "left")
-    in_small = join_summary(rows, large, group, "left_anti")
-    in_large = materialize(in_large)
+    in_small = join_counted(rows, large, group, "size", "left_anti")
+    in_large = materialize(join_counted(rows, large, group, "size").join(F.broadcast(largest), list(group), "left"))
     pairs = _pairs_in_small_groups(in_small, group).unionByName(
         _pairs_by_blocks(in_large.where("bit IS NULL"), group, block_size)
     )
@@ -102,8 +101,9 @@ def frequent_sets(rows: DataFrame, group: Sequence[str], item: str, min_count: i
     partners = materialize(_later_partners(pairs))
 
     def grow(sets: DataFrame) -> DataFrame:
-        extended = join_dimension(sets.selectExpr("*", "explode(tail) AS item"), partners, "item")
-        return extended.selectExpr("array_append(items, item) AS items", "array_intersect(partners, tail) AS tail", "together")
+        return join_dimension(sets.selectExpr("*", "explode(tail) AS item"), partners, "item").selectExpr(
+            "array_append(items, item) AS items", "array_intersect(partners, tail) AS tail", "together"
+        )
 
     def total_by(sets: DataFrame, *columns: str) -> DataFrame:
         return sets.groupBy(*columns).agg(F.sum("together").alias("together"))

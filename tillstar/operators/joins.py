@@ -31,24 +31,34 @@ def join_dimensions(facts: DataFrame, dimensions: Mapping[str, DataFrame], how:
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     hot = _sample_hot_keys(facts, large) if large and not facts.isStreaming else []
     for key in large:
-        facts = join_salted(facts, dimensions[key], [key], how, hot)
+        facts = _join_salted(facts, dimensions[key], [key], how, hot)
     for key in dimensions:
         if key not in large:
             facts = facts.join(F.broadcast(dimensions[key]), key, how)
     return facts
 
 
-def hottest(counts: DataFrame, key_hash: Column, count: str) -> list[int]:
-    """From counted keys, the hashes of the most frequent, for `join_salted`."""
+def join_counted(rows: DataFrame, counts: DataFrame, keys: Sequence[str], count: str, how: str = "inner") -> DataFrame:
+    """Join rows to a stored table that says, in its column `count`, how often their key occurs.
+
+    As `join_dimensions`, except that the counts reveal the hot keys without a sample.
+    """
+    if fits_broadcast(counts):
+        return rows.join(F.broadcast(counts), list(keys), how)
+    return _join_salted(rows, counts, keys, how, _hottest(counts, F.xxhash64(*keys), count))
+
+
+def _hottest(counts: DataFrame, key_hash: Column, count: str) -> list[int]:
+    """From counted keys, the hashes of the most frequent, for `_join_salted`."""
     return [row[0] for row in counts.orderBy(F.desc(count)).limit(HOT_KEYS).select(key_hash).collect()]
 
 
 def _sample_hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     hashes = facts.sample(_SAMPLE_SHARE, seed=0).select(F.explode(F.array(*map(F.xxhash64, keys))).alias("hash"))
-    return hottest(hashes.groupBy("hash").count().where("count >= 10"), F.col("hash"), "count")
+    return _hottest(hashes.groupBy("hash").count().where("count >= 10"), F.col("hash"), "count")
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
     """An inner, left, semi or anti join that spreads the keys whose `xxhash64` is in `hot`.
 
     A hot row's salt is the number of the partition that it comes from, and the lookup's hot rows

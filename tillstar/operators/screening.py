@@ -1,7 +1,7 @@
 """Cleaning a feed and deciding, row by row, what may be loaded.
 
-No step drops a row. Each returns the table's columns, cleaned and typed, any other columns of the
-feed unchanged, and:
+`screen`, `check_references` and `triage` drop no row. They return the table's columns, cleaned and
+typed, any other columns of the feed unchanged, and:
 
     raw       the fields as they were sent
     verdict   the first fault that applies, or VALID
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import cleaning
-from tillstar.operators.joins import hottest, join_dimensions, join_salted
+from tillstar.operators.joins import join_counted, join_dimensions
 from tillstar.operators.sizing import fits_broadcast
 from tillstar.schema import LOT, Field, TableSpec
 from tillstar.sources.scratch import materialize
@@ -168,21 +168,17 @@ def triage(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys, delivery: st
     checked = materialize(check_references(screen(feed, spec), known_keys))
     key = [delivery, *spec.key]
     repeated = materialize(passed(checked).groupBy(key).agg(F.expr("count(*) AS _copies")).where("_copies > 1"))
-    if fits_broadcast(repeated):
-        return _reject_copies(checked.join(F.broadcast(repeated), key, "left"))
-    hot = hottest(repeated, F.xxhash64(*key), "_copies")
-    return stage(_reject_copies(join_salted(checked, repeated, key, "left", hot)))
+    counted = join_counted(checked, repeated, key, "_copies", "left")
+    triaged = _reject(counted, F.expr("_copies IS NOT NULL"), DUPLICATED, F.lit("duplicate")).drop("_copies")
+    # A broadcast join is cheap to repeat for each use of the verdicts; a shuffle is not.
+    return triaged if fits_broadcast(repeated) else stage(triaged)
 
 
-def _reject_copies(rows: DataFrame) -> DataFrame:
-    return _reject(rows, F.expr("_copies IS NOT NULL"), DUPLICATED, F.lit("duplicate")).drop("_copies")
-
-
-def stage(judged: DataFrame) -> DataFrame:
+def stage(triaged: DataFrame) -> DataFrame:
     """Write down final verdicts, for several steps to read."""
-    return materialize(without_spare_raw(judged))
+    return materialize(without_spare_raw(triaged))
 
 
-def without_spare_raw(judged: DataFrame) -> DataFrame:
+def without_spare_raw(triaged: DataFrame) -> DataFrame:
     """Blank the raw fields of accepted rows, which nothing reads and which double their size."""
-    return judged.withColumn("raw", F.expr("CASE WHEN reasons IS NOT NULL THEN raw END"))
+    return triaged.withColumn("raw", F.expr("CASE WHEN reasons IS NOT NULL THEN raw END"))

@@ -60,7 +60,9 @@ def markdown_uplift(sales: DataFrame, products: DataFrame) -> DataFrame:
         .agg(row_count(), unit_sum(), money_sum())
     )
     regular = cells.where("markdown_pct = 0").select(
-        "produit_id", ratio("units", "sales_rows").alias("mean_units"), ratio("revenue", "sales_rows").alias("mean_paid")
+        "produit_id",
+        ratio("units", "sales_rows").alias("mean_units"),
+        ratio("revenue", "sales_rows").alias("mean_paid"),
     )
     compared = (
         cells.where("markdown_pct > 0")

@@ -69,14 +69,14 @@ def load_files(warehouse: Warehouse, spec: TableSpec, source: Source) -> Backlog
     A file that lacks a required column is refused whole, and the others go on.
     """
     lines = open_lines(warehouse.spark, source)
-    staged = triage(bind_fields(lines, spec), spec, warehouse.known_keys(spec), delivery="fichier")
-    traced = passed(staged).select(*spec.columns, "fichier", "no_ligne")
+    triaged = triage(bind_fields(lines, spec), spec, warehouse.known_keys(spec), delivery="fichier")
+    traced = passed(triaged).select(*spec.columns, "fichier", "no_ligne")
     winners = materialize(keep_greatest(traced, spec.key, ["fichier"]))
-    files = _file_checks(lines, spec).join(delivery_counts(staged, "fichier"), "fichier", "left").fillna(0)
+    files = _file_checks(lines, spec).join(delivery_counts(triaged, "fichier"), "fichier", "left").fillna(0)
 
     table, audit, run = warehouse.table(spec), warehouse.audit(spec), new_run_id()
     with table.restored_on_error():
-        run_together(warehouse.spark, [lambda: audit.quarantine(run, staged), lambda: table.upsert(winners)])
+        run_together(warehouse.spark, [lambda: audit.quarantine(run, triaged), lambda: table.upsert(winners)])
         audit.report(run, "files", files)
-        audit.archive(run, passed(staged))
+        audit.archive(run, passed(triaged))
     return BacklogReport(run, files, winners.drop(*spec.attributes))

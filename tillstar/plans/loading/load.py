@@ -42,63 +42,64 @@ class LoadReport:
     partitions: list[str] = field(default_factory=list)
 
 
-def delivery_counts(staged: DataFrame, delivery: str = LOT) -> DataFrame:
+def delivery_counts(triaged: DataFrame, delivery: str = LOT) -> DataFrame:
     """Rows read, rejected and loaded per delivery. Inserts and updates both count as loaded."""
-    return staged.groupBy(delivery).agg(
+    return triaged.groupBy(delivery).agg(
         F.expr("count(*) AS rows_read"),
         F.expr("count(reasons) AS rows_rejected"),
         F.expr("count_if(reasons IS NULL) AS rows_loaded"),
     )
 
 
-def count_lots(staged: DataFrame) -> list[LotCounts]:
-    return sorted(LotCounts(*row) for row in delivery_counts(staged).collect())
+def count_lots(triaged: DataFrame) -> list[LotCounts]:
+    return sorted(LotCounts(*row) for row in delivery_counts(triaged).collect())
 
 
-def _close(report: LoadReport, audit: AuditTrail, staged: DataFrame) -> LoadReport:
-    """The last step of a load whose rows are merged: archive them and record the counts."""
-    audit.archive(report.run, passed(staged), [counts.lot for counts in report.lots])
+def merge(warehouse: Warehouse, spec: TableSpec, triaged: DataFrame) -> LoadReport:
+    """Begin a run: quarantine the rejected rows and upsert the accepted ones."""
+    run = new_run_id()
+    lots, _, partitions = run_together(
+        warehouse.spark,
+        [
+            lambda: count_lots(triaged),
+            lambda: warehouse.audit(spec).quarantine(run, triaged),
+            lambda: warehouse.table(spec).upsert(passed(triaged), latest_by=LOT),
+        ],
+    )
+    return LoadReport(run, lots, partitions)
+
+
+def finish(report: LoadReport, audit: AuditTrail, triaged: DataFrame) -> LoadReport:
+    """End a run whose rows are merged. The archive comes last, so it marks the run as complete."""
     audit.record_counts(report.run, LotCounts._fields, report.lots)
+    audit.archive(report.run, passed(triaged), [counts.lot for counts in report.lots])
     for counts in report.lots:
         log.info("%s lot %d: %d rows read, %d rejected, %d loaded", audit.spec.feed, *counts)
     return report
 
 
-def apply_staged(warehouse: Warehouse, spec: TableSpec, staged: DataFrame) -> LoadReport:
-    """Carry out the verdicts on a feed. If any step fails, the table stays as it was."""
-    table, audit, run = warehouse.table(spec), warehouse.audit(spec), new_run_id()
-    with table.restored_on_error():
-        lots, _, partitions = run_together(
-            warehouse.spark,
-            [
-                lambda: count_lots(staged),
-                lambda: audit.quarantine(run, staged),
-                lambda: table.upsert(passed(staged), latest_by=LOT),
-            ],
-        )
-        return _close(LoadReport(run, lots, partitions), audit, staged)
-
-
 def load(warehouse: Warehouse, spec: TableSpec, feed: Source) -> LoadReport:
     """Load a feed, given as a DataFrame or as the path of CSV files with a header.
 
     Rows that are incomplete, break a limit or name an unknown reference are rejected, and so are
-    all valid rows that share a key within a lot. The others insert or replace their key.
+    all valid rows that share a key within a lot. The others insert or replace their key. If any
+    step fails, the table stays as it was.
 
     Raises:
         MissingColumnsError: the feed lacks required columns. Nothing has been written.
     """
-    rows = open_feed(warehouse.spark, feed, spec)
-    return apply_staged(warehouse, spec, triage(rows, spec, warehouse.known_keys(spec)))
+    triaged = triage(open_feed(warehouse.spark, feed, spec), spec, warehouse.known_keys(spec))
+    with warehouse.table(spec).restored_on_error():
+        return finish(merge(warehouse, spec, triaged), warehouse.audit(spec), triaged)
 
 
 def load_into_database(database: Database, spec: TableSpec, feed: Source, audit_root: Location) -> LoadReport:
     """The same load against a SQL database. One transaction merges all the feed's lots, or none."""
-    staged = triage(open_feed(database.spark, feed, spec), spec, database.known_keys(spec))
+    triaged = triage(open_feed(database.spark, feed, spec), spec, database.known_keys(spec))
     audit, run = AuditTrail(audit_root, spec), new_run_id()
-    audit.quarantine(run, staged)
-    database.upsert(spec, last_delivered(passed(staged), spec))
-    return _close(LoadReport(run, count_lots(staged)), audit, staged)
+    audit.quarantine(run, triaged)
+    database.upsert(spec, last_delivered(passed(triaged), spec))
+    return finish(LoadReport(run, count_lots(triaged)), audit, triaged)
 
 
 def pending_lots(feed: DataFrame, done: list[int]) -> list[int]:

@@ -39,18 +39,18 @@ def replay(warehouse: Warehouse, orphans: DataFrame) -> DataFrame:
     its lot, 'superseded' by a higher lot, or 'loaded'. The first two kinds replace their lots in
     `held_sales`, so replaying the same rows again changes nothing.
     """
-    staged = triage(orphans, SALES, warehouse.known_keys(SALES))
+    triaged = triage(orphans, SALES, warehouse.known_keys(SALES))
     held = held_sales(warehouse)
     with held.restored_on_error():
-        remaining = staged.where("reasons IS NOT NULL").select(LOT, "raw.*", "reasons")
-        held.overwrite(remaining, held.partitions_of(staged))
-        warehouse.table(SALES).upsert(passed(staged), latest_by=LOT)
+        remaining = triaged.where("reasons IS NOT NULL").select(LOT, "raw.*", "reasons")
+        held.overwrite(remaining, held.partitions_of(triaged))
+        warehouse.table(SALES).upsert(passed(triaged), latest_by=LOT)
 
-    last_lots = passed(staged).groupBy(*SALES.key).agg(F.max(LOT).alias("last_lot"))
+    last_lots = passed(triaged).groupBy(*SALES.key).agg(F.max(LOT).alias("last_lot"))
     status = f"""
         CASE WHEN verdict = '{DUPLICATED}' THEN 'duplicate'
              WHEN reasons IS NOT NULL THEN 'orphan'
              WHEN {LOT} < last_lot THEN 'superseded'
              ELSE 'loaded'
         END AS status"""
-    return join_summary(staged, last_lots, SALES.key, "left").selectExpr(LOT, *SALES.columns, status)
+    return join_summary(triaged, last_lots, SALES.key, "left").selectExpr(LOT, *SALES.columns, status)

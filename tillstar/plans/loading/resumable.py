@@ -79,14 +79,14 @@ class ResumableLoad:
 
     def _complete(self, run: str) -> Iterator[Progress]:
         table, audit, lots = self.warehouse.table(self.spec), self.warehouse.audit(self.spec), self._lots(run)
-        staged = self.warehouse.spark.read.parquet((self.folder / run / "verdicts").uri)
-        if not audit.rejected(run).exists() and audit.quarantine(run, staged):
+        triaged = self.warehouse.spark.read.parquet((self.folder / run / "verdicts").uri)
+        if not audit.rejected(run).exists() and audit.quarantine(run, triaged):
             yield Progress(lots, QUARANTINED)
         if table.marks.get("resumable_run") != run:
-            table.upsert(passed(staged), latest_by=LOT, marks={"resumable_run": run})
+            table.upsert(passed(triaged), latest_by=LOT, marks={"resumable_run": run})
             yield Progress(lots, MERGED)
         if not audit.processed(run).exists():
-            audit.archive(run, passed(staged), lots)
+            audit.archive(run, passed(triaged), lots)
             yield Progress(lots, ARCHIVED)
         (self.folder / run / FINISHED).write_text("")
         yield Progress(lots, FINISHED)

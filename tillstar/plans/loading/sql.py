@@ -46,7 +46,7 @@ LOAD_SALES_STRICT = f"""{with_feeds("ventes")},
                     WHEN bool_or(faults != '' AND faults NOT LIKE '%missing:%' AND lacking = '')
                         THEN 'broken_limit'
                     WHEN bool_or(reasons = 'duplicate') THEN 'repeated_key' ELSE 'loaded' END AS outcome
-        FROM judged_ventes GROUP BY lot),
+        FROM triaged_ventes GROUP BY lot),
     versions AS (
         FROM fact_ventes UNION ALL BY NAME
         FROM accepted_ventes WHERE lot IN (SELECT lot FROM outcomes WHERE outcome = 'loaded')),
@@ -108,7 +108,7 @@ READ_SALES_FILES = SALES_FILE_FIELDS
 LOAD_SALES_FILES = f"""
     WITH raw_ventes AS (SELECT *, fichier AS lot, no_ligne AS recu_le FROM ({SALES_FILE_FIELDS}))
     FROM ({with_feeds("ventes")}
-          SELECT {SALES_COLUMNS}, lot AS fichier, recu_le AS no_ligne FROM judged_ventes WHERE reasons IS NULL
+          SELECT {SALES_COLUMNS}, lot AS fichier, recu_le AS no_ligne FROM triaged_ventes WHERE reasons IS NULL
           QUALIFY row_number() OVER (PARTITION BY {SALES_KEY} ORDER BY lot DESC) = 1)"""
 
 _KNOWN_BY_NOW = " AND ".join(
@@ -122,7 +122,7 @@ REPLAY_ORPHAN_SALES = f"""{with_feeds()}
                 WHEN lot < max(lot) FILTER (copies = 1) OVER (PARTITION BY {SALES_KEY}) THEN 'superseded'
                 ELSE 'loaded' END AS status
     FROM (SELECT *, count(*) OVER (PARTITION BY lot, {SALES_KEY}) AS copies
-          FROM judged_ventes WHERE faults = '' AND lacking != '')"""
+          FROM triaged_ventes WHERE faults = '' AND lacking != '')"""
 
 CUSTOMER_CHANGE_LOG = with_feeds("clients") + " UNION ALL ".join(
     f"""

@@ -17,7 +17,7 @@ from tillstar.sources.warehouse import Warehouse
 LOADED = "loaded"
 
 
-def lot_outcomes(staged: DataFrame, spec: TableSpec) -> DataFrame:
+def lot_outcomes(triaged: DataFrame, spec: TableSpec) -> DataFrame:
     """Per lot: its `outcome`, which is LOADED or the first constraint that fails it, and its rows.
 
     Rows that are incomplete, orphaned or of an unknown customer category are only set aside. But a
@@ -31,7 +31,7 @@ def lot_outcomes(staged: DataFrame, spec: TableSpec) -> DataFrame:
              ELSE '{LOADED}'
         END""")
     loaded = F.when(outcome == LOADED, F.expr("count_if(reasons IS NULL)")).otherwise(0)
-    return staged.groupBy(LOT).agg(outcome.alias("outcome"), row_count("rows_read"), loaded.alias("rows_loaded"))
+    return triaged.groupBy(LOT).agg(outcome.alias("outcome"), row_count("rows_read"), loaded.alias("rows_loaded"))
 
 
 def load_strictly(warehouse: Warehouse, spec: TableSpec, feed: Source) -> DataFrame:
@@ -39,14 +39,14 @@ def load_strictly(warehouse: Warehouse, spec: TableSpec, feed: Source) -> DataFr
 
     Returns the `lot_outcomes`; for sales, also the table's size and revenue after each lot.
     """
-    staged = triage(open_feed(warehouse.spark, feed, spec), spec, warehouse.known_keys(spec))
-    outcomes = materialize(lot_outcomes(staged, spec))
+    triaged = triage(open_feed(warehouse.spark, feed, spec), spec, warehouse.known_keys(spec))
+    outcomes = materialize(lot_outcomes(triaged, spec))
     good_lots = [row.lot for row in outcomes.where(F.col("outcome") == LOADED).collect()]
-    loaded = passed(staged).where(F.col(LOT).isin(good_lots))
+    loaded = passed(triaged).where(F.col(LOT).isin(good_lots))
 
     table, audit, run = warehouse.table(spec), warehouse.audit(spec), new_run_id()
     before = table.read()
-    audit.quarantine(run, staged)
+    audit.quarantine(run, triaged)
     if good_lots:
         with table.restored_on_error():
             table.upsert(loaded, latest_by=LOT)

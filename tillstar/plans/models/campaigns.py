@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import MONEY
+from tillstar.functions.measures import MONEY, ratio
 from tillstar.operators.joins import join_dimension, sum_through
 from tillstar.operators.ranking import running_totals
 from tillstar.plans.analysis.products import price_elasticity
@@ -34,11 +34,13 @@ class Campaign:
     Attributes:
         days: its length, at least a week.
         discounts: the percentages that may be offered.
-        budget: what the discounts may cost in all; if None, `budget_share` of the usual spend.
+        contact_cost: what it costs to send one offer, which rules out those worth only pennies.
+        budget: what the offers may cost in all; if None, `budget_share` of the usual spend.
     """
 
     days: int = 28
     discounts: tuple[int, ...] = (10, 20, 30)
+    contact_cost: float = 0.10
     budget: float | None = None
     budget_share: float = 0.02
 
@@ -71,7 +73,7 @@ def plan_campaign(
 def _elastic_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The categories in which a discount raises spend. Amounts that look mistyped are left out."""
     priced = join_dimension(sales, products.select("produit_id", "prix_ht"), "produit_id")
-    plausible = priced.where("double(montant) BETWEEN quantite * double(prix_ht) / 4 AND quantite * double(prix_ht) * 2")
+    plausible = priced.where(ratio("montant", "quantite * double(prix_ht)").between(0.25, 2))
     return materialize(
         price_elasticity(plausible, products)
         .where(f"categorie IS NOT NULL AND sales_rows >= {_MIN_SALES} AND elasticity < -1")
@@ -80,26 +82,29 @@ def _elastic_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _offers(usual: DataFrame, campaign: Campaign) -> DataFrame:
-    """Every offer that would raise a customer's spend: its `gain`, and the discount that it `cost`s."""
+    """Every offer that would raise a customer's spend: that `gain`, and its `cost`."""
     return (
         usual.withColumn("discount", F.explode(F.lit(list(campaign.discounts))))
         .withColumn("at_full_price", F.expr("usual * pow(1 - discount / 100, elasticity)"))
-        .withColumn("cost", F.expr("at_full_price * discount / 100").cast(MONEY))
+        .withColumn("cost", (F.expr("at_full_price * discount / 100") + campaign.contact_cost).cast(MONEY))
         .withColumn("gain", F.expr("at_full_price * (1 - discount / 100) - usual").cast(MONEY))
-        .where("cost > 0 AND gain > 0")
+        .where((F.col("cost") > 0) & (F.col("gain") > campaign.contact_cost))
     )
 
 
 def _within_budget(offers: DataFrame, budget: float) -> DataFrame:
     """At most one offer per customer. A customer's offers are bounded by categories times discounts."""
-    slope = "double(gain - other.gain) / double(cost - other.cost)"
-    frontier = (
+
+    def slopes_to(others: str) -> Column:
+        return F.expr(f"transform(filter(offers, o -> {others}), o -> double(gain - o.gain) / double(cost - o.cost))")
+
+    frontier = materialize(
         offers.groupBy("client_id")
         .agg(F.expr("collect_list(struct(cost, gain, categorie, discount)) AS offers"))
         .selectExpr("client_id", "offers", "inline(offers)")
         .where("NOT exists(offers, other -> other.cost = cost AND other > struct(cost, gain, categorie, discount))")
-        .withColumn("from_cheaper", F.expr(f"array_min(transform(offers, other -> if(other.cost < cost, {slope}, NULL)))"))
-        .withColumn("to_dearer", F.expr(f"array_max(transform(offers, other -> if(other.cost > cost, {slope}, NULL)))"))
+        .withColumn("from_cheaper", F.array_min(slopes_to("o.cost < cost")))
+        .withColumn("to_dearer", F.array_max(slopes_to("o.cost > cost")))
         .withColumn("payoff", F.expr("least(from_cheaper, double(gain) / double(cost))"))
         .where("payoff > greatest(to_dearer, 0)")
         .select("client_id", "categorie", "discount", "gain", "cost", "payoff")
@@ -126,4 +131,5 @@ def _next_visits(sales: DataFrame, today: Column, campaign: Campaign) -> DataFra
         )
     )
     week = F.least(F.greatest("due", F.date_add(today, 1)), F.date_add(today, campaign.days - 6))
-    return habits.select("client_id", F.date_add(week, F.pmod(F.col("weekday") - F.weekday(week), 7)).alias("next_visit"))
+    day = F.date_add(week, F.pmod(F.col("weekday") - F.weekday(week), 7))
+    return habits.select("client_id", day.alias("next_visit"))

@@ -25,8 +25,8 @@ _FEATURES = {
 def predict_categories(sales: DataFrame, customers: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
     """Every listed buyer with a `predicted_category`, whether or not theirs is known.
 
-    Customers whose id is a multiple of `hold_out_one_in` are `held_out` of the training, to judge
-    the model by. The categories are weighted equally, so that the rare ones are found too.
+    Customers whose id is a multiple of `hold_out_one_in` are `held_out` of the training, to test
+    the model on. The categories are weighted equally, so that the rare ones are found too.
     """
     described = _behaviour(sales).join(customers.select("client_id", "categorie_client"), "client_id")
     described = materialize(described).withColumn("held_out", F.col("client_id") % hold_out_one_in == 0)

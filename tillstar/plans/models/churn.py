@@ -28,7 +28,7 @@ def churn_risk(sales: DataFrame, horizon_days: int = 180, held_out_days: int = 0
 
     The cutoff is `held_out_days` before the last day of sales. A logistic regression learns from
     how customers stood one horizon before the cutoff and what they did up to it. Later sales only
-    fill `churned`, to judge the model by: whether the customer has stayed away since.
+    fill `churned`, to test the model on: whether the customer has stayed away since.
     """
     days = sales.select("client_id", "date_id").distinct()
     days = days.select("client_id", (F.datediff(latest_day(sales), "date_id") - held_out_days).alias("ago"))

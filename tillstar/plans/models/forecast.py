@@ -95,8 +95,8 @@ def _category_seasons(history: DataFrame) -> DataFrame:
 def forecast_units(sales: DataFrame, products: DataFrame, horizon: int = 3, held_out: int = 0) -> DataFrame:
     """Each product's `forecast_units` for `horizon` months, beside its `actual_units` in them.
 
-    The forecast starts after the last month of sales, or `held_out` months earlier to be judged
-    against what sold. It is a median: for Poisson counts, about a third of a purchase below the mean.
+    The forecast starts after the last month of sales, or `held_out` months earlier to be compared
+    with what sold. It is a median: for Poisson counts, about a third of a purchase below the mean.
     """
     months = product_months(sales, products)
     expected = expected_demand(months, F.add_months(last_month(months), 1 - held_out), horizon)

@@ -55,8 +55,8 @@ def plan_orders(
     chain = materialize(
         expected_demand(months, start, seasons * SEASON_MONTHS)
         .withColumn("start", start)
-        .withColumn("season_start", F.add_months("month_start", -(months_apart("month_start", "start") % SEASON_MONTHS)))
-        .groupBy("produit_id", "season_start")
+        .withColumn("into_season", months_apart("month_start", "start") % SEASON_MONTHS)
+        .groupBy("produit_id", F.expr("add_months(month_start, -into_season) AS season_start"))
         .agg(F.sum("purchases").alias("chain_purchases"), F.max("units_per_purchase").alias("quantity"))
     )
     room = f"sqrt({costs.shelf_area_m2} / if(surface_m2 > 0, surface_m2, {costs.shelf_area_m2}))"

@@ -40,7 +40,8 @@ def label_variants(star: Star) -> DataFrame:
         .withColumn("folded", _folded("stored_value"))
         .where("folded IS NOT NULL")
     )
-    usual = spellings.groupBy(label).agg(F.expr("min_by(stored_value, struct(-row_count, stored_value)) AS usual_value"))
+    most_common = F.expr("min_by(stored_value, struct(-row_count, stored_value))")
+    usual = spellings.groupBy(label).agg(most_common.alias("usual_value"))
     variants = join_summary(spellings, usual, label).where("stored_value != usual_value")
     return variants.select("table_name", "column_name", "stored_value", "usual_value", "row_count")
 

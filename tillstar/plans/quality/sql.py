@@ -100,7 +100,7 @@ def _screening(feed: str) -> str:
         FROM (SELECT *, {", ".join(cleaned)} FROM (SELECT lot, recu_le, {", ".join(texts)} FROM raw_{feed})))"""
 
 
-def _judging(feed: str) -> str:
+def _triage(feed: str) -> str:
     key, unknown = next(iter(_FIELDS[feed])), "''"
     if feed == "ventes":
         checks = [
@@ -109,17 +109,17 @@ def _judging(feed: str) -> str:
         ]
         key, unknown = SALES_KEY, f"concat_ws(',', {', '.join(checks)})"
     return f"""
-    judged_{feed} AS MATERIALIZED (
+    triaged_{feed} AS MATERIALIZED (
         SELECT *, CASE WHEN faults != '' THEN faults WHEN lacking != '' THEN lacking
                        WHEN count(*) OVER (PARTITION BY faults, lot, {key}) > 1 THEN 'duplicate' END AS reasons
         FROM (SELECT *, {unknown} AS lacking FROM screened_{feed})),
-    valid_{feed} AS (FROM judged_{feed} WHERE faults = '' AND lacking = ''),
-    accepted_{feed} AS (SELECT lot, {", ".join(_FIELDS[feed])} FROM judged_{feed} WHERE reasons IS NULL)"""
+    valid_{feed} AS (FROM triaged_{feed} WHERE faults = '' AND lacking = ''),
+    accepted_{feed} AS (SELECT lot, {", ".join(_FIELDS[feed])} FROM triaged_{feed} WHERE reasons IS NULL)"""
 
 
 def with_feeds(*feeds: str) -> str:
-    """A WITH clause that gives each feed its `screened_`, `judged_`, `valid_` and `accepted_` rows."""
-    return "WITH " + ", ".join(f"{_screening(feed)}, {_judging(feed)}" for feed in feeds or _FIELDS)
+    """A WITH clause that gives each feed its `screened_`, `triaged_`, `valid_` and `accepted_` rows."""
+    return "WITH " + ", ".join(f"{_screening(feed)}, {_triage(feed)}" for feed in feeds or _FIELDS)
 
 
 FAULT_COUNTS = """
@@ -129,11 +129,11 @@ FAULT_COUNTS = """
 
 REJECTED_SALES = f"""{with_feeds("ventes")}
     SELECT lot, {", ".join(f"nullif(raw_{name}, '') AS {name}" for name in _FIELDS["ventes"])}, reasons
-    FROM judged_ventes WHERE reasons IS NOT NULL"""
+    FROM triaged_ventes WHERE reasons IS NOT NULL"""
 
 REJECTED_DIMENSION_ROWS = with_feeds(*DIMENSION_OF.values()) + _union(
     f"""SELECT '{feed}' AS feed, lot, nullif(raw_{key}, '') AS raw_key, reasons
-        FROM judged_{feed} WHERE reasons IS NOT NULL"""
+        FROM triaged_{feed} WHERE reasons IS NOT NULL"""
     for key, feed in DIMENSION_OF.items()
 )
 
@@ -151,13 +151,13 @@ SALES_LOAD_SUMMARY = f"""{with_feeds("ventes")},
     SELECT lot, count(faults) AS rows_read, {FAULT_COUNTS}, count(*) FILTER (reasons = 'duplicate') AS duplicated,
            count(*) FILTER (effect = 'inserted') AS inserted, count(*) FILTER (effect = 'updated') AS updated,
            count(*) FILTER (effect = 'unchanged') AS unchanged
-    FROM (FROM judged_ventes UNION ALL BY NAME FROM effects) GROUP BY lot"""
+    FROM (FROM triaged_ventes UNION ALL BY NAME FROM effects) GROUP BY lot"""
 
 MISSING_REFERENCES = with_feeds("ventes") + _union(
     f"""SELECT '{name}' AS column_name, {name}::TEXT AS missing_key, count(*) AS blocked_rows,
                sum(montant)::DECIMAL(22,2) AS blocked_revenue,
                count(*) FILTER (lacking = 'unknown:{name}') AS sole_cause_rows, min(lot) AS first_lot
-        FROM judged_ventes ANTI JOIN dim_{table} USING ({name}) WHERE faults = '' GROUP BY {name}"""
+        FROM triaged_ventes ANTI JOIN dim_{table} USING ({name}) WHERE faults = '' GROUP BY {name}"""
     for name, table in DIMENSION_OF.items()
 )
 

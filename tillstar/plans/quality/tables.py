@@ -16,7 +16,9 @@ from tillstar.schema import CALENDAR, TABLES, TEXT, Field, TableSpec
 from tillstar.sources.star import Star
 
 
-def _row_per_column(rows: DataFrame, spec: TableSpec, table: str, figures: Callable[[Field], list[Column]]) -> DataFrame:
+def _row_per_column(
+    rows: DataFrame, spec: TableSpec, table: str, figures: Callable[[Field], list[Column]]
+) -> DataFrame:
     """Aggregate all columns in one pass, and turn the single row that results into one per column."""
     columns = [F.struct(F.lit(field.name).alias("column_name"), *figures(field)) for field in spec.fields]
     return rows.agg(F.array(columns).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
@@ -46,7 +48,7 @@ def audit_tables(star: Star) -> DataFrame:
     """Per stored column: nulls, placeholders such as 'nan', broken limits and orphans."""
 
     def audit(spec: TableSpec) -> DataFrame:
-        known_keys = {name: keys.selectExpr(name, f"true AS known_{name}") for name, keys in star.known_keys(spec).items()}
+        known_keys = {key: keys.selectExpr(key, f"true AS known_{key}") for key, keys in star.known_keys(spec).items()}
         rows = join_dimensions(star.read(spec), known_keys, "left")
 
         def figures(field: Field) -> list[Column]:

@@ -21,10 +21,11 @@ from pyspark.sql import types as T
 from tillstar.schema import LOT, TEXT, TableSpec
 from tillstar.sources.files import Location
 
-# Spark's defaults would trim values and escape quotes with a backslash.
+# Spark's defaults would trim values, escape quotes with a backslash and drop NUL characters.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -133,7 +133,7 @@ class Table:
         before = self._current()
         try:
             yield
-        except Exception:
+        except BaseException:
             after = self._current()
             if after != before:
                 self._publish(replace(before, number=after.number), before.writes)

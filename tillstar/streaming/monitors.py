@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.cleaning import clean_text
 from tillstar.functions.measures import ratio, row_count
-from tillstar.operators.joins import join_dimension
 from tillstar.operators.screening import INCOMPLETE, ORPHANED, OVER_LIMIT, VALID, check_references, screen
 from tillstar.schema import ARRIVAL, SALES
+from tillstar.session import changed_settings
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Star
@@ -57,9 +58,11 @@ class StoreSilences(LiveTable):
 
     No such silence fits inside a window of that length. So only the first and last arrival of each
     window are kept, which is exact, and a late row can still shorten, split or remove a silence.
+    Unknown stores are followed too, so their past shows as soon as they are listed.
     """
 
     output_mode = "update"
+    state_stores = 4
 
     def __init__(self, folder: Location, star: Star, hours: int = 72):
         super().__init__(folder)
@@ -70,11 +73,14 @@ class StoreSilences(LiveTable):
         silences = "magasin_id string, silent_from timestamp, resumed_at timestamp"
         self.silences = Table(folder / "silences", T.StructType.fromDDL(silences), ["magasin_id", "silent_from"])
 
+    def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query keeps one state store per shuffle partition, and this state is far too small for many.
+        with changed_settings(feeds[0].sparkSession, {"spark.sql.shuffle.partitions": str(self.state_stores)}):
+            return super().start(*feeds, every=every)
+
     def prepare(self, feed: DataFrame) -> DataFrame:
-        signs = feed.select(clean_text("magasin_id").alias("magasin_id"), ARRIVAL)
         return (
-            join_dimension(signs, self.star.stores.select("magasin_id"), "magasin_id")
-            .groupBy("magasin_id", F.window(ARRIVAL, f"{self.hours} hours"))
+            feed.groupBy(clean_text("magasin_id").alias("magasin_id"), F.window(ARRIVAL, f"{self.hours} hours"))
             .agg(F.min(ARRIVAL).alias("first_seen"), F.max(ARRIVAL).alias("last_seen"))
             .selectExpr("magasin_id", "window.start AS window_start", "first_seen", "last_seen")
         )
@@ -82,7 +88,8 @@ class StoreSilences(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.spans.upsert(materialize(batch))
         last_sign = F.lag("last_seen").over(Window.partitionBy("magasin_id").orderBy("window_start"))
-        pauses = self.spans.read().withColumns({"silent_from": last_sign, "resumed_at": F.col("first_seen")})
+        listed = self.spans.read().join(self.star.stores, "magasin_id", "left_semi")
+        pauses = listed.withColumns({"silent_from": last_sign, "resumed_at": F.col("first_seen")})
         length = F.unix_micros("resumed_at") - F.unix_micros("silent_from")
         self.silences.overwrite(pauses.where(length > self.hours * 3600 * 10**6))
 

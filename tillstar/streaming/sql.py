@@ -36,7 +36,7 @@ STREAM_FEED_QUALITY = f"""{with_feeds("ventes")}
     SELECT make_timestamp(floor(epoch_us(recu_le) / {_HOUR})::BIGINT * {_HOUR}) AS hour_start,
            count(*) AS rows_read, {FAULT_COUNTS}, count(*) FILTER (faults = '' AND lacking = '') AS valid_rows,
            (incomplete + over_limit + orphaned) / rows_read AS bad_share
-    FROM judged_ventes GROUP BY 1"""
+    FROM triaged_ventes GROUP BY 1"""
 
 STREAM_STORE_SILENCES = f"""{with_feeds("ventes")}
     SELECT magasin_id, lag(seen) OVER (PARTITION BY magasin_id ORDER BY seen) AS silent_from, seen AS resumed_at
