@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
     }
     session = build_session(cores=3, settings=settings)

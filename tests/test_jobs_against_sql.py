@@ -1,5 +1,6 @@
 """Every job with an exact result must equal its restatement in DuckDB SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -20,12 +21,24 @@ STATEMENTS = {name: sql for name, job in JOBS.items() if (sql := _statement(job)
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir) -> dict[str, Future]:
+    """The selected comparisons, run a few at a time, since on small rows a job is mostly planning."""
+
+    def compare(name: str) -> None:
+        result = JOBS[name](spark, odd_dir)
+        assert_matches_sql(result, STATEMENTS[name], odd_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in FORBIDDEN_STEPS if step in plan]
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.originalname == "test_on_odd_rows"]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
-    assert_matches_sql(result, STATEMENTS[name], odd_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in FORBIDDEN_STEPS if step in plan]
+def test_on_odd_rows(comparisons, name):
+    comparisons[name].result()
 
 
 def test_the_odd_rows_give_every_statement_something_to_find(odd_dir):

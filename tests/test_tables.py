@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.odd_tables import FEB, JAN, MAR, frame
+from tillstar import CALENDAR, Dataset
+from tillstar.operators.screening import MissingColumnsError
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import materialize, shared_folder
 from tillstar.sources.tables import BY_DAY, BY_MONTH, Table
@@ -69,6 +71,25 @@ def test_overwriting_some_partitions_cannot_lose_the_rows_of_others(spark, table
     assert rows_of(table.read()) == STORED[:2]
 
 
+def test_a_second_writer_fails_instead_of_undoing_the_first(spark, table, monkeypatch):
+    write = table._write
+
+    def write_while_another_publishes(*args, **kwargs):
+        Table(table.location, table.schema, table.key).upsert(frame(spark, [(MAR, 1, "first")], SCHEMA))
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(table, "_write", write_while_another_publishes)
+    with pytest.raises(FileExistsError):
+        table.upsert(frame(spark, [(JAN, 1, "second")], SCHEMA))
+    assert rows_of(table.read()) == [*STORED, (MAR, 1, "first")]
+
+
+def test_an_extract_that_lacks_a_column_is_refused(spark, tiny, tmp_path):
+    tiny.calendar.drop("mois_num").write.parquet(str(tmp_path / "dim_temps.parquet"))
+    with pytest.raises(MissingColumnsError, match="mois_num"):
+        Dataset(spark, tmp_path).read(CALENDAR)
+
+
 def test_a_file_is_never_replaced(spark, tmp_path):
     note = Location(spark, tmp_path) / "note.txt"
     note.write_text("é")

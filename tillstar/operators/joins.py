@@ -1,6 +1,6 @@
 """Joins from many rows to the few that describe their key.
 
-Nothing is broadcast without a check of its size, and no key, however hot, is left to one task.
+Nothing is broadcast without a check of its size, and each join has a way to split a hot key.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def join_dimensions(facts: DataFrame, dimensions: Mapping[str, DataFrame], how:
     are still narrow, by a shuffle in which the hot keys that a sample reveals are salted.
     """
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    hot = _sample_hot_keys(facts, large) if large and not facts.isStreaming else []
+    hot = _sample_hot_keys(facts, large) if large else []
     for key in large:
         facts = _join_salted(facts, dimensions[key], [key], how, hot)
     for key in dimensions:

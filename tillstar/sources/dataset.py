@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.screening import require_columns
 from tillstar.operators.sizing import spread
 from tillstar.schema import TABLES, TableSpec
 from tillstar.sources.star import Star
@@ -18,9 +19,15 @@ class Dataset(Star):
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         self.spark = spark
         self.folder = os.fspath(folder)
+        self._checked: set[str] = set()
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self._path(spec.extract))
+        path = self._path(spec.extract)
+        if path not in self._checked:
+            # Under a declared schema, a column that the files lack would silently read as null.
+            require_columns(self.spark.read.parquet(path), spec.columns)
+            self._checked.add(path)
+        return self.spark.read.schema(spec.schema).parquet(path)
 
     def feed(self, spec: TableSpec) -> DataFrame:
         """A table's feed: its fields as sent, then `lot` (the delivery) and `recu_le` (its arrival)."""

@@ -43,10 +43,11 @@ class _Version:
 
 
 class Table:
-    """A table at `location`, split by the SQL expression `partitioning` over its key.
+    """A table at `location`, split by the SQL expression `partitioning`.
 
-    A table keeps the partitioning that it was created with. Every change may carry `marks`: small
-    JSON values, such as the last batch applied, that are saved in the same step as the rows.
+    A table keeps the partitioning that it was created with; for upserts that must depend on the key
+    alone. A change may carry `marks`: small JSON values, such as the last batch applied, that are
+    saved in the same step as the rows.
     """
 
     def __init__(
@@ -56,6 +57,7 @@ class Table:
         self.schema = schema
         self.key = list(key)
         self.partitioning = partitioning
+        self._known = _Version(0, partitioning)
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -106,14 +108,14 @@ class Table:
         grown = {part: base.writes.get(part, []) + writes for part, writes in added.items()}
         self._publish(base, base.writes | grown, marks)
 
-    def upsert(self, rows: DataFrame, latest_by: str = "0", marks: Marks | None = None) -> list[str]:
+    def upsert(self, rows: DataFrame, latest_by: str | None = None, marks: Marks | None = None) -> list[str]:
         """Insert or replace rows by key, and return the partitions touched.
 
         A key may come once per delivery if `latest_by` names the integer column that orders them.
         """
         base, touched = self._current(), self.partitions_of(rows)
         stored = self._read(base, touched).withColumn("_delivery", F.lit(_BEFORE_ANY_DELIVERY))
-        rivals = stored.unionByName(rows.selectExpr(*self.schema.names, f"{latest_by} AS _delivery"))
+        rivals = stored.unionByName(rows.selectExpr(*self.schema.names, f"{latest_by or 0} AS _delivery"))
         self._merge(base, rivals, ["_delivery"], touched, marks)
         return touched
 
@@ -145,12 +147,15 @@ class Table:
         writes = [self.location / "rows" / name for name in (self.location / "rows").names()]
         return sorted({(write / part).uri for write in writes for part in write.names()} - used)
 
+    def _version_file(self, number: int) -> Location:
+        return self.location / "versions" / f"{number:010}.json"
+
     def _current(self) -> _Version:
-        versions = self.location / "versions"
-        names = versions.names()
-        if not names:
-            return _Version(0, self.partitioning)
-        return _Version(**json.loads((versions / names[-1]).read_text()))
+        """The newest version. A stream makes thousands, so they are listed only if there is news."""
+        if self._version_file(self._known.number + 1).exists():
+            versions = self.location / "versions"
+            self._known = _Version(**json.loads((versions / versions.names()[-1]).read_text()))
+        return self._known
 
     def _folders(self, version: _Version, partitions: Collection[str] | None) -> list[str]:
         return [
@@ -189,4 +194,5 @@ class Table:
 
     def _publish(self, base: _Version, writes: dict[str, list[str]], marks: Marks | None = None) -> None:
         version = _Version(base.number + 1, base.partitioning, writes, {**base.marks, **(marks or {})})
-        (self.location / "versions" / f"{version.number:010}.json").write_text(json.dumps(asdict(version)))
+        self._version_file(version.number).write_text(json.dumps(asdict(version)))
+        self._known = version
