@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.odd_tables import HEADER, JAN
+from tests.odd_tables import HEADER, JAN, at, frame
 from tillstar import cli
 from tillstar.plans.analysis.customers import export_audience
 from tillstar.plans.quality.tables import count_repeated_keys
@@ -15,6 +15,7 @@ from tillstar.plans.reporting.publishing import export_wide_sales, standard_repo
 from tillstar.schema import SALES, TABLES
 from tillstar.sources.files import Location
 from tillstar.sources.star import Snapshot
+from tillstar.streaming.live import feed_schema
 
 
 def plan_of(rows) -> str:
@@ -86,3 +87,13 @@ def test_from_csv_files_to_reports_on_the_command_line(spark, tmp_path, monkeypa
     assert spark.read.parquet(str(tmp_path / "regions")).collect() == [(1, "Sud", Decimal("4.50"))]
     with pytest.raises(SystemExit):
         cli.main(["run", "no_such_job", warehouse])
+
+
+@pytest.mark.parametrize("command", ["load-strict", "load-resumable", "load-files", "stream"])
+def test_the_other_ways_to_load_on_the_command_line(spark, warehouse, tmp_path, monkeypatch, command):
+    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    inbox = str(tmp_path / "inbox")
+    sale = frame(spark, [("2021-03-05", "7", "1", "S1", "1", "2", 1, at(0))], feed_schema(SALES))
+    sale.write.save(inbox, "parquet" if command == "stream" else "csv", header=True)
+    cli.main([command, warehouse.root.uri, inbox])
+    assert warehouse.sales.count() == 3

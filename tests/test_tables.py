@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from tests.odd_tables import FEB, JAN, MAR, frame
 from tillstar import CALENDAR, Dataset
 from tillstar.operators.screening import MissingColumnsError
+from tillstar.session import run_together
 from tillstar.sources.files import Location
-from tillstar.sources.scratch import materialize, shared_folder
+from tillstar.sources.scratch import materialize, scratch_step, shared_folder
 from tillstar.sources.tables import BY_DAY, BY_MONTH, Table
 
 SCHEMA = "date_id date, id int, value string"
@@ -71,6 +72,14 @@ def test_overwriting_some_partitions_cannot_lose_the_rows_of_others(spark, table
     assert rows_of(table.read()) == STORED[:2]
 
 
+def test_appends_do_not_scatter_a_partition_for_ever(spark, table):
+    table.max_pieces = 2
+    added = [(FEB, 2, "d"), (FEB, 3, "e")]
+    for row in added:
+        table.append(frame(spark, [row], SCHEMA))
+    assert rows_of(table.read()) == STORED + added and len(table.read(["2021-02-01"]).inputFiles()) == 1
+
+
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, table, monkeypatch):
     write = table._write
 
@@ -79,7 +88,7 @@ def test_a_second_writer_fails_instead_of_undoing_the_first(spark, table, monkey
         return write(*args, **kwargs)
 
     monkeypatch.setattr(table, "_write", write_while_another_publishes)
-    with pytest.raises(FileExistsError):
+    with pytest.raises(FileExistsError), table.restored_on_error():
         table.upsert(frame(spark, [(JAN, 1, "second")], SCHEMA))
     assert rows_of(table.read()) == [*STORED, (MAR, 1, "first")]
 
@@ -103,6 +112,15 @@ def test_working_files_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_step_frees_its_own_working_files_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_step(spark):
+        (in_thread,) = run_together(spark, [lambda: materialize(earlier)])
+        assert in_thread.count() == 3
+    assert not any(Location(spark, file).exists() for file in in_thread.inputFiles())
+    assert earlier.count() == materialize(earlier).count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

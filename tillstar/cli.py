@@ -28,6 +28,8 @@ from tillstar.sources.files import Location
 from tillstar.sources.tables import BY_DAY, BY_MONTH
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import jobs as streaming_jobs
+from tillstar.streaming.live import read_feed_stream
+from tillstar.streaming.upserts import StreamingUpsert
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +77,12 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_files(Warehouse(spark, args.warehouse), _FEEDS[args.feed], args.path).files
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    spec = _FEEDS[args.feed]
+    feed = read_feed_stream(spark, args.inbox, spec)
+    StreamingUpsert(Warehouse(spark, args.warehouse), spec).start(feed, every=args.every).awaitTermination()
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     star, folder = open_star(spark, args.data).snapshot(), Location(spark, args.folder)
     print(publish_reports(star, folder / "reports").uri)
@@ -117,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     resumable = command("load-resumable", _load_resumable, "load in steps, or resume", "warehouse", "path")
     resumable.add_argument("--lots-per-step", type=int, default=1)
     backlog = command("load-files", _load_files, "load CSV files with differing headers", "warehouse", "path")
-    for sub in (strict, resumable, backlog):
+    stream = command("stream", _stream, "merge the Parquet files that land in a folder", "warehouse", "inbox")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 hour'; else catch up and stop")
+    for sub in (strict, resumable, backlog, stream):
         sub.add_argument("--feed", choices=_FEEDS, default=SALES.feed)
 
     publish = command("publish", _publish, "write the seven standard reports", "data", "folder")

@@ -21,6 +21,7 @@ from tillstar.sources.audit import AuditTrail, new_run_id
 from tillstar.sources.csv_feeds import Source, open_feed
 from tillstar.sources.database import Database
 from tillstar.sources.files import Location
+from tillstar.sources.scratch import scratch_step
 from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -88,18 +89,19 @@ def load(warehouse: Warehouse, spec: TableSpec, feed: Source) -> LoadReport:
     Raises:
         MissingColumnsError: the feed lacks required columns. Nothing has been written.
     """
-    triaged = triage(open_feed(warehouse.spark, feed, spec), spec, warehouse.known_keys(spec))
-    with warehouse.table(spec).restored_on_error():
+    with scratch_step(warehouse.spark), warehouse.table(spec).restored_on_error():
+        triaged = triage(open_feed(warehouse.spark, feed, spec), spec, warehouse.known_keys(spec))
         return finish(merge(warehouse, spec, triaged), warehouse.audit(spec), triaged)
 
 
 def load_into_database(database: Database, spec: TableSpec, feed: Source, audit_root: Location) -> LoadReport:
     """The same load against a SQL database. One transaction merges all the feed's lots, or none."""
-    triaged = triage(open_feed(database.spark, feed, spec), spec, database.known_keys(spec))
     audit, run = AuditTrail(audit_root, spec), new_run_id()
-    audit.quarantine(run, triaged)
-    database.upsert(spec, last_delivered(passed(triaged), spec))
-    return finish(LoadReport(run, count_lots(triaged)), audit, triaged)
+    with scratch_step(database.spark):
+        triaged = triage(open_feed(database.spark, feed, spec), spec, database.known_keys(spec))
+        audit.quarantine(run, triaged)
+        database.upsert(spec, last_delivered(passed(triaged), spec))
+        return finish(LoadReport(run, count_lots(triaged)), audit, triaged)
 
 
 def pending_lots(feed: DataFrame, done: list[int]) -> list[int]:

@@ -67,9 +67,18 @@ class Location:
         if not self._file_system.rename(draft._path, self._path):
             raise OSError(f"could not rename {draft.uri} to {self.uri}")
 
-    def temporary_child(self, prefix: str) -> Location:
-        """Make a new, uniquely named folder in this one, which goes when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child._file_system.mkdirs(child._path)
-        child._file_system.deleteOnExit(child._path)
-        return child
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that goes when it is closed, or else when the application ends.
+
+    It is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def close(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

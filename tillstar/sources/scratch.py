@@ -1,17 +1,21 @@
-"""Working files that last as long as the application and survive the loss of any executor."""
+"""Working files that last no longer than the application, and survive the loss of any executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.sources.files import Location
+from tillstar.sources.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,13 +28,30 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_location(spark: SparkSession, label: str) -> Location:
-    """An unused path in this application's part of the shared folder."""
+def _working_folder(spark: SparkSession) -> Location:
+    if step := _step_folder.get():
+        return Location(spark, step)
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _own_folders:
-        _own_folders[owner] = Location(spark, shared).temporary_child("tillstar").uri
-    return Location(spark, f"{_own_folders[owner]}/{label}-{uuid.uuid4().hex}")
+    if owner not in _application_folders:
+        _application_folders[owner] = TemporaryFolder(Location(spark, shared), "tillstar").uri
+    return Location(spark, _application_folders[owner])
+
+
+def scratch_location(spark: SparkSession, label: str) -> Location:
+    """An unused path in this application's part of the shared folder."""
+    return _working_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Free a block's working files as soon as it ends. No DataFrame that reads them may outlive it."""
+    with closing(TemporaryFolder(_working_folder(spark), "step")) as folder:
+        outer = _step_folder.set(folder.uri)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -50,6 +50,8 @@ class Table:
     saved in the same step as the rows.
     """
 
+    max_pieces = 20
+
     def __init__(
         self, location: Location, schema: StructType, key: Sequence[str], partitioning: str = UNPARTITIONED
     ):
@@ -58,6 +60,7 @@ class Table:
         self.key = list(key)
         self.partitioning = partitioning
         self._known = _Version(0, partitioning)
+        self._last_published = 0
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -102,11 +105,13 @@ class Table:
         self._publish(base, kept | written, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows whose keys are known to be new."""
+        """Add rows whose keys are known to be new. A partition that ends up in many pieces is rewritten."""
         base = self._current()
         added = self._write(base, rows)
         grown = {part: base.writes.get(part, []) + writes for part, writes in added.items()}
         self._publish(base, base.writes | grown, marks)
+        if scattered := [part for part, writes in grown.items() if len(writes) > self.max_pieces]:
+            self.overwrite(self.read(scattered), scattered)
 
     def upsert(self, rows: DataFrame, latest_by: str | None = None, marks: Marks | None = None) -> list[str]:
         """Insert or replace rows by key, and return the partitions touched.
@@ -131,14 +136,13 @@ class Table:
 
     @contextmanager
     def restored_on_error(self) -> Iterator[None]:
-        """Point the table back at its present rows if the block raises."""
+        """If the block raises, undo what it changed through this object, but not another writer's work."""
         before = self._current()
         try:
             yield
         except BaseException:
-            after = self._current()
-            if after != before:
-                self._publish(replace(before, number=after.number), before.writes)
+            if self._last_published > before.number:
+                self._publish(replace(before, number=self._last_published), before.writes)
             raise
 
     def unused_folders(self) -> list[str]:
@@ -195,4 +199,4 @@ class Table:
     def _publish(self, base: _Version, writes: dict[str, list[str]], marks: Marks | None = None) -> None:
         version = _Version(base.number + 1, base.partitioning, writes, {**base.marks, **(marks or {})})
         self._version_file(version.number).write_text(json.dumps(asdict(version)))
-        self._known = version
+        self._known, self._last_published = version, version.number

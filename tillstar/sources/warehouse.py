@@ -26,7 +26,15 @@ class Warehouse(Star):
     def __init__(self, spark: SparkSession, root: str | os.PathLike, sales_partitioning: str = BY_MONTH):
         self.spark = spark
         self.root = Location(spark, root)
-        self.sales_partitioning = sales_partitioning
+        self._tables = {
+            spec.name: Table(
+                self.root / "tables" / spec.name,
+                spec.schema,
+                spec.key,
+                sales_partitioning if spec is SALES else UNPARTITIONED,
+            )
+            for spec in TABLES
+        }
 
     @classmethod
     def scratch_copy(
@@ -50,8 +58,7 @@ class Warehouse(Star):
         return [spec.name for spec, is_new in zip(specs, created) if is_new]
 
     def table(self, spec: TableSpec) -> Table:
-        partitioning = self.sales_partitioning if spec.name == SALES.name else UNPARTITIONED
-        return Table(self.root / "tables" / spec.name, spec.schema, spec.key, partitioning)
+        return self._tables[spec.name]
 
     def read(self, spec: TableSpec) -> DataFrame:
         table = self.table(spec)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.schema import ARRIVAL, INT, LOT, TEXT, TableSpec
 from tillstar.sources.files import Location
+from tillstar.sources.scratch import scratch_step
 
 
 def feed_schema(spec: TableSpec) -> T.StructType:
@@ -47,11 +48,16 @@ class LiveTable(ABC):
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: run a batch at an interval such as '5 minutes', else catch up and stop."""
+
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_step(self.folder.spark):
+                self.apply(batch, batch_id)
+
         return (
             self.prepare(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").uri)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.apply)
+            .foreachBatch(apply_batch)
             .start()
         )
