@@ -12,7 +12,7 @@ from tests.odd_tables import frame
 from tillstar import CUSTOMERS, SALES
 from tillstar.functions.cleaning import clean_text, number_text, read_date, stored_value
 from tillstar.functions.csv_fields import split_fields
-from tillstar.operators.screening import MissingColumnsError, screen
+from tillstar.operators.screening import MissingColumnsError, as_sent, screen
 
 _, _, CLIENT_ID, _, QUANTITY, AMOUNT = SALES.fields
 
@@ -105,7 +105,7 @@ def test_a_row_gets_all_its_reasons_and_keeps_its_raw_values(spark):
         ("incomplete", "missing:categorie_client,missing:client_id"),
     ]
     assert screened[0][:5] == (1, "Ann", 25, None, "Particulier")
-    assert [tuple(row.raw) for row in screened] == rows
+    assert screen(feed, CUSTOMERS).select(as_sent(CUSTOMERS)).collect() == rows
 
 
 def test_all_missing_columns_are_named_and_case_counts(spark):

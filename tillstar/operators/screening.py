@@ -3,7 +3,7 @@
 `screen`, `check_references` and `triage` drop no row. They return the table's columns, cleaned and
 typed, any other columns of the feed unchanged, and:
 
-    raw       the fields as they were sent
+    raw       the fields that cleaning changed, as they were sent; see `as_sent`
     verdict   the first fault that applies, or VALID
     reasons   every fault found, such as 'limit:quantite,missing:date_id'; null if there is none
 """
@@ -56,14 +56,14 @@ def _computed_once(rows: DataFrame) -> DataFrame:
 
 
 def read_fields(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Type each field, keeping the steps on the way as `raw`, `_text_<name>` and `_read_<name>`."""
+    """Type each field, keeping the steps as `_sent_<name>`, `_text_<name>` and `_read_<name>`."""
     require_columns(feed, spec.feed_columns)
     fields = {field.name: field for field in spec.feed_fields}
-    rows = feed.withColumns({name: F.expr(f"string({name})") for name in fields})
-    texts = {f"_text_{name}": cleaning.clean_text(name) for name in fields}
-    reads = {f"_read_{name}": cleaning.readable(fields[name], name, f"_text_{name}") for name in fields}
+    rows = feed.withColumns({f"_sent_{name}": F.expr(f"string({name})") for name in fields}).drop(*fields)
+    texts = {f"_text_{name}": cleaning.clean_text(f"_sent_{name}") for name in fields}
+    reads = {f"_read_{name}": cleaning.readable(fields[name], f"_sent_{name}", f"_text_{name}") for name in fields}
     values = {name: cleaning.stored_value(fields[name], f"_read_{name}") for name in fields}
-    for step in (texts, reads, {"raw": F.struct(*fields), **values}):
+    for step in (texts, reads, values):
         rows = _computed_once(rows.withColumns(step))
     return rows
 
@@ -104,7 +104,21 @@ def screen(feed: DataFrame, spec: TableSpec) -> DataFrame:
              ELSE '{OVER_LIMIT}'
         END""")
     derived = {field.name: F.expr(field.derived_as) for field in spec.fields if field.derived_as}
-    return rows.withColumns({"verdict": verdict, "reasons": F.expr("nullif(reasons, '')"), **derived})
+    # Nearly all fields come just as they are stored. Blanking those halves the size of a row.
+    raw = F.struct(*[F.expr(f"nullif(_sent_{name}, string({name})) AS {name}") for name in spec.feed_columns])
+    rows = rows.withColumns({"raw": raw, "verdict": verdict, "reasons": F.expr("nullif(reasons, '')"), **derived})
+    others = [name for name in rows.columns if name not in spec.columns and not name.startswith("_sent_")]
+    return rows.select(*spec.columns, *map(quoted, others))
+
+
+def quoted(name: str) -> str:
+    """A feed's own column name, which may hold dots or spaces, as an identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def as_sent(spec: TableSpec) -> list[Column]:
+    """On screened rows: the feed's fields exactly as they came."""
+    return [F.expr(f"coalesce(raw.{name}, string({name})) AS {name}") for name in spec.feed_columns]
 
 
 def _reject(rows: DataFrame, faulty: Column, verdict: str, reasons: Column) -> DataFrame:
@@ -171,14 +185,4 @@ def triage(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys, delivery: st
     counted = join_counted(checked, repeated, key, "_copies", "left")
     triaged = _reject(counted, F.expr("_copies IS NOT NULL"), DUPLICATED, F.lit("duplicate")).drop("_copies")
     # A broadcast join is cheap to repeat for each use of the verdicts; a shuffle is not.
-    return triaged if fits_broadcast(repeated) else stage(triaged)
-
-
-def stage(triaged: DataFrame) -> DataFrame:
-    """Write down final verdicts, for several steps to read."""
-    return materialize(without_spare_raw(triaged))
-
-
-def without_spare_raw(triaged: DataFrame) -> DataFrame:
-    """Blank the raw fields of accepted rows, which nothing reads and which double their size."""
-    return triaged.withColumn("raw", F.expr("CASE WHEN reasons IS NOT NULL THEN raw END"))
+    return triaged if fits_broadcast(repeated) else materialize(triaged)

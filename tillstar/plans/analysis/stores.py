@@ -93,13 +93,14 @@ def sales_gaps(sales: DataFrame, min_days: int = 7) -> DataFrame:
 
 def revenue_anomalies(sales: DataFrame, deviations: int = 5, min_peers: int = 8) -> DataFrame:
     """Days that lie far from the store's median for that weekday, in median absolute deviations."""
-    peers = Window.partitionBy("magasin_id", F.dayofweek("date_id"))
+    peers = Window.partitionBy("magasin_id", "weekday")
 
     def lower_median(value: str) -> Column:
         return F.max(F.when(F.col("place") * 2 <= F.col("peers") + 1, F.col(value))).over(peers)
 
     days = (
         store_days(sales)
+        .withColumn("weekday", F.weekday("date_id"))
         .withColumn("peers", F.count("*").over(peers))
         .withColumn("place", F.row_number().over(peers.orderBy("revenue")))
         .withColumn("median_revenue", lower_median("revenue"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.operators.joins import join_summary
-from tillstar.operators.screening import DUPLICATED, ORPHANED, check_references, passed, screen, triage
+from tillstar.operators.screening import DUPLICATED, ORPHANED, as_sent, check_references, passed, screen, triage
 from tillstar.schema import INT, LOT, SALES, TEXT
 from tillstar.sources.star import Star
 from tillstar.sources.tables import Table
@@ -17,7 +17,7 @@ from tillstar.sources.warehouse import Warehouse
 def find_orphans(feed: DataFrame, star: Star) -> DataFrame:
     """The feed's rows, as sent, whose only fault is an unknown reference."""
     checked = check_references(screen(feed, SALES), star.known_keys(SALES))
-    return checked.where(F.col("verdict") == ORPHANED).select(LOT, "raw.*")
+    return checked.where(F.col("verdict") == ORPHANED).select(LOT, *as_sent(SALES))
 
 
 def quarantined_orphans(warehouse: Warehouse, run: str) -> DataFrame:
@@ -42,7 +42,7 @@ def replay(warehouse: Warehouse, orphans: DataFrame) -> DataFrame:
     triaged = triage(orphans, SALES, warehouse.known_keys(SALES))
     held = held_sales(warehouse)
     with held.restored_on_error():
-        remaining = triaged.where("reasons IS NOT NULL").select(LOT, "raw.*", "reasons")
+        remaining = triaged.where("reasons IS NOT NULL").select(LOT, *as_sent(SALES), "reasons")
         held.overwrite(remaining, held.partitions_of(triaged))
         warehouse.table(SALES).upsert(passed(triaged), latest_by=LOT)
 

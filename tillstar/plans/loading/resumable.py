@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.screening import passed, triage, without_spare_raw
+from tillstar.operators.screening import passed, triage
 from tillstar.plans.loading.load import pending_lots
 from tillstar.schema import LOT, TableSpec
 from tillstar.sources.audit import new_run_id
@@ -70,7 +70,7 @@ class ResumableLoad:
         triaged = triage(rows, self.spec, self.warehouse.known_keys(self.spec))
 
         def fill(draft: Location) -> None:
-            without_spare_raw(triaged).write.parquet((draft / "verdicts").uri)
+            triaged.write.parquet((draft / "verdicts").uri)
             (draft / "lots.json").write_text(json.dumps(lots))
 
         run = new_run_id()

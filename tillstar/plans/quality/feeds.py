@@ -95,7 +95,7 @@ def _field_states(feed: DataFrame, spec: TableSpec) -> DataFrame:
             .when(screening.is_over_limit(field), "limit")
             .alias("fault"),
             F.expr(f"string({field.name}) AS value"),
-            F.expr(f"length(raw.{field.name}) AS length"),
+            F.expr(f"length(_sent_{field.name}) AS length"),
         )
         for field in spec.feed_fields
     ]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstar.operators.screening import as_sent, quoted
 from tillstar.schema import LOT, TEXT, TableSpec
 from tillstar.sources.files import Location
 
@@ -52,10 +53,13 @@ class AuditTrail:
 
     def quarantine(self, run: str, screened: DataFrame) -> bool:
         """Write the rows that have a reason, as they were sent, if there are any. Says if there were."""
-        rejects = screened.where("reasons IS NOT NULL").select("raw.*", "reasons", *self._extra_columns(screened))
+        columns = [*as_sent(self.spec), "reasons", *self._extra_columns(screened)]
+        rejects = screened.where("reasons IS NOT NULL").select(columns)
         if rejects.isEmpty():
             return False
-        self.rejected(run).create(lambda draft: _write_by_lot(rejects, draft))
+        # Rejects are thinly spread over the feed, and would otherwise make a great many tiny files.
+        gathered = rejects.hint("rebalance", *_lot_if_any(rejects))
+        self.rejected(run).create(lambda draft: _write_by_lot(gathered, draft))
         return True
 
     def archive(self, run: str, accepted: DataFrame, lots: Collection[int] = ()) -> None:
@@ -88,7 +92,7 @@ class AuditTrail:
 
     def _extra_columns(self, screened: DataFrame) -> list[str]:
         own = {*self.spec.columns, "raw", "reasons", "verdict", "unknown"}
-        return [f"`{name.replace('`', '``')}`" for name in screened.columns if name not in own]
+        return [quoted(name) for name in screened.columns if name not in own]
 
     def _read(self, zone: str, run: str | None, schema: T.StructType) -> DataFrame:
         runs = [name for name in (self.folder / zone).names() if run in (None, name)]
@@ -98,6 +102,9 @@ class AuditTrail:
         return rows.select(F.nullif(lot, F.lit("")).cast("int").alias(LOT), *schema.names)
 
 
+def _lot_if_any(rows: DataFrame) -> list[str]:
+    return [LOT] if LOT in rows.columns else []
+
+
 def _write_by_lot(rows: DataFrame, folder: Location) -> None:
-    by_lot = [LOT] if LOT in rows.columns else []
-    rows.hint("rebalance", *by_lot).write.partitionBy(*by_lot).csv(folder.uri, **CSV_OPTIONS)
+    rows.write.partitionBy(*_lot_if_any(rows)).csv(folder.uri, **CSV_OPTIONS)

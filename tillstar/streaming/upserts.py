@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tillstar.operators.screening import check_references, passed, screen, stage
+from tillstar.operators.screening import check_references, passed, screen
 from tillstar.schema import ARRIVAL, SALES, TableSpec
 from tillstar.session import run_together
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.live import LiveTable
@@ -43,11 +44,11 @@ class StreamingUpsert(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The dimensions are looked up per batch, so that a long-running stream sees them change.
-        staged = stage(check_references(batch, self.warehouse.known_keys(self.spec)))
+        checked = materialize(check_references(batch, self.warehouse.known_keys(self.spec)))
         audit, run = self.warehouse.audit(self.spec), f"batch-{batch_id:010}"
-        writes = [lambda: self.table.upsert_greatest(passed(staged), precedence(self.spec))]
+        writes = [lambda: self.table.upsert_greatest(passed(checked), precedence(self.spec))]
         if not audit.rejected(run).exists():
-            writes.append(lambda: audit.quarantine(run, staged))
+            writes.append(lambda: audit.quarantine(run, checked))
         run_together(self.warehouse.spark, writes)
 
     def read(self) -> DataFrame:
