@@ -21,7 +21,7 @@ from tillstar.plans.loading.resumable import ResumableLoad
 from tillstar.plans.loading.strict import load_strictly
 from tillstar.plans.loading.summary import MonthlySummary
 from tillstar.sources.audit import AuditTrail
-from tillstar.sources.csv_feeds import read_lines
+from tillstar.sources.csv_feeds import read_delivery, read_lines
 from tillstar.sources.database import Database
 from tillstar.sources.files import Location
 from tillstar.streaming.live import feed_schema
@@ -116,6 +116,29 @@ def test_a_feed_may_be_a_csv_file_with_its_own_column_order(warehouse, tmp_path)
     assert {row["n° de.carte"] for row in csv_rows(audit.processed(report.run))} == {"12", ""}
 
 
+def test_a_quarantine_folder_can_be_loaded_again_as_it_is(spark, warehouse, tmp_path):
+    (tmp_path / "ventes.csv").write_text(f"{HEADER},lot\n2021-03-05,7,3,S1,1,1,4\n2021-03-05,7,3,S2,0,1,5\n")
+    quarantine = warehouse.audit(SALES).rejected(load(warehouse, SALES, tmp_path / "ventes.csv").run)
+    load(warehouse, CUSTOMERS, feed_of(spark, [("3", "Eve", "30", "Pau", "VIP", 1)], CUSTOMERS))
+    assert load(warehouse, SALES, quarantine.uri).lots == [(4, 1, 0, 1), (5, 1, 1, 0)]
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    (tmp_path / "clients.csv").write_text('client_id,nom,age,ville,categorie_client\n3,"Eve\nMax",30,Pau,VIP\n')
+    feed = read_delivery(spark, tmp_path / "clients.csv", CUSTOMERS, multi_line=True)
+    assert rows_of(feed) == [("3", "Eve\nMax", "30", "Pau", "VIP", None)]
+
+
+def test_files_of_one_delivery_with_different_column_orders_are_not_mixed_up(warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text(f"{HEADER}\n2021-03-05,7,1,S1,1,20\n")
+    swapped = HEADER.replace("quantite,montant", "montant,quantite")
+    (tmp_path / "inbox" / "b.csv").write_text(f"{swapped}\n2021-03-05,7,2,S1,20,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        load(warehouse, SALES, tmp_path / "inbox")
+    assert rows_of(warehouse.sales) == TINY["fact_ventes"]
+
+
 def test_a_feed_without_required_columns_writes_nothing(warehouse, tmp_path):
     (tmp_path / "ventes.csv").write_text("date_id,produit_id,client_id,magasin_id\n2021-01-05,7,1,S1\n")
     with pytest.raises(MissingColumnsError, match="quantite, montant"):

@@ -1,4 +1,4 @@
-"""Splitting a CSV line whose number of fields is not known in advance."""
+"""The fields of CSV lines whose columns are not known in advance."""
 
 from __future__ import annotations
 
@@ -22,3 +22,8 @@ def split_fields(line: str) -> Column:
                              replace(substr(field, 2, length(field) - 3), '""', '"'),
                              left(field, length(field) - 1)))
         END""")
+
+
+def identifier(name: str) -> str:
+    """A name from a header, which may hold dots or spaces, in the form that selects its column."""
+    return f"`{name.replace('`', '``')}`"

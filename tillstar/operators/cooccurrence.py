@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import join_counted, join_dimension, join_summary
+from tillstar.operators.joins import join_buckets, join_counted, join_dimension, join_summary
 from tillstar.operators.ranking import top
 from tillstar.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def count_together(
 
     - The `min_count - 1` largest produce no pairs at all. They cannot bring a pair to `min_count`
       by themselves, so they only add to pairs found elsewhere, through a bit mask per item.
-    - The others are cut into blocks, and each two blocks meet in a task of their own.
+    - The others are cut into blocks, and the pairs of blocks are dealt out to all tasks.
     """
     rows = rows.select(*group, F.col(item).alias("item"))
     large = materialize(rows.groupBy(*group).agg(F.count("*").alias("size")).where(f"size > {block_size}"))
@@ -72,7 +72,7 @@ def _pairs_by_blocks(rows: DataFrame, group: Sequence[str], block_size: int) ->
     lower = blocks.selectExpr(*group, "block AS i", "explode(sequence(block, blocks - 1)) AS j", "items AS xs")
     upper = blocks.selectExpr(*group, "explode(sequence(0, block)) AS i", "block AS j", "items AS ys")
     return (
-        lower.join(upper.hint("merge"), [*group, "i", "j"])
+        join_buckets(lower, upper, [*group, "i", "j"])
         .selectExpr("i", "j", "explode(xs) AS x", "ys")
         .selectExpr("i", "j", "x", "explode(ys) AS y")
         .where("i < j OR x < y")

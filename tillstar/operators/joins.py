@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizing import fits_broadcast
+from tillstar.operators.sizing import fits_broadcast, shuffle_width
 
 # A key that is not among so many most frequent ones holds only a sliver of the rows.
 HOT_KEYS = 1000
@@ -65,7 +65,7 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     are repeated for every salt. Unlike a hash of the row, that parts even identical copies; unlike
     a random number, it is the same when a lost task is run again.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_width(rows)
     is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
     rows = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
     lookup = lookup.selectExpr("*", f"explode(if({is_hot}, sequence(0, {salts - 1}), array(0))) AS _salt")
@@ -90,6 +90,15 @@ def sum_through(
     return facts.join(dimension, key).groupBy(*by).agg(*sums)
 
 
+def join_buckets(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join buckets of bounded size that yield far more rows than they hold.
+
+    Going by the input alone, Spark would broadcast a side or pack the work into a few tasks.
+    """
+    left, right = (side.repartition(shuffle_width(side), *keys) for side in (left, right))
+    return left.join(right.hint("merge"), list(keys))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that are already aggregated to a summary of their group, null being a group like any other.
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import cleaning
+from tillstar.functions.csv_fields import identifier
 from tillstar.operators.joins import join_counted, join_dimensions
 from tillstar.operators.sizing import fits_broadcast
 from tillstar.schema import LOT, Field, TableSpec
@@ -108,12 +109,7 @@ def screen(feed: DataFrame, spec: TableSpec) -> DataFrame:
     raw = F.struct(*[F.expr(f"nullif(_sent_{name}, string({name})) AS {name}") for name in spec.feed_columns])
     rows = rows.withColumns({"raw": raw, "verdict": verdict, "reasons": F.expr("nullif(reasons, '')"), **derived})
     others = [name for name in rows.columns if name not in spec.columns and not name.startswith("_sent_")]
-    return rows.select(*spec.columns, *map(quoted, others))
-
-
-def quoted(name: str) -> str:
-    """A feed's own column name, which may hold dots or spaces, as an identifier."""
-    return f"`{name.replace('`', '``')}`"
+    return rows.select(*spec.columns, *map(identifier, others))
 
 
 def as_sent(spec: TableSpec) -> list[Column]:
@@ -147,7 +143,8 @@ def check_references(screened: DataFrame, known_keys: KnownKeys) -> DataFrame:
     markers, faults = {}, []
     for column, keys in sorted(known_keys.items()):
         dated = LOT in keys.columns
-        markers[column] = keys.selectExpr(column, f"{f'struct({LOT})' if dated else 'true'} AS _known_{column}")
+        marker = F.struct(LOT) if dated else F.lit(True)
+        markers[column] = keys.select(column, marker.alias(f"_known_{column}"))
         too_early = f" OR _known_{column}.{LOT} > {LOT}" if dated else ""
         faults.append(F.expr(f"CASE WHEN _known_{column} IS NULL{too_early} THEN 'unknown:{column}' END"))
     rows = join_dimensions(screened, markers, "left").withColumn("unknown", F.concat_ws(",", *faults))

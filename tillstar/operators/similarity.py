@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import join_dimension, join_summary
+from tillstar.operators.joins import join_buckets, join_dimension, join_summary
 from tillstar.operators.ranking import running_totals
 from tillstar.sources.scratch import materialize
 
@@ -72,7 +72,7 @@ def _candidates(ranked: DataFrame, threshold: Fraction, bucket_size: int) -> Dat
     smaller = prefixes("a", 2 * overlap, f"pmod(xxhash64(owner), {buckets})")
     larger = prefixes("b", threshold, f"explode(sequence(0, {buckets} - 1))")
     return (
-        larger.join(smaller.hint("merge"), ["item", "salt"])
+        join_buckets(larger, smaller, ["item", "salt"])
         .where(f"(size_a < size_b OR size_a = size_b AND a < b) AND size_a >= {_at_least(threshold, 'size_b')}")
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.expr("count(*) AS met"), F.expr("max(place_a) AS place_a"), F.expr("max(place_b) AS place_b"))

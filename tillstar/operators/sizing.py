@@ -19,6 +19,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal a Parquet table out to all cores, if Spark would leave its rows to only a few.
 

@@ -15,7 +15,7 @@ from tillstar.functions.dates import month_start
 from tillstar.functions.measures import money_sum, row_count, unit_sum
 from tillstar.operators.rollups import store_months
 from tillstar.plans.loading import backlog, history, orphans
-from tillstar.plans.loading.load import load, load_into_database, pending_lots
+from tillstar.plans.loading.load import load, load_into_database
 from tillstar.plans.loading.refresh import refresh
 from tillstar.plans.loading.resumable import MERGED, ResumableLoad
 from tillstar.plans.loading.strict import load_strictly
@@ -25,6 +25,7 @@ from tillstar.plans.reporting.publishing import publish_reports
 from tillstar.schema import CALENDAR, CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, STORES, TableSpec
 from tillstar.session import run_together
 from tillstar.sources.audit import AuditTrail
+from tillstar.sources.csv_feeds import lots_of
 from tillstar.sources.database import Database
 from tillstar.sources.dataset import Dataset
 from tillstar.sources.scratch import materialize, scratch_location
@@ -99,7 +100,7 @@ def resume_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     warehouse, feed = Warehouse.scratch_copy(spark, data), data.feed(SALES)
-    lots = pending_lots(feed, done=[])
+    lots = lots_of(feed)
     for progress in ResumableLoad(warehouse, SALES, lots_per_step=max(len(lots) - 1, 1)).steps(feed):
         if progress.reached == MERGED and lots[-1] in progress.lots:
             break

@@ -18,7 +18,7 @@ from tillstar.operators.screening import passed, triage
 from tillstar.schema import LOT, TableSpec
 from tillstar.session import run_together
 from tillstar.sources.audit import AuditTrail, new_run_id
-from tillstar.sources.csv_feeds import Source, open_feed
+from tillstar.sources.csv_feeds import Source, lots_of, open_feed
 from tillstar.sources.database import Database
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import scratch_step
@@ -110,7 +110,7 @@ def pending_lots(feed: DataFrame, done: list[int]) -> list[int]:
     Raises:
         ValueError: one of them is older than a finished lot, whose values it would overwrite.
     """
-    pending = sorted({row[0] for row in feed.select(LOT).distinct().collect()} - set(done))
+    pending = sorted(set(lots_of(feed)) - set(done))
     if pending and done and pending[0] < max(done):
         raise ValueError(f"lot {pending[0]} arrives after lot {max(done)} was applied")
     return pending

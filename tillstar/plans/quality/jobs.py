@@ -8,12 +8,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.screening import accepted_rows, triage
-from tillstar.plans.loading.load import pending_lots
 from tillstar.plans.quality import duplicates, feeds, tables
 from tillstar.schema import CALENDAR, DIMENSIONS, LOT, SALES, TableSpec
 from tillstar.session import run_together
 from tillstar.sources.audit import AuditTrail, new_run_id
-from tillstar.sources.csv_feeds import check_headers
+from tillstar.sources.csv_feeds import check_headers, lots_of
 from tillstar.sources.dataset import Dataset, open_star
 from tillstar.sources.scratch import scratch_location
 from tillstar.sources.tables import Table
@@ -47,7 +46,7 @@ def processed_sales_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each lot's accepted sales to CSV as they would be stored, and read them back typed."""
     data = Dataset(spark, data_dir)
     feed, audit, run = data.feed(SALES), AuditTrail(scratch_location(spark, "audit"), SALES), new_run_id()
-    audit.archive(run, accepted_rows(feed, SALES, data.known_keys(SALES)), pending_lots(feed, done=[]))
+    audit.archive(run, accepted_rows(feed, SALES, data.known_keys(SALES)), lots_of(feed))
     return audit.read_processed(run)
 
 

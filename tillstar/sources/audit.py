@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.operators.screening import as_sent, quoted
+from tillstar.functions.csv_fields import identifier
+from tillstar.operators.screening import as_sent
 from tillstar.schema import LOT, TEXT, TableSpec
 from tillstar.sources.files import Location
 
@@ -92,7 +93,7 @@ class AuditTrail:
 
     def _extra_columns(self, screened: DataFrame) -> list[str]:
         own = {*self.spec.columns, "raw", "reasons", "verdict", "unknown"}
-        return [quoted(name) for name in screened.columns if name not in own]
+        return [identifier(name) for name in screened.columns if name not in own]
 
     def _read(self, zone: str, run: str | None, schema: T.StructType) -> DataFrame:
         runs = [name for name in (self.folder / zone).names() if run in (None, name)]

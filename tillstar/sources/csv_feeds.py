@@ -32,9 +32,11 @@ def read_delivery(
     sent = spark.read.options(**options).csv(os.fspath(path))
     require_columns(sent, spec.feed_columns)
     rows = (
-        spark.read.options(**options, columnPruning=False, columnNameOfCorruptRecord="malformed_line")
-        .schema(sent.schema.add("malformed_line", TEXT))
+        spark.read.options(**options, columnPruning=False, columnNameOfCorruptRecord="_unsplit")
+        .schema(sent.schema.add("_unsplit", TEXT))
         .csv(os.fspath(path))
+        .withColumn("malformed_line", F.col("_unsplit"))
+        .drop("_unsplit")
     )
     intact = F.isnull("malformed_line")
     return rows.withColumns({name: F.when(intact, F.col(name)) for name in spec.feed_columns})
@@ -50,6 +52,11 @@ def open_feed(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame
     return feed.withColumn(LOT, F.coalesce(F.col(LOT).try_cast("int"), unreadable))
 
 
+def lots_of(feed: DataFrame) -> list[int]:
+    """The feed's lots, ascending."""
+    return sorted(row[0] for row in feed.select(LOT).distinct().collect())
+
+
 def read_lines(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
     """Every line of the files in a folder: `fichier`, `no_ligne` from 1, and `ligne`.
 
