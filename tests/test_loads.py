@@ -102,8 +102,8 @@ def test_a_feed_may_be_a_csv_file_with_its_own_column_order(warehouse, tmp_path)
         "Short,4,30,Pau,VIP",
         "Long,5,30,Pau,VIP,1,2",
     ]
-    (tmp_path / "clients.csv").write_bytes("\r\n".join(lines).encode())
-    report = load(warehouse, CUSTOMERS, tmp_path / "clients.csv")
+    (tmp_path / "people.csv").write_bytes("\r\n".join(lines).encode())
+    report = load(warehouse, CUSTOMERS, tmp_path / "people.csv")
     assert report.lots == [(1, 4, 2, 2)]
     assert rows_of(warehouse.customers) == [
         (1, "Ann", 30, None, "VIP"),
@@ -117,15 +117,15 @@ def test_a_feed_may_be_a_csv_file_with_its_own_column_order(warehouse, tmp_path)
 
 
 def test_a_quarantine_folder_can_be_loaded_again_as_it_is(spark, warehouse, tmp_path):
-    (tmp_path / "ventes.csv").write_text(f"{HEADER},lot\n2021-03-05,7,3,S1,1,1,4\n2021-03-05,7,3,S2,0,1,5\n")
-    quarantine = warehouse.audit(SALES).rejected(load(warehouse, SALES, tmp_path / "ventes.csv").run)
+    (tmp_path / "sales.csv").write_text(f"{HEADER},lot\n2021-03-05,7,3,S1,1,1,4\n2021-03-05,7,3,S2,0,1,5\n")
+    quarantine = warehouse.audit(SALES).rejected(load(warehouse, SALES, tmp_path / "sales.csv").run)
     load(warehouse, CUSTOMERS, feed_of(spark, [("3", "Eve", "30", "Pau", "VIP", 1)], CUSTOMERS))
     assert load(warehouse, SALES, quarantine.uri).lots == [(4, 1, 0, 1), (5, 1, 1, 0)]
 
 
 def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
-    (tmp_path / "clients.csv").write_text('client_id,nom,age,ville,categorie_client\n3,"Eve\nMax",30,Pau,VIP\n')
-    feed = read_delivery(spark, tmp_path / "clients.csv", CUSTOMERS, multi_line=True)
+    (tmp_path / "people.csv").write_text('client_id,nom,age,ville,categorie_client\n3,"Eve\nMax",30,Pau,VIP\n')
+    feed = read_delivery(spark, tmp_path / "people.csv", CUSTOMERS, multi_line=True)
     assert rows_of(feed) == [("3", "Eve\nMax", "30", "Pau", "VIP", None)]
 
 
@@ -140,9 +140,9 @@ def test_files_of_one_delivery_with_different_column_orders_are_not_mixed_up(war
 
 
 def test_a_feed_without_required_columns_writes_nothing(warehouse, tmp_path):
-    (tmp_path / "ventes.csv").write_text("date_id,produit_id,client_id,magasin_id\n2021-01-05,7,1,S1\n")
+    (tmp_path / "sales.csv").write_text("date_id,produit_id,client_id,magasin_id\n2021-01-05,7,1,S1\n")
     with pytest.raises(MissingColumnsError, match="quantite, montant"):
-        load(warehouse, SALES, tmp_path / "ventes.csv")
+        load(warehouse, SALES, tmp_path / "sales.csv")
     assert not warehouse.audit(SALES).folder.exists()
 
 
@@ -300,3 +300,11 @@ def test_a_database_load_is_repeatable_and_all_or_nothing(spark, tiny, tmp_path)
     customers = feed_of(spark, [("2", "Ben", "9", "", "vip", 1), ("3", "Eve", "30", "Pau", "VIP", 1)], CUSTOMERS)
     load_into_database(database, CUSTOMERS, customers, audit_root)
     assert rows_of(database.customers)[1:] == [(2, "Ben", 9, None, "VIP"), (3, "Eve", 30, "Pau", "VIP")]
+
+
+def test_rows_that_a_lost_task_had_already_committed_are_not_kept_twice(spark, tiny):
+    database = Database.embedded(spark)
+    database.create()
+    database._insert(SALES.name, tiny.sales.limit(1))
+    database._insert(SALES.name, tiny.sales)
+    assert rows_of(database.sales) == TINY["fact_ventes"]

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_matches_sql, connect
 from tests.odd_tables import at, frame
 from tillstar import CUSTOMERS, SALES, Warehouse
+from tillstar.plans.loading.load import load
 from tillstar.plans.quality.sql import with_feeds
 from tillstar.sources.files import Location
 from tillstar.sources.tables import Table
@@ -99,3 +100,19 @@ def test_a_sale_leaves_the_unmatched_ones_when_its_customer_comes_in_time(spark,
     deliver(live, {SALES: None, CUSTOMERS: frame(spark, records, feed_schema(CUSTOMERS))})
     assert {row.client_id: row.status for row in live.read().collect()} == {3: "ready", 4: "waited", 5: "unmatched"}
     assert [row.client_id for row in live.unmatched().collect()] == [5]
+
+
+def test_a_running_stream_sees_customers_that_are_loaded_meanwhile(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    sale = frame(spark, [("2021-03-05", "7", "3", "S1", "1", "1", 1, at(0))], feed_schema(SALES))
+    sale.write.parquet(inbox)
+    query = StreamingUpsert(warehouse, SALES).start(read_feed_stream(spark, inbox, SALES), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert warehouse.sales.count() == 2
+        load(warehouse, CUSTOMERS, frame(spark, [("3", "Eve", "30", None, "VIP", 1, at(0))], feed_schema(CUSTOMERS)))
+        sale.write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.sales.count() == 3
