@@ -33,6 +33,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_PIECES_PER_LOT = 16
+
 
 def new_run_id() -> str:
     """A name that sorts by time and is unique even within one second."""
@@ -58,9 +60,7 @@ class AuditTrail:
         rejects = screened.where("reasons IS NOT NULL").select(columns)
         if rejects.isEmpty():
             return False
-        # Rejects are thinly spread over the feed, and would otherwise make a great many tiny files.
-        gathered = rejects.hint("rebalance", *_lot_if_any(rejects))
-        self.rejected(run).create(lambda draft: _write_by_lot(gathered, draft))
+        self.rejected(run).create(lambda draft: _write_by_lot(_in_few_files(rejects), draft))
         return True
 
     def archive(self, run: str, accepted: DataFrame, lots: Collection[int] = ()) -> None:
@@ -107,5 +107,11 @@ def _lot_if_any(rows: DataFrame) -> list[str]:
     return [LOT] if LOT in rows.columns else []
 
 
+def _in_few_files(rejects: DataFrame) -> DataFrame:
+    """Gather thinly spread rows, but never a whole lot in one task: a bad lot may be rejected outright."""
+    pieces = rejects.withColumn("_piece", F.spark_partition_id() % _PIECES_PER_LOT)
+    return pieces.hint("rebalance", *_lot_if_any(rejects), "_piece").drop("_piece")
+
+
 def _write_by_lot(rows: DataFrame, folder: Location) -> None:
     rows.write.partitionBy(*_lot_if_any(rows)).csv(folder.uri, **CSV_OPTIONS)
