@@ -32,6 +32,11 @@ class Location:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_uri(self) -> str:
+        """The address with its scheme, for readers that do not know the cluster's default file system."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -47,11 +52,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, whole or not at all."""
 
         def fill(draft: Location) -> None:
             with closing(self._file_system.create(draft._path, False)) as stream:
-                stream.write(text.encode())
+                stream.write(content)
 
         self.create(fill)
 
