@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import pieces, pseudonyms, simhash, token_files
+from tillstar.llm import neighbours, pieces, pseudonyms, simhash, token_files
+from tillstar.llm.embedding_dedup import near_duplicate_vectors
+from tillstar.llm.html_extraction import fit_labeller
+from tillstar.llm.learning import is_held_out
+from tillstar.llm.mixing import Mixture, fit_domains, fit_mixture
+from tillstar.llm.quality import fit_quality
 from tillstar.llm.tokenizing import ByteLevelEncoder, tokenizer_file
+from tillstar.llm.toxicity import fit_toxicity
 from tillstar.sources.scratch import scratch_location
 
+TOXICITY_THRESHOLD = 0.5
+QUALITY_THRESHOLD = 0.3
+LANGUAGE_WEIGHTS = {"en": 0.4, "fr": 0.2, "de": 0.2, "es": 0.2}
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
@@ -30,6 +39,48 @@ def pseudonym_key(spark: SparkSession) -> str:
     return _PUBLIC_KEY
 
 
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The score of `text` by a model of `docs` that trusts those labelled good outside the held-out fold."""
+    return fit_quality(docs, labels.where((F.col("quality") == 1) & ~is_held_out())).score("text")
+
+
+def language_mixture(docs: DataFrame, max_rate: float) -> Mixture:
+    """Rates that bring `docs` to `LANGUAGE_WEIGHTS`, by a classifier that learns from their column `lang`."""
+    return fit_mixture(docs, fit_domains(docs, "lang", list(LANGUAGE_WEIGHTS)), LANGUAGE_WEIGHTS, max_rate=max_rate)
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return _predictions(docs, model.score("text"), TOXICITY_THRESHOLD)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from the good examples outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(docs, quality_score(docs, read_table(spark, data_dir, "labels")), QUALITY_THRESHOLD)
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's article as plain text."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = pages.select("page_id", "url", fit_labeller(pages).main_text("html").alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document, up to four times, for a corpus of the same size with the target weights."""
+    docs = read_table(spark, data_dir, "documents")
+    planned = language_mixture(docs, max_rate=4.0).plan(docs)
+    return planned.select("doc_id", "source", "lang", "n_tokens", "posteriors", "rate", "copies")
+
+
 def write_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as compressed token shards, and report each one's place and checksum as read back."""
     folder = scratch_location(spark, "tokens").uri
@@ -61,3 +112,14 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     result = pseudonyms.pseudonymize("text", pseudonym_key(spark))
     rewritten = read_table(spark, data_dir, "documents").select("doc_id", result.alias("result"))
     return rewritten.select("doc_id", "result.*", F.size("result.replacements").alias("n_replaced"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's near duplicates within its label, and whether it is the one of its group to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(embeddings), embeddings.where("vec_id % 100 = 0"))

@@ -17,21 +17,30 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return (F.crc32(F.col(doc_id).cast("string")) % 5).eqNullSafe(0)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
-    """The `text` and `label` of up to `per_class` document ids of each class, chosen by their hash.
+def lottery(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever a task is run again."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
 
-    The caller sees to it that the classes are few. Only ids are shuffled, and the chosen ones are
-    broadcast. Null ids and labels are ignored, and of conflicting labels the greatest holds.
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, classes: Sequence, per_class: int) -> DataFrame:
+    """The `text` and `label` of up to `per_class` document ids of each of the classes, drawn by lot.
+
+    Only ids are shuffled, and the chosen ones are broadcast. Null ids and other labels are ignored,
+    and of conflicting labels the greatest holds.
     """
-    known = (
+    known = materialize(
         labels.select("doc_id", F.col(label).alias("label"))
-        .dropna()
+        .where(F.col("label").isin(*classes))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    chosen = top_per_group(known, ["label"], [F.xxhash64("doc_id"), "doc_id"], per_class, "place").drop("place")
-    return docs.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id").select("text", "label")
+    # Thinned out first, so that the task that ranks a class does not hear from every partition.
+    drawn = F.lit(False)
+    for value, count in known.groupBy("label").count().collect():
+        drawn |= (F.col("label") == value) & (lottery("doc_id") < (2 * per_class + 100) / count)
+    chosen = top_per_group(known.where(drawn), ["label"], [lottery("doc_id"), "doc_id"], per_class, "place")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

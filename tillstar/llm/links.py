@@ -8,9 +8,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.llm.batches import map_batches
 from tillstar.operators.components import connected_components
+from tillstar.operators.joins import join_counted
 from tillstar.sources.scratch import materialize
 
 LINKS = "a long, b long"
@@ -57,5 +59,13 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
     return connected_components(materialize(map_batches(stored.coalesce(tasks), flatten, LINKS)))
 
 
+def least_in_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """To a stored table with one row per `node`, add `least`: the least value of `own` in the node's group."""
+    linked = materialize(nodes.select("node", "own").join(linked_groups(links), "node"))
+    groups = materialize(linked.groupBy("component").agg(F.min("own").alias("least"), F.count("*").alias("size")))
+    named = join_counted(linked, groups, ["component"], "size").select("node", "least")
+    return nodes.join(named, "node", "left").withColumn("least", F.coalesce("least", "own"))
+
+
 def _merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return star_batch(*(column.to_numpy() for column in pa.Table.from_batches(batches).columns))

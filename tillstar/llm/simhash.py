@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillstar.llm.batches import map_batches, map_texts, spans
-from tillstar.llm.links import LINKS, linked_groups, star_batch
+from tillstar.llm.links import LINKS, least_in_group, star_batch
 from tillstar.operators.joins import join_counted
 from tillstar.operators.ranking import top_per_group
 from tillstar.operators.sizing import shuffle_width
@@ -91,11 +91,9 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def _least_in_group(prints: DataFrame, value: Column, max_distance: int, block_size: int) -> DataFrame:
     """Per distinct `fingerprint`: its `copies`, their `own` least value, and the `least` of its whole group."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min(value).alias("own")))
-    groups = linked_groups(hamming_links(distinct, max_distance, block_size)).toDF("fingerprint", "component")
-    linked = materialize(distinct.join(groups, "fingerprint"))
-    least = materialize(linked.groupBy("component").agg(F.min("own").alias("least"), F.count("*").alias("size")))
-    named = join_counted(linked, least, ["component"], "size").select("fingerprint", "least")
-    return materialize(distinct.join(named, "fingerprint", "left").withColumn("least", F.coalesce("least", "own")))
+    links = hamming_links(distinct, max_distance, block_size)
+    named = least_in_group(distinct.withColumnRenamed("fingerprint", "node"), links)
+    return materialize(named.withColumnRenamed("node", "fingerprint"))
 
 
 def hamming_links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
