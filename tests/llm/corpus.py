@@ -23,6 +23,7 @@ AWKWARD_TEXTS = [
     "a" * 3000 + " " * 37 + "=" * 500,
     "long text, again and again. " * 12_000,
 ]
+UNUSABLE_VECTORS = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
 
 
 def prose(rng: random.Random, length: int, language: str = "north") -> str:

@@ -78,8 +78,9 @@ class Codes:
         return np.sqrt(of_signs[:, None] + of_rounding)
 
     def band_values(self, band: int, width: int) -> np.ndarray:
-        """The number that `width` signs, drawn anew for each band, spell for each vector."""
-        drawn = np.random.default_rng([_SEED, band]).integers(self.signs.shape[1], size=width)
+        """The number that `width` signs spell for each vector. Bands share no sign until all have been dealt."""
+        deal, hand = divmod(band, self.signs.shape[1] // max(width, 1))
+        drawn = np.random.default_rng([_SEED, deal]).permutation(self.signs.shape[1])[hand * width :][:width]
         return self.signs[:, drawn] @ (1 << np.arange(width))
 
 
@@ -90,7 +91,7 @@ def bands_needed(bits: int, width: int, cosine: float, miss: float) -> int:
     differing = np.arange(bits + 1)
     log_ways = np.concatenate([[0], np.cumsum(np.log(differing[:0:-1] / differing[1:]))])
     missed = np.exp(log_ways + differing * math.log(flip) + (bits - differing) * math.log1p(-flip))
-    band_fails = 1 - (1 - differing / bits) ** width
+    band_fails = 1 - np.maximum(1 - differing[:, None] / (bits - np.arange(width)), 0).prod(axis=1)
     bands = 0
     while missed.sum() > miss:
         missed *= band_fails

@@ -59,13 +59,17 @@ def read_page(html: str) -> Page:
     """Character references are decoded, and white space becomes single spaces. A tag that is cut off is dropped."""
     reader = _BlockReader()
     # Browsers take "<![" for the start of a comment, whereas the parser would raise.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
     if not re.match(r"<[A-Za-z/!?]", reader.rawdata):
         reader.close()
     reader.end_block()
     return reader.page
 
 
+def _breaks_text(tag: str) -> bool:
+    return tag == "hr" or not (tag in INLINE_TAGS or tag in UNREAD_TAGS or tag in VOID_TAGS)
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -81,9 +85,10 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
-        elif self._breaks_text(tag):
-            self.end_block()
-            self._close_at(self._depth_of(["p"]))
+        elif _breaks_text(tag):
+            if (paragraph := self._depth_of(["p"])) >= self._depth_of([_UNREAD]):
+                self._close_at(paragraph)
+            self._break_text()
         if tag in VOID_TAGS:
             return
         if tag in _IMPLIED_ENDS:
@@ -102,8 +107,8 @@ class _BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._close_at(depth := self._depth_of([tag]))
-        if (depth or tag == "p") and self._breaks_text(tag):
-            self.end_block()
+        if (depth or tag == "p") and _breaks_text(tag):
+            self._break_text()
 
     def handle_data(self, data: str) -> None:
         if self._depths[_UNREAD]:
@@ -121,9 +126,9 @@ class _BlockReader(HTMLParser):
             self.page.blocks.append(Block(text, self._around, min(1.0, self._linked / len(text))))
         self._runs, self._linked, self._around = [], 0, None
 
-    def _breaks_text(self, tag: str) -> bool:
-        flows = tag in INLINE_TAGS or tag in UNREAD_TAGS or tag in VOID_TAGS and tag != "hr"
-        return not flows and not self._depths[_UNREAD]
+    def _break_text(self) -> None:
+        if not self._depths[_UNREAD]:
+            self.end_block()
 
     def _depth_of(self, tags: list[str]) -> int:
         """The depth of the innermost open element with one of these tags, or 0."""

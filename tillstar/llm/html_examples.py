@@ -69,7 +69,8 @@ class Typesetter:
         core += self._clutter(["sharing", "comments", "advert", "sidebar", "form"], 2, 1.0)
         if rng.random() < 0.5:
             core = self._element(rng.choice(["main", "div"]), rng.choice(["", *LAYOUT_NAMES]), core)
-        body = above + core + self._clutter(["comments", "sidebar", "footer", "footer", "notice", "menu"], 3, candour)
+        parts = [above, core, self._clutter(["comments", "sidebar", "footer", "footer", "notice", "menu"], 3, candour)]
+        body = f"<table><tr><td>{'<td>'.join(parts)}</table>" if rng.random() < 0.15 else "".join(parts)
         for _ in range(rng.randrange(3)):
             body = self._element("div", rng.choice(LAYOUT_NAMES), body)
         return read_page(f"<html><body>{body}</body></html>" if rng.random() < 0.8 else body), self._labels
