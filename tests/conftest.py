@@ -1,14 +1,13 @@
 from __future__ import annotations
 
 import os
-from functools import partial
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests import odd_tables
 from tillstar import Dataset, Warehouse, build_session
-from tillstar.session import changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -30,12 +29,26 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for a while."""
-    return partial(changed_settings, spark)
+
+    @contextmanager
+    def changed(values: dict[str, str]):
+        before = {name: spark.conf.get(name) for name in values}
+        try:
+            for name, value in values.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+    return changed
 
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

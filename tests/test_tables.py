@@ -12,7 +12,7 @@ from tests.odd_tables import FEB, JAN, MAR, frame
 from tillstar import CALENDAR, Dataset
 from tillstar.operators.screening import MissingColumnsError
 from tillstar.session import run_together
-from tillstar.sources.files import Location
+from tillstar.sources.files import Drafts, Location
 from tillstar.sources.scratch import materialize, scratch_step, shared_folder
 from tillstar.sources.tables import BY_DAY, BY_MONTH, Table
 
@@ -40,6 +40,32 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=2021-01-01"]
 
 
+def test_inserts_rewrite_nothing_and_resends_write_nothing(spark, table):
+    files = set(table.read().inputFiles())
+    for rows in ([], STORED):
+        table.upsert(frame(spark, rows, SCHEMA))
+    assert set(table.read().inputFiles()) == files and len((table.location / "versions").names()) == 1
+    table.upsert(frame(spark, [*STORED, (JAN, 3, "d")], SCHEMA))
+    assert files < set(table.read().inputFiles()) and rows_of(table.read()) == sorted([*STORED, (JAN, 3, "d")])
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_an_upsert_can_delete_and_takes_the_last_delivery(spark, table, settings, threshold):
+    sent = [(JAN, 1, "new", 1), (JAN, 1, "a", 2), (JAN, 2, "gone", 1), (FEB, 1, "gone", 1), (MAR, 1, "gone", 1)]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        table.upsert(frame(spark, sent, f"{SCHEMA}, lot int"), latest_by="lot", deleted="value = 'gone'")
+    assert rows_of(table.read()) == STORED[:1] and table.partitions() == ["2021-01-01"]
+
+
+def test_drafts_get_their_names_together_or_not_at_all(spark, tmp_path):
+    folder = Location(spark, tmp_path)
+    (folder / "taken").write_text("first")
+    with pytest.raises(FileExistsError), Drafts() as drafts:
+        (folder / "free").write_text("", drafts)
+        (folder / "taken").write_text("second", drafts)
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["taken"] and (folder / "taken").read_text() == "first"
+
+
 def test_creating_again_changes_nothing(spark, table):
     assert not table.create(frame(spark, [(MAR, 9, "z")], SCHEMA))
     assert rows_of(table.read()) == STORED
@@ -60,7 +86,7 @@ def test_a_failed_write_is_invisible(spark, table):
 
 def test_a_later_failure_restores_rows_and_marks(spark, table):
     with pytest.raises(KeyError), table.restored_on_error():
-        table.append(frame(spark, [(MAR, 1, "d")], SCHEMA), marks={"batch": 1})
+        table.upsert(frame(spark, [(MAR, 1, "d")], SCHEMA), marks={"batch": 1})
         raise KeyError
     assert (rows_of(table.read()), table.marks) == (STORED, {})
 
@@ -72,11 +98,11 @@ def test_overwriting_some_partitions_cannot_lose_the_rows_of_others(spark, table
     assert rows_of(table.read()) == STORED[:2]
 
 
-def test_appends_do_not_scatter_a_partition_for_ever(spark, table):
+def test_inserts_do_not_scatter_a_partition_for_ever(spark, table):
     table.max_pieces = 2
     added = [(FEB, 2, "d"), (FEB, 3, "e")]
     for row in added:
-        table.append(frame(spark, [row], SCHEMA))
+        table.upsert(frame(spark, [row], SCHEMA))
     assert rows_of(table.read()) == STORED + added and len(table.read(["2021-02-01"]).inputFiles()) == 1
 
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MEGABYTE = 1024 * 1024
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, which for a table is the size of its files. Runs no job."""
@@ -23,13 +21,5 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a Parquet table out to all cores, if Spark would leave its rows to only a few.
-
-    Spark gives a task several megabytes of a file, which is a lot of rows to clean. A large table
-    is left alone, and so is one too small to repay the shuffle.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if _MEGABYTE / 2 < estimated_bytes(table) < cores * 2 * _MEGABYTE:
-        return table.repartition(cores, F.col("_metadata.row_index"))
-    return table
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

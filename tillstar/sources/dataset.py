@@ -7,14 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.screening import require_columns
-from tillstar.operators.sizing import spread
 from tillstar.schema import TABLES, TableSpec
+from tillstar.sources.files import Location
+from tillstar.sources.published import PublishedStar
 from tillstar.sources.star import Star
 from tillstar.sources.warehouse import Warehouse
 
 
 class Dataset(Star):
-    """Reads `fact_ventes.parquet`, `dim_*.parquet`, `raw_*.parquet` and `csv_*.parquet` in a folder."""
+    """Reads `fact_ventes.parquet`, `dim_*.parquet`, `raw_*.parquet`, `csv_*.parquet` and the planning tables."""
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         self.spark = spark
@@ -31,20 +32,35 @@ class Dataset(Star):
 
     def feed(self, spec: TableSpec) -> DataFrame:
         """A table's feed: its fields as sent, then `lot` (the delivery) and `recu_le` (its arrival)."""
-        return spread(self.spark.read.parquet(self._path(f"raw_{spec.feed}")))
+        return self.spark.read.parquet(self._path(f"raw_{spec.feed}"))
 
     def feeds(self, specs: tuple[TableSpec, ...] = TABLES) -> dict[TableSpec, DataFrame]:
         return {spec: self.feed(spec) for spec in specs}
 
     def lines(self, spec: TableSpec) -> DataFrame:
         """The unparsed lines of a table's CSV files: `fichier`, `no_ligne` and `ligne`."""
-        return spread(self.spark.read.parquet(self._path(f"csv_{spec.feed}")))
+        return self.spark.read.parquet(self._path(f"csv_{spec.feed}"))
+
+    @property
+    def stock(self) -> DataFrame:
+        """Per product and store: the units in `stock` on `date_stock`, and the cost of one, `cout_unitaire`."""
+        return self.spark.read.parquet(self._path("stock_magasins"))
+
+    @property
+    def offers(self) -> DataFrame:
+        """What a campaign can send: `offre_id`, its name `offre`, its weekday `moment` and its cost `cout`."""
+        return self.spark.read.parquet(self._path("offres"))
+
+    @property
+    def mailings(self) -> DataFrame:
+        """Per customer and past campaign: the `offre_id` drawn, null for the control group, and the spend `depense`."""
+        return self.spark.read.parquet(self._path("envois"))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
 def open_star(spark: SparkSession, folder: str | os.PathLike) -> Star:
-    """The five tables in a folder, be it a warehouse or a set of Parquet extracts."""
-    warehouse = Warehouse(spark, folder)
-    return warehouse if warehouse.exists() else Dataset(spark, folder)
+    """The five tables in a folder, be it a warehouse, a publication of one or a set of Parquet extracts."""
+    kinds = (Warehouse(spark, folder), PublishedStar(Location(spark, folder)))
+    return next((star for star in kinds if star.exists()), Dataset(spark, folder))

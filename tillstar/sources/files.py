@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
-from contextlib import closing
+from contextlib import ExitStack, closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -51,35 +51,73 @@ class Location:
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
+    def write_text(self, text: str, drafts: Drafts | None = None) -> None:
+        self.write_bytes(text.encode(), drafts)
 
-    def write_bytes(self, content: bytes) -> None:
+    def write_bytes(self, content: bytes, drafts: Drafts | None = None) -> None:
         """Create a small file, whole or not at all."""
 
         def fill(draft: Location) -> None:
             with closing(self._file_system.create(draft._path, False)) as stream:
                 stream.write(content)
 
-        self.create(fill)
+        self.create(fill, drafts)
 
-    def create(self, fill: Callable[[Location], None]) -> None:
-        """Let `fill` write to a hidden draft, then give the draft this name.
+    def create(self, fill: Callable[[Location], None], drafts: Drafts | None = None) -> None:
+        """Let `fill` write to a hidden draft, then give the draft this name: at once, or with other `drafts`.
 
         A location that exists is therefore complete, and an interrupted attempt stays invisible.
         """
-        draft = Location(self.spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-        fill(draft)
-        if self.exists():
-            raise FileExistsError(self.uri)
-        if not self._file_system.rename(draft._path, self._path):
-            raise OSError(f"could not rename {draft.uri} to {self.uri}")
+        with Drafts() as alone:
+            fill((drafts or alone).of(self))
+
+    def _hidden_sibling(self, label: str) -> Location:
+        return Location(self.spark, f"{self._path.getParent().toString()}/_{label}-{uuid.uuid4().hex}")
+
+    def _move_to(self, target: Location) -> None:
+        if target.exists():
+            raise FileExistsError(target.uri)
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.uri} to {target.uri}")
+
+
+class Drafts:
+    """A block whose files and folders stay hidden until it ends well, and then all get their names or none does.
+
+    With `replace`, what has such a name already steps aside to a hidden `_replaced-*` sibling. It is not removed.
+    """
+
+    def __init__(self, replace: bool = False):
+        self._replace = replace
+        self._waiting: list[tuple[Location, Location]] = []
+
+    def of(self, target: Location) -> Location:
+        """Where to write what is to become `target`."""
+        draft = target._hidden_sibling("draft")
+        self._waiting.append((draft, target))
+        return draft
+
+    def __enter__(self) -> Drafts:
+        return self
+
+    def __exit__(self, failure: type | None, *details: object) -> None:
+        with ExitStack() as undo:
+            for draft, _ in self._waiting:
+                undo.callback(draft._file_system.delete, draft._path, True)
+            if failure:
+                return
+            for draft, target in self._waiting:
+                aside = [(target, target._hidden_sibling("replaced"))] if self._replace and target.exists() else []
+                for source, destination in [*aside, (draft, target)]:
+                    source._move_to(destination)
+                    undo.callback(destination._move_to, source)
+            undo.pop_all()
 
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder that goes when it is closed, or else when the application ends.
 
-    It is the only kind of path that the library ever removes.
+    The library removes nothing but these and its own failed drafts.
     """
 
     def __init__(self, parent: Location, prefix: str):

@@ -43,15 +43,30 @@ def scratch_location(spark: SparkSession, label: str) -> Location:
     return _working_folder(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> closing[TemporaryFolder]:
+    """A folder for working files that goes when the `with` block ends."""
+    return closing(TemporaryFolder(_working_folder(spark), "step"))
+
+
+@contextmanager
+def working_in(folder: Location) -> Iterator[None]:
+    outer = _step_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+
+
 @contextmanager
 def scratch_step(spark: SparkSession) -> Iterator[None]:
     """Free a block's working files as soon as it ends. No DataFrame that reads them may outlive it."""
-    with closing(TemporaryFolder(_working_folder(spark), "step")) as folder:
-        outer = _step_folder.set(folder.uri)
-        try:
-            yield
-        finally:
-            _step_folder.reset(outer)
+    with step_folder(spark) as folder, working_in(folder):
+        yield
+
+
+def detached(summary: DataFrame) -> DataFrame:
+    """A copy in memory of a few rows, such as one per lot, that outlives the working files behind them."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

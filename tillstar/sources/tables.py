@@ -3,11 +3,12 @@
 Parquet has no MERGE, and overwriting a folder that the same job reads destroys it. So a change is
 written to a new folder, and the table is repointed to it only once the write has succeeded:
 
-    rows/<write>/part=<partition>/*.parquet
-    versions/<number>.json                      the folders that make up each partition
+    rows/write=<id>/<column or "part">=<partition>/*.parquet
+    versions/<number>.json      the folders that make up each partition
 
-Partitions that a change does not touch are neither read nor rewritten. A DataFrame keeps showing
-the version that it was read from. There must be one writer at a time.
+A change reads only the partitions that its rows belong to, and rewrites only those in which it
+alters a stored row. A DataFrame keeps showing the version that it was read from. There must be one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -18,22 +19,26 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstar.operators.merging import keep_greatest
+from tillstar.operators.sizing import broadcast_if_small
 from tillstar.sources.files import Location
+from tillstar.sources.scratch import materialize, scratch_step
 
 UNPARTITIONED = "'all'"
 BY_MONTH = "trunc(date_id, 'month')"
 BY_DAY = "date_id"
 
-_BEFORE_ANY_DELIVERY = -(2**63)
-
 Marks = Mapping[str, object]
 
 
+def by_hash(column: str, buckets: int) -> str:
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
@@ -45,9 +50,9 @@ class _Version:
 class Table:
     """A table at `location`, split by the SQL expression `partitioning`.
 
-    A table keeps the partitioning that it was created with; for upserts that must depend on the key
-    alone. A change may carry `marks`: small JSON values, such as the last batch applied, that are
-    saved in the same step as the rows.
+    A table keeps the partitioning that it was created with. If that is a plain column, Spark prunes
+    by any filter on it. A change may carry `marks`: small JSON values, such as the last batch
+    applied, that are saved in the same step as the rows.
     """
 
     max_pieces = 20
@@ -76,7 +81,7 @@ class Table:
         """The partitions that the rows belong to."""
         partitioning = self._current().partitioning
         if partitioning == UNPARTITIONED:
-            return ["all"]
+            return [] if rows.isEmpty() else ["all"]
         touched = rows.selectExpr(f"{partitioning} AS part").distinct().selectExpr("string(part)")
         return sorted(row[0] for row in touched.collect())
 
@@ -104,35 +109,30 @@ class Table:
             raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
         self._publish(base, kept | written, marks)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows whose keys are known to be new. A partition that ends up in many pieces is rewritten."""
-        base = self._current()
-        added = self._write(base, rows)
-        grown = {part: base.writes.get(part, []) + writes for part, writes in added.items()}
-        self._publish(base, base.writes | grown, marks)
-        if scattered := [part for part, writes in grown.items() if len(writes) > self.max_pieces]:
-            self.overwrite(self.read(scattered), scattered)
-
-    def upsert(self, rows: DataFrame, latest_by: str | None = None, marks: Marks | None = None) -> list[str]:
-        """Insert or replace rows by key, and return the partitions touched.
-
-        A key may come once per delivery if `latest_by` names the integer column that orders them.
+    def upsert(
+        self,
+        rows: DataFrame,
+        latest_by: str | None = None,
+        marks: Marks | None = None,
+        deleted: str = "false",
+        also_in: Collection[str] = (),
+    ) -> list[str]:
+        """Insert or replace rows by key, and return the partitions that they belong to.
+
+        A key may come once per delivery if `latest_by` names the column that orders them. A row for
+        which the SQL condition `deleted` holds removes its key. If the partitioning depends on more
+        than the key, `also_in` lists the other partitions where a row may lie now.
         """
-        base, touched = self._current(), self.partitions_of(rows)
-        stored = self._read(base, touched).withColumn("_delivery", F.lit(_BEFORE_ANY_DELIVERY))
-        rivals = stored.unionByName(rows.selectExpr(*self.schema.names, f"{latest_by or 0} AS _delivery"))
-        self._merge(base, rivals, ["_delivery"], touched, marks)
-        return touched
+        latest = keep_greatest(rows, self.key, [latest_by]) if latest_by else rows
+        differs = F.expr("_deleted OR NOT _new <=> _old")
+        return self._merge(latest, self.schema.names, differs, marks, deleted, also_in)
 
     def upsert_greatest(self, rows: DataFrame, order: Sequence[str]) -> list[str]:
         """Keep, per key, the stored or new row that is greatest by the SQL expressions `order`.
 
         The outcome is the same in whatever order, and however often, rows are sent.
         """
-        base, touched = self._current(), self.partitions_of(rows)
-        best_sent = keep_greatest(rows.select(self.schema.names), self.key, order)
-        self._merge(base, self._read(base, touched).unionByName(best_sent), order, touched)
-        return touched
+        return self._merge(keep_greatest(rows, self.key, order), order, F.expr("_new > _old"))
 
     @contextmanager
     def restored_on_error(self) -> Iterator[None]:
@@ -161,9 +161,12 @@ class Table:
             self._known = _Version(**json.loads((versions / versions.names()[-1]).read_text()))
         return self._known
 
+    def _folder_column(self, version: _Version) -> str:
+        return version.partitioning if version.partitioning in self.schema.names else "part"
+
     def _folders(self, version: _Version, partitions: Collection[str] | None) -> list[str]:
         return [
-            f"{self.location.uri}/rows/{write}/part={part}"
+            f"{self.location.uri}/rows/write={write}/{self._folder_column(version)}={part}"
             for part, writes in version.writes.items()
             if partitions is None or part in partitions
             for write in writes
@@ -172,29 +175,62 @@ class Table:
     def _read(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
         spark, folders = self.location.spark, self._folders(version, partitions)
         if not folders:
-            return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-        return spark.read.schema(self.schema).parquet(*folders)
-
-    def _write(self, base: _Version, rows: DataFrame, clustered: bool = False) -> dict[str, list[str]]:
-        write = uuid.uuid4().hex
-        folder = self.location / "rows" / write
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        rows = rows.selectExpr(*typed, f"{base.partitioning} AS part")
-        if base.partitioning != UNPARTITIONED and not clustered:
-            # Gives each partition few files, yet spreads a large one over as many tasks as it needs.
-            rows = rows.hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(folder.uri)
-        return {name.removeprefix("part="): [write] for name in folder.names()}
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+            return spark.range(0).selectExpr(*nulls).limit(0)
+        with_write = StructType([*self.schema, StructField("write", StringType())])
+        reader = spark.read.schema(with_write).option("basePath", (self.location / "rows").uri)
+        return reader.parquet(*folders).select(self.schema.names)
+
+    def _typed(self) -> list[str]:
+        return [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+
+    def _write(self, base: _Version, rows: DataFrame, kept: DataFrame | None = None) -> dict[str, list[str]]:
+        """Write new rows, and stored ones that are `kept`. Those lie by partition already, and are not shuffled."""
+        write, column = uuid.uuid4().hex, self._folder_column(base)
+        folder = self.location / "rows" / f"write={write}"
+        rows = rows.selectExpr(*self._typed()).withColumn(column, F.expr(base.partitioning))
+        # Gives each partition few files, yet spreads a large one over as many tasks as it needs.
+        rows = rows.hint("rebalance", column) if base.partitioning != UNPARTITIONED else rows
+        if kept is not None:
+            rows = rows.unionByName(kept.withColumn(column, F.expr(base.partitioning)))
+        rows.write.partitionBy(column).parquet(folder.uri)
+        return {name.removeprefix(f"{column}="): [write] for name in folder.names()}
 
     def _merge(
-        self, base: _Version, rivals: DataFrame, order: Sequence[str], touched: list[str], marks: Marks | None = None
-    ) -> None:
-        if base.partitioning != UNPARTITIONED:
-            # One shuffle does for two: key ranges of even size bring the versions of a row together,
-            # and leave each task only a partition or two to write.
-            rivals = rivals.repartitionByRange(*self.key)
-        written = self._write(base, keep_greatest(rivals, self.key, order), clustered=True) if touched else {}
-        self._publish(base, base.writes | written, marks)
+        self,
+        rows: DataFrame,
+        compared: Sequence[str],
+        wins: Column,
+        marks: Marks | None = None,
+        deleted: str = "false",
+        also_in: Collection[str] = (),
+    ) -> list[str]:
+        """Merge rows of distinct keys. `wins` sees the expressions `compared` as the structs `_new` and `_old`."""
+        base, rank = self._current(), F.struct(*map(F.expr, compared))
+        part = F.expr(base.partitioning).cast("string")
+        with scratch_step(self.location.spark):
+            sent = materialize(rows.selectExpr(*self._typed(), f"{deleted} AS _deleted"))
+            touched = self.partitions_of(sent)
+            stored = self._read(base, {*touched, *also_in}).select(*self.key, rank.alias("_old"), part.alias("_part"))
+            rivals = stored.join(broadcast_if_small(sent).withColumn("_new", rank), self.key)
+            met = materialize(rivals.select(*self.key, "_part", wins.alias("_wins")))
+
+            altered = {row[0] for row in met.where("_wins").select("_part").distinct().collect()}
+            scattered = {name for name in touched if len(base.writes.get(name, [])) >= self.max_pieces}
+            winners, losers = (broadcast_if_small(met.where(outcome)) for outcome in ("_wins", "NOT _wins"))
+            fresh = sent.where("NOT _deleted").drop("_deleted").join(losers, self.key, "left_anti")
+            # Stored rows are shuffled only to gather a partition that has fallen into too many pieces.
+            gathered, kept = (
+                self._read(base, partitions).join(winners, self.key, "left_anti")
+                for partitions in (scattered, altered - scattered)
+            )
+            written = self._write(base, fresh.unionByName(gathered), kept) if touched else {}
+
+        writes = {name: pieces for name, pieces in base.writes.items() if name not in altered and name not in scattered}
+        writes |= {name: writes.get(name, []) + pieces for name, pieces in written.items()}
+        if writes != base.writes or marks or base.number == 0:
+            self._publish(base, writes, marks)
+        return touched
 
     def _publish(self, base: _Version, writes: dict[str, list[str]], marks: Marks | None = None) -> None:
         version = _Version(base.number + 1, base.partitioning, writes, {**base.marks, **(marks or {})})

@@ -7,32 +7,30 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.schema import SALES, TABLES, TableSpec
+from tillstar.schema import CUSTOMERS, PRODUCTS, SALES, TABLES, TableSpec
 from tillstar.session import run_together
 from tillstar.sources.audit import AuditTrail
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import scratch_location
 from tillstar.sources.star import Star
-from tillstar.sources.tables import BY_MONTH, UNPARTITIONED, Table
+from tillstar.sources.tables import BY_DAY, UNPARTITIONED, Table, by_hash
 
 
 class Warehouse(Star):
     """A warehouse at `root`.
 
-    A load rewrites the partitions of the sales table that it touches. Pass
-    `sales_partitioning=BY_DAY` when creating a warehouse whose months are too large for that.
+    A load rewrites only the days of sales, and the hash buckets of customers and products, in which
+    it changes a stored row. `sales_partitioning` and `buckets` count when the tables are created.
     """
 
-    def __init__(self, spark: SparkSession, root: str | os.PathLike, sales_partitioning: str = BY_MONTH):
+    def __init__(
+        self, spark: SparkSession, root: str | os.PathLike, sales_partitioning: str = BY_DAY, buckets: int = 16
+    ):
         self.spark = spark
         self.root = Location(spark, root)
+        split = {SALES: sales_partitioning} | {spec: by_hash(*spec.key, buckets) for spec in (CUSTOMERS, PRODUCTS)}
         self._tables = {
-            spec.name: Table(
-                self.root / "tables" / spec.name,
-                spec.schema,
-                spec.key,
-                sales_partitioning if spec is SALES else UNPARTITIONED,
-            )
+            spec.name: Table(self.root / "tables" / spec.name, spec.schema, spec.key, split.get(spec, UNPARTITIONED))
             for spec in TABLES
         }
 
