@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import cycle, product
@@ -10,19 +11,18 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import FEB, HEADER, JAN, MAR, TINY, at, frame
-from tillstar import CUSTOMERS, PRODUCTS, SALES, Warehouse
+from tillstar import CALENDAR, CUSTOMERS, PRODUCTS, SALES, Warehouse, cli
 from tillstar.operators.screening import MissingColumnsError, screen, valid_rows
 from tillstar.plans.loading import orphans
+from tillstar.plans.loading.archive import lots_in_force, reconcile_sales, retract_lot
 from tillstar.plans.loading.backlog import load_files, read_files
 from tillstar.plans.loading.history import update_history
-from tillstar.plans.loading.load import load, load_into_database
+from tillstar.plans.loading.load import load
 from tillstar.plans.loading.refresh import refresh
 from tillstar.plans.loading.resumable import ResumableLoad
 from tillstar.plans.loading.strict import load_strictly
 from tillstar.plans.loading.summary import MonthlySummary
 from tillstar.sources.audit import AuditTrail
-from tillstar.sources.csv_feeds import read_delivery, read_lines
-from tillstar.sources.database import Database
 from tillstar.sources.files import Location
 from tillstar.streaming.live import feed_schema
 
@@ -123,12 +123,6 @@ def test_a_quarantine_folder_can_be_loaded_again_as_it_is(spark, warehouse, tmp_
     assert load(warehouse, SALES, quarantine.uri).lots == [(4, 1, 0, 1), (5, 1, 1, 0)]
 
 
-def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
-    (tmp_path / "people.csv").write_text('client_id,nom,age,ville,categorie_client\n3,"Eve\nMax",30,Pau,VIP\n')
-    feed = read_delivery(spark, tmp_path / "people.csv", CUSTOMERS, multi_line=True)
-    assert rows_of(feed) == [("3", "Eve\nMax", "30", "Pau", "VIP", None)]
-
-
 def test_files_of_one_delivery_with_different_column_orders_are_not_mixed_up(warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.csv").write_text(f"{HEADER}\n2021-03-05,7,1,S1,1,20\n")
@@ -160,6 +154,54 @@ def test_a_failure_after_the_merge_leaves_all_tables_as_they_were(spark, warehou
         refresh(warehouse, {CUSTOMERS: customers, SALES: feed_of(spark, FEED)})
     assert rows_of(warehouse.sales) == TINY["fact_ventes"]
     assert rows_of(warehouse.customers) == TINY["dim_clients"]
+    with pytest.raises(OSError, match="disk full"):
+        load(warehouse, SALES, feed_of(spark, FEED))
+    audit = Path(warehouse.root.uri, "audit")
+    assert {file.relative_to(audit).parts[1] for file in audit.rglob("*") if file.is_file()} == {"rejected"}
+
+
+def test_new_sales_rewrite_no_file_and_a_correction_rewrites_one_day(spark, warehouse):
+    next_day = feed_of(spark, [("2021-01-06", "6", "1", "January", "2021", 1)], CALENDAR)
+    before = set(warehouse.sales.inputFiles())
+    new = [(day, "7", "1", "S1", "1", "1", 1) for day in ("2021-01-05", "2021-01-06")]
+    refresh(warehouse, {CALENDAR: next_day, SALES: feed_of(spark, new)})
+    after_inserts = set(warehouse.sales.inputFiles())
+    assert before < after_inserts
+
+    load(warehouse, SALES, feed_of(spark, [("2021-01-06", "7", "1", "S1", "1", "2", 2)]))
+    assert {Path(file).parent.name for file in after_inserts ^ set(warehouse.sales.inputFiles())} == {"date_id=2021-01-06"}
+    plan = warehouse.sales.where("date_id = '2021-01-06'")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*2021-01-06", plan)
+
+
+def test_no_load_leaves_working_files_behind(spark, warehouse, tmp_path):
+    (tmp_path / "sales.csv").write_text(f"{HEADER}\n2021-03-05,7,1,S1,1,20\n")
+    feed, shared = tmp_path / "sales.csv", Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    results = [
+        refresh(warehouse, {SALES: feed}),
+        load_strictly(warehouse, SALES, feed),
+        load_files(warehouse, SALES, feed).origins,
+    ]
+    ResumableLoad(warehouse, SALES).run(feed)
+    MonthlySummary(warehouse).apply(feed)
+    assert set(shared.glob("*/*")) == before and [len(rows.collect()) for rows in results] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("way", ["resumable", "summary", "command line"])
+def test_deliveries_without_a_lot_all_load_and_each_counts_once(spark, warehouse, tmp_path, monkeypatch, way):
+    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    apply = {
+        "resumable": ResumableLoad(warehouse, SALES).run,
+        "summary": MonthlySummary(warehouse).apply,
+        "command line": lambda path: cli.main(["load-resumable", warehouse.root.uri, str(path)]),
+    }[way]
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n2021-01-05,007,1,S1,9,9\n2021-03-05,7,1,S2,1,0\n")
+    (tmp_path / "b.csv").write_text(f"{HEADER}\n2021-01-05,007,1,S1,3,1.01\n")
+    for name in "aba":
+        apply(tmp_path / f"{name}.csv")
+    assert rows_of(warehouse.sales) == LOADED
+    assert sorted(row.lot for row in warehouse.audit(SALES).read_processed().collect()) == [1, 1, 2]
 
 
 def test_a_sale_may_not_refer_to_a_customer_of_a_later_lot(spark, warehouse):
@@ -211,15 +253,6 @@ def test_a_load_that_is_stopped_after_every_stage_equals_an_unbroken_one(spark,
         ResumableLoad(warehouse, SALES).run(feed_of(spark, [(*FEED[0][:-1], 0)]))
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):
-    files = {"a b+%.csv": [f"line {n}\r" if n % 7 else "" for n in range(1, 400)], "b.csv": ["only"]}
-    for name, lines in files.items():
-        (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
-    with settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
-        numbered = rows_of(read_lines(spark, tmp_path))
-    assert numbered == [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
-
-
 def test_a_folder_of_files_with_differing_headers(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -259,13 +292,47 @@ def test_quarantined_orphans_load_once_their_references_exist(spark, warehouse):
         assert rows_of(orphans.held_sales(warehouse).read()) == [(1, *late[1][:-1], "unknown:client_id")]
 
 
+def test_a_replayed_orphan_does_not_undo_a_later_correction(spark, warehouse):
+    first = load(warehouse, SALES, feed_of(spark, [("2021-03-05", "7", "3", "S1", "1", "100", 1)]))
+    load(warehouse, CUSTOMERS, feed_of(spark, [("3", "Eve", "30", "Pau", "VIP", 2)], CUSTOMERS))
+    load(warehouse, SALES, feed_of(spark, [("2021-03-05", "7", "3", "S1", "1", "10", 5)]))
+    statuses = orphans.replay(warehouse, orphans.quarantined_orphans(warehouse, first.run))
+    assert rows_of(statuses.select("lot", "status")) == [(1, "superseded")]
+    assert rows_of(warehouse.sales)[-1] == (MAR, "7", 3, "S1", 1, 10)
+
+
+def test_retractions_are_lasting_repeatable_and_all_or_nothing(spark, tiny, warehouse, tmp_path):
+    load(warehouse, SALES, feed_of(spark, FEED))
+    with pytest.raises(Exception, match="unreadable"):
+        retract_lot(warehouse, SALES, tiny.sales.where("raise_error('unreadable') IS NULL"), 3)
+    assert rows_of(warehouse.sales) == LOADED
+
+    def actions(lot: int) -> list[tuple]:
+        return rows_of(retract_lot(warehouse, SALES, tiny.sales, lot).select("action", "source_lot"))
+
+    assert actions(1) == [("kept", 3)] and actions(1) == actions(99) == [] and rows_of(warehouse.sales) == LOADED
+    assert actions(3) == [("deleted", None), ("restored", None)] and rows_of(warehouse.sales) == TINY["fact_ventes"]
+    assert warehouse.audit(SALES).read_processed().count() == 3
+
+    archived = warehouse.audit(SALES).read_archived(lots_in_force(warehouse, SALES))
+    tampered = frame(spark, [LOADED[0], LOADED[2]], SALES.schema)
+    found = reconcile_sales(tiny.sales, archived, tampered, Location(spark, tmp_path / "findings"))
+    assert rows_of(found.mismatches.select("date_id", "expected.montant", "found.montant")) == [
+        (JAN, 4, Decimal("1.01")),
+        (FEB, Decimal("1.50"), None),
+        (MAR, None, 0),
+    ]
+
+
 def test_the_summary_restates_only_touched_months_and_counts_a_lot_once(spark, warehouse):
     summary = MonthlySummary(warehouse)
     summary.create()
     february = summary.table.read(["2021-02-01"]).inputFiles()
-    assert summary.apply(feed_of(spark, FEED[:1])) == [1]
+    assert summary.apply(feed_of(spark, FEED[:3])) == [1]
     assert summary.apply(feed_of(spark, FEED)) == [2, 3]
-    assert summary.apply(feed_of(spark, FEED[:1])) == []
+    assert summary.apply(feed_of(spark, FEED[2::-1])) == []
+    with pytest.raises(ValueError, match="applied with other rows"):
+        summary.apply(feed_of(spark, FEED[:1]))
     assert summary.table.read(["2021-02-01"]).inputFiles() == february
     assert rows_of(summary.read().selectExpr("month(month_start)", "revenue", "revenue_change")) == [
         (1, Decimal("1.01"), Decimal("-2.99")),
@@ -280,31 +347,3 @@ def test_history_built_in_parts_or_twice_is_the_same(spark, odd, tmp_path):
     for rows in (feed.where("lot < 3"), feed, feed):
         in_parts = update_history(folder / "parts", PRODUCTS, odd.products, rows)
     assert rows_of(in_parts.read()) == rows_of(whole.read())
-
-
-def test_a_database_load_is_repeatable_and_all_or_nothing(spark, tiny, tmp_path):
-    database, audit_root = Database.embedded(spark), Location(spark, tmp_path)
-    assert len(database.create(tiny)) == 5 and database.create(tiny) == []
-    assert rows_of(database.customers) == TINY["dim_clients"]
-
-    database._execute("ALTER TABLE ventes ADD CONSTRAINT paid CHECK (montant > 0)")
-    with pytest.raises(Exception, match="PAID"):
-        load_into_database(database, SALES, feed_of(spark, FEED), audit_root)
-    assert rows_of(database.sales) == TINY["fact_ventes"]
-
-    database._execute("ALTER TABLE ventes DROP CONSTRAINT paid")
-    for _ in range(2):
-        load_into_database(database, SALES, feed_of(spark, FEED), audit_root)
-        assert rows_of(database.sales) == LOADED
-
-    customers = feed_of(spark, [("2", "Ben", "9", "", "vip", 1), ("3", "Eve", "30", "Pau", "VIP", 1)], CUSTOMERS)
-    load_into_database(database, CUSTOMERS, customers, audit_root)
-    assert rows_of(database.customers)[1:] == [(2, "Ben", 9, None, "VIP"), (3, "Eve", 30, "Pau", "VIP")]
-
-
-def test_rows_that_a_lost_task_had_already_committed_are_not_kept_twice(spark, tiny):
-    database = Database.embedded(spark)
-    database.create()
-    database._insert(SALES.name, tiny.sales.limit(1))
-    database._insert(SALES.name, tiny.sales)
-    assert rows_of(database.sales) == TINY["fact_ventes"]

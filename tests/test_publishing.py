@@ -4,16 +4,19 @@ import csv
 import re
 from decimal import Decimal
 
+import duckdb
 import pytest
 
-from tests.odd_tables import HEADER, JAN, at, frame
+from tests.odd_tables import FEB, HEADER, JAN, at, frame
 from tillstar import cli
 from tillstar.plans.analysis.customers import export_audience
 from tillstar.plans.quality.tables import count_repeated_keys
 from tillstar.plans.reporting import kpis, reports
-from tillstar.plans.reporting.publishing import export_wide_sales, standard_reports
+from tillstar.plans.reporting.publishing import create_report_views, export_wide_sales, standard_reports
 from tillstar.schema import SALES, TABLES
+from tillstar.sources.dataset import open_star
 from tillstar.sources.files import Location
+from tillstar.sources.published import PublishedStar
 from tillstar.sources.star import Snapshot
 from tillstar.streaming.live import feed_schema
 
@@ -43,12 +46,34 @@ def test_a_top_ten_per_month_is_cut_before_the_shuffle(odd):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(kpis.monthly_top_products(odd.sales, odd.products)))
 
 
-def test_an_export_replaces_the_last_one_and_a_month_can_be_read_alone(spark, tiny, tmp_path):
+def test_any_tool_reads_a_repeated_export_once_and_a_month_alone(spark, tiny, tmp_path):
+    target = tmp_path / "export"
     for _ in range(2):
-        export = export_wide_sales(tiny, Location(spark, tmp_path))
-    january = export.read(["2021-01-01"])
-    assert export.read().count() == 2
-    assert [row.date_id for row in january.collect()] == [JAN] and len(january.inputFiles()) == 1
+        export_wide_sales(tiny, Location(spark, target))
+    assert sorted(row.date_id for row in spark.read.parquet(str(target)).collect()) == [JAN, FEB]
+    assert duckdb.sql(f"SELECT date_id FROM '{target}/**/*.parquet' ORDER BY 1").fetchall() == [(JAN,), (FEB,)]
+    january = target / "month_start=2021-01-01"
+    assert spark.read.parquet(str(january)).count() == len(duckdb.sql(f"FROM '{january}/*.parquet'").fetchall()) == 1
+
+
+def test_an_export_never_takes_the_place_of_other_files(spark, tiny, tmp_path):
+    (tmp_path / "thesis.txt").write_text("years of work")
+    with pytest.raises(FileExistsError):
+        export_wide_sales(tiny, Location(spark, tmp_path))
+
+
+def test_a_failed_publication_leaves_the_last_edition_and_an_empty_one_keeps_its_columns(spark, tiny, tmp_path):
+    def with_sales(condition: str) -> Snapshot:
+        return Snapshot({spec: tiny.read(spec) for spec in TABLES} | {SALES: tiny.sales.where(condition)})
+
+    published = PublishedStar(Location(spark, tmp_path / "tables"))
+    published.replace_with(tiny)
+    with pytest.raises(Exception, match="broken"):
+        published.replace_with(with_sales("raise_error('broken') IS NULL"))
+    create_report_views(open_star(spark, tmp_path / "tables"))
+    assert spark.sql("SELECT region, chiffre_affaires FROM revenue_by_region").collect() == [("Sud", 4), ("Nord", 1.5)]
+    published.replace_with(with_sales("false"))
+    assert published.sales.schema == SALES.schema and published.sales.isEmpty()
 
 
 def test_an_audience_is_written_as_csv_with_a_header(spark, tiny, tmp_path):
@@ -76,10 +101,10 @@ def test_from_csv_files_to_reports_on_the_command_line(spark, tmp_path, monkeypa
         (tmp_path / f"{feed}.csv").write_text(text)
     warehouse = str(tmp_path / "warehouse")
 
-    cli.main(["init", warehouse, "--by-day"])
+    cli.main(["init", warehouse, "--by-month"])
     cli.main(["load", warehouse, *[f"--{feed}={tmp_path / feed}.csv" for feed in feeds]])
-    cli.main(["publish", warehouse, str(tmp_path / "out")])
-    cli.main(["run", "revenue_by_region", warehouse, "--output", str(tmp_path / "regions")])
+    cli.main(["publish", warehouse, str(tmp_path / "out"), "--tables"])
+    cli.main(["run", "revenue_by_region", str(tmp_path / "out" / "tables"), "--output", str(tmp_path / "regions")])
     cli.main(["sql", warehouse, "SELECT sum(quantite * prix_ht) FROM ventes JOIN produits USING (produit_id)"])
 
     assert "5.0000" in capsys.readouterr().out

@@ -1,5 +1,8 @@
 """A stream's result must not depend on the order of arrival, the cuts, or a crash."""
 
+from collections.abc import Iterable
+from itertools import count, product
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -77,6 +80,32 @@ def test_upserts_and_their_quarantine(spark, odd, odd_dir, monkeypatch, spec, st
     assert sorted((row.lot, row.reasons) for row in warehouse.audit(spec).read_rejected().collect()) == expected
 
 
+@pytest.mark.parametrize(
+    ("kind", "specs", "most_folders"),
+    [
+        pytest.param(lambda _, warehouse: StreamingUpsert(warehouse, SALES), (SALES,), 1, id="sales"),
+        pytest.param(lambda _, warehouse: StreamingUpsert(warehouse, CUSTOMERS), (CUSTOMERS,), 1, id="customers"),
+        pytest.param(DailyStoreRevenue, (SALES,), 2, id="revenue"),
+        pytest.param(TrendingProducts, (SALES,), 8, id="trending"),
+        pytest.param(StoreSilences, (SALES,), 2, id="silences"),
+        pytest.param(SalesAwaitingCustomer, (SALES, CUSTOMERS), 2, id="awaiting"),
+    ],
+)
+def test_a_batch_writes_only_the_days_or_buckets_that_it_affects(spark, warehouse, tmp_path, kind, specs, most_folders):
+    live, numbers = kind(Location(spark, tmp_path / "live"), warehouse), count()
+
+    def folders_written(sales: list[tuple], customers: Iterable) -> int:
+        number, before = next(numbers), set(tmp_path.rglob("write=*/*=*"))
+        rows = {SALES: [(*key, "1", "1") for key in sales], CUSTOMERS: [(str(n), "Eve", "30", None, "VIP") for n in customers]}
+        feeds = (frame(spark, [(*row, 1, at(100 * number)) for row in rows[spec]], feed_schema(spec)) for spec in specs)
+        live.apply(live.prepare(*feeds), number)
+        return len(set(tmp_path.rglob("write=*/*=*")) - before)
+
+    folders_written(list(product(["2021-01-05", "2021-02-05", "2021-03-05"], "7", "123456", ["S1", "S2"])), range(7, 40))
+    assert 1 <= folders_written([("2021-02-05", "007", "1", "S1")], [3]) <= most_folders
+    assert folders_written([("never", "7", "1", "junk")], ["nobody"]) == 0
+
+
 def test_a_late_row_splits_or_removes_a_silence(spark, tiny, tmp_path):
     live = StoreSilences(Location(spark, tmp_path), tiny)
 

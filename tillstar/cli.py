@@ -4,27 +4,33 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.analysis import jobs as analysis_jobs
 from tillstar.plans.loading import jobs as loading_jobs
+from tillstar.plans.loading.archive import lots_in_force, reconcile_sales, retract_lot
 from tillstar.plans.loading.backlog import load_files
 from tillstar.plans.loading.refresh import refresh
 from tillstar.plans.loading.resumable import ResumableLoad
 from tillstar.plans.loading.strict import load_strictly
+from tillstar.plans.loading.to_database import load_into_database, migrate
 from tillstar.plans.models import jobs as model_jobs
 from tillstar.plans.quality import jobs as quality_jobs
 from tillstar.plans.quality.tables import describe_tables
 from tillstar.plans.reporting import jobs as reporting_jobs
-from tillstar.plans.reporting.publishing import export_wide_sales, publish_reports
-from tillstar.schema import SALES, TABLES
+from tillstar.plans.reporting.publishing import create_report_views, export_wide_sales, publish_reports
+from tillstar.schema import SALES, TABLES, TableSpec
 from tillstar.session import build_session
-from tillstar.sources.csv_feeds import Source
+from tillstar.sources.csv_feeds import CsvFiles, Source
+from tillstar.sources.database import Database
 from tillstar.sources.dataset import Dataset, open_star
 from tillstar.sources.files import Location
+from tillstar.sources.published import PublishedStar
 from tillstar.sources.tables import BY_DAY, BY_MONTH
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import jobs as streaming_jobs
@@ -47,34 +53,58 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def _source(spark: SparkSession, path: str) -> Source:
-    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else path
+def _source(spark: SparkSession, path: str, args: argparse.Namespace) -> Source:
+    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else CsvFiles(path, args.multi_line)
+
+
+def _sources(spark: SparkSession, args: argparse.Namespace) -> dict[TableSpec, Source]:
+    paths = {spec: getattr(args, feed) for feed, spec in _FEEDS.items()}
+    return {spec: _source(spark, path, args) for spec, path in paths.items() if path}
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse(spark, args.warehouse, BY_DAY if args.by_day else BY_MONTH)
+    warehouse = Warehouse(spark, args.warehouse, BY_MONTH if args.by_month else BY_DAY, args.buckets)
     warehouse.create(Dataset(spark, args.extracts) if args.extracts else None)
     return describe_tables(warehouse)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    paths = {spec: getattr(args, feed) for feed, spec in _FEEDS.items()}
-    sources = {spec: _source(spark, path) for spec, path in paths.items() if path}
-    return refresh(Warehouse(spark, args.warehouse), sources)
+    return refresh(Warehouse(spark, args.warehouse), _sources(spark, args))
+
+
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    properties = json.loads(Location(spark, args.properties).read_text()) if args.properties else {}
+    database, audit_root = Database(spark, args.url, properties), Location(spark, args.audit)
+    if args.stored:
+        migrate(database, open_star(spark, args.stored), audit_root)
+    database.create()
+    if sources := _sources(spark, args):
+        load_into_database(database, sources, audit_root)
+
+
+def _retract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    spec = _FEEDS[args.feed]
+    return retract_lot(Warehouse(spark, args.warehouse), spec, open_star(spark, args.opening).read(spec), args.lot)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse, opening = Warehouse(spark, args.warehouse), open_star(spark, args.opening)
+    archived = warehouse.audit(SALES).read_archived(lots_in_force(warehouse, SALES))
+    return reconcile_sales(opening.sales, archived, warehouse.sales, Location(spark, args.folder)).months
 
 
 def _load_strict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load_strictly(Warehouse(spark, args.warehouse), _FEEDS[args.feed], _source(spark, args.path))
+    return load_strictly(Warehouse(spark, args.warehouse), _FEEDS[args.feed], _source(spark, args.path, args))
 
 
 def _load_resumable(spark: SparkSession, args: argparse.Namespace) -> None:
     load = ResumableLoad(Warehouse(spark, args.warehouse), _FEEDS[args.feed], args.lots_per_step)
-    for progress in load.steps(_source(spark, args.path)):
+    for progress in load.steps(_source(spark, args.path, args)):
         print(f"lots {progress.lots}: {progress.reached}")
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load_files(Warehouse(spark, args.warehouse), _FEEDS[args.feed], args.path).files
+    return load_files(Warehouse(spark, args.warehouse), _FEEDS[args.feed], CsvFiles(args.path, args.multi_line)).files
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,8 +116,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     star, folder = open_star(spark, args.data).snapshot(), Location(spark, args.folder)
     print(publish_reports(star, folder / "reports").uri)
+    if args.tables:
+        PublishedStar(folder / "tables").replace_with(star)
     if args.wide_sales:
-        print(export_wide_sales(star, folder / "wide_sales").location.uri)
+        export_wide_sales(star, folder / "wide_sales")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,7 +127,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    open_star(spark, args.data).create_views()
+    create_report_views(open_star(spark, args.data))
     return spark.sql(args.statement)
 
 
@@ -115,11 +147,15 @@ def _parser() -> argparse.ArgumentParser:
 
     init = command("init", _init, "create the tables that are absent", "warehouse")
     init.add_argument("--extracts", help="fill them from this folder of Parquet extracts")
-    init.add_argument("--by-day", action="store_true", help="partition the sales by day instead of by month")
+    init.add_argument("--by-month", action="store_true", help="partition few sales by month instead of by day")
+    init.add_argument("--buckets", type=int, default=16, help="split customers and products into so many parts")
 
     load = command("load", _load, "load any of the five feeds, dimensions first", "warehouse")
-    for feed in _FEEDS:
-        load.add_argument(f"--{feed}", metavar="PATH", help="a CSV file or folder, or a .parquet table")
+    database = command("load-database", _load_database, "the same into a SQL database, over JDBC", "url", "audit")
+    database.add_argument("--properties", metavar="FILE", help="a JSON object with the login and other JDBC settings")
+    database.add_argument("--stored", metavar="DATA", help="fill absent tables from this warehouse or folder")
+    for sub, feed in product((load, database), _FEEDS):
+        sub.add_argument(f"--{feed}", metavar="PATH", help="a CSV file or folder, or a .parquet table")
 
     strict = command("load-strict", _load_strict, "load each lot whole or not at all", "warehouse", "path")
     resumable = command("load-resumable", _load_resumable, "load in steps, or resume", "warehouse", "path")
@@ -127,16 +163,22 @@ def _parser() -> argparse.ArgumentParser:
     backlog = command("load-files", _load_files, "load CSV files with differing headers", "warehouse", "path")
     stream = command("stream", _stream, "merge the Parquet files that land in a folder", "warehouse", "inbox")
     stream.add_argument("--every", help="keep running at this interval, such as '1 hour'; else catch up and stop")
-    for sub in (strict, resumable, backlog, stream):
+    retract = command("retract", _retract, "undo a lot, given the tables before any lot", "warehouse", "opening")
+    retract.add_argument("lot", type=int)
+    command("reconcile", _reconcile, "check the sales against their archive", "warehouse", "opening", "folder")
+    for sub in (strict, resumable, backlog, stream, retract):
         sub.add_argument("--feed", choices=_FEEDS, default=SALES.feed)
+    for sub in (load, database, strict, resumable, backlog):
+        sub.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
 
     publish = command("publish", _publish, "write the seven standard reports", "data", "folder")
+    publish.add_argument("--tables", action="store_true", help="also publish the five tables as plain Parquet")
     publish.add_argument("--wide-sales", action="store_true", help="also export the sales with their attributes")
 
     run = command("run", _run, "run one job by name")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data")
-    command("sql", _sql, "run a SQL query over the five tables", "data", "statement")
+    command("sql", _sql, "run a SQL query over the five tables and the seven reports", "data", "statement")
     return parser
 
 

@@ -123,15 +123,17 @@ def _whole_digits(number: str) -> str:
     return f"concat(rpad(replace({mantissa}, '.'), {point}, '0'), '.0')"
 
 
+def limits(field: Field, value: str, length: str = "length") -> list[str]:
+    """The conditions that a typed value must meet, in SQL that any database takes, given its function for `length`."""
+    conditions = [
+        field.max_length is not None and f"{length}({value}) <= {field.max_length}",
+        field.allowed and f"{value} IN ({_sql_list(field.allowed)})",
+        field.minimum is not None and f"{value} >= {field.minimum}",
+        field.maximum is not None and f"{value} <= {field.maximum}",
+    ]
+    return [condition for condition in conditions if condition]
+
+
 def breaks_limit(field: Field, value: str) -> Column:
     """Whether a typed value is too long, out of bounds or not allowed. Null breaks no limit."""
-    breaches = ["false"]
-    if field.max_length is not None:
-        breaches.append(f"length({value}) > {field.max_length}")
-    if field.allowed:
-        breaches.append(f"{value} NOT IN ({_sql_list(field.allowed)})")
-    if field.minimum is not None:
-        breaches.append(f"{value} < {field.minimum}")
-    if field.maximum is not None:
-        breaches.append(f"{value} > {field.maximum}")
-    return F.expr(f"({' OR '.join(breaches)}) IS TRUE")
+    return F.expr(f"({' AND '.join(['true', *limits(field, value)])}) IS FALSE")

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A field and its comma. The quantifiers are possessive so that long lines need no deep stack.
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+),'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+),'
 
 
 def split_fields(line: str) -> Column:
@@ -24,6 +25,21 @@ def split_fields(line: str) -> Column:
         END""")
 
 
+def is_whole_record(line: str) -> Column:
+    """Whether the SQL expression is well quoted from end to end."""
+    return F.expr(f"concat({line}, ',') RLIKE r'\\A(?:{_FIELD})++\\z'")
+
+
+def ends_inside_quotes(line: str) -> Column:
+    """Whether the SQL expression is well quoted up to a last field whose quotes are still open."""
+    return F.expr(f"""{line} RLIKE r'\\A(?:{_FIELD})*+"{_QUOTED_TEXT}\\z'""")
+
+
+def without_return(line: str) -> str:
+    """SQL for a line without a final carriage return."""
+    return f"if(endswith({line}, chr(13)), left({line}, length({line}) - 1), {line})"
+
+
 def identifier(name: str) -> str:
     """A name from a header, which may hold dots or spaces, in the form that selects its column."""
     return f"`{name.replace('`', '``')}`"

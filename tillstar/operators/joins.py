@@ -5,7 +5,8 @@ Nothing is broadcast without a check of its size, and each join has a way to spl
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +23,21 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str =
     return join_dimensions(facts, {key: dimension}, how)
 
 
-def join_dimensions(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+def join_dimensions(
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    how: str = "inner",
+    sample: Callable[[float], DataFrame] | None = None,
+) -> DataFrame:
     """Join row-level facts to stored tables, each on the column that it is listed under.
 
     A table that passes the size check is broadcast. The others are joined first, while the rows
-    are still narrow, by a shuffle in which the hot keys that a sample reveals are salted.
+    are still narrow, by a shuffle in which the hot keys that a sample reveals are salted. Facts
+    that are costly to compute should come with `sample`, a cheaper way to a share of their keys.
     """
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    hot = _sample_hot_keys(facts, large) if large else []
+    sample = sample or partial(facts.sample, seed=0)
+    hot = _hot_keys(sample(_SAMPLE_SHARE), large) if large else []
     for key in large:
         facts = _join_salted(facts, dimensions[key], [key], how, hot)
     for key in dimensions:
@@ -53,8 +61,8 @@ def _hottest(counts: DataFrame, key_hash: Column, count: str) -> list[int]:
     return [row[0] for row in counts.orderBy(F.desc(count)).limit(HOT_KEYS).select(key_hash).collect()]
 
 
-def _sample_hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    hashes = facts.sample(_SAMPLE_SHARE, seed=0).select(F.explode(F.array(*map(F.xxhash64, keys))).alias("hash"))
+def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> list[int]:
+    hashes = sample.select(F.explode(F.array(*map(F.xxhash64, keys))).alias("hash"))
     return _hottest(hashes.groupBy("hash").count().where("count >= 10"), F.col("hash"), "count")
 
 

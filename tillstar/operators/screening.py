@@ -11,6 +11,8 @@ typed, any other columns of the feed unchanged, and:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ def require_columns(feed: DataFrame, names: Sequence[str]) -> None:
         raise MissingColumnsError(missing)
 
 
-def _computed_once(rows: DataFrame) -> DataFrame:
+def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a one-row generator.
 
     Spark would otherwise copy the cleaning expressions into every later filter, and compile all
@@ -65,7 +67,7 @@ def read_fields(feed: DataFrame, spec: TableSpec) -> DataFrame:
     reads = {f"_read_{name}": cleaning.readable(fields[name], f"_sent_{name}", f"_text_{name}") for name in fields}
     values = {name: cleaning.stored_value(fields[name], f"_read_{name}") for name in fields}
     for step in (texts, reads, values):
-        rows = _computed_once(rows.withColumns(step))
+        rows = computed_once(rows.withColumns(step))
     return rows
 
 
@@ -97,7 +99,7 @@ def screen(feed: DataFrame, spec: TableSpec) -> DataFrame:
     if "malformed_line" in feed.columns:
         reasons = F.when(F.isnull("malformed_line"), reasons).otherwise(MALFORMED)
     steps = [f"_{step}_{name}" for step in ("text", "read") for name in spec.feed_columns]
-    rows = _computed_once(read_fields(feed, spec).withColumn("reasons", reasons).drop(*steps))
+    rows = computed_once(read_fields(feed, spec).withColumn("reasons", reasons).drop(*steps))
     verdict = F.expr(f"""
         CASE WHEN reasons = '' THEN '{VALID}'
              WHEN reasons = '{MALFORMED}' THEN '{MALFORMED}'
@@ -133,8 +135,14 @@ def passed(rows: DataFrame) -> DataFrame:
     return rows.where("reasons IS NULL")
 
 
-def check_references(screened: DataFrame, known_keys: KnownKeys) -> DataFrame:
-    """Reject well-formed rows that name a key which its dimension lacks.
+def _sampled_keys(feed: DataFrame, spec: TableSpec, share: float) -> DataFrame:
+    """The cleaned keys of a share of the feed. Sampling comes first, so no other row or field is cleaned."""
+    keys_only = replace(spec, fields=tuple(field for field in spec.fields if field.name in spec.key))
+    return read_fields(feed.select(*spec.key).sample(share, seed=0), keys_only)
+
+
+def check_references(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys) -> DataFrame:
+    """`screen` the feed, then reject well-formed rows that name a key which its dimension lacks.
 
     `known_keys` holds the distinct values that each column may take. If such a frame also has a
     `lot` column, a key counts from that lot on, or from the start where the lot is null. The added
@@ -147,19 +155,15 @@ def check_references(screened: DataFrame, known_keys: KnownKeys) -> DataFrame:
         markers[column] = keys.select(column, marker.alias(f"_known_{column}"))
         too_early = f" OR _known_{column}.{LOT} > {LOT}" if dated else ""
         faults.append(F.expr(f"CASE WHEN _known_{column} IS NULL{too_early} THEN 'unknown:{column}' END"))
-    rows = join_dimensions(screened, markers, "left").withColumn("unknown", F.concat_ws(",", *faults))
-    rows = rows.drop(*[f"_known_{column}" for column in markers])
+    rows = join_dimensions(screen(feed, spec), markers, "left", partial(_sampled_keys, feed, spec))
+    rows = rows.withColumn("unknown", F.concat_ws(",", *faults)).drop(*[f"_known_{column}" for column in markers])
     return _reject(rows, F.expr("unknown != ''"), ORPHANED, F.col("unknown"))
 
 
-def with_references(rows: DataFrame, known_keys: KnownKeys) -> DataFrame:
-    """Only the cleaned rows whose references all exist."""
-    return join_dimensions(rows, known_keys, "left_semi")
-
-
 def valid_rows(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys) -> DataFrame:
     """Only the cleaned rows that are well-formed and whose references exist, repeats included."""
-    return with_references(passed(screen(feed, spec)).drop("raw", "verdict", "reasons"), known_keys)
+    well_formed = passed(screen(feed, spec)).drop("raw", "verdict", "reasons")
+    return join_dimensions(well_formed, known_keys, "left_semi", partial(_sampled_keys, feed, spec))
 
 
 def accepted_rows(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys) -> DataFrame:
@@ -172,11 +176,11 @@ def accepted_rows(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys) -> Da
 def triage(feed: DataFrame, spec: TableSpec, known_keys: KnownKeys, delivery: str = LOT) -> DataFrame:
     """Apply every check of a load: fields, references, and one valid row per key and delivery.
 
-    The feed is read once and the verdicts are written down, so that rejects, table and archive all
+    The feed is cleaned once and the verdicts are written down, so that rejects, table and archive all
     see the same ones. Copies are counted by aggregation and only repeated keys are joined back:
     a row that was sent a billion times is never gathered in one task.
     """
-    checked = materialize(check_references(screen(feed, spec), known_keys))
+    checked = materialize(check_references(feed, spec, known_keys))
     key = [delivery, *spec.key]
     repeated = materialize(passed(checked).groupBy(key).agg(F.expr("count(*) AS _copies")).where("_copies > 1"))
     counted = join_counted(checked, repeated, key, "_copies", "left")

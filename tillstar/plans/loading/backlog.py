@@ -15,13 +15,14 @@ from tillstar.schema import TableSpec
 from tillstar.session import run_together
 from tillstar.sources.audit import AuditTrail, new_run_id
 from tillstar.sources.csv_feeds import Source, bind_fields, check_headers, open_lines
-from tillstar.sources.scratch import materialize
+from tillstar.sources.files import Drafts
+from tillstar.sources.scratch import materialize, scratch_step
 from tillstar.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class BacklogReport:
-    """What a backlog load did.
+    """What a backlog load did. Both tables stay in the audit trail, under `backlogs/<run>`.
 
     Attributes:
         run: the name of its folders in the audit trail.
@@ -68,15 +69,21 @@ def load_files(warehouse: Warehouse, spec: TableSpec, source: Source) -> Backlog
 
     A file that lacks a required column is refused whole, and the others go on.
     """
-    lines = open_lines(warehouse.spark, source)
-    triaged = triage(bind_fields(lines, spec), spec, warehouse.known_keys(spec), delivery="fichier")
-    traced = passed(triaged).select(*spec.columns, "fichier", "no_ligne")
-    winners = materialize(keep_greatest(traced, spec.key, ["fichier"]))
-    files = _file_checks(lines, spec).join(delivery_counts(triaged, "fichier"), "fichier", "left").fillna(0)
-
-    table, audit, run = warehouse.table(spec), warehouse.audit(spec), new_run_id()
-    with table.restored_on_error():
-        run_together(warehouse.spark, [lambda: audit.quarantine(run, triaged), lambda: table.upsert(winners)])
-        audit.report(run, "files", files)
-        audit.archive(run, passed(triaged))
-    return BacklogReport(run, files, winners.drop(*spec.attributes))
+    spark, table, audit, run = warehouse.spark, warehouse.table(spec), warehouse.audit(spec), new_run_id()
+    trace = audit.folder / "backlogs" / run
+    with scratch_step(spark), table.restored_on_error(), Drafts() as drafts:
+        lines = open_lines(spark, source)
+        triaged = triage(bind_fields(lines, spec), spec, warehouse.known_keys(spec), delivery="fichier")
+        traced = passed(triaged).select(*spec.columns, "fichier", "no_ligne")
+        winners = materialize(keep_greatest(traced, spec.key, ["fichier"]))
+        files = _file_checks(lines, spec).join(delivery_counts(triaged, "fichier"), "fichier", "left").fillna(0)
+        draft = drafts.of(trace)
+        writes = [
+            lambda: audit.quarantine(run, triaged),
+            lambda: table.upsert(winners),
+            lambda: files.write.parquet((draft / "files").uri),
+            lambda: winners.drop(*spec.attributes).write.parquet((draft / "origins").uri),
+            lambda: audit.archive(run, passed(triaged), drafts=drafts),
+        ]
+        run_together(spark, writes)
+    return BacklogReport(run, *(spark.read.parquet((trace / name).uri) for name in ("files", "origins")))

@@ -10,7 +10,7 @@ from tillstar.functions.dates import month_start, utc_date
 from tillstar.functions.measures import LIST_VALUE, money_sum, row_count, unit_sum
 from tillstar.operators.merging import last_delivered, with_previous
 from tillstar.operators.screening import accepted_rows, valid_rows
-from tillstar.plans.loading.load import pending_lots
+from tillstar.plans.loading.lots import pending_lots
 from tillstar.schema import ARRIVAL, INT, LOT, PRODUCTS, SALES, TableSpec
 from tillstar.sources.files import Location
 from tillstar.sources.star import Star
@@ -53,13 +53,13 @@ def update_history(location: Location, spec: TableSpec, stored: DataFrame, feed:
     at most one state per lot, which bounds the window.
     """
     history = history_table(location, spec)
-    applied = history.marks.get("lots", [])
-    lots = pending_lots(feed, applied)
+    applied = dict(history.marks.get("lots", []))
+    new_rows, lots = pending_lots(feed, spec, applied, max(applied, default=0) + 1)
     if history.exists() and not lots:
         return history
 
     known = history.read() if history.exists() else stored
-    arriving = accepted_rows(feed.where(F.col(LOT).isin(lots)), spec, {}).withColumnRenamed(LOT, "from_lot")
+    arriving = accepted_rows(new_rows, spec, {}).withColumnRenamed(LOT, "from_lot")
     timeline = Window.partitionBy(*spec.key).orderBy(F.asc_nulls_first("from_lot"))
     state = F.struct(*spec.attributes)
     versions = (
@@ -68,7 +68,7 @@ def update_history(location: Location, spec: TableSpec, stored: DataFrame, feed:
         .where("NOT repeats")
         .withColumns({"version": F.row_number().over(timeline), "to_lot": F.lead("from_lot").over(timeline)})
     )
-    history.overwrite(versions, marks={"lots": applied + lots})
+    history.overwrite(versions, marks={"lots": [*applied.items(), *lots.items()]})
     return history
 
 

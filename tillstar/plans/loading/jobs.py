@@ -10,24 +10,28 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.measures import money_sum, row_count, unit_sum
+from tillstar.operators.joins import join_dimensions
 from tillstar.operators.rollups import store_months
-from tillstar.plans.loading import backlog, history, orphans
-from tillstar.plans.loading.load import load, load_into_database
+from tillstar.plans.loading import archive, backlog, history, orphans
+from tillstar.plans.loading.load import load
 from tillstar.plans.loading.refresh import refresh
 from tillstar.plans.loading.resumable import MERGED, ResumableLoad
 from tillstar.plans.loading.strict import load_strictly
 from tillstar.plans.loading.summary import MonthlySummary
-from tillstar.plans.quality.tables import describe_tables
+from tillstar.plans.loading.to_database import load_into_database, migrate
+from tillstar.plans.quality.tables import control_totals, describe_tables
 from tillstar.plans.reporting.publishing import publish_reports
 from tillstar.schema import CALENDAR, CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, STORES, TableSpec
 from tillstar.session import run_together
-from tillstar.sources.audit import AuditTrail
+from tillstar.sources.audit import ArchivedLot, AuditTrail
 from tillstar.sources.csv_feeds import lots_of
 from tillstar.sources.database import Database
 from tillstar.sources.dataset import Dataset
+from tillstar.sources.published import PublishedStar
 from tillstar.sources.scratch import materialize, scratch_location
 from tillstar.sources.warehouse import Warehouse
 
@@ -121,11 +125,67 @@ def load_sales_to_database(
     """
     data = Dataset(spark, data_dir)
     database = Database(spark, url, properties) if url else Database.embedded(spark)
-    database.create(data)
-    load_into_database(database, SALES, data.feed(SALES), scratch_location(spark, "audit"))
+    database.create(data, enforced=False)
+    load_into_database(database, data.feeds((SALES,)), scratch_location(spark, "audit"))
     return store_months(database.sales)
 
 
+def load_feeds_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Move the tables to a SQL database that enforces their constraints, load all five feeds, and total the sales.
+
+    Without a JDBC `url` this uses an embedded database, which only a local session can reach.
+    """
+    data, audit_root = Dataset(spark, data_dir), scratch_location(spark, "audit")
+    database = Database(spark, url, properties) if url else Database.embedded(spark)
+    migrate(database, data, audit_root)
+    load_into_database(database, data.feeds(), audit_root)
+    described = {CALENDAR: "annee", STORES: "region", PRODUCTS: "categorie", CUSTOMERS: "categorie_client"}
+    labels = {spec.key[0]: materialize(database.read(spec).select(*spec.key, name)) for spec, name in described.items()}
+    sales = join_dimensions(materialize(database.sales), labels)
+    return sales.groupBy(*described.values()).agg(row_count(), unit_sum(), money_sum())
+
+
+def publish_open_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables for other tools before and after loading all feeds, with each edition's control totals."""
+    data = Dataset(spark, data_dir)
+    warehouse, published = Warehouse.scratch_copy(spark, data), PublishedStar(scratch_location(spark, "published"))
+
+    def edition(number: int) -> DataFrame:
+        published.replace_with(warehouse)
+        return materialize(control_totals(published).select(F.lit(number).alias("edition"), "*"))
+
+    first = edition(1)
+    refresh(warehouse, data.feeds())
+    return first.unionByName(edition(2))
+
+
+def retract_sales_lot(spark: SparkSession, data_dir: str, lot: int = 3) -> DataFrame:
+    """Load the sales feed, undo one of its lots, and show what became of each of that lot's sales."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch_copy(spark, data)
+    load(warehouse, SALES, data.feed(SALES))
+    fates, table = archive.retract_lot(warehouse, SALES, data.sales, lot), warehouse.table(SALES)
+    now = fates.join(table.read(table.partitions_of(fates)), list(SALES.key), "left")
+    return now.select(*SALES.key, "action", *SALES.attributes, "source_lot")
+
+
+def reconcile_sales_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales feed, and reconcile the table with its whole archive and with one that lacks the last lot."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch_copy(spark, data)
+    load(warehouse, SALES, data.feed(SALES))
+    lots, closing = archive.lots_in_force(warehouse, SALES), warehouse.sales
+
+    def months(scope: str, known: list[ArchivedLot]) -> DataFrame:
+        archived, target = warehouse.audit(SALES).read_archived(known), scratch_location(spark, "reconciliation")
+        found = archive.reconcile_sales(data.sales, archived, closing, target)
+        return found.months.select(F.lit(scope).alias("scope"), "*")
+
+    return months("full", lots).unionByName(months("gap", lots[:-1]))
+
+
 def read_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the sales files as raw fields, whatever each file's column order."""
     audit = AuditTrail(scratch_location(spark, "audit"), SALES)

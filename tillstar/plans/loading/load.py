@@ -13,14 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.merging import last_delivered
 from tillstar.operators.screening import passed, triage
 from tillstar.schema import LOT, TableSpec
 from tillstar.session import run_together
 from tillstar.sources.audit import AuditTrail, new_run_id
-from tillstar.sources.csv_feeds import Source, lots_of, open_feed
-from tillstar.sources.database import Database
-from tillstar.sources.files import Location
+from tillstar.sources.csv_feeds import Source, open_feed
+from tillstar.sources.files import Drafts
 from tillstar.sources.scratch import scratch_step
 from tillstar.sources.warehouse import Warehouse
 
@@ -36,7 +34,7 @@ class LotCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did: the name of its audit folders, its counts, the partitions that it rewrote."""
+    """What a load did: the name of its audit folders, its counts, the partitions of its rows."""
 
     run: str
     lots: list[LotCounts]
@@ -70,47 +68,31 @@ def merge(warehouse: Warehouse, spec: TableSpec, triaged: DataFrame) -> LoadRepo
     return LoadReport(run, lots, partitions)
 
 
-def finish(report: LoadReport, audit: AuditTrail, triaged: DataFrame) -> LoadReport:
-    """End a run whose rows are merged. The archive comes last, so it marks the run as complete."""
-    audit.record_counts(report.run, LotCounts._fields, report.lots)
-    audit.archive(report.run, passed(triaged), [counts.lot for counts in report.lots])
-    for counts in report.lots:
-        log.info("%s lot %d: %d rows read, %d rejected, %d loaded", audit.spec.feed, *counts)
+def finish(report: LoadReport, audit: AuditTrail, triaged: DataFrame, drafts: Drafts) -> LoadReport:
+    """Draft the counts and the archive of a run whose rows are merged. Once published, they mark it as complete."""
+    audit.record_counts(report.run, LotCounts._fields, report.lots, drafts)
+    audit.archive(report.run, passed(triaged), [counts.lot for counts in report.lots], drafts)
     return report
 
 
+def log_counts(spec: TableSpec, report: LoadReport) -> None:
+    for counts in report.lots:
+        log.info("%s lot %d: %d rows read, %d rejected, %d loaded", spec.feed, *counts)
+
+
 def load(warehouse: Warehouse, spec: TableSpec, feed: Source) -> LoadReport:
-    """Load a feed, given as a DataFrame or as the path of CSV files with a header.
+    """Load a feed, given as a DataFrame or as CSV files with a header: a path, or `CsvFiles`.
 
     Rows that are incomplete, break a limit or name an unknown reference are rejected, and so are
     all valid rows that share a key within a lot. The others insert or replace their key. If any
-    step fails, the table stays as it was.
+    step fails, the table stays as it was, and the audit trail holds no more than the rejects.
 
     Raises:
         MissingColumnsError: the feed lacks required columns. Nothing has been written.
     """
-    with scratch_step(warehouse.spark), warehouse.table(spec).restored_on_error():
-        triaged = triage(open_feed(warehouse.spark, feed, spec), spec, warehouse.known_keys(spec))
-        return finish(merge(warehouse, spec, triaged), warehouse.audit(spec), triaged)
-
-
-def load_into_database(database: Database, spec: TableSpec, feed: Source, audit_root: Location) -> LoadReport:
-    """The same load against a SQL database. One transaction merges all the feed's lots, or none."""
-    audit, run = AuditTrail(audit_root, spec), new_run_id()
-    with scratch_step(database.spark):
-        triaged = triage(open_feed(database.spark, feed, spec), spec, database.known_keys(spec))
-        audit.quarantine(run, triaged)
-        database.upsert(spec, last_delivered(passed(triaged), spec))
-        return finish(LoadReport(run, count_lots(triaged)), audit, triaged)
-
-
-def pending_lots(feed: DataFrame, done: list[int]) -> list[int]:
-    """The feed's lots that are not done yet, ascending.
-
-    Raises:
-        ValueError: one of them is older than a finished lot, whose values it would overwrite.
-    """
-    pending = sorted(set(lots_of(feed)) - set(done))
-    if pending and done and pending[0] < max(done):
-        raise ValueError(f"lot {pending[0]} arrives after lot {max(done)} was applied")
-    return pending
+    audit = warehouse.audit(spec)
+    with scratch_step(warehouse.spark), warehouse.table(spec).restored_on_error(), Drafts() as drafts:
+        triaged = triage(open_feed(feed, audit), spec, warehouse.known_keys(spec))
+        report = finish(merge(warehouse, spec, triaged), audit, triaged, drafts)
+    log_counts(spec, report)
+    return report

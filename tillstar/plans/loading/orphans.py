@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.operators.joins import join_summary
-from tillstar.operators.screening import DUPLICATED, ORPHANED, as_sent, check_references, passed, screen, triage
+from tillstar.operators.screening import DUPLICATED, ORPHANED, as_sent, check_references, passed, triage
+from tillstar.operators.sizing import broadcast_if_small
+from tillstar.plans.loading.archive import lots_in_force
 from tillstar.schema import INT, LOT, SALES, TEXT
+from tillstar.sources.audit import new_run_id
+from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Star
 from tillstar.sources.tables import Table
 from tillstar.sources.warehouse import Warehouse
@@ -16,7 +19,7 @@ from tillstar.sources.warehouse import Warehouse
 
 def find_orphans(feed: DataFrame, star: Star) -> DataFrame:
     """The feed's rows, as sent, whose only fault is an unknown reference."""
-    checked = check_references(screen(feed, SALES), star.known_keys(SALES))
+    checked = check_references(feed, SALES, star.known_keys(SALES))
     return checked.where(F.col("verdict") == ORPHANED).select(LOT, *as_sent(SALES))
 
 
@@ -36,21 +39,38 @@ def replay(warehouse: Warehouse, orphans: DataFrame) -> DataFrame:
     """Check former orphans against today's dimensions, and load those that now pass.
 
     Returns each row's lot, its cleaned values and its `status`: 'orphan' still, 'duplicate' within
-    its lot, 'superseded' by a higher lot, or 'loaded'. The first two kinds replace their lots in
-    `held_sales`, so replaying the same rows again changes nothing.
+    its lot, 'superseded' by a higher lot that is replayed with it or was loaded meanwhile, or 'loaded'.
+    The first two kinds replace their lots in `held_sales` and the others join the archive once, so
+    replaying the same rows again changes nothing.
     """
     triaged = triage(orphans, SALES, warehouse.known_keys(SALES))
-    held = held_sales(warehouse)
-    with held.restored_on_error():
-        remaining = triaged.where("reasons IS NOT NULL").select(LOT, *as_sent(SALES), "reasons")
-        held.overwrite(remaining, held.partitions_of(triaged))
-        warehouse.table(SALES).upsert(passed(triaged), latest_by=LOT)
-
-    last_lots = passed(triaged).groupBy(*SALES.key).agg(F.max(LOT).alias("last_lot"))
-    status = f"""
-        CASE WHEN verdict = '{DUPLICATED}' THEN 'duplicate'
-             WHEN reasons IS NOT NULL THEN 'orphan'
-             WHEN {LOT} < last_lot THEN 'superseded'
-             ELSE 'loaded'
-        END AS status"""
-    return join_summary(triaged, last_lots, SALES.key, "left").selectExpr(LOT, *SALES.columns, status)
+    recovered = materialize(_against_archive(warehouse, materialize(passed(triaged).select(LOT, *SALES.columns))))
+    remaining = triaged.where("reasons IS NOT NULL")
+
+    sales, held = warehouse.table(SALES), held_sales(warehouse)
+    with sales.restored_on_error(), held.restored_on_error():
+        held.overwrite(remaining.select(LOT, *as_sent(SALES), "reasons"), held.partitions_of(triaged))
+        if not (new := recovered.where("NOT archived").drop("archived")).isEmpty():
+            sales.upsert(new.where("status = 'loaded'"))
+            warehouse.audit(SALES).archive(new_run_id(), new.drop("status"))
+
+    status = f"if(verdict = '{DUPLICATED}', 'duplicate', 'orphan') AS status"
+    return remaining.selectExpr(LOT, *SALES.columns, status).unionByName(recovered.drop("archived"))
+
+
+def _against_archive(warehouse: Warehouse, recovered: DataFrame) -> DataFrame:
+    """Add each row's `status`, and whether its lot has `archived` that key already. A key has a row per lot at most."""
+    key, first_lot = list(SALES.key), recovered.agg(F.min(LOT)).first()[0]
+    since = [entry for entry in lots_in_force(warehouse, SALES) if first_lot is not None and entry.lot >= first_lot]
+    rivals = warehouse.audit(SALES).read_archived(since).join(broadcast_if_small(recovered), key, "left_semi")
+    lots = (
+        rivals.selectExpr(*key, LOT, f"{LOT} AS archived_lot")
+        .unionByName(recovered.select(*key, LOT), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.max(LOT).alias("last_lot"), F.collect_set("archived_lot").alias("archived_lots"))
+    )
+    return recovered.join(lots, key).selectExpr(
+        *recovered.columns,
+        f"if({LOT} < last_lot, 'superseded', 'loaded') AS status",
+        f"array_contains(archived_lots, {LOT}) AS archived",
+    )

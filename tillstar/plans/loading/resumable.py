@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.screening import passed, triage
-from tillstar.plans.loading.load import pending_lots
+from tillstar.plans.loading.lots import Digests, pending_lots
 from tillstar.schema import LOT, TableSpec
 from tillstar.sources.audit import new_run_id
-from tillstar.sources.csv_feeds import Source, open_feed
+from tillstar.sources.csv_feeds import Source, read_feed
 from tillstar.sources.files import Location
+from tillstar.sources.scratch import scratch_step, step_folder, working_in
 from tillstar.sources.warehouse import Warehouse
 
 CHECKED = "checked"
@@ -47,38 +49,38 @@ class ResumableLoad:
         self.folder = warehouse.root / "progress" / spec.feed
 
     def finished_lots(self) -> list[int]:
-        return [lot for run in self.folder.names() if self._is_finished(run) for lot in self._lots(run)]
+        return list(self._finished())
 
     def run(self, feed: Source) -> list[Progress]:
-        """Finish any interrupted step, then load the lots that are not done yet."""
+        """Finish any interrupted step, then load the lots that are not done yet; see `pending_lots`."""
         return list(self.steps(feed))
 
     def steps(self, feed: Source) -> Iterator[Progress]:
         """Like `run`, but report each stage as it completes. The caller may stop after any."""
-        rows = open_feed(self.warehouse.spark, feed, self.spec)
-        for run in self.folder.names():
-            if not self._is_finished(run):
+        with step_folder(self.warehouse.spark) as working_files:
+            with working_in(working_files):
+                rows = read_feed(self.warehouse.spark, feed, self.spec)
+            for run in self.folder.names():
+                if not self._is_finished(run):
+                    yield from self._complete(run)
+            rows, pending = pending_lots(rows, self.spec, self._finished(), self.warehouse.audit(self.spec).next_lot())
+            for lots in batched(pending, self.lots_per_step):
+                run = self._begin(rows.where(F.col(LOT).isin(*lots)), {lot: pending[lot] for lot in lots})
+                yield Progress(list(lots), CHECKED)
                 yield from self._complete(run)
-        pending = pending_lots(rows, self.finished_lots())
-        for start in range(0, len(pending), self.lots_per_step):
-            lots = pending[start : start + self.lots_per_step]
-            run = self._begin(rows.where(F.col(LOT).isin(lots)), lots)
-            yield Progress(lots, CHECKED)
-            yield from self._complete(run)
-
-    def _begin(self, rows: DataFrame, lots: list[int]) -> str:
-        triaged = triage(rows, self.spec, self.warehouse.known_keys(self.spec))
 
+    def _begin(self, rows: DataFrame, lots: Digests) -> str:
         def fill(draft: Location) -> None:
-            triaged.write.parquet((draft / "verdicts").uri)
-            (draft / "lots.json").write_text(json.dumps(lots))
+            with scratch_step(self.warehouse.spark):
+                triage(rows, self.spec, self.warehouse.known_keys(self.spec)).write.parquet((draft / "verdicts").uri)
+            (draft / "lots.json").write_text(json.dumps(list(lots.items())))
 
         run = new_run_id()
         (self.folder / run).create(fill)
         return run
 
     def _complete(self, run: str) -> Iterator[Progress]:
-        table, audit, lots = self.warehouse.table(self.spec), self.warehouse.audit(self.spec), self._lots(run)
+        table, audit, lots = self.warehouse.table(self.spec), self.warehouse.audit(self.spec), list(self._lots(run))
         triaged = self.warehouse.spark.read.parquet((self.folder / run / "verdicts").uri)
         if not audit.rejected(run).exists() and audit.quarantine(run, triaged):
             yield Progress(lots, QUARANTINED)
@@ -91,8 +93,12 @@ class ResumableLoad:
         (self.folder / run / FINISHED).write_text("")
         yield Progress(lots, FINISHED)
 
-    def _lots(self, run: str) -> list[int]:
-        return json.loads((self.folder / run / "lots.json").read_text())
+    def _lots(self, run: str) -> Digests:
+        return dict(json.loads((self.folder / run / "lots.json").read_text()))
+
+    def _finished(self) -> Digests:
+        runs = filter(self._is_finished, self.folder.names())
+        return {lot: digest for run in runs for lot, digest in self._lots(run).items()}
 
     def _is_finished(self, run: str) -> bool:
         return (self.folder / run / FINISHED).exists()

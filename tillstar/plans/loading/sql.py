@@ -156,3 +156,81 @@ SALES_AT_DATED_PRICE = f"""{with_feeds("ventes", "produits")},
            coalesce(sum(quantite * price), 0)::DECIMAL(38,4) AS list_value,
            count(*) - count(price) AS unpriced_rows
     FROM priced GROUP BY ALL"""
+
+
+RETRACT_SALES_LOT = f"""{with_feeds("ventes")},
+    others AS (
+        FROM (FROM fact_ventes UNION ALL BY NAME FROM accepted_ventes WHERE lot != 3)
+        QUALIFY lot IS NOT DISTINCT FROM max(lot) OVER (PARTITION BY {SALES_KEY}))
+    SELECT {SALES_KEY},
+           CASE WHEN lot > 3 THEN 'kept' WHEN others.date_id IS NULL THEN 'deleted' ELSE 'restored' END AS action,
+           quantite, montant, lot AS source_lot
+    FROM (SELECT {SALES_KEY} FROM accepted_ventes WHERE lot = 3) LEFT JOIN others USING ({SALES_KEY})"""
+
+
+def _reconciliation(scope: str, archived: str) -> str:
+    expected = _merged("fact_ventes", archived, SALES_KEY)
+    totals = {
+        "opening": "side = 'opening'",
+        "archived": "side = 'archived'",
+        "replaced": "(side IN ('opening', 'archived'))::INT - (side = 'expected')::INT",
+        "closing": "side = 'closing'",
+    }
+    columns = ", ".join(
+        f"""sum(({sign})::INT)::BIGINT AS {name}_rows,
+            coalesce(sum(({sign})::INT * montant), 0)::DECIMAL(22,2) AS {name}_revenue"""
+        for name, sign in totals.items()
+    )
+    sides = {"opening": "fact_ventes", "archived": archived, "expected": expected, "closing": _SALES}
+    rows = " UNION ALL ".join(f"SELECT '{side}' AS side, {SALES_COLUMNS} FROM {table}" for side, table in sides.items())
+    return f"""
+    SELECT '{scope}' AS scope, {MONTH} AS month_start, {columns},
+           count(DISTINCT ({SALES_KEY})) FILTER (compared AND alike = 1) AS mismatched_keys
+    FROM (SELECT *, side IN ('expected', 'closing') AS compared,
+                 count(*) OVER (PARTITION BY compared, {SALES_COLUMNS}) AS alike FROM ({rows}))
+    GROUP BY ALL"""
+
+
+RECONCILE_SALES_ARCHIVE = f"""{with_feeds("ventes")} {_reconciliation("full", "accepted_ventes")}
+    UNION ALL {_reconciliation("gap", "(FROM accepted_ventes WHERE lot < (SELECT max(lot) FROM raw_ventes))")}"""
+
+# Per published table: its control column, and its rows before and after all feeds.
+_EDITIONS = {
+    "ventes": ("montant", "fact_ventes", _merged("fact_ventes", "loaded_ventes", SALES_KEY)),
+    "produits": ("prix_ht", "dim_produits", _PRODUCTS),
+    "clients": ("age", "dim_clients", _merged("dim_clients", "accepted_clients", "client_id")),
+    "temps": ("semaine", "dim_temps", _CALENDAR),
+    "localisation": ("surface_m2", "dim_magasins", _merged("dim_magasins", "accepted_magasins", "magasin_id")),
+}
+
+PUBLISH_OPEN_WAREHOUSE = _WITH_REFRESH + " UNION ALL ".join(
+    f"""SELECT {edition} AS edition, '{name}' AS table_name, {MONTH if name == "ventes" else "NULL::DATE"} AS month_start,
+               count(*) AS row_count, coalesce(sum({column}), 0)::DECIMAL(38,4) AS control_total
+        FROM {rows} {"GROUP BY ALL" if name == "ventes" else ""}"""
+    for name, (column, *editions) in _EDITIONS.items()
+    for edition, rows in enumerate(editions, 1)
+)
+
+_UNPADDED = r"NOT regexp_matches(?, '^[\t-\r\x{85}\p{Z}]|[\t-\r\x{85}\p{Z}]$')"
+_DATABASE_LIMITS = {
+    "temps": "jour BETWEEN 1 AND 31 AND semaine BETWEEN 1 AND 53 AND length(mois) <= 20",
+    "produits": f"""length(produit_id) <= 50 AND {_UNPADDED.replace("?", "produit_id")} AND length(designation) <= 255
+        AND length(categorie) <= 100 AND length(fournisseur) <= 255""",
+    "clients": """length(nom) <= 255 AND age >= 0 AND length(ville) <= 100
+        AND categorie_client IN ('VIP', 'Particulier', 'Entreprise')""",
+    "magasins": f"""length(magasin_id) <= 10 AND {_UNPADDED.replace("?", "magasin_id")}
+        AND length(ville) <= 100 AND length(region) <= 100""",
+}
+_KEPT = ", ".join(f"kept_{feed} AS (FROM dim_{feed} WHERE ({met}) IS NOT FALSE)" for feed, met in _DATABASE_LIMITS.items())
+
+LOAD_FEEDS_TO_DATABASE = f"""{with_feeds()}, {_KEPT},
+    kept_ventes AS (
+        FROM fact_ventes {" ".join(f"SEMI JOIN kept_{feed} USING ({key})" for key, feed in DIMENSION_OF.items())}
+        WHERE (quantite > 0 AND montant >= 0) IS NOT FALSE),
+    loaded_ventes AS (
+        SELECT lot, {SALES_COLUMNS} FROM screened_ventes s WHERE faults = '' AND {_KNOWN_BY_THEN.replace("dim_", "kept_")}
+        QUALIFY count(*) OVER (PARTITION BY lot, {SALES_KEY}) = 1)
+    SELECT annee, region, categorie, categorie_client, {_TOTALS}
+    FROM {_merged("kept_ventes", "loaded_ventes", SALES_KEY)}
+    {" ".join(f"JOIN {_merged(f'kept_{feed}', f'accepted_{feed}', key)} USING ({key})" for key, feed in DIMENSION_OF.items())}
+    GROUP BY ALL"""

@@ -11,7 +11,7 @@ from tillstar.operators.screening import DUPLICATED, OVER_LIMIT, passed, triage
 from tillstar.schema import LOT, SALES, TableSpec
 from tillstar.sources.audit import new_run_id
 from tillstar.sources.csv_feeds import Source, open_feed
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import detached, scratch_step
 from tillstar.sources.warehouse import Warehouse
 
 LOADED = "loaded"
@@ -39,19 +39,19 @@ def load_strictly(warehouse: Warehouse, spec: TableSpec, feed: Source) -> DataFr
 
     Returns the `lot_outcomes`; for sales, also the table's size and revenue after each lot.
     """
-    triaged = triage(open_feed(warehouse.spark, feed, spec), spec, warehouse.known_keys(spec))
-    outcomes = materialize(lot_outcomes(triaged, spec))
-    good_lots = [row.lot for row in outcomes.where(F.col("outcome") == LOADED).collect()]
-    loaded = passed(triaged).where(F.col(LOT).isin(good_lots))
-
     table, audit, run = warehouse.table(spec), warehouse.audit(spec), new_run_id()
-    before = table.read()
-    audit.quarantine(run, triaged)
-    if good_lots:
-        with table.restored_on_error():
+    with scratch_step(warehouse.spark), table.restored_on_error():
+        triaged = triage(open_feed(feed, audit), spec, warehouse.known_keys(spec))
+        outcomes = detached(lot_outcomes(triaged, spec))
+        good_lots = [row.lot for row in outcomes.where(F.col("outcome") == LOADED).collect()]
+        loaded = passed(triaged).where(F.col(LOT).isin(good_lots))
+        if spec.name == SALES.name:
+            outcomes = detached(_with_table_totals(outcomes, loaded, table.read()))
+        audit.quarantine(run, triaged)
+        if good_lots:
             table.upsert(loaded, latest_by=LOT)
             audit.archive(run, loaded, good_lots)
-    return _with_table_totals(outcomes, loaded, before) if spec.name == SALES.name else outcomes
+    return outcomes
 
 
 def _with_table_totals(outcomes: DataFrame, loaded: DataFrame, before: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 
 from tillstar.functions.measures import MONEY
 from tillstar.operators.rollups import store_months
-from tillstar.plans.loading.load import load, pending_lots
-from tillstar.schema import LOT, SALES
-from tillstar.sources.csv_feeds import Source, open_feed
+from tillstar.plans.loading.load import load
+from tillstar.plans.loading.lots import Digests, pending_lots
+from tillstar.schema import SALES
+from tillstar.sources.csv_feeds import Source, read_feed
+from tillstar.sources.scratch import scratch_step
 from tillstar.sources.tables import Table
 from tillstar.sources.warehouse import Warehouse
 
@@ -39,24 +41,25 @@ class MonthlySummary:
         are loaded again, which leaves the sales as they are.
         """
         self.create()
-        rows = open_feed(self.warehouse.spark, feed, SALES)
-        applied = self.table.marks.get("lots", [])
-        lots = pending_lots(rows, applied)
-        if lots:
-            touched = load(self.warehouse, SALES, rows.where(F.col(LOT).isin(lots))).partitions
-            self._restate({_month_of(partition) for partition in touched}, applied + lots)
-        return lots
+        applied = dict(self.table.marks.get("lots", []))
+        with scratch_step(self.warehouse.spark):
+            sent = read_feed(self.warehouse.spark, feed, SALES)
+            rows, pending = pending_lots(sent, SALES, applied, self.warehouse.audit(SALES).next_lot())
+            if pending:
+                touched = load(self.warehouse, SALES, rows).partitions
+                self._restate({_month_of(partition) for partition in touched}, {**applied, **pending})
+        return list(pending)
 
     def read(self) -> DataFrame:
         """The summary, with `revenue_change`: how far the lots have restated each month."""
         change = F.expr(f"CAST(revenue - zeroifnull(opening_revenue) AS {MONEY})")
         return self.table.read().withColumn("revenue_change", change).drop("opening_revenue")
 
-    def _restate(self, months: set[str], lots: list[int]) -> None:
+    def _restate(self, months: set[str], lots: Digests) -> None:
         sales = self.warehouse.table(SALES)
         fresh = store_months(sales.read([part for part in sales.partitions() if _month_of(part) in months]))
         opening = self.table.read(months).select(*_KEY, "opening_revenue")
-        self.table.overwrite(fresh.join(opening, _KEY, "left"), months, marks={"lots": lots})
+        self.table.overwrite(fresh.join(opening, _KEY, "left"), months, marks={"lots": list(lots.items())})
 
 
 def _month_of(partition: str) -> str:

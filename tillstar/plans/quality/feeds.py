@@ -13,7 +13,7 @@ from tillstar.functions.measures import money_sum, row_count, unit_sum
 from tillstar.operators import screening
 from tillstar.operators.merging import with_previous
 from tillstar.operators.ranking import percentiles, value_counts
-from tillstar.operators.screening import accepted_rows, check_references, passed, screen, triage, valid_rows
+from tillstar.operators.screening import accepted_rows, check_references, triage, valid_rows
 from tillstar.schema import ARRIVAL, LOT, SALES, TableSpec
 from tillstar.sources.star import Star
 
@@ -38,8 +38,8 @@ def missing_references(feed: DataFrame, star: Star) -> DataFrame:
     """Each unknown key that well-formed sales name, with the rows and revenue that it holds up."""
     keys = ", ".join(f"'{name}', string({name})" for name in SALES.key)
     return (
-        check_references(passed(screen(feed, SALES)), star.known_keys(SALES))
-        .where("unknown != ''")
+        check_references(feed, SALES, star.known_keys(SALES))
+        .where(F.col("verdict") == screening.ORPHANED)
         .selectExpr("*", f"stack({len(SALES.key)}, {keys}) AS (column_name, missing_key)")
         .where("contains(unknown, concat(':', column_name))")
         .groupBy("column_name", "missing_key")

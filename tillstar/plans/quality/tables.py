@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.cleaning import breaks_limit, clean_text
-from tillstar.functions.dates import each_day, month_name
-from tillstar.functions.measures import row_count
+from tillstar.functions.dates import each_day, month_name, month_start
+from tillstar.functions.measures import LIST_VALUE, row_count
 from tillstar.operators.joins import join_dimensions
-from tillstar.schema import CALENDAR, TABLES, TEXT, Field, TableSpec
+from tillstar.schema import CALENDAR, CUSTOMERS, PRODUCTS, SALES, STORES, TABLES, TEXT, Field, TableSpec
 from tillstar.sources.star import Star
 
 
@@ -102,3 +102,15 @@ def repair_calendar(calendar: DataFrame) -> DataFrame:
             "wrong_columns",
         )
     )
+
+
+def control_totals(star: Star) -> DataFrame:
+    """A row count and the sum of one number per table, and per month for the sales, to check a copy by."""
+    summed = {SALES: "montant", PRODUCTS: "prix_ht", CUSTOMERS: "age", CALENDAR: "semaine", STORES: "surface_m2"}
+
+    def totals(spec: TableSpec) -> DataFrame:
+        total = F.zeroifnull(F.sum(summed[spec])).cast(LIST_VALUE).alias("control_total")
+        rows = star.read(spec).groupBy([month_start()] if spec is SALES else []).agg(row_count("row_count"), total)
+        return rows.select(F.lit(spec.name).alias("table_name"), "*")
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(totals, summed))

@@ -64,7 +64,7 @@ def store_list_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales with all their attributes, by month, and read the export back."""
-    return publishing.export_wide_sales(open_star(spark, data_dir), scratch_location(spark, "export")).read()
+    return publishing.export_wide_sales(open_star(spark, data_dir), scratch_location(spark, "export"))
 
 
 def sales_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from tillstar.schema import SALES
 from tillstar.session import run_together
 from tillstar.sources.audit import new_run_id
 from tillstar.sources.files import Location
+from tillstar.sources.published import publish, write_by_month
 from tillstar.sources.star import Star
-from tillstar.sources.tables import BY_MONTH, Table
 
 
 def wide_sales(star: Star) -> DataFrame:
@@ -35,12 +35,10 @@ def wide_sales(star: Star) -> DataFrame:
     )
 
 
-def export_wide_sales(star: Star, target: Location) -> Table:
-    """Publish `wide_sales` by month, replacing any earlier export at `target` in one step."""
-    rows = wide_sales(star)
-    export = Table(target, rows.schema, SALES.key, BY_MONTH)
-    export.overwrite(rows)
-    return export
+def export_wide_sales(star: Star, target: Location) -> DataFrame:
+    """Publish `wide_sales` as a plain Parquet folder by month, in place of any earlier export, and read it back."""
+    publish(target, partial(write_by_month, wide_sales(star)))
+    return target.spark.read.parquet(target.uri).drop("month_start")
 
 
 def standard_reports(star: Star) -> dict[str, DataFrame]:
@@ -57,6 +55,14 @@ def standard_reports(star: Star) -> dict[str, DataFrame]:
     }
 
 
+def create_report_views(star: Star) -> None:
+    """Name the five tables and the seven reports for `spark.sql`."""
+    now = star.snapshot()
+    now.create_views()
+    for name, report in standard_reports(now).items():
+        report.createOrReplaceTempView(name)
+
+
 def publish_reports(star: Star, folder: Location) -> Location:
     """Write a new edition of the reports under `folder`, all or none, and return where it is."""
     named = standard_reports(star)

@@ -33,6 +33,7 @@ class Field:
         truncated: drop the fraction of a number instead of rounding it.
         date_formats: further patterns, such as 'dd/MM/yyyy', to try on a date that is not in ISO form.
         optional: a feed row may leave the value out.
+        required: not even a row that was stored by other means may lack the value, as with a key.
         derived_as: SQL expression over the other cleaned columns, for a column no feed sends.
     """
 
@@ -45,6 +46,7 @@ class Field:
     truncated: bool = False
     date_formats: tuple[str, ...] = ()
     optional: bool = False
+    required: bool = False
     derived_as: str | None = None
 
 
@@ -102,7 +104,7 @@ PRODUCTS = TableSpec(
     key=("produit_id",),
     fields=(
         Field("produit_id", TEXT, max_length=50),
-        Field("designation", TEXT, max_length=255),
+        Field("designation", TEXT, max_length=255, required=True),
         Field("categorie", TEXT, max_length=100),
         Field("prix_ht", T.DecimalType(18, 4)),
         Field("fournisseur", TEXT, max_length=255),
@@ -116,7 +118,7 @@ CUSTOMERS = TableSpec(
     key=("client_id",),
     fields=(
         Field("client_id", BIGINT, truncated=True),
-        Field("nom", TEXT, max_length=255),
+        Field("nom", TEXT, max_length=255, required=True),
         Field("age", INT, minimum=0, truncated=True),
         Field("ville", TEXT, max_length=100, optional=True),
         Field("categorie_client", TEXT, allowed=CUSTOMER_CATEGORIES),

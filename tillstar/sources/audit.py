@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from tillstar.functions.csv_fields import identifier
 from tillstar.operators.screening import as_sent
 from tillstar.schema import LOT, TEXT, TableSpec
-from tillstar.sources.files import Location
+from tillstar.sources.files import Drafts, Location
 
 # Spark's defaults would trim values, escape quotes with a backslash and drop NUL characters.
 CSV_OPTIONS = {
@@ -41,6 +42,11 @@ def new_run_id() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+class ArchivedLot(NamedTuple):
+    lot: int
+    run: str
+
+
 class AuditTrail:
     """The audit files of one feed. The table's columns come first, any extra ones after them."""
 
@@ -63,7 +69,7 @@ class AuditTrail:
         self.rejected(run).create(lambda draft: _write_by_lot(_in_few_files(rejects), draft))
         return True
 
-    def archive(self, run: str, accepted: DataFrame, lots: Collection[int] = ()) -> None:
+    def archive(self, run: str, accepted: DataFrame, lots: Collection[int] = (), drafts: Drafts | None = None) -> None:
         """Write accepted rows as they are stored. Each of `lots` gets a file even if it has none."""
         rows = accepted.select(*self.spec.columns, *self._extra_columns(accepted))
         header = ",".join(name for name in rows.columns if name != LOT) + "\n"
@@ -73,34 +79,53 @@ class AuditTrail:
             for folder in {f"{LOT}={lot}" for lot in lots} - set(draft.names()):
                 (draft / folder / "part-empty.csv").write_text(header)
 
-        self.processed(run).create(fill)
+        self.processed(run).create(fill, drafts)
 
-    def record_counts(self, run: str, header: Sequence[str], counts: Iterable[Sequence[int]]) -> None:
+    def record_counts(self, run: str, header: Sequence[str], counts: Iterable[Sequence[int]], drafts: Drafts) -> None:
         lines = [",".join(map(str, line)) + "\n" for line in [header, *counts]]
-        (self.folder / "counts" / f"{run}.csv").write_text("".join(lines))
+        (self.folder / "counts" / f"{run}.csv").write_text("".join(lines), drafts)
 
-    def report(self, run: str, name: str, rows: DataFrame) -> None:
-        (self.folder / name / run).create(lambda draft: rows.write.csv(draft.uri, **CSV_OPTIONS))
+    def report(self, run: str, name: str, rows: DataFrame, drafts: Drafts | None = None) -> None:
+        (self.folder / name / run).create(lambda draft: rows.write.csv(draft.uri, **CSV_OPTIONS), drafts)
 
     def read_rejected(self, run: str | None = None) -> DataFrame:
         """`lot`, the raw fields and `reasons`, of one run or all. Empty text reads as null."""
         schema = T.StructType([T.StructField(name, TEXT) for name in [*self.spec.feed_columns, "reasons"]])
-        return self._read("rejected", run, schema)
+        return self._read(self._runs("rejected", run), schema).drop("run")
 
     def read_processed(self, run: str | None = None) -> DataFrame:
         """`lot` and the table's typed columns, of one run or all."""
-        return self._read("processed", run, self.spec.schema)
+        return self._read(self._runs("processed", run), self.spec.schema).drop("run")
+
+    def archived_lots(self) -> list[ArchivedLot]:
+        """Each lot of each completed run, in the order in which their rows take precedence: the last wins."""
+        return self._lots_in("processed")
+
+    def read_archived(self, lots: Iterable[ArchivedLot]) -> DataFrame:
+        """`run`, `lot` and the typed columns of some archived lots. No other file is opened."""
+        return self._read([self.processed(run) / f"{LOT}={lot}" for lot, run in lots], self.spec.schema)
+
+    def next_lot(self) -> int:
+        """A number above that of every lot that has left a trace here."""
+        return 1 + max((lot for zone in ("processed", "rejected") for lot, _ in self._lots_in(zone)), default=0)
+
+    def _lots_in(self, zone: str) -> list[ArchivedLot]:
+        found = ((run, name) for run in (self.folder / zone).names() for name in (self.folder / zone / run).names())
+        return sorted(ArchivedLot(int(name.split("=")[1]), run) for run, name in found if name.startswith(f"{LOT}="))
 
     def _extra_columns(self, screened: DataFrame) -> list[str]:
         own = {*self.spec.columns, "raw", "reasons", "verdict", "unknown"}
         return [identifier(name) for name in screened.columns if name not in own]
 
-    def _read(self, zone: str, run: str | None, schema: T.StructType) -> DataFrame:
-        runs = [name for name in (self.folder / zone).names() if run in (None, name)]
+    def _runs(self, zone: str, run: str | None) -> list[Location]:
+        return [self.folder / zone / name for name in (self.folder / zone).names() if run in (None, name)]
+
+    def _read(self, folders: Sequence[Location], schema: T.StructType) -> DataFrame:
         reader = self.folder.spark.read.schema(schema).options(multiLine=True, recursiveFileLookup=True)
-        rows = reader.csv([(self.folder / zone / name).uri for name in runs], **CSV_OPTIONS)
+        rows = reader.csv([folder.uri for folder in folders], **CSV_OPTIONS)
         lot = F.regexp_extract("_metadata.file_path", f"/{LOT}=(-?[0-9]+)/[^/]*$", 1)
-        return rows.select(F.nullif(lot, F.lit("")).cast("int").alias(LOT), *schema.names)
+        run = F.regexp_extract("_metadata.file_path", f"/([^/=]+)/(?:{LOT}=[^/]+/)?[^/]*$", 1)
+        return rows.select(run.alias("run"), F.nullif(lot, F.lit("")).cast("int").alias(LOT), *schema.names)
 
 
 def _lot_if_any(rows: DataFrame) -> list[str]:

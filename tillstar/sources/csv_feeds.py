@@ -1,94 +1,110 @@
 """Feeds that come as CSV files.
 
-`read_delivery` is for files that share one header. A backlog in which every file has its own is
-read as lines first (`read_lines`), and `bind_fields` then finds the columns file by file.
+`read_delivery` is for files that share one header. For a backlog in which every file has its own,
+`bind_fields` finds the columns file by file. Both split lines by the same rules.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_fields import split_fields
-from tillstar.operators.joins import join_dimension, join_summary
-from tillstar.operators.screening import require_columns
-from tillstar.schema import LOT, TEXT, TableSpec
+from tillstar.functions.csv_fields import split_fields, without_return
+from tillstar.operators.joins import join_dimension
+from tillstar.operators.screening import computed_once, require_columns
+from tillstar.schema import LOT, TableSpec
+from tillstar.sources.audit import AuditTrail
+from tillstar.sources.csv_lines import FILE_NAME, FILE_PATH, join_quoted_lines, read_lines
 from tillstar.sources.scratch import materialize
 
-Source = DataFrame | str | os.PathLike
 
+@dataclass(frozen=True)
+class CsvFiles:
+    """A CSV file or folder. With `multi_line`, quoted fields may hold line breaks; a bare path means that they do not."""
 
-def read_delivery(
-    spark: SparkSession, path: str | os.PathLike, spec: TableSpec, multi_line: bool = False
-) -> DataFrame:
-    """A CSV file, or a folder of files with one header, as text columns.
+    path: str | os.PathLike
+    multi_line: bool = False
+
+
+Source = DataFrame | CsvFiles | str | os.PathLike
 
-    A line with too few or too many fields keeps only its text, in `malformed_line`. Ask for
-    `multi_line` if quoted fields hold line breaks; a large file can then no longer be split.
-    """
-    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
-    sent = spark.read.options(**options).csv(os.fspath(path))
-    require_columns(sent, spec.feed_columns)
-    rows = (
-        spark.read.options(**options, columnPruning=False, columnNameOfCorruptRecord="_unsplit")
-        .schema(sent.schema.add("_unsplit", TEXT))
-        .csv(os.fspath(path))
-        .withColumn("malformed_line", F.col("_unsplit"))
-        .drop("_unsplit")
-    )
-    intact = F.isnull("malformed_line")
-    return rows.withColumns({name: F.when(intact, F.col(name)) for name in spec.feed_columns})
 
+def read_delivery(spark: SparkSession, files: CsvFiles | str | os.PathLike, spec: TableSpec) -> DataFrame:
+    """A CSV file, or a folder of files with one header, as text columns.
+
+    A record that is badly quoted, or has too few or too many fields, keeps only its text, in `malformed_line`.
 
-def open_feed(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
-    """A feed given as a DataFrame or a CSV path. Without a `lot` column it is all one lot."""
+    Raises:
+        ValueError: the files have different headers.
+    """
+    lines = open_lines(spark, files, FILE_PATH)
+    headers = [row.header for row in _headers(lines).select("header").distinct().limit(2).collect()]
+    if len(headers) > 1:
+        raise ValueError(f"a CSV header does not conform to the others of its delivery: {headers}")
+    header = (headers[0] if headers else None) or []
+    from_folders = [name for name in lines.columns[3:] if name not in header]
+    columns = [
+        F.nullif(F.col("fields")[place], F.lit("")).alias(name if name and name not in header[:place] else f"_c{place}")
+        for place, name in enumerate(header)
+        if name != "malformed_line"
+    ]
+    records = _data_records(lines).withColumn("ligne", F.col("record"))
+    rows = _split(records, F.lit(len(header))).select(*columns, *from_folders, "malformed_line")
+    require_columns(rows, spec.feed_columns)
+    if LOT not in header:
+        return rows
+    # A malformed record cannot say which lot it belongs to.
+    last_lot = F.lit(rows.select(F.max(F.col(LOT).try_cast("int")).cast("string")).first()[0] or "0")
+    return rows.withColumn(LOT, F.nvl2("malformed_line", last_lot, LOT))
+
+
+def read_feed(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
+    """A feed given as a DataFrame or as CSV files, with its `lot` as a number if it has one."""
     feed = source if isinstance(source, DataFrame) else read_delivery(spark, source, spec)
     require_columns(feed, spec.feed_columns)
     if LOT not in feed.columns:
-        return feed.withColumn(LOT, F.lit(1))
+        return feed
     unreadable = F.raise_error("every row of a feed needs a whole number as its lot")
     return feed.withColumn(LOT, F.coalesce(F.col(LOT).try_cast("int"), unreadable))
 
 
+def open_feed(source: Source, audit: AuditTrail) -> DataFrame:
+    """As `read_feed`, but a feed without a `lot` column becomes the lot after all that its audit trail knows."""
+    feed = read_feed(audit.folder.spark, source, audit.spec)
+    return feed if LOT in feed.columns else feed.withColumn(LOT, F.lit(audit.next_lot()))
+
+
 def lots_of(feed: DataFrame) -> list[int]:
     """The feed's lots, ascending."""
     return sorted(row[0] for row in feed.select(LOT).distinct().collect())
 
 
-def read_lines(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
-    """Every line of the files in a folder: `fichier`, `no_ligne` from 1, and `ligne`.
+def open_lines(spark: SparkSession, source: Source, file_id: str = FILE_NAME) -> DataFrame:
+    """Lines given as a DataFrame or as files."""
+    if isinstance(source, DataFrame):
+        return source
+    files = source if isinstance(source, CsvFiles) else CsvFiles(source)
+    lines = read_lines(spark, files.path, file_id)
+    return materialize(join_quoted_lines(lines)) if files.multi_line else lines
 
-    A large file is read in splits by many tasks. Each task counts its own lines, and the counts
-    of a file's earlier splits turn those into line numbers.
-    """
-    # Written out because the ids are only consistent within one reading of the files.
-    lines = materialize(
-        spark.read.text(os.fspath(folder), lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS fichier",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS id",
-            "value AS ligne",
-        )
-    )
-    through_split = F.sum("lines").over(Window.partitionBy("fichier").orderBy("split"))
-    offsets = (
-        lines.groupBy("fichier", "split")
-        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .select("fichier", "split", (through_split - F.col("last_id")).alias("shift"))
-    )
-    numbered = join_summary(lines, offsets, ["fichier", "split"])
-    return numbered.selectExpr("fichier", "id + shift AS no_ligne", "ligne")
 
+def _records(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", f"{without_return('ligne')} AS record")
 
-def open_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Lines given as a DataFrame or as a folder of files."""
-    return source if isinstance(source, DataFrame) else read_lines(spark, source)
 
+def _data_records(lines: DataFrame) -> DataFrame:
+    return _records(lines.where("no_ligne > 1")).where("record != ''")
 
-def _records(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", "if(endswith(ligne, chr(13)), left(ligne, length(ligne) - 1), ligne) AS record")
+
+def _split(records: DataFrame, width: Column) -> DataFrame:
+    """Add `fields`, which is null for a record that is badly quoted or of another width."""
+    split = computed_once(records.withColumn("fields", split_fields("record")))
+    return split.withColumn("fields", F.when(F.array_size("fields") == width, F.col("fields"))).withColumn(
+        "malformed_line", F.expr("CASE WHEN fields IS NULL THEN ligne END")
+    )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -129,17 +145,12 @@ def bind_fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
         .where("array_min(places) >= 0")
         .withColumn("others", F.expr("array_except(sequence(0, size(header) - 1), places)"))
     )
-    records = _records(lines.where("no_ligne > 1")).where("record != ''")
-    split = (
-        join_dimension(records, layouts, "fichier")
-        .withColumn("fields", split_fields("record"))
-        .withColumn("fields", F.expr("CASE WHEN array_size(fields) = size(header) THEN fields END"))
-    )
+    split = _split(join_dimension(_data_records(lines), layouts, "fichier"), F.size("header"))
     extras = "to_json(transform(others, i -> struct(header[i] AS name, fields[i] AS value)))"
     return split.selectExpr(
         "fichier",
         "no_ligne",
         *[f"fields[places[{index}]] AS {name}" for index, name in enumerate(spec.feed_columns)],
         f"CASE WHEN fields IS NOT NULL AND size(others) > 0 THEN {extras} END AS extra_fields",
-        "CASE WHEN fields IS NULL THEN ligne END AS malformed_line",
+        "malformed_line",
     )

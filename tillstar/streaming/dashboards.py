@@ -9,12 +9,13 @@ from pyspark.sql import types as T
 from tillstar.functions.measures import MONEY, money_sum, row_count, unit_sum
 from tillstar.operators.joins import join_summary
 from tillstar.operators.ranking import top_per_group
-from tillstar.operators.screening import valid_rows, with_references
+from tillstar.operators.screening import valid_rows
+from tillstar.operators.sizing import broadcast_if_small
 from tillstar.schema import ARRIVAL, SALES
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Star
-from tillstar.sources.tables import BY_MONTH, Table
+from tillstar.sources.tables import BY_DAY, Table
 from tillstar.streaming.live import LiveTable
 from tillstar.streaming.upserts import precedence
 
@@ -29,25 +30,22 @@ class DailyStoreRevenue(LiveTable):
     def __init__(self, folder: Location, star: Star):
         super().__init__(folder)
         self.star = star
-        self.sales = Table(folder / "sales", SALES.schema.add(ARRIVAL, T.TimestampType()), SALES.key, BY_MONTH)
+        self.sales = Table(folder / "sales", SALES.schema.add(ARRIVAL, T.TimestampType()), SALES.key, BY_DAY)
         totals = f"magasin_id string, date_id date, sales_rows bigint, baskets bigint, units bigint, revenue {MONEY}"
-        self.totals = Table(folder / "totals", T.StructType.fromDDL(totals), ["magasin_id", "date_id"])
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return valid_rows(feed, SALES, {})
+        self.totals = Table(folder / "totals", T.StructType.fromDDL(totals), ["magasin_id", "date_id"], BY_DAY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        valid = materialize(with_references(batch, self.star.known_keys(SALES)))
-        months = self.sales.upsert_greatest(valid, precedence(SALES))
+        valid = materialize(valid_rows(batch, SALES, self.star.known_keys(SALES)))
+        days = self.sales.upsert_greatest(valid, precedence(SALES))
         store_day = self.totals.key
         totals = (
-            join_summary(self.sales.read(months), valid.select(store_day).distinct(), store_day, "left_semi")
+            join_summary(self.sales.read(days), valid.select(store_day).distinct(), store_day, "left_semi")
             .groupBy(*store_day, "client_id")
             .agg(row_count(), unit_sum(), money_sum())
             .groupBy(*store_day)
             .agg(unit_sum("sales_rows", "sales_rows"), row_count("baskets"), unit_sum("units"), money_sum("revenue"))
         )
-        self.totals.upsert(materialize(totals))
+        self.totals.upsert(totals)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -61,32 +59,31 @@ class TrendingProducts(LiveTable):
         self.star = star
         self.days = days
         self.count = count
-        self.seen = Table(folder / "seen", SALES.schema[: len(SALES.key)], SALES.key, BY_MONTH)
+        self.seen = Table(folder / "seen", SALES.schema[: len(SALES.key)], SALES.key, BY_DAY)
         counts = T.StructType.fromDDL("window_start date, produit_id string, purchases bigint")
-        self.counts = Table(folder / "counts", counts, ["window_start", "produit_id"], "trunc(window_start, 'month')")
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return valid_rows(feed, SALES, {}).select(*SALES.key)
+        self.counts = Table(folder / "counts", counts, ["window_start", "produit_id"], "window_start")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        keys = materialize(with_references(batch, self.star.known_keys(SALES)).distinct())
+        keys = materialize(valid_rows(batch, SALES, self.star.known_keys(SALES)).select(*SALES.key).distinct())
         new = materialize(keys.join(self.seen.read(self.seen.partitions_of(keys)), list(SALES.key), "left_anti"))
+        if new.isEmpty():
+            return
         # Counted first, remembered last: a repeated batch finds either the same new keys or none.
         if self.counts.marks.get("batch") != batch_id:
             self._add_to_windows(new, batch_id)
-        self.seen.append(new)
+        self.seen.upsert(new)
 
     def _add_to_windows(self, new: DataFrame, batch_id: int) -> None:
-        additions = (
+        additions = materialize(
             new.groupBy("date_id", "produit_id")
             .agg(row_count("purchases"))
             .selectExpr("*", f"explode(sequence(0, {self.days - 1})) AS back")
             .selectExpr("date_sub(date_id, back) AS window_start", "produit_id", "purchases")
         )
-        months = self.counts.partitions_of(additions)
-        merged = self.counts.read(months).unionByName(additions)
-        totals = merged.groupBy(self.counts.key).agg(unit_sum("purchases", "purchases"))
-        self.counts.overwrite(totals, months, marks={"batch": batch_id})
+        windows = self.counts.read(self.counts.partitions_of(additions))
+        before = windows.join(broadcast_if_small(additions), self.counts.key, "left_semi")
+        totals = before.unionByName(additions).groupBy(self.counts.key).agg(unit_sum("purchases", "purchases"))
+        self.counts.upsert(totals, marks={"batch": batch_id})
 
     def read(self) -> DataFrame:
         order = [F.desc("purchases"), "produit_id"]

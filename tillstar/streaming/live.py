@@ -29,14 +29,13 @@ def read_feed_stream(
 class LiveTable(ABC):
     """A result that follows one or more feeds. `folder` holds its checkpoint and its own tables."""
 
-    output_mode = "append"
-
     def __init__(self, folder: Location):
         self.folder = folder
 
-    @abstractmethod
     def prepare(self, *feeds: DataFrame) -> DataFrame:
-        """The streaming part of the work."""
+        """The one stream whose batches are applied."""
+        (feed,) = feeds
+        return feed
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -55,8 +54,7 @@ class LiveTable(ABC):
 
         return (
             self.prepare(*feeds)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").uri)
+            .writeStream.option("checkpointLocation", (self.folder / "checkpoint").uri)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(apply_batch)
             .start()

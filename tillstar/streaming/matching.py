@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.functions.dates import month_start
 from tillstar.operators.joins import join_dimension
 from tillstar.operators.screening import valid_rows
 from tillstar.schema import ARRIVAL, CUSTOMERS, SALES
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Star
-from tillstar.sources.tables import Table
+from tillstar.sources.tables import Table, by_hash
 from tillstar.streaming.live import LiveTable
 
 
@@ -22,22 +21,24 @@ class SalesAwaitingCustomer(LiveTable):
 
     A sale is 'ready' if the customer's record came first, 'waited' if it came within `wait_hours`,
     and 'unmatched' otherwise. A stream-stream join would need a watermark and lose late rows, so
-    first arrivals are kept in tables, and the months that a batch affects are settled again.
-    Matched and unmatched sales lie in separate folders of one table, so a sale moves in one step.
+    first arrivals are kept in tables, in hash `buckets` of customers, and a batch settles only the
+    sales of its own customers again. Matched and unmatched sales lie in separate folders of one
+    table, so a sale moves in one step.
     """
 
-    def __init__(self, folder: Location, star: Star, wait_hours: int = 720):
+    def __init__(self, folder: Location, star: Star, wait_hours: int = 720, buckets: int = 16):
         super().__init__(folder)
         self.star = star
         self.wait_hours = wait_hours
         records = T.StructType.fromDDL("client_id bigint, first_record timestamp")
-        self.records = Table(folder / "records", records, ["client_id"])
+        bucket = by_hash("client_id", buckets)
+        self.records = Table(folder / "records", records, ["client_id"], bucket)
         fate = T.StructType.fromDDL("sale_seen timestamp, customer_seen timestamp, status string")
         self.sales = Table(
             folder / "sales",
             T.StructType([*SALES.schema[: len(SALES.key)], *fate]),
             SALES.key,
-            "concat(if(status = 'unmatched', 'unmatched-', 'matched-'), string(trunc(date_id, 'month')))",
+            f"concat(if(status = 'unmatched', 'unmatched-', 'matched-'), {bucket})",
         )
 
     def prepare(self, sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -52,11 +53,10 @@ class SalesAwaitingCustomer(LiveTable):
         records = firsts.where("date_id IS NULL").selectExpr("client_id", "seen AS first_record")
         self.records.upsert_greatest(records, ["-unix_micros(first_record)"])
 
-        concerned = join_dimension(self.sales.read(), records, "client_id", "left_semi").select(sales.columns)
-        months = concerned.unionByName(sales).select(month_start()).distinct().collect()
-        partitions = [f"{side}-{row.month_start}" for row in months for side in ("matched", "unmatched")]
-        sightings = self.sales.read(partitions).select(sales.columns).unionByName(sales)
-        self.sales.overwrite(self._settle(sightings), partitions)
+        customers = materialize(firsts.select("client_id").distinct())
+        either_side = self.sales.partitions_of(customers.withColumn("status", F.explode(F.lit(["ready", "unmatched"]))))
+        theirs = join_dimension(self.sales.read(either_side), customers, "client_id", "left_semi")
+        self.sales.upsert(self._settle(theirs.select(sales.columns).unionByName(sales)), also_in=either_side)
 
     def _settle(self, sightings: DataFrame) -> DataFrame:
         first = sightings.groupBy(*SALES.key).agg(F.min("sale_seen").alias("sale_seen"))

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.cleaning import clean_text
 from tillstar.functions.measures import ratio, row_count
-from tillstar.operators.screening import INCOMPLETE, ORPHANED, OVER_LIMIT, VALID, check_references, screen
+from tillstar.operators.joins import join_dimension
+from tillstar.operators.screening import INCOMPLETE, ORPHANED, OVER_LIMIT, VALID, check_references
 from tillstar.schema import ARRIVAL, SALES
-from tillstar.session import changed_settings
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Star
-from tillstar.sources.tables import Table
+from tillstar.sources.tables import Table, by_hash
 from tillstar.streaming.live import LiveTable
 
 
@@ -34,15 +33,12 @@ class FeedQuality(LiveTable):
         counts = ", ".join(f"{name} bigint" for name in ["rows_read", *self._VERDICTS])
         self.hours = Table(folder / "hours", T.StructType.fromDDL(f"hour_start timestamp, {counts}"), ["hour_start"])
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return screen(feed, SALES)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.hours.marks.get("batch") == batch_id:
             return
         counts = [F.expr(f"count_if(verdict = '{verdict}') AS {name}") for name, verdict in self._VERDICTS.items()]
         added = (
-            check_references(batch, self.star.known_keys(SALES))
+            check_references(batch, SALES, self.star.known_keys(SALES))
             .groupBy(F.window(ARRIVAL, "1 hour").start.alias("hour_start"))
             .agg(row_count("rows_read"), *counts)
         )
@@ -58,40 +54,39 @@ class StoreSilences(LiveTable):
 
     No such silence fits inside a window of that length. So only the first and last arrival of each
     window are kept, which is exact, and a late row can still shorten, split or remove a silence.
-    Unknown stores are followed too, so their past shows as soon as they are listed.
+    A store is followed from when it is listed, so all that is remembered is a row per store and window.
     """
 
-    output_mode = "update"
-    state_stores = 4
-
-    def __init__(self, folder: Location, star: Star, hours: int = 72):
+    def __init__(self, folder: Location, star: Star, hours: int = 72, buckets: int = 16):
         super().__init__(folder)
         self.star = star
         self.hours = hours
+        bucket = by_hash("magasin_id", buckets)
         spans = "magasin_id string, window_start timestamp, first_seen timestamp, last_seen timestamp"
-        self.spans = Table(folder / "spans", T.StructType.fromDDL(spans), ["magasin_id", "window_start"])
-        silences = "magasin_id string, silent_from timestamp, resumed_at timestamp"
-        self.silences = Table(folder / "silences", T.StructType.fromDDL(silences), ["magasin_id", "silent_from"])
-
-    def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query keeps one state store per shuffle partition, and this state is far too small for many.
-        with changed_settings(feeds[0].sparkSession, {"spark.sql.shuffle.partitions": str(self.state_stores)}):
-            return super().start(*feeds, every=every)
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return (
-            feed.groupBy(clean_text("magasin_id").alias("magasin_id"), F.window(ARRIVAL, f"{self.hours} hours"))
-            .agg(F.min(ARRIVAL).alias("first_seen"), F.max(ARRIVAL).alias("last_seen"))
-            .selectExpr("magasin_id", "window.start AS window_start", "first_seen", "last_seen")
-        )
+        self.spans = Table(folder / "spans", T.StructType.fromDDL(spans), ["magasin_id", "window_start"], bucket)
+        silences = T.StructType.fromDDL("magasin_id string, silent_from timestamp, resumed_at timestamp")
+        self.silences = Table(folder / "silences", silences, ["magasin_id", "silent_from"], bucket)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.spans.upsert(materialize(batch))
+        signs = batch.select(
+            clean_text("magasin_id").alias("magasin_id"),
+            F.window(ARRIVAL, f"{self.hours} hours").start.alias("window_start"),
+            *[F.col(ARRIVAL).alias(name) for name in ("first_seen", "last_seen")],
+        )
+        seen = materialize(self._widest(signs))
+        seen = materialize(join_dimension(seen, self.star.stores.select("magasin_id"), "magasin_id", "left_semi"))
+        if not (buckets := self.spans.partitions_of(seen)):
+            return
+        self.spans.upsert(self._widest(self.spans.read(buckets).unionByName(seen)))
+
         last_sign = F.lag("last_seen").over(Window.partitionBy("magasin_id").orderBy("window_start"))
-        listed = self.spans.read().join(self.star.stores, "magasin_id", "left_semi")
-        pauses = listed.withColumns({"silent_from": last_sign, "resumed_at": F.col("first_seen")})
+        pauses = self.spans.read(buckets).withColumns({"silent_from": last_sign, "resumed_at": F.col("first_seen")})
         length = F.unix_micros("resumed_at") - F.unix_micros("silent_from")
-        self.silences.overwrite(pauses.where(length > self.hours * 3600 * 10**6))
+        self.silences.overwrite(pauses.where(length > self.hours * 3600 * 10**6), buckets)
+
+    def _widest(self, spans: DataFrame) -> DataFrame:
+        ends = (F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        return spans.groupBy(self.spans.key).agg(*ends)
 
     def read(self) -> DataFrame:
         return self.silences.read()

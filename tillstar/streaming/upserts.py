@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tillstar.operators.screening import check_references, passed, screen
+from tillstar.operators.screening import check_references, passed
 from tillstar.schema import ARRIVAL, SALES, TableSpec
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize
@@ -39,12 +39,9 @@ class StreamingUpsert(LiveTable):
         plain = warehouse.table(spec)
         self.table = Table(plain.location, spec.schema.add(ARRIVAL, T.TimestampType()), spec.key, plain.partitioning)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return screen(feed, self.spec)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The dimensions are looked up per batch, so that a long-running stream sees them change.
-        checked = materialize(check_references(batch, self.warehouse.known_keys(self.spec)))
+        checked = materialize(check_references(batch, self.spec, self.warehouse.known_keys(self.spec)))
         audit, run = self.warehouse.audit(self.spec), f"batch-{batch_id:010}"
         writes = [lambda: self.table.upsert_greatest(passed(checked), precedence(self.spec))]
         if not audit.rejected(run).exists():
