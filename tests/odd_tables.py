@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillstar.schema import BIGINT, TABLES, TEXT
+from tillstar.schema import BIGINT, DATE, INT, TABLES, TEXT
 from tillstar.streaming.live import feed_schema
 
-LINES = T.StructType().add("fichier", TEXT).add("no_ligne", BIGINT).add("ligne", TEXT)
+
+def _schema(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(*column) for column in types.items()])
+
+
+_AMOUNT, _COST = T.DecimalType(12, 2), T.DecimalType(18, 4)
+LINES = _schema(fichier=TEXT, no_ligne=BIGINT, ligne=TEXT)
 SCHEMAS = {
     **{spec.extract: spec.schema for spec in TABLES},
     **{f"raw_{spec.feed}": feed_schema(spec) for spec in TABLES},
     "csv_ventes": LINES,
+    "stock_magasins": _schema(produit_id=TEXT, magasin_id=TEXT, date_stock=DATE, stock=INT, cout_unitaire=_COST),
+    "offres": _schema(offre_id=BIGINT, offre=TEXT, moment=TEXT, cout=_AMOUNT),
+    "envois": _schema(client_id=BIGINT, campagne_id=BIGINT, debut=DATE, offre_id=BIGINT, depense=_AMOUNT),
 }
 HEADER = "date_id,produit_id,client_id,magasin_id,quantite,montant"
 
@@ -50,7 +59,7 @@ def frame(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) ->
 
 
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write all eleven tables; those not given are empty."""
+    """Write all tables; those not given are empty."""
     for name, schema in SCHEMAS.items():
         pq.write_table(_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
@@ -82,7 +91,26 @@ _BAD_DATES = [None, "N/A", "2020-02-30", "2020-3-2", "2020", "02/03/2020", "2020
 
 def build(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
-    return {**_dimensions(rng), "fact_ventes": _sales(rng), **_feeds(rng), "csv_ventes": _files(rng)}
+    return {**_dimensions(rng), "fact_ventes": _sales(rng), **_feeds(rng), "csv_ventes": _files(rng), **_planning(rng)}
+
+
+def _planning(rng: random.Random) -> dict[str, list[tuple]]:
+    """Campaign 3 has no control group, offer 9 is unlisted, and one of its arms is a single customer."""
+    pick = rng.choice
+    counted = [_DAYS[0] + timedelta(days=days) for days in (0, 91, 92, 364, 365, 420)]
+    costs = [None, *map(Decimal, ["0", "-1", "1.25", "2.5", "0.3333"])]
+    spends = [None, *map(Decimal, ["0", "0", "-3", "12.34", "5000"])]
+    arms = {1: [None, 1, 2, 9], 2: [None, 1, 2], 3: [1, 2]}
+    return {
+        "stock_magasins": [
+            (product, store, pick(counted), pick([None, -2, 0, 0, 1, 3, 3, 8, 40]), pick(costs))
+            for product in [*_PRODUCTS[2:], "unsold"]
+            for store in [*_STORES, *_SMALL_STORES, "idle"]
+        ],
+        "offres": [(1, "Points", "mardi", Decimal("1.10")), (2, "Points", "samedi", Decimal(0))],
+        "envois": [(key, n, JAN, pick(arms[n]), pick(spends)) for key in _CUSTOMERS for n in arms]
+        + [(900, 2, JAN, 9, Decimal(1))],
+    }
 
 
 def _dimensions(rng: random.Random) -> dict[str, list[tuple]]:

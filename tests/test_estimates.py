@@ -80,3 +80,10 @@ def test_a_sample_keeps_visits_whole_and_is_the_same_in_any_row_order(spark, odd
     shuffled = estimates.write_visit_sample(odd.sales.repartition(5, "montant"), target).read()
     whole_visits = odd.sales.join(sample, list(VISIT), "left_semi").select(sample.columns)
     assert sorted(sample.collect()) == sorted(shuffled.collect()) == sorted(whole_visits.collect()) != []
+
+
+def test_frequent_products_among_far_more_products_than_the_sketch_has_counters(spark):
+    product = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 400 = 1 THEN 'seldom' ELSE string(id) END AS produit_id"
+    sales = spark.range(0, 400_000, numPartitions=4).selectExpr("DATE '2021-01-05' AS date_id", product)
+    ((year, found, year_rows, estimate),) = estimates.frequent_products(sales).collect()
+    assert (year, found, year_rows) == (2021, "often", 400_000) and abs(estimate - 4000) <= 400

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import frame
 from tillstar import SALES
+from tillstar.operators import joins
 from tillstar.operators.components import connected_components
 from tillstar.operators.cooccurrence import count_together, frequent_sets
 from tillstar.operators.joins import join_dimension, sum_through
 from tillstar.operators.ranking import running_totals
 from tillstar.operators.screening import triage
-from tillstar.operators.similarity import similar_sets
+from tillstar.operators.similarity import minhash_candidates, probably_similar_sets, similar_sets
 
 # No help from adaptive execution, and a task per file, so that rows read back lie as they were written.
 UNAIDED = {
@@ -78,6 +79,15 @@ def test_a_feed_that_is_one_third_copies_of_a_row_stays_spread(spark, settings,
         assert largest_task_share(triaged) < 0.25
 
 
+def test_hot_keys_are_sampled_before_the_feed_is_cleaned(odd, monkeypatch):
+    samples = []
+    monkeypatch.setattr(joins, "_hot_keys", lambda sample, keys: samples.append(sample) or [])
+    triage(odd.feed(SALES), SALES, odd.known_keys(SALES))
+    (plan,) = [sample._jdf.queryExecution().executedPlan().toString() for sample in samples]
+    above, below = plan.split("Sample")
+    assert "Generate" in above and "Generate" not in below and "montant" not in plan
+
+
 def test_sums_through_a_dimension_that_is_too_large_to_broadcast(spark):
     rows = [(1, "x", 2), (1, "x", 3), (2, "x", None), (3, "x", 7), (1, "y", 1)]
     facts = frame(spark, rows, "k int, own string, v int")
@@ -137,3 +147,15 @@ def test_the_similarity_join_misses_no_pair(spark, threshold, min_size):
     ]
     result = similar_sets(memberships(spark, sets), "g", "member", threshold, min_size, bucket_size=8)
     assert expected and sorted(map(tuple, result.collect())) == expected
+
+
+def test_minhash_finds_nearly_all_pairs_from_few_candidates_on_a_fixed_catalogue(spark):
+    rng = random.Random(6)
+    sets = [{0, *rng.sample(range(1, 500), 29)} for _ in range(1200)]
+    sets += [{*sorted(items)[:20], *rng.sample(sorted(set(range(500)) - items), 10)} for items in sets[:200]]
+    rows, half = memberships(spark, sets), Fraction(1, 2)
+    candidates = minhash_candidates(rows.selectExpr("g AS owner", "member AS item", "30 AS size"), half, 0.01, 5, 2)
+    # Of about a million pairs, all of which share a product.
+    assert candidates.count() < 600
+    found = set(map(tuple, probably_similar_sets(rows, "g", "member", half).collect()))
+    assert len(found) >= 190 and found <= {(n, n + 1200, 20, 40) for n in range(200)}

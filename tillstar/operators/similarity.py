@@ -1,14 +1,16 @@
-"""An exact Jaccard similarity join that does not compare all pairs."""
+"""Jaccard similarity joins that do not compare all pairs: an exact one, and one that may miss a few."""
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import join_buckets, join_dimension, join_summary
+from tillstar.operators.joins import join_buckets, join_counted, join_dimension, join_summary
 from tillstar.operators.ranking import running_totals
+from tillstar.operators.sizing import shuffle_width
 from tillstar.sources.scratch import materialize
 
 BUCKET_SIZE = 1024
@@ -42,6 +44,64 @@ def similar_sets(
     )
 
 
+def probably_similar_sets(
+    rows: DataFrame, owner: str, item: str, threshold: Fraction, min_size: int = 1, miss: float = 0.01, band_rows: int = 5
+) -> DataFrame:
+    """As `similar_sets`, with exact figures, but a pair right at the threshold is missed with probability `miss`.
+
+    For items that each have very many owners, as in a fixed catalogue, where no item is rare enough
+    to filter by. See `minhash_candidates` for `band_rows`.
+    """
+    sets = materialize(rows.selectExpr(f"{owner} AS owner", f"{item} AS item"))
+    sizes = materialize(sets.groupBy("owner").agg(F.count("*").alias("size")).where(f"size >= {min_size}"))
+    sets = materialize(join_counted(sets, sizes, ["owner"], "size"))
+    candidates = materialize(minhash_candidates(sets, threshold, miss, band_rows))
+    items_of_a = join_summary(candidates, sets.selectExpr("owner AS a", "item"), ["a"])
+    return (
+        join_summary(items_of_a, sets.selectExpr("owner AS b", "item"), ["b", "item"], "left_semi")
+        .groupBy("a", "b", "sizes")
+        .agg(F.expr("count(*) AS shared"))
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "sizes - shared AS either")
+        .where(f"shared >= {_at_least(threshold, 'either')}")
+    )
+
+
+def minhash_candidates(
+    sets: DataFrame, threshold: Fraction, miss: float, band_rows: int, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
+    """From `owner`, `item` and `size`: the pairs of a smaller set `a` and a larger `b` that agree in a band of MinHashes.
+
+    Sets of similarity s agree in a band with probability s ** band_rows, however popular their items
+    are. More rows thus thin out the unrelated pairs geometrically, at the price of more bands.
+    """
+    bands = 1 if threshold == 1 else math.ceil(math.log(miss) / math.log1p(-float(threshold**band_rows)))
+    minima = (F.min(F.xxhash64("hash", F.col("band") * band_rows + row)) for row in range(band_rows))
+    signatures = materialize(
+        # Ranges keep a set together, so that its minima are taken before the shuffle, yet split a huge one.
+        sets.repartitionByRange(shuffle_width(sets), "owner", "item")
+        .select("owner", "size", F.xxhash64("item").alias("hash"))
+        .withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))"))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64("band", *minima).alias("bucket"))
+    )
+    shared = materialize(signatures.groupBy("bucket").agg(F.count("*").alias("owners")).where("owners > 1"))
+    members = materialize(join_counted(signatures, shared, ["bucket"], "owners"))
+    salts = f"ceil(owners / {bucket_size})"
+    smaller = members.selectExpr("bucket", f"pmod(xxhash64(owner), {salts}) AS salt", "owner AS a", "size AS size_a")
+    larger = members.selectExpr("bucket", f"explode(sequence(0, {salts} - 1)) AS salt", "owner AS b", "size AS size_b")
+    return (
+        join_buckets(larger, smaller, ["bucket", "salt"])
+        .where(_may_match(threshold))
+        .selectExpr("a", "b", "size_a + size_b AS sizes")
+        .distinct()
+    )
+
+
+def _may_match(threshold: Fraction) -> str:
+    """SQL that keeps each pair once, the smaller set as `a`, if their sizes allow them to be similar."""
+    return f"(size_a < size_b OR size_a = size_b AND a < b) AND size_a >= {_at_least(threshold, 'size_b')}"
+
+
 def _at_least(share: Fraction, whole: str) -> str:
     """SQL for ceil(share * whole), in whole numbers."""
     return f"(({whole}) * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
@@ -73,7 +133,7 @@ def _candidates(ranked: DataFrame, threshold: Fraction, bucket_size: int) -> Dat
     larger = prefixes("b", threshold, f"explode(sequence(0, {buckets} - 1))")
     return (
         join_buckets(larger, smaller, ["item", "salt"])
-        .where(f"(size_a < size_b OR size_a = size_b AND a < b) AND size_a >= {_at_least(threshold, 'size_b')}")
+        .where(_may_match(threshold))
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.expr("count(*) AS met"), F.expr("max(place_a) AS place_a"), F.expr("max(place_b) AS place_b"))
         .withColumn("sizes", F.expr("size_a + size_b"))

@@ -15,7 +15,7 @@ from tillstar.functions.measures import MONEY, age_band, money_sum, ratio, row_c
 from tillstar.operators.joins import join_dimension, join_summary, sum_through
 from tillstar.operators.ranking import percentiles, value_counts
 from tillstar.operators.rollups import baskets, buyers, latest_day
-from tillstar.operators.similarity import similar_sets
+from tillstar.operators.similarity import probably_similar_sets, similar_sets
 from tillstar.schema import VISIT
 from tillstar.sources.audit import CSV_OPTIONS
 from tillstar.sources.files import Location
@@ -130,10 +130,17 @@ def basket_value_percentiles(sales: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
-def lookalikes(sales: DataFrame, min_products: int = 20, min_jaccard: Fraction = Fraction(1, 2)) -> DataFrame:
-    """Every pair of established customers who bought largely the same range of products."""
+def lookalikes(
+    sales: DataFrame, min_products: int = 20, min_jaccard: Fraction = Fraction(1, 2), exact: bool = False
+) -> DataFrame:
+    """Pairs of established customers who bought largely the same range of products.
+
+    Up to one pair in a hundred may be missed. `exact` finds them all, but its work grows with the
+    square of a product's buyers.
+    """
     ranges = sales.select("client_id", "produit_id").distinct()
-    return similar_sets(ranges, "client_id", "produit_id", min_jaccard, min_products).selectExpr(
+    join = similar_sets if exact else probably_similar_sets
+    return join(ranges, "client_id", "produit_id", min_jaccard, min_products).selectExpr(
         "a AS client_a", "b AS client_b", "shared AS shared_products", "shared / either AS jaccard"
     )
 

@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.analysis import baskets, customers, demand, estimates, pricing, products, stores
-from tillstar.sources.dataset import open_star
+from tillstar.plans.analysis import (
+    baskets,
+    customers,
+    demand,
+    estimates,
+    experiments,
+    inventory,
+    pricing,
+    products,
+    stores,
+)
+from tillstar.sources.dataset import Dataset, open_star
 from tillstar.sources.scratch import scratch_location
 
 
@@ -192,3 +202,27 @@ def sample_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = open_star(spark, data_dir).sales
     sample = estimates.write_visit_sample(sales, scratch_location(spark, "sample"))
     return estimates.revenue_from_sample(sales, sample.read())
+
+
+def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's stock per category: its value, days of cover, dead stock and products out of stock."""
+    data = Dataset(spark, data_dir)
+    return inventory.stock_cover(data.stock, data.sales, data.products)
+
+
+def plan_stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surplus stock to move to stores of the same region that are short of it."""
+    data = Dataset(spark, data_dir)
+    return inventory.plan_transfers(data.stock, data.sales, data.stores)
+
+
+def store_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores ranked by yearly gross margin."""
+    data = Dataset(spark, data_dir)
+    return inventory.store_profitability(data.sales, data.stock, data.stores)
+
+
+def campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each offer of each past campaign earned over its control group, and what it cost."""
+    data = Dataset(spark, data_dir)
+    return experiments.campaign_results(data.mailings, data.offers)

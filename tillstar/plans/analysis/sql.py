@@ -316,3 +316,52 @@ ASSORTMENT_GAPS = f"""
                / nullif(sum(turnover) FILTER (revenue IS NOT NULL) OVER peers, 0) AS missed_revenue
     FROM grid WINDOW peers AS (PARTITION BY region, produit_id)
     QUALIFY revenue IS NULL AND 2 * selling_stores > region_stores"""
+
+_STOCK_ITEMS = """(
+    SELECT produit_id, magasin_id, greatest(stock, 0) AS stock, greatest(cout_unitaire, 0) AS unit_cost,
+           coalesce(sum(quantite) FILTER (date_stock - date_id BETWEEN 0 AND 91), 0) AS demand,
+           count(*) FILTER (date_stock - date_id BETWEEN 0 AND 364) = 0 AS dead
+    FROM stock_magasins s LEFT JOIN fact_ventes USING (produit_id, magasin_id) WHERE s.stock IS NOT NULL GROUP BY ALL)"""
+
+STOCK_COVER = f"""
+    SELECT magasin_id, categorie, count(*) AS items, sum(stock)::BIGINT AS stock_units,
+           sum(stock * unit_cost::DECIMAL(38,4)) AS stock_value, sum(demand)::BIGINT AS demand_units,
+           sum(dead::INT * stock * unit_cost::DECIMAL(38,4)) AS dead_value,
+           count(*) FILTER (demand > 0 AND stock = 0) AS out_of_stock,
+           92 * stock_units / nullif(demand_units, 0) AS cover_days
+    FROM {_STOCK_ITEMS} LEFT JOIN dim_produits USING (produit_id) GROUP BY 1, 2"""
+
+PLAN_STOCK_TRANSFERS = f"""
+    WITH units AS (
+        SELECT region, produit_id, magasin_id, spare,
+               row_number() OVER (PARTITION BY region, produit_id, spare > 0 ORDER BY -abs(spare), magasin_id) AS nth
+        FROM (SELECT *, unnest(range(abs(spare)))
+              FROM (SELECT *, (stock - greatest(demand, 0))::BIGINT AS spare FROM {_STOCK_ITEMS})
+              JOIN dim_magasins USING (magasin_id)))
+    SELECT region, produit_id, giver.magasin_id AS from_store, taker.magasin_id AS to_store, count(*) AS units
+    FROM units giver JOIN units taker USING (region, produit_id, nth)
+    WHERE giver.spare > 0 AND taker.spare < 0 GROUP BY ALL"""
+
+STORE_PROFITABILITY = f"""
+    SELECT *, margin::DOUBLE / nullif(costed_revenue, 0) AS margin_rate,
+           (rank() OVER (PARTITION BY annee ORDER BY margin DESC))::INT AS margin_rank
+    FROM (SELECT magasin_id, year(date_id)::INT AS annee, {REVENUE} AS revenue,
+                 coalesce(sum(montant) FILTER (cost IS NOT NULL), 0)::DECIMAL(22,2) AS costed_revenue,
+                 coalesce(sum(cost), 0) AS cost_of_goods, costed_revenue - cost_of_goods AS margin,
+                 count(*) FILTER (montant < cost) AS loss_rows
+          FROM (SELECT *, CASE WHEN montant IS NOT NULL AND cout_unitaire > 0
+                               THEN quantite * cout_unitaire::DECIMAL(38,4) END AS cost
+                FROM fact_ventes LEFT JOIN stock_magasins USING (produit_id, magasin_id)
+                SEMI JOIN dim_magasins USING (magasin_id))
+          GROUP BY 1, 2)"""
+
+CAMPAIGN_RESULTS = """
+    WITH arms AS (
+        SELECT campagne_id, offre_id, count(*) AS n, avg(depense) AS mean, var_samp(depense) AS variance
+        FROM envois WHERE depense IS NOT NULL GROUP BY ALL)
+    SELECT sent.campagne_id, sent.offre_id, sent.n AS recipients, coalesce(control.n, 0) AS controls,
+           sent.mean - control.mean AS lift, sqrt(sent.variance / sent.n + control.variance / control.n) AS std_error,
+           lift * sent.n AS extra_revenue, (sent.n * cout)::DECIMAL(22,2) AS cost
+    FROM arms sent LEFT JOIN offres USING (offre_id)
+    LEFT JOIN arms control ON control.campagne_id = sent.campagne_id AND control.offre_id IS NULL
+    WHERE sent.offre_id IS NOT NULL"""

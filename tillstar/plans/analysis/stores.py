@@ -13,7 +13,7 @@ from tillstar.functions.dates import each_day, month_start
 from tillstar.functions.measures import LIST_VALUE, MONEY, money_sum, ratio, row_count
 from tillstar.operators.cooccurrence import count_together, with_item_counts
 from tillstar.operators.joins import join_dimension
-from tillstar.operators.rollups import latest_day, store_days, store_months
+from tillstar.operators.rollups import store_days, store_months
 from tillstar.sources.scratch import materialize
 
 
@@ -154,7 +154,8 @@ def assortment_gaps(sales: DataFrame, stores: DataFrame, days: int = 365) -> Dat
     `missed_revenue` gives the product the same share of that store's revenue as it has in the
     stores that sell it. Most stores sell it, so the gaps are fewer than the products sold.
     """
-    recent = sales.where(F.datediff(latest_day(sales), "date_id") < days)
+    cutoff = sales.agg(F.date_sub(F.max("date_id"), days)).first()[0]
+    recent = sales.where(F.col("date_id") > F.lit(cutoff))
     regions = stores.where("region IS NOT NULL").select("magasin_id", "region")
     cells = materialize(recent.groupBy("magasin_id", "produit_id").agg(money_sum()))
     trading = materialize(cells.groupBy("magasin_id").agg(money_sum("revenue", "turnover")).join(regions, "magasin_id"))
