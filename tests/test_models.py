@@ -147,19 +147,36 @@ def test_dearer_holding_never_raises_an_order(odd):
     assert (cheap[["order_units", "expected_lost_units", "expected_leftover_units"]] >= -1e-9).all().all()
 
 
-def test_a_campaign_uses_its_budget_and_stays_within_it(data, sales):
-    plan = campaigns.plan_campaign(data.sales, data.customers, data.products, campaigns.Campaign(budget=500)).toPandas()
-    offers = plan[plan.discount_pct > 0]
-    assert plan.client_id.is_unique and set(plan.client_id) == set(sales.client_id)
-    assert 450 <= plan.expected_cost.sum() <= 500 and (offers.expected_extra_spend > 0).all()
-    assert {(day - sales.date_id.max()).days for day in offers.send_on} <= set(range(1, 29))
+def test_every_store_and_product_that_ever_sold_together_gets_an_order_or_a_reason(odd):
+    plan = stock.plan_orders(odd.sales, odd.products, odd.stores, seasons=1).toPandas()
+    pairs = odd.sales.select("magasin_id", "produit_id").distinct().collect()
+    assert sorted(zip(plan.magasin_id, plan.produit_id)) == sorted(map(tuple, pairs))
+    assert list(plan.reason.isna()) == list(plan.order_units > 0)
+    assert set(plan.reason) == {None, "idle store", "too little demand", "unlisted product", "unlisted store"}
+
+
+def test_a_campaign_stays_within_its_budget_and_beats_any_uniform_offer_on_held_out_campaigns(spark, samples):
+    data = Dataset(spark, samples / "sf0.1")
+    earlier, later = (data.mailings.where(f"campagne_id {side} 13") for side in ("<=", ">"))
+    plan = campaigns.plan_campaign(data.sales, data.customers, earlier, data.offers, budget=8000).toPandas()
+    assert plan.client_id.is_unique and len(plan) == data.customers.count()
+    assert 7990 <= plan.expected_cost.sum() <= 8000 and plan.offre.nunique() > 2 and plan.moment.nunique() == 2
+
+    trials = later.toPandas().merge(plan, on="client_id", suffixes=("", "_planned")).astype({"depense": float})
+
+    def lift(rows: pd.DataFrame, offer: int) -> float:
+        return rows.depense[rows.offre_id == offer].mean() - rows.depense[rows.offre_id.isna()].mean()
+
+    gained = sum(lift(trials[trials.offre_id_planned == offer], offer) * n for offer, n in plan.offre_id.value_counts().items())
+    uniform = max(lift(trials, offer.offre_id) * 8000 / float(offer.cout) for offer in data.offers.collect())
+    assert gained > 1.5 * uniform and float(plan.expected_extra_spend.sum()) == pytest.approx(gained, rel=0.25)
 
 
 def test_offers_are_chosen_as_well_as_by_trying_every_combination(spark):
     rng = np.random.default_rng(6)
     menus = [[tuple(map(int, rng.integers(1, 12, size=2))) for _ in range(4)] for _ in range(6)]
-    rows = [(n, "Cave", i, *map(Decimal, offer)) for n, menu in enumerate(menus) for i, offer in enumerate(menu)]
-    offers = odd_tables.frame(spark, rows, "client_id int, categorie string, discount int, cost decimal, gain decimal")
+    rows = [(n, i, *map(Decimal, offer)) for n, menu in enumerate(menus) for i, offer in enumerate(menu)]
+    offers = odd_tables.frame(spark, rows, "client_id int, offre_id int, cost decimal, gain decimal")
     chosen = campaigns._within_budget(offers, 20).collect()
     spent, gained = sum(row.cost for row in chosen), sum(row.gain for row in chosen)
     totals = [np.sum(choice, axis=0).tolist() for choice in product(*[[(0, 0), *menu] for menu in menus])]
@@ -168,7 +185,7 @@ def test_offers_are_chosen_as_well_as_by_trying_every_combination(spark):
 
 @pytest.mark.parametrize("name", MODELS)
 def test_odd_rows_give_finite_answers(spark, odd_dir, name):
-    rows = MODELS[name](spark, odd_dir).toPandas().drop(columns="expected_cost", errors="ignore")
+    rows = MODELS[name](spark, odd_dir).toPandas().drop(columns=["expected_cost", "offre_id"], errors="ignore")
     assert len(rows) and np.isfinite(rows.select_dtypes("number")).all().all()
 
 

@@ -1,135 +1,135 @@
-"""Who gets which discount, and when, so that a fixed budget buys the most extra spend.
+"""Who gets which offer, and on which weekday, so that a fixed budget buys the most extra spend.
 
-An offer is a discount on one category. Its effect is read from past markdowns: with price
-elasticity e, a discount d multiplies units by (1 - d)^e, which raises spend only where e < -1.
+Past campaigns dealt their offers at random and kept a control group, so what an offer adds can be
+learnt from them: a ridge regression of spend on the customer's traits, alone and crossed with the
+offer, its kind and its weekday. Thinly seen combinations are thereby shrunk toward the common effect.
 Choosing one offer per customer under a budget is a multiple-choice knapsack. It is solved greedily
 along each customer's efficient frontier, which is optimal up to one customer's offer.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import MONEY, ratio
-from tillstar.operators.joins import join_dimension, sum_through
+from tillstar.functions.measures import MONEY, row_count
+from tillstar.operators.joins import join_dimension
 from tillstar.operators.ranking import running_totals
-from tillstar.plans.analysis.products import price_elasticity
+from tillstar.operators.rollups import latest_day
+from tillstar.schema import CUSTOMER_CATEGORIES
 from tillstar.sources.scratch import materialize
 
-# Spend this many days ago counts 1/e as much as today's toward a customer's usual rate.
-_MEMORY_DAYS = 120
-
-# An elasticity is trusted from this many sales on, and no further than this value.
-_MIN_SALES = 100
-_STRONGEST_ELASTICITY = -3.0
-
-
-@dataclass(frozen=True)
-class Campaign:
-    """A campaign that starts on the day after the last sale.
-
-    Attributes:
-        days: its length, at least a week.
-        discounts: the percentages that may be offered.
-        contact_cost: what it costs to send one offer, which rules out those worth only pennies.
-        budget: what the offers may cost in all; if None, `budget_share` of the usual spend.
-    """
+# Mailings' worth of belief that a trait changes nothing, and that a customer spends like the others.
+_EFFECT_PRIOR = 150
+_CUSTOMER_PRIOR = 5
 
-    days: int = 28
-    discounts: tuple[int, ...] = (10, 20, 30)
-    contact_cost: float = 0.10
-    budget: float | None = None
-    budget_share: float = 0.02
+# The traits that are numbers, and the values that part their classes.
+_CLASS_BOUNDS = {"age": [25, 35, 45, 55, 65], "away_days": [30, 90, 180, 365], "visits": [4, 12, 36]}
 
 
 def plan_campaign(
-    sales: DataFrame, customers: DataFrame, products: DataFrame, campaign: Campaign = Campaign()
+    sales: DataFrame,
+    customers: DataFrame,
+    mailings: DataFrame,
+    offers: DataFrame,
+    budget: float | None = None,
+    budget_per_customer: float = 0.75,
 ) -> DataFrame:
-    """One row per listed buyer: their offer, if any, its day, and its expected gain and cost."""
-    today = F.lit(sales.agg(F.max("date_id")).first()[0]).cast("date")
-    fading = F.exp(-F.datediff(today, "date_id") / _MEMORY_DAYS) * campaign.days / _MEMORY_DAYS
-    recent = sales.withColumn("usual", F.expr("double(greatest(montant, 0))") * fading)
-    usual = sum_through(recent, products, "produit_id", ["client_id", "categorie"], ["usual"])
-    usual = materialize(usual.join(customers.select("client_id"), "client_id"))
-    budget = campaign.budget
-    if budget is None:
-        budget = campaign.budget_share * usual.selectExpr("zeroifnull(sum(usual))").first()[0]
+    """One row per listed customer: their offer and its weekday, if any, with its expected gain and its cost.
 
-    offers = _offers(join_dimension(usual, _elastic_categories(sales, products), "categorie"), campaign)
-    timing = _next_visits(sales, today, campaign).join(customers.select("client_id"), "client_id")
-    return timing.join(_within_budget(offers, budget), "client_id", "left").selectExpr(
+    `sales` should be those before the past campaigns, which they describe the customers for. No
+    offer is made that is expected to bring in less than it costs.
+    """
+    if budget is None:
+        budget = budget_per_customer * customers.count()
+    gains = expected_gains(materialize(_traits(sales, customers, mailings)), mailings, offers)
+    options = gains.join(customers, "client_id", "left_semi").selectExpr(
+        "client_id", "offre_id", f"CAST(gain AS {MONEY}) AS gain", f"CAST(greatest(cout, 0) AS {MONEY}) AS cost"
+    )
+    chosen = materialize(_within_budget(options.where("gain > cost"), budget))
+    return customers.select("client_id").join(join_dimension(chosen, offers, "offre_id"), "client_id", "left").selectExpr(
         "client_id",
-        "categorie AS offer_category",
-        "zeroifnull(discount) AS discount_pct",
-        "if(discount IS NULL, NULL, next_visit) AS send_on",
+        "offre_id",
+        "offre",
+        "moment",
         f"CAST(zeroifnull(gain) AS {MONEY}) AS expected_extra_spend",
         f"CAST(zeroifnull(cost) AS {MONEY}) AS expected_cost",
     )
 
 
-def _elastic_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The categories in which a discount raises spend. Amounts that look mistyped are left out."""
-    priced = join_dimension(sales, products.select("produit_id", "prix_ht"), "produit_id")
-    plausible = priced.where(ratio("montant", "quantite * double(prix_ht)").between(0.25, 2))
-    return materialize(
-        price_elasticity(plausible, products)
-        .where(f"categorie IS NOT NULL AND sales_rows >= {_MIN_SALES} AND elasticity < -1")
-        .select("categorie", F.greatest(F.round("elasticity", 6), F.lit(_STRONGEST_ELASTICITY)).alias("elasticity"))
+def expected_gains(traits: DataFrame, mailings: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each customer and offer: the `gain` in spend over getting nothing. Without past mailings it is 0."""
+    menu = offers.select(F.collect_list(F.struct("*"))).scalar()
+    options = traits.withColumn("menu", menu).select("client_id", "traits", F.inline("menu"))
+    examples = materialize(
+        join_dimension(materialize(_unusual_spend(mailings)), offers, "offre_id", "left")
+        .join(traits, "client_id")
+        .select("label", F.concat("traits", _offer_terms()).alias("terms"))
     )
-
-
-def _offers(usual: DataFrame, campaign: Campaign) -> DataFrame:
-    """Every offer that would raise a customer's spend: that `gain`, and its `cost`."""
+    size, deviation = examples.agg(F.count("*"), F.stddev_pop("label")).first()
+    if not deviation:
+        return options.withColumn("gain", F.lit(0.0))
+    terms = CountVectorizer(inputCol="terms", outputCol="features").fit(examples)
+    # Spark divides the penalty by the standard deviation of the label.
+    penalty = _EFFECT_PRIOR / size * deviation
+    ridge = LinearRegression(regParam=penalty, standardization=False, fitIntercept=False, predictionCol="gain")
+    return ridge.fit(terms.transform(examples)).transform(terms.transform(options.withColumn("terms", _offer_terms())))
+
+
+def _traits(sales: DataFrame, customers: DataFrame, mailings: DataFrame) -> DataFrame:
+    """For everyone who is listed or was mailed: `traits` such as 'age:2'. An unknown value is a class of its own."""
+    days = sales.select("client_id", "date_id").distinct()
+    habits = days.groupBy("client_id").agg(row_count("visits"), F.max("date_id").alias("last_visit"))
+    classes = (
+        F.concat_ws(":", F.lit(name), sum((F.col(name) >= bound).cast("int") for bound in bounds))
+        for name, bounds in _CLASS_BOUNDS.items()
+    )
+    category = F.when(F.col("categorie_client").isin(*CUSTOMER_CATEGORIES), F.col("categorie_client")).otherwise("other")
     return (
-        usual.withColumn("discount", F.explode(F.lit(list(campaign.discounts))))
-        .withColumn("at_full_price", F.expr("usual * pow(1 - discount / 100, elasticity)"))
-        .withColumn("cost", (F.expr("at_full_price * discount / 100") + campaign.contact_cost).cast(MONEY))
-        .withColumn("gain", F.expr("at_full_price * (1 - discount / 100) - usual").cast(MONEY))
-        .where((F.col("cost") > 0) & (F.col("gain") > campaign.contact_cost))
+        customers.join(mailings.select("client_id").distinct(), "client_id", "full")
+        .join(habits.withColumn("away_days", F.datediff(latest_day(sales), "last_visit")), "client_id", "left")
+        .select("client_id", F.array(F.lit("anyone"), category, *classes).alias("traits"))
     )
 
 
+def _offer_terms() -> Column:
+    """Each trait crossed with the offer, with its kind and with its weekday; nothing for the control group."""
+    crossed = (f"transform(traits, t -> concat_ws('|', '{name}', {name}, t))" for name in ("offre_id", "offre", "moment"))
+    return F.expr(f"if(offre_id IS NULL, array(), concat({', '.join(crossed)}))")
+
+
+def _unusual_spend(mailings: DataFrame) -> DataFrame:
+    """As `label`, each known spend less the customer's mean in their other campaigns, which removes noise but no effect."""
+    known = mailings.where("depense IS NOT NULL").withColumn("spend", F.col("depense").cast("double"))
+    theirs = Window.partitionBy("client_id")
+    usual = (F.sum("spend").over(theirs) - F.col("spend")) / (F.count("*").over(theirs) - 1 + _CUSTOMER_PRIOR)
+    return known.select("client_id", "offre_id", (F.col("spend") - usual).alias("label"))
+
+
 def _within_budget(offers: DataFrame, budget: float) -> DataFrame:
-    """At most one offer per customer. A customer's offers are bounded by categories times discounts."""
+    """At most one offer per customer. The list of offers bounds what is gathered for each."""
 
     def slopes_to(others: str) -> Column:
         return F.expr(f"transform(filter(offers, o -> {others}), o -> double(gain - o.gain) / double(cost - o.cost))")
 
     frontier = materialize(
         offers.groupBy("client_id")
-        .agg(F.expr("collect_list(struct(cost, gain, categorie, discount)) AS offers"))
+        .agg(F.expr("collect_list(struct(cost, gain, offre_id)) AS offers"))
         .selectExpr("client_id", "offers", "inline(offers)")
-        .where("NOT exists(offers, other -> other.cost = cost AND other > struct(cost, gain, categorie, discount))")
+        .where("NOT exists(offers, other -> other.cost = cost AND other > struct(cost, gain, offre_id))")
         .withColumn("from_cheaper", F.array_min(slopes_to("o.cost < cost")))
         .withColumn("to_dearer", F.array_max(slopes_to("o.cost > cost")))
-        .withColumn("payoff", F.expr("least(from_cheaper, double(gain) / double(cost))"))
+        .withColumn("payoff", F.expr("least(from_cheaper, double(gain) / greatest(double(cost), 1e-9))"))
         .where("payoff > greatest(to_dearer, 0)")
-        .select("client_id", "categorie", "discount", "gain", "cost", "payoff")
+        .select("client_id", "offre_id", "gain", "cost", "payoff")
     )
     upgrade = F.col("cost") - F.lag("cost", default=0).over(Window.partitionBy("client_id").orderBy("cost"))
     steps = running_totals(frontier.withColumn("upgrade", upgrade), [F.desc("payoff"), "client_id"], ["upgrade"])
     return (
         steps.where(F.expr("upgrade_before + upgrade") <= budget)
         .groupBy("client_id")
-        .agg(F.expr("max(struct(cost, gain, categorie, discount)) AS offer"))
+        .agg(F.expr("max(struct(cost, gain, offre_id)) AS offer"))
         .select("client_id", "offer.*")
     )
-
-
-def _next_visits(sales: DataFrame, today: Column, campaign: Campaign) -> DataFrame:
-    """The campaign day, on each customer's favourite weekday, when their next visit falls due."""
-    habits = (
-        sales.select("client_id", "date_id")
-        .distinct()
-        .groupBy("client_id")
-        .agg(
-            F.expr("date_add(max(date_id), int(datediff(max(date_id), min(date_id)) DIV count(*))) AS due"),
-            F.mode(F.weekday("date_id"), deterministic=True).alias("weekday"),
-        )
-    )
-    week = F.least(F.greatest("due", F.date_add(today, 1)), F.date_add(today, campaign.days - 6))
-    day = F.date_add(week, F.pmod(F.col("weekday") - F.weekday(week), 7))
-    return habits.select("client_id", day.alias("next_visit"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import months_apart
-from tillstar.functions.measures import row_count
 from tillstar.operators.joins import join_dimension
 from tillstar.plans.models.forecast import expected_demand, last_month, product_months
 from tillstar.sources.scratch import materialize
@@ -24,6 +23,9 @@ SEASON_MONTHS = 3
 # Purchases' worth of belief that a store's share of a product is its share of all sales.
 _SHARE_PRIOR = 30
 
+# Toward a store's share, a month weighs this much beside the month after it.
+_SHARE_DECAY = 0.92
+
 
 @dataclass(frozen=True)
 class StockCosts:
@@ -46,9 +48,9 @@ def plan_orders(
 ) -> DataFrame:
     """The units to order for each of the next three-month `seasons`, with demand and expected cost.
 
-    Covers the listed stores that sold in the last season, and the listed products that each of them
-    sold in the last year. Lost units, leftovers and cost are expectations in the worst case. The
-    cost is null for a product without a positive price.
+    Covers every store and product that ever sold together. Where nothing is to be ordered, `reason`
+    says why. Lost units, leftovers and cost are expectations in the worst case. The cost is null for
+    a product without a positive price.
     """
     months = product_months(sales, products)
     start = F.add_months(last_month(months), 1)
@@ -60,14 +62,19 @@ def plan_orders(
         .agg(F.sum("purchases").alias("chain_purchases"), F.max("units_per_purchase").alias("quantity"))
     )
     room = f"sqrt({costs.shelf_area_m2} / if(surface_m2 > 0, surface_m2, {costs.shelf_area_m2}))"
-    holding = stores.selectExpr("magasin_id", f"{costs.holding}D + {costs.shelf}D * {room} AS over")
-    prices = products.selectExpr("produit_id", "CASE WHEN prix_ht > 0 THEN double(prix_ht) END AS price")
-    ranges = _store_ranges(sales, start).join(holding, "magasin_id").join(prices, "produit_id")
+    prices = products.selectExpr("produit_id", "CASE WHEN prix_ht > 0 THEN double(prix_ht) END AS price", "1 AS offered")
+    ruled_out = """
+        CASE WHEN trading IS NULL THEN 'unlisted store' WHEN offered IS NULL THEN 'unlisted product'
+             WHEN idle THEN 'idle store' END"""
+    sites = stores.selectExpr("magasin_id", "surface_m2", "1 AS trading")
     demand = (
-        ranges.join(chain, "produit_id")
-        .withColumn("mean", F.expr("chain_purchases * share * quantity"))
+        join_dimension(materialize(_store_ranges(sales, start)), sites, "magasin_id", "left")
+        .join(prices, "produit_id", "left")
+        .join(chain, "produit_id")
+        .withColumns({"ruled_out": F.expr(ruled_out), "over": F.expr(f"{costs.holding}D + {costs.shelf}D * {room}")})
+        .withColumn("mean", F.expr("if(ruled_out IS NULL, chain_purchases * share * quantity, 0)"))
         # Poisson purchases of varying size, plus the doubt about the store's share itself.
-        .withColumn("variance", F.expr("mean * lumpiness + mean * mean / evidence"))
+        .withColumn("variance", F.expr("mean * lumpiness + zeroifnull(try_divide(mean * mean, evidence))"))
         .withColumn("under", F.lit(costs.lost_sale))
     )
     return _scarf_orders(demand).selectExpr(
@@ -80,37 +87,38 @@ def plan_orders(
         "lost AS expected_lost_units",
         "order_units - mean + lost AS expected_leftover_units",
         "price * (under * lost + over * (order_units - mean + lost)) AS expected_cost",
+        "coalesce(ruled_out, if(order_units = 0, 'too little demand', NULL)) AS reason",
     )
 
 
 def _store_ranges(sales: DataFrame, start: Column) -> DataFrame:
-    """Per open store and product of the last year: the store's `share` of the product's purchases."""
+    """Per store and product: the store's `share` of the product's purchases, recent ones weighing most.
+
+    A store is `idle` if it sold nothing at all in the last season.
+    """
     cells = materialize(
-        sales.where(F.col("date_id") >= F.add_months(start, -12))
-        .withColumn("quantity", F.expr("double(greatest(quantite, 1))"))
+        sales.withColumns({"quantity": F.expr("double(greatest(quantite, 1))"), "start": start})
         .groupBy("magasin_id", "produit_id")
         .agg(
-            row_count("purchases"),
+            F.sum(F.pow(F.lit(_SHARE_DECAY), months_apart("start", "date_id") - 1)).alias("purchases"),
             F.max("date_id").alias("last_sale"),
             F.expr("sum(quantity) AS units"),
             F.expr("sum(quantity * quantity) AS squares"),
         )
     )
-    open_stores = (
-        cells.groupBy("magasin_id")
-        .agg(F.sum("purchases").alias("store_purchases"), F.max("last_sale").alias("last_sale"))
-        .where(F.col("last_sale") >= F.add_months(start, -SEASON_MONTHS))
-        .select("magasin_id", (F.col("store_purchases") / cells.select(F.sum("purchases")).scalar()).alias("weight"))
+    activity = cells.groupBy("magasin_id").agg(
+        F.sum("purchases").alias("weight"), (F.max("last_sale") < F.add_months(start, -SEASON_MONTHS)).alias("idle")
     )
+    activity = activity.withColumn("weight", F.col("weight") / cells.select(F.sum("purchases")).scalar())
     ranged = cells.groupBy("produit_id").agg(
         F.sum("purchases").alias("product_purchases"), F.expr("sum(squares) / sum(units) AS lumpiness")
     )
     return (
-        join_dimension(cells, materialize(open_stores), "magasin_id")
+        join_dimension(cells, materialize(activity), "magasin_id")
         .join(ranged, "produit_id")
         .withColumn("evidence", F.expr(f"purchases + {_SHARE_PRIOR} * weight"))
         .withColumn("share", F.expr(f"evidence / (product_purchases + {_SHARE_PRIOR})"))
-        .select("magasin_id", "produit_id", "share", "evidence", "lumpiness")
+        .select("magasin_id", "produit_id", "share", "evidence", "lumpiness", "idle")
     )
 
 
