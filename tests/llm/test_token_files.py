@@ -14,7 +14,8 @@ from tests.llm.corpus import DOCUMENTS, awkward_rows, prose, with_clashing_colum
 from tillstar.llm.token_files import ShardWriter, open_shard, read_tokens, write_tokens
 from tillstar.llm.tokenizing import ByteLevelEncoder
 
-FRAGMENTS = [" ", "\n", "\t", "\x1f", " ", "\u0085", " ", "　", "'s", "a", "7", "é", "!", "<|endoftext|>"]
+FRAGMENTS = [" ", "\n", "\t", "\x1f", " ", "\u0085", " ", "　", "'s", "a", "7", "é", "<|endoftext|>"]
+FRAGMENTS += ["!", ",", ".", "×", "É", "@", "["]
 
 
 @pytest.fixture(scope="module")

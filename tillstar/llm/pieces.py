@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from collections.abc import Iterable
 from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from tillstar.llm.batches import map_texts, ship_library, to_struct
 from tillstar.llm.tokenizing import WordwiseEncoder
 
 SPACE_MARK = "\u2581"
-_CACHED_PAIRS = 2**18
+_CACHED_PAIRS = 2**17
 
 
 def encode(text: Column | str, model: str | os.PathLike) -> Column:
@@ -78,6 +78,10 @@ class PieceCodec(WordwiseEncoder):
     def encode_words(self, words: list[str]) -> Iterable[list[int]]:
         return map(self._table.encode, words)
 
+    def cuts(self, content: np.ndarray) -> np.ndarray:
+        """Between two characters whose adjoining bytes are neighbours in no piece."""
+        return np.flatnonzero(self._table.separable.take(content[:-1].astype(np.uint16) << 8 | content[1:])) + 1
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         values = ids.values.to_numpy()
         rows = (values[start:end].tolist() for start, end in pairwise(ids.offsets.to_pylist()))
@@ -97,6 +101,9 @@ class PrefixTable:
         self.ids = {processor.id_to_piece(number).replace(SPACE_MARK, " "): number for number in ordinary}
         self._scores = {piece: processor.get_score(number) for piece, number in self.ids.items()}
         self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self.separable = np.ones((256, 256), bool)
+        self.separable[:, 0x80:0xC0] = False
+        self.separable[tuple(zip(*{pair for piece in self.ids for pair in pairwise(piece.encode())}))] = False
         self._automaton = ahocorasick.Automaton()
         for piece in self.ids:
             self._automaton.add_word(piece, piece)
@@ -158,10 +165,9 @@ class PrefixTable:
 
 
 def _require_supported(processor: SentencePieceProcessor, path: str | os.PathLike) -> None:
-    """Refuse a model whose pieces span words, or that encodes a sample of them otherwise than by merging."""
+    """Refuse a model that encodes a sample of its pieces otherwise than by merging."""
     table = PrefixTable(processor)
     sample = "".join(list(table.ids)[::50]) + "\U0010fffd"
     normalised = processor.normalize(sample).replace(SPACE_MARK, " ")
-    spans_words = any(re.search(r"[^ \n][ \n]", piece) for piece in table.ids)
-    if spans_words or table.encode(normalised) != processor.encode(sample):
-        raise ValueError(f"{path} is not a BPE model with byte fallback whose pieces stay within words")
+    if table.encode(normalised) != processor.encode(sample):
+        raise ValueError(f"{path} is not a BPE model with byte fallback")

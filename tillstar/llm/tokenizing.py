@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Iterable, Sequence
@@ -15,10 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 _LONGEST_CACHED_WORD = 48
 # The last byte but one of each white space character that UTF-8 writes in several bytes.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# The first byte of the accented letters of Latin-1, and the second bytes of the two signs among them.
+_ACCENTED, _SIGNS_AMONG_ACCENTED = 0xC3, (0x97, 0xB7)
 
 
 def tokenizer_file(name: str) -> Path:
@@ -27,7 +30,7 @@ def tokenizer_file(name: str) -> Path:
 
 
 class WordwiseEncoder(ABC):
-    """For tokenizers in which no token runs from a visible character on into a space or line feed."""
+    """A tokenizer that knows places at which a text can be cut into words without changing its ids."""
 
     def __init__(self) -> None:
         self._known: dict[str, bytes] = {}
@@ -39,16 +42,29 @@ class WordwiseEncoder(ABC):
 
     @abstractmethod
     def encode_words(self, words: list[str]) -> Iterable[Sequence[int]]:
-        """The ids of each word, which comes with the white space before it."""
+        """The ids of each word."""
+
+    @abstractmethod
+    def cuts(self, content: np.ndarray) -> np.ndarray:
+        """Positions in UTF-8 bytes at which a word may safely begin."""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words, first_words = _cut_into_words(texts)
+        words, first_words = self._cut_into_words(texts)
         encoded = pc.dictionary_encode(words)
         packed = self._look_up(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
         offsets, content = _buffers(pa.array(packed, pa.large_binary()).take(encoded.indices))
         return pa.ListArray.from_arrays((offsets[first_words] // 4).astype(np.int32), content.view(np.int32))
 
+    def _cut_into_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and the offsets of each text's words among them."""
+        offsets, content = _buffers(texts.cast(pa.large_binary()))
+        is_bound = np.zeros(len(content) + 1, bool)
+        is_bound[offsets] = is_bound[self.cuts(content)] = True
+        bounds = np.flatnonzero(is_bound)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
+        return words, np.searchsorted(bounds, offsets)
+
     def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self._known) > CACHED_WORDS:
             # Frequent words tend to have come first.
@@ -72,7 +88,7 @@ class ByteLevelEncoder(WordwiseEncoder):
         splitter = tokenizer.pre_tokenizer
         plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         added = tokenizer.get_added_tokens_decoder().values()
-        spanning = any(token.rstrip or token.content.split() != [token.content] for token in added)
+        spanning = any(token.rstrip or re.search(r"[\s,.]", token.content) for token in added)
         if not plain or spanning or tokenizer.normalizer or tokenizer.truncation or tokenizer.padding:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
 
@@ -87,21 +103,31 @@ class ByteLevelEncoder(WordwiseEncoder):
             encoded = self._tokenizer.encode_batch_fast(words[start : start + 4096], add_special_tokens=False)
             yield from (word.ids for word in encoded)
 
+    def cuts(self, content: np.ndarray) -> np.ndarray:
+        """Where the tokenizer's own pattern always cuts, and neither side's matches depend on the other.
+
+        That is from a visible character to a space or line feed, from a single line feed to a letter,
+        and from a letter to a comma or full stop.
+        """
+
+        def places_of(*wanted: bytes) -> np.ndarray:
+            return np.flatnonzero(np.logical_or.reduce([content[2:-1] == ord(byte) for byte in wanted])) + 2
+
+        def is_ascii_letter(places: np.ndarray) -> np.ndarray:
+            return (content[places] | 0x20) - ord("a") < 26
+
+        gaps = places_of(b" ", b"\n")
+        maybe_wide = (content[gaps - 1] >= 0x80) & np.isin(content[gaps - 2], _WIDE_SPACE_BYTES)
+        gaps = gaps[(content[gaps - 1] > 0x20) & ~maybe_wide]
+        lines = gaps[content[gaps] == ord("\n")] + 1
+        lines = lines[is_ascii_letter(lines) | (content[lines] == _ACCENTED)]
+        stops = places_of(b",", b".")
+        accented = (content[stops - 2] == _ACCENTED) & ~np.isin(content[stops - 1], _SIGNS_AMONG_ACCENTED)
+        return np.concatenate([gaps, lines, stops[is_ascii_letter(stops - 1) | accented]])
+
 
 def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values, and the offsets at which they start and end."""
     _, offsets, content = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return offsets - offsets[0], np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
-
-
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that surely follows a visible character. Also says where each text starts."""
-    offsets, content = _buffers(texts.cast(pa.large_binary()))
-    gaps = np.flatnonzero(((content[2:] == 0x20) | (content[2:] == 0x0A)) & (content[1:-1] > 0x20)) + 2
-    cut = np.zeros(len(content) + 1, bool)
-    cut[gaps] = (content[gaps - 1] < 0x80) | ~np.isin(content[gaps - 2], _WIDE_SPACE_BYTES)
-    cut[offsets] = True
-    bounds = np.flatnonzero(cut)
-    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
-    return words, np.searchsorted(bounds, offsets)
