@@ -63,12 +63,13 @@ def drop_near_duplicates(
 
     It is the one with the lowest `doc_id`, null last. Rows that share an id are told apart by a hash of their text.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
-    prints = docs.select(identity.alias("identity"), fingerprint("text", shingle_words).alias("fingerprint"))
-    groups = _least_in_group(prints, F.col("identity"), max_distance, block_size)
-    keepers = groups.where("own = least").selectExpr("own AS identity")
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    single = top_per_group(rows, ["identity"], [F.isnull("row.text")], 1, "copy")
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("identity")
+    standing = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", identity)
+    prints = docs.select(standing.alias("standing"), fingerprint("text", shingle_words).alias("fingerprint"))
+    groups = _least_in_group(prints, F.col("standing"), max_distance, block_size)
+    keepers = groups.where("own = least").select("own.identity")
+    # Both steps go by the same key, so the texts are shuffled only once.
+    single = top_per_group(docs.select(identity, F.struct("*").alias("row")), ["identity"], ["identity"], 1, "copy")
     return single.join(keepers, "identity", "left_semi").select("row.*")
 
 
