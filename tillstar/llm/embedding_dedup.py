@@ -103,7 +103,9 @@ class _Search:
     def _tiles(self, coded: DataFrame) -> DataFrame:
         """Each code in each of its buckets. A crowded bucket has several `part`s, and a tile for every two."""
         dealt = map_batches(coded, self._deal, f"{_BUCKET_COLUMNS}, node long, {COLUMNS}")
-        crowded = materialize(dealt.groupBy(*_BUCKET).count().where(F.col("count") > 1.5 * self.bucket_size))
+        subtotals = map_batches(coded, self._count_dealt, f"{_BUCKET_COLUMNS}, count_all long")
+        sizes = subtotals.groupBy(*_BUCKET).agg(F.sum("count_all").alias("count"))
+        crowded = materialize(sizes.where(F.col("count") > 1.5 * self.bucket_size))
         parts = F.ceil(F.coalesce("count", F.lit(1)) / self.bucket_size)
         return (
             join_counted(dealt, crowded, _BUCKET, "count", "left")
@@ -120,6 +122,10 @@ class _Search:
                 banded = rows.append_column("band", np.full(len(rows), band))
                 yield banded.append_column("value", codes.band_values(band, width)).select([*_BUCKET, "node", *_CODE])
 
+    def _count_dealt(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in self._deal(batches):
+            yield from pa.table(batch).group_by(_BUCKET, use_threads=False).aggregate([([], "count_all")]).to_batches()
+
     def _undecided_pairs(self, tile: pa.Table) -> np.ndarray:
         """The positions of the pairs whose upper bound reaches the threshold, and that no earlier band has met."""
         width, band, low, high = (tile[name][0].as_py() for name in ("width", "band", "low", "high"))
