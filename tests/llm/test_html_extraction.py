@@ -21,11 +21,16 @@ UNSEEN_LAYOUTS = {
         <section id="comments"><h3>{short}</h3><article><p>{long}</p></article></section></article>
         <aside><p>{long}</p></aside></main><form><label>{short}</label><button>Go</button></form></body></html>""",
     "named": """<body class="has-sidebar"><div id="wrap"><div class="topMenu">{links}</div>
-        <div class="cookie-bar"><p>{long}</p></div><div id="content"><div class="post hentry"><h1>{title}</h1>{body}</div>
+        <div class="cookie-bar"><p>{long}</p></div>
+        <div id="content"><div class="post hentry"><h1>{title}</h1>{body}</div>
         <div class="comment-list"><div class="comment"><p>{long}</p><p>{long}</p></div></div></div>
         <div class="sidebar"><h2>{short}</h2><p>{long}</p></div><div id="footer">{short}</div></div>""",
     "nameless": """<body><div class="x1">{links}</div><div class="x2"><h1>{title}</h1>{body}</div>
         <div class="x3">{links}</div><div class="x4">{short}</div></body>""",
+    "nameless with comments": """<body><div><p>{long}</p></div>{links}<div><div><h1>{title}</h1>{body}</div>
+        <div><h3>{short}</h3><div><b>Eve</b><p>{long}</p></div><div><b>Max</b><p>{long}</p></div></div></div>""",
+    "misleading wrappers": """<form><div class="content-sidebar-wrap"><nav>{links}</nav>
+        <article class="comments-open"><h1>{title}</h1>{body}</article><div class="sidebar">{long}</div></div>""",
     "table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<tr><td>{links}</table><center>{short}</center>",
 }
 

@@ -30,7 +30,7 @@ CLUTTER = {
 ARTICLE_NAMES = "article content main post entry story text body".split()
 LAYOUT_NAMES = "page site wrapper container row column inner box layout content main".split()
 
-_CLUTTER_MARKS = {tag for tag, _ in CLUTTER.values()} | {
+CLUTTER_MARKS = {tag for tag, _ in CLUTTER.values()} | {
     f".{name}" for _, names in CLUTTER.values() for name in names.split()
 }
 _HEADER_MARKS = {"header", ".header"}
@@ -40,7 +40,7 @@ def self_labelled(page: Page) -> Example | None:
     """The page with the labels that its markup implies, if it has exactly one article outside its clutter."""
     around: list[frozenset[str]] = [frozenset()]
     for parent, marks in zip(page.parents[1:], page.marks[1:]):
-        around.append(around[parent].union(mark for mark in marks if mark == "article" or mark in _CLUTTER_MARKS))
+        around.append(around[parent].union(mark for mark in marks if mark == "article" or mark in CLUTTER_MARKS))
     articles = [number for number, marks in enumerate(page.marks) if marks[0] == "article"]
     if sum(around[number] == {"article"} for number in articles) != 1:
         return None
@@ -63,10 +63,10 @@ class Typesetter:
     def example(self) -> Example:
         rng, self._labels = self._rng, []
         # The chance that a part of this page says what it is.
-        candour = rng.choice([0.3, 1.0, 1.0])
+        candour = rng.choice([0.0, 0.5, 1.0, 1.0])
         above = self._clutter(["header", "menu", "notice", "advert", "form", "sidebar"], 3, candour)
         core = self._clutter(["menu", "advert", "notice"], 1, 1.0) + self._article(candour)
-        core += self._clutter(["sharing", "comments", "advert", "sidebar", "form"], 2, 1.0)
+        core += self._clutter(["sharing", "comments", "advert", "sidebar", "form"], 2, candour)
         if rng.random() < 0.5:
             core = self._element(rng.choice(["main", "div"]), rng.choice(["", *LAYOUT_NAMES]), core)
         parts = [above, core, self._clutter(["comments", "sidebar", "footer", "footer", "notice", "menu"], 3, candour)]
@@ -89,7 +89,7 @@ class Typesetter:
                 content += self._clutter(["advert", "sidebar", "sharing", "form", "notice", "menu"], 1, 1.0)
         content += self._clutter(["sharing", "footer", "comments"], 1, 1.0)
         if rng.random() > candour:
-            return content if rng.random() < 0.3 else self._element(rng.choice(["div", "section", "td"]), "", content)
+            return content if rng.random() < 0.15 else self._element(rng.choice(["div", "section"]), "", content)
         if rng.random() < 0.5:
             content = self._element(rng.choice(["div", "section"]), "-".join(rng.sample(ARTICLE_NAMES, 2)), content)
             if rng.random() < 0.6:
@@ -99,7 +99,8 @@ class Typesetter:
     def _passage(self) -> str:
         rng = self._rng
         if rng.random() < 0.65:
-            return self._block("p", True, rng.choice([3, 40, 400, 400]), rng.choice(["", "", "", "", "b", "em", "span"]))
+            emphasis = rng.choice(["", "", "", "", "b", "em", "span"])
+            return self._block("p", True, rng.choice([3, 40, 400, 400]), emphasis)
         paths = ["h2", "h3", "h4", "pre", "div", "blockquote", "blockquote p", "section p", "div p", "ul li", "ol li"]
         *outer, tag = rng.choice([*paths, "dl dd", "table tr td", "table tbody tr th", "figure figcaption"]).split()
         words = 8 if tag.startswith(("h", "t")) else 40
@@ -115,12 +116,16 @@ class Typesetter:
         rng, (semantic_tag, names) = self._rng, CLUTTER[kind]
         candid = rng.random() < candour
         if kind in ("menu", "sharing") or rng.random() < 0.2:
-            content = self._element("ul", "", "".join(self._block("li", False, 4, "a") for _ in range(rng.randint(1, 5))))
+            links = (self._block("li", False, 4, "a") for _ in range(rng.randint(1, 5)))
+            content = self._element("ul", "", "".join(links))
+        elif kind == "comments" and rng.random() < 0.7:
+            posts = (self._block("", False, 2, "b") + self._block("p", False, 60) for _ in range(rng.randint(1, 4)))
+            content = self._block("h3", False, 4) + "".join(self._element("div", "", post) for post in posts)
         elif rng.random() < 0.4:
-            content = self._block("", False, 60 if candid else 12, rng.choice(["", "", "a", "span"]))
+            content = self._block("", False, rng.choice([12, 60]), rng.choice(["", "", "a", "span"]))
         else:
             tags = rng.choices(["p", "p", "p", "div", "h1", "h2", "h3", "li"], k=rng.randint(1, 4 if candid else 1))
-            content = "".join(self._block(tag, False, rng.choice([8, 400]) if candid else 12) for tag in tags)
+            content = "".join(self._block(tag, False, rng.choice([8, 400 if candid else 60])) for tag in tags)
         if candid and rng.random() < 0.3:
             return self._element(semantic_tag, "", content)
         name = f"{rng.choice(['', '', 'site', 'post', 'main'])} {rng.choice(names.split())}" if candid else ""

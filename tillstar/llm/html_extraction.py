@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.batches import map_texts
 from tillstar.llm.bilstm import BiLSTM
 from tillstar.llm.html_blocks import Page, read_page
-from tillstar.llm.html_examples import Example, Typesetter, self_labelled
+from tillstar.llm.html_examples import CLUTTER_MARKS, Example, Typesetter, self_labelled
 from tillstar.llm.learning import Adam, lottery
 from tillstar.llm.words import Words
 
@@ -30,6 +30,8 @@ PATH_MARKS = 192
 WORD_SLOTS = 64
 _BLOCKS_AT_ONCE = 8192
 _PAGES_PER_STEP = 24
+_MOST_TEXT, _TITLED = "#most-text", "#titled"
+_MISLEADING_MARKS = {"form", *(mark for mark in CLUTTER_MARKS if mark.startswith("."))}
 
 # A block's text, the marks on its path as bits, and its measures.
 Description = tuple[str, int, tuple[float, ...]]
@@ -80,7 +82,8 @@ def train(examples: Sequence[Example], steps: int = 500, window: int = 48, seed:
     rng = np.random.default_rng(seed)
     examples = [(page, labels) for page, labels in examples if labels]
     usage = Counter(mark for page, _ in examples for mark in dict.fromkeys(chain.from_iterable(page.marks)))
-    mark_bits = {mark: 1 << bit for bit, (mark, _) in enumerate(usage.most_common(PATH_MARKS))}
+    known_marks = [_MOST_TEXT, _TITLED, *(mark for mark, _ in usage.most_common(PATH_MARKS - 2))]
+    mark_bits = {mark: 1 << bit for bit, mark in enumerate(known_marks)}
     vectors = _vectors([block for page, _ in examples for block in _describe(page, mark_bits)])
     labels = np.concatenate([labels for _, labels in examples]).astype(np.float32)
     lengths = np.array([len(page.blocks) for page, _ in examples])
@@ -101,20 +104,40 @@ def train(examples: Sequence[Example], steps: int = 500, window: int = 48, seed:
 
 
 def _describe(page: Page, mark_bits: dict[str, int]) -> Iterator[Description]:
-    paths = [0] * len(page.parents)
-    for element, (parent, marks) in enumerate(zip(page.parents, page.marks)):
-        paths[element] = paths[parent] | sum({mark_bits.get(mark, 0) for mark in marks})
     holders = [page.holder(block) for block in page.blocks]
-    held = Counter()
+    held = [0.0] * len(page.parents)
     for holder, block in zip(holders, page.blocks):
         held[holder] += len(block.text) * (1 - block.link_share)
-    most = max(1, max(held.values(), default=0))
+    paths = [0] * len(page.parents)
+    for element, (parent, marks) in enumerate(zip(page.parents, _marks_in_context(page, held))):
+        paths[element] = paths[parent] | sum({mark_bits.get(mark, 0) for mark in marks})
+    most = max(1, *held)
     for block, holder, before, after in zip(page.blocks, holders, [None, *holders], [*holders[1:], None]):
         size = min(math.log(len(block.text)) / 4 - 1, 1)
         measures = (1, size, block.link_share, held[holder] / most, holder == before, holder == after)
         yield block.text, paths[block.element], measures
 
 
+def _marks_in_context(page: Page, held: list[float]) -> list[tuple[str, ...]]:
+    """Each element's marks, given how much text it holds directly.
+
+    The holders of the most text and of a top heading get marks of their own. An element around both
+    such a heading and most of the text is layout, even if it is called "has-sidebar" or is a form.
+    """
+    marks, within, total, titled = list(page.marks), list(held), sum(held), set()
+    marks[held.index(max(held))] += (_MOST_TEXT,)
+    for element in range(len(marks) - 1, 0, -1):
+        parent = page.parents[element]
+        within[parent] += within[element]
+        if element in titled and 2 * within[element] > total:
+            marks[element] = tuple(mark for mark in marks[element] if mark not in _MISLEADING_MARKS)
+        if page.marks[element][0] == "h1" and _TITLED not in marks[parent]:
+            marks[parent] += (_TITLED,)
+        if page.marks[element][0] == "h1" or element in titled:
+            titled.add(parent)
+    return marks
+
+
 def _vectors(blocks: Sequence[Description]) -> np.ndarray:
     texts, paths, measures = zip(*blocks)
     packed = np.frombuffer(b"".join(path.to_bytes(PATH_MARKS // 8) for path in paths), np.uint8)
