@@ -18,8 +18,8 @@ AWKWARD_TEXTS = [
     "\n\n \t\r\n",
     "one",
     "Two  WORDS ",
-    " ÉCOLE naïve café   \nİstanbul 漢字かな交じり文 😀\x00\x1f\U0010fffd ▁mark",
-    "it's  they'll\n\n  <|endoftext|>  <s> </s> <0x41> \u0085 x　 y",
+    " ÉCOLE naïve\xa0café \u2003 \nİstanbul 漢字かな交じり文 😀\x00\x1f\U0010fffd ▁mark",
+    "it's  they'll\n\n  <|endoftext|>  <s> </s> <0x41> \x85 x\u3000 y",
     "a" * 3000 + " " * 37 + "=" * 500,
     "long text, again and again. " * 12_000,
 ]

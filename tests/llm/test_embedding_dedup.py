@@ -59,7 +59,8 @@ def test_bands_miss_about_as_many_pairs_as_promised():
     rng = np.random.default_rng(3)
     first = rng.standard_normal((4000, 64))
     left, right = Codes.of(first), Codes.of(np.array([at_cosine(rng, vector, 0.93) for vector in first]))
-    met = [left.band_values(band, 12) == right.band_values(band, 12) for band in range(bands_needed(128, 12, 0.93, 0.02))]
+    bands = bands_needed(128, 12, 0.93, miss=0.02)
+    met = [left.band_values(band, 12) == right.band_values(band, 12) for band in range(bands)]
     assert 0.002 < 1 - np.any(met, axis=0).mean() < 0.025
 
 

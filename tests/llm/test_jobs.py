@@ -14,7 +14,9 @@ from tokenizers import Tokenizer
 from tests.comparison import assert_matches_sql, connect
 from tests.llm.test_pseudonyms import luhn_valid
 from tests.llm.test_simhash import expected_groups
+from tillstar.llm import __main__ as command_line
 from tillstar.llm import jobs, sql
+from tillstar.llm.token_files import read_tokens
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +113,9 @@ def test_nearest_embeddings_recall_the_exact_ones(spark, folder):
     assert list(found.dtypes.items()) == list(exact.dtypes.items())
     assert len(found) == len(exact) and len(both) >= 0.9 * len(exact)
     assert list(both.score_x) == pytest.approx(list(both.score_y), rel=1e-12)
+
+
+def test_the_command_line_keeps_the_token_shards(spark, samples, byte_tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda cores: spark)
+    command_line.main(["write_token_shards", str(samples / "sf0.001"), str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == read_tokens(spark, tmp_path / "out-tokens").count() > 0

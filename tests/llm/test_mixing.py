@@ -45,7 +45,8 @@ def test_expected_tokens_meet_the_targets_and_drawn_ones_come_close(docs, classi
     held_out = plan[(plan.doc_id >= 600) & plan.lang.notna()]
     assert np.mean([posteriors[lang] > 0.9 for posteriors, lang in zip(held_out.posteriors, held_out.lang)]) > 0.99
     assert sum(max(posteriors.values()) < 0.8 for posteriors in plan.posteriors) > 100
-    assert Counter(row.doc_id for row in mixture.sample(docs).collect()) == +Counter(dict(zip(plan.doc_id, plan.copies)))
+    drawn = Counter(row.doc_id for row in mixture.sample(docs).collect())
+    assert drawn == +Counter(dict(zip(plan.doc_id, plan.copies)))
 
 
 def test_without_repeats_the_scarcest_domain_is_used_whole(docs, classifier):
@@ -57,7 +58,8 @@ def test_without_repeats_the_scarcest_domain_is_used_whole(docs, classifier):
 
 
 def test_targets_out_of_reach_give_the_least_squares_optimum(docs, classifier):
-    mixture = fit_mixture(docs, classifier, {"north": 0.1, "west": 0.9}, total_tokens=50_000, max_rate=2, tolerance=1e-5)
+    weights = {"north": 0.1, "west": 0.9}
+    mixture = fit_mixture(docs, classifier, weights, total_tokens=50_000, max_rate=2, tolerance=1e-5)
     plan = mixture.plan(docs).toPandas()
     tokens = pd.DataFrame(list(plan.posteriors))[list(WEIGHTS)].to_numpy() * plan.n_tokens.to_numpy()[:, None]
     targets, supply = np.array([5000, 0, 45_000]), tokens.sum(axis=0)
@@ -68,7 +70,8 @@ def test_targets_out_of_reach_give_the_least_squares_optimum(docs, classifier):
     best = plan.rate.to_numpy().copy()
     for document in np.tile(np.arange(len(best)), 20):
         scaled = tokens[document] / supply
-        best[document] = np.clip(best[document] - (best @ tokens - targets) @ scaled / (tokens[document] @ scaled), 0, 2)
+        step = (best @ tokens - targets) @ scaled / (tokens[document] @ scaled)
+        best[document] = np.clip(best[document] - step, 0, 2)
     assert plan.rate.between(0, 2).all() and loss(plan.rate.to_numpy()) <= 1.002 * loss(best)
 
 

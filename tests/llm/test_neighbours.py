@@ -44,7 +44,8 @@ def test_among_many_copies_the_lowest_ids_win(spark):
 
 def test_awkward_rows_and_too_few_candidates(spark):
     rows = [(10 + n, vector) for n, vector in enumerate(UNUSABLE_VECTORS)]
-    rows += [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [1.0, 0.0, 0.0]), (None, [1.0, 1.0])]
+    rows += [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0])]
+    rows += [(4, [1.0, 0.0, 0.0]), (None, [1.0, 1.0])]
     table = with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS), "shard", "rank", "score", "dimension")
     assert sorted(map(tuple, search(build_index(table), table).collect())) == [
         *[(1, 1, 2, 2.0), (1, 2, 3, 2.0)],

@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import DOCUMENTS, awkward_rows, with_clashing_columns
 from tillstar.llm import pieces, tokenizing
 
-FRAGMENTS = [" ", " " * 5, " " * 16, "\n", "\r", "▁", " ", "a", "in", "the", "=", "--", "é", "漢", "😀", "."]
+FRAGMENTS = [" ", " " * 5, " " * 16, "\n", "\r", "▁", "\xa0", "a", "in", "the", "=", "--", "é", "漢", "😀", "."]
 
 
 @pytest.fixture(scope="module")

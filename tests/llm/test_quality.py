@@ -39,7 +39,8 @@ def test_bad_text_and_its_share_are_found_without_a_single_bad_label(spark, good
 def test_the_model_does_not_depend_on_partitions_or_repeated_trust(spark):
     docs = corpus(spark, 0.8)
     trusted = docs.where("good AND doc_id < 500")
-    assert np.array_equal(fit_quality(docs, trusted).points, fit_quality(docs.repartition(7), trusted.union(trusted)).points)
+    again = fit_quality(docs.repartition(7), trusted.union(trusted))
+    assert np.array_equal(fit_quality(docs, trusted).points, again.points)
 
 
 def test_the_risk_on_bad_text_is_not_driven_below_zero():

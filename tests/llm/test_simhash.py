@@ -55,7 +55,8 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     # Id 5 has two unrelated texts, and so names two groups.
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([*{group for *_, group in expected_groups(rows)}, 5])
+    names = [*{group for *_, group in expected_groups(rows)}, 5]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(names)
 
 
 @pytest.mark.parametrize("distance", [3, 5])

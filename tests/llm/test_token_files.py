@@ -14,7 +14,7 @@ from tests.llm.corpus import DOCUMENTS, awkward_rows, prose, with_clashing_colum
 from tillstar.llm.token_files import ShardWriter, open_shard, read_tokens, write_tokens
 from tillstar.llm.tokenizing import ByteLevelEncoder
 
-FRAGMENTS = [" ", "\n", "\t", "\x1f", " ", "\u0085", " ", "　", "'s", "a", "7", "é", "<|endoftext|>"]
+FRAGMENTS = [" ", "\n", "\t", "\x1f", "\xa0", "\x85", "\u2003", "\u3000", "'s", "a", "7", "é", "<|endoftext|>"]
 FRAGMENTS += ["!", ",", ".", "×", "É", "@", "["]
 
 
@@ -50,7 +50,7 @@ def test_documents_read_back_in_order(spark, settings, encoder, library, tmp_pat
     (tmp_path / "my tokens" / "shards" / "000000-000-lost.tok").write_bytes(b"cut short")
 
     found = read_tokens(spark, tmp_path / "my tokens").orderBy("start").collect()
-    expected = Counter((doc_id, (*library.encode(text or "", add_special_tokens=False).ids, 2)) for doc_id, text in rows)
+    expected = Counter((key, (*library.encode(text or "", add_special_tokens=False).ids, 2)) for key, text in rows)
     assert Counter((row.doc_id, tuple(np.frombuffer(row.ids, "<u4"))) for row in found) == expected
     assert [row.doc_id for row in found] == [*sorted(doc_id for doc_id, _ in rows if doc_id is not None), None, None]
     assert [row.start for row in found] == [0, *accumulate(len(row.ids) // 4 for row in found[:-1])]

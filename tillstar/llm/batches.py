@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -33,7 +34,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    target = TemporaryFolder(Location(spark, shared_folder(spark)), "tillstar-code") / f"{package.name}-executors.zip"
+    target = TemporaryFolder(Location(spark, shared_folder(spark)), "tillstar-code") / f"{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.full_uri)
     _supplied_applications.add(application)

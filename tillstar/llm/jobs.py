@@ -81,9 +81,12 @@ def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "source", "lang", "n_tokens", "posteriors", "rate", "copies")
 
 
-def write_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents as compressed token shards, and report each one's place and checksum as read back."""
-    folder = scratch_location(spark, "tokens").uri
+def write_token_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the documents as compressed token shards, and report each one's place and checksum as read back.
+
+    Without a `folder` the shards last only as long as the application.
+    """
+    folder = folder or scratch_location(spark, "tokens").uri
     encoder = ByteLevelEncoder(tokenizer_file(BYTE_TOKENIZER))
     token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, encoder, END_ID)
     written = token_files.read_tokens(spark, folder)

@@ -90,7 +90,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = None)
 
 
 def estimate_prior(levels: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Best-bin estimation: where trusted texts are densest all are good, and the ratio of the two shares is the prior."""
+    """Best-bin estimation: where trusted texts are densest all are good, so the ratio of shares is the prior."""
     trusted, corpus = positive / positive.sum(), unlabelled / unlabelled.sum()
     card = _Scorecard(levels, corpus, penalty=2 / positive.sum())
     for _ in range(_STEPS):
@@ -116,7 +116,7 @@ def minimise_risk(levels: np.ndarray, positive: np.ndarray, unlabelled: np.ndarr
 
 
 class _Scorecard:
-    """An additive model in training. Its weights are the steps between levels, so a rare level follows its neighbours."""
+    """An additive model in training. It learns the steps between levels, so a rare level follows its neighbours."""
 
     def __init__(self, levels: np.ndarray, shares: np.ndarray, penalty: float):
         self._levels = levels

@@ -129,7 +129,8 @@ class ShardWriter:
 
     def _write_block(self) -> None:
         block, self._waiting = np.split(self._waiting, [self._block_size])
-        planes = [self._compressor.compress(plane.tobytes()) for plane in block.view(np.uint8).reshape(len(block), -1).T]
+        transposed = block.view(np.uint8).reshape(len(block), -1).T.copy()
+        planes = [self._compressor.compress(plane) for plane in transposed]
         self._chunks.append({"offset": self._file.tell(), "plane_sizes": [len(plane) for plane in planes]})
         self._file.write(b"".join(planes))
 
