@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder, and the next stage reads it there."""
+    """Apply all stages to `documents`. Each writes its result to the shared folder, for the next to read."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = scratch_location(spark, name).uri
