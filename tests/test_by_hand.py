@@ -117,11 +117,13 @@ def test_a_slipped_decimal_point_is_put_back(spark):
 
 def test_half_price_that_triples_the_units_adds_half_the_revenue(spark, folder):
     sales = sales_of_tea(spark, (1, "2"), (3, "6"), (6, "6"))
-    assert pricing.markdown_uplift(sales, Dataset(spark, folder).products).collect() == [("Épicerie", 50, 1, 6, 6, 2, 0.5)]
+    uplift = pricing.markdown_uplift(sales, Dataset(spark, folder).products)
+    assert uplift.collect() == [("Épicerie", 50, 1, 6, 6, 2, 0.5)]
 
 
 def test_a_store_misses_what_both_its_neighbours_sell(spark):
     sold = [("A", "tea", 10), ("A", "soap", 30), ("B", "tea", 10), ("B", "soap", 30), ("C", "soap", 200)]
-    rows = [(JAN, product, 1, store, 1, paid) for store, product, paid in sold] + [(date(2020, 1, 6), "tea", 1, "C", 1, 1)]
+    rows = [(JAN, product, 1, store, 1, paid) for store, product, paid in sold]
+    rows.append((date(2020, 1, 6), "tea", 1, "C", 1, 1))
     region = frame(spark, [(store, None, "Sud", None) for store in "ABC"], STORES.schema)
     assert stores.assortment_gaps(frame(spark, rows, SALES.schema), region).collect() == [("C", "tea", "Sud", 2, 3, 50)]

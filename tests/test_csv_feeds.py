@@ -30,9 +30,10 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_pat
 @pytest.mark.parametrize(
     ("spec", "lines"),
     [
-        pytest.param(SALES, [HEADER, '2021-03-05,7,1,S1,1,"12'], id="sales"),
-        pytest.param(PRODUCTS, [PRODUCT_HEADER, '1,Thé,A,1,"Ada', 'SA"', '2,Caf"e,A,1,B', '3,"Riz"x,A,1,B'], id="products"),
+        (SALES, [HEADER, '2021-03-05,7,1,S1,1,"12']),
+        (PRODUCTS, [PRODUCT_HEADER, '1,Thé,A,1,"Ada', 'SA"', '2,Caf"e,A,1,B', '3,"Riz"x,A,1,B']),
     ],
+    ids=["sales", "products"],
 )
 def test_every_load_quarantines_badly_quoted_lines(warehouse, tmp_path, loader, spec, lines):
     (tmp_path / "feed.csv").write_text("\n".join(lines))

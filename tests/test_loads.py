@@ -169,7 +169,8 @@ def test_new_sales_rewrite_no_file_and_a_correction_rewrites_one_day(spark, ware
     assert before < after_inserts
 
     load(warehouse, SALES, feed_of(spark, [("2021-01-06", "7", "1", "S1", "1", "2", 2)]))
-    assert {Path(file).parent.name for file in after_inserts ^ set(warehouse.sales.inputFiles())} == {"date_id=2021-01-06"}
+    changed = after_inserts ^ set(warehouse.sales.inputFiles())
+    assert {Path(file).parent.name for file in changed} == {"date_id=2021-01-06"}
     plan = warehouse.sales.where("date_id = '2021-01-06'")._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*2021-01-06", plan)
 

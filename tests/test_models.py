@@ -167,7 +167,8 @@ def test_a_campaign_stays_within_its_budget_and_beats_any_uniform_offer_on_held_
     def lift(rows: pd.DataFrame, offer: int) -> float:
         return rows.depense[rows.offre_id == offer].mean() - rows.depense[rows.offre_id.isna()].mean()
 
-    gained = sum(lift(trials[trials.offre_id_planned == offer], offer) * n for offer, n in plan.offre_id.value_counts().items())
+    sent = plan.offre_id.value_counts()
+    gained = sum(lift(trials[trials.offre_id_planned == offer], offer) * n for offer, n in sent.items())
     uniform = max(lift(trials, offer.offre_id) * 8000 / float(offer.cout) for offer in data.offers.collect())
     assert gained > 1.5 * uniform and float(plan.expected_extra_spend.sum()) == pytest.approx(gained, rel=0.25)
 

@@ -96,12 +96,14 @@ def test_a_batch_writes_only_the_days_or_buckets_that_it_affects(spark, warehous
 
     def folders_written(sales: list[tuple], customers: Iterable) -> int:
         number, before = next(numbers), set(tmp_path.rglob("write=*/*=*"))
-        rows = {SALES: [(*key, "1", "1") for key in sales], CUSTOMERS: [(str(n), "Eve", "30", None, "VIP") for n in customers]}
+        records = [(str(key), "Eve", "30", None, "VIP") for key in customers]
+        rows = {SALES: [(*key, "1", "1") for key in sales], CUSTOMERS: records}
         feeds = (frame(spark, [(*row, 1, at(100 * number)) for row in rows[spec]], feed_schema(spec)) for spec in specs)
         live.apply(live.prepare(*feeds), number)
         return len(set(tmp_path.rglob("write=*/*=*")) - before)
 
-    folders_written(list(product(["2021-01-05", "2021-02-05", "2021-03-05"], "7", "123456", ["S1", "S2"])), range(7, 40))
+    days = ["2021-01-05", "2021-02-05", "2021-03-05"]
+    folders_written(list(product(days, "7", "123456", ["S1", "S2"])), range(7, 40))
     assert 1 <= folders_written([("2021-02-05", "007", "1", "S1")], [3]) <= most_folders
     assert folders_written([("never", "7", "1", "junk")], ["nobody"]) == 0
 

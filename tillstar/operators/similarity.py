@@ -45,7 +45,13 @@ def similar_sets(
 
 
 def probably_similar_sets(
-    rows: DataFrame, owner: str, item: str, threshold: Fraction, min_size: int = 1, miss: float = 0.01, band_rows: int = 5
+    rows: DataFrame,
+    owner: str,
+    item: str,
+    threshold: Fraction,
+    min_size: int = 1,
+    miss: float = 0.01,
+    band_rows: int = 5,
 ) -> DataFrame:
     """As `similar_sets`, with exact figures, but a pair right at the threshold is missed with probability `miss`.
 
@@ -69,7 +75,7 @@ def probably_similar_sets(
 def minhash_candidates(
     sets: DataFrame, threshold: Fraction, miss: float, band_rows: int, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
-    """From `owner`, `item` and `size`: the pairs of a smaller set `a` and a larger `b` that agree in a band of MinHashes.
+    """From `owner`, `item` and `size`: each smaller set `a` and larger `b` that agree in a band of MinHashes.
 
     Sets of similarity s agree in a band with probability s ** band_rows, however popular their items
     are. More rows thus thin out the unrelated pairs geometrically, at the price of more bands.

@@ -18,9 +18,10 @@ def stock_cover(
 
     Stock is dead if its item did not sell in the last `dead_days`. Unlisted products have a null category.
     """
-    items = _with_demand(stock, sales, days, dead_days).withColumn("value", F.expr("stock * greatest(cout_unitaire, 0)"))
     return (
-        items.join(products.select("produit_id", "categorie"), "produit_id", "left")
+        _with_demand(stock, sales, days, dead_days)
+        .withColumn("value", F.expr("stock * greatest(cout_unitaire, 0)"))
+        .join(products.select("produit_id", "categorie"), "produit_id", "left")
         .groupBy("magasin_id", "categorie")
         .agg(
             row_count("items"),
@@ -35,7 +36,7 @@ def stock_cover(
 
 
 def plan_transfers(stock: DataFrame, sales: DataFrame, stores: DataFrame, days: int = 92) -> DataFrame:
-    """The units to move from stores that hold more than they sold in the last `days` to those of their region with less.
+    """The units to move within a region, from stores that hold more than they sold in `days` to those with less.
 
     Surplus and missing units are each lined up, greatest first, and matched one to one. Every point
     at which either line passes to another store ends a transfer, so stores are never paired, and
@@ -90,7 +91,7 @@ def _value_sum(value: str, name: str) -> Column:
 
 
 def _with_demand(stock: DataFrame, sales: DataFrame, days: int, alive_days: int) -> DataFrame:
-    """The counted items, never below 0, with their `demand` in the `days` up to the count and whether they are `alive`."""
+    """The counted items, with their `demand` in the `days` up to the count and whether they are `alive`."""
     items = stock.where("stock IS NOT NULL").withColumn("stock", F.greatest("stock", F.lit(0)))
     before, last = items.agg(F.date_sub(F.min("date_stock"), max(days, alive_days)), F.max("date_stock")).first()
     recent = sales.where((F.col("date_id") > F.lit(before)) & (F.col("date_id") <= F.lit(last)))

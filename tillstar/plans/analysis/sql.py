@@ -321,7 +321,8 @@ _STOCK_ITEMS = """(
     SELECT produit_id, magasin_id, greatest(stock, 0) AS stock, greatest(cout_unitaire, 0) AS unit_cost,
            coalesce(sum(quantite) FILTER (date_stock - date_id BETWEEN 0 AND 91), 0) AS demand,
            count(*) FILTER (date_stock - date_id BETWEEN 0 AND 364) = 0 AS dead
-    FROM stock_magasins s LEFT JOIN fact_ventes USING (produit_id, magasin_id) WHERE s.stock IS NOT NULL GROUP BY ALL)"""
+    FROM stock_magasins s LEFT JOIN fact_ventes USING (produit_id, magasin_id)
+    WHERE s.stock IS NOT NULL GROUP BY ALL)"""
 
 STOCK_COVER = f"""
     SELECT magasin_id, categorie, count(*) AS items, sum(stock)::BIGINT AS stock_units,

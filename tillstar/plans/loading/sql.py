@@ -204,7 +204,8 @@ _EDITIONS = {
 }
 
 PUBLISH_OPEN_WAREHOUSE = _WITH_REFRESH + " UNION ALL ".join(
-    f"""SELECT {edition} AS edition, '{name}' AS table_name, {MONTH if name == "ventes" else "NULL::DATE"} AS month_start,
+    f"""SELECT {edition} AS edition, '{name}' AS table_name,
+               {MONTH if name == "ventes" else "NULL::DATE"} AS month_start,
                count(*) AS row_count, coalesce(sum({column}), 0)::DECIMAL(38,4) AS control_total
         FROM {rows} {"GROUP BY ALL" if name == "ventes" else ""}"""
     for name, (column, *editions) in _EDITIONS.items()
@@ -221,16 +222,21 @@ _DATABASE_LIMITS = {
     "magasins": f"""length(magasin_id) <= 10 AND {_UNPADDED.replace("?", "magasin_id")}
         AND length(ville) <= 100 AND length(region) <= 100""",
 }
-_KEPT = ", ".join(f"kept_{feed} AS (FROM dim_{feed} WHERE ({met}) IS NOT FALSE)" for feed, met in _DATABASE_LIMITS.items())
+_KEPT = ", ".join(
+    f"kept_{feed} AS (FROM dim_{feed} WHERE ({limits}) IS NOT FALSE)" for feed, limits in _DATABASE_LIMITS.items()
+)
+_KEPT_AND_LOADED = " ".join(
+    f"JOIN {_merged(f'kept_{feed}', f'accepted_{feed}', key)} USING ({key})" for key, feed in DIMENSION_OF.items()
+)
 
 LOAD_FEEDS_TO_DATABASE = f"""{with_feeds()}, {_KEPT},
     kept_ventes AS (
         FROM fact_ventes {" ".join(f"SEMI JOIN kept_{feed} USING ({key})" for key, feed in DIMENSION_OF.items())}
         WHERE (quantite > 0 AND montant >= 0) IS NOT FALSE),
     loaded_ventes AS (
-        SELECT lot, {SALES_COLUMNS} FROM screened_ventes s WHERE faults = '' AND {_KNOWN_BY_THEN.replace("dim_", "kept_")}
+        SELECT lot, {SALES_COLUMNS} FROM screened_ventes s
+        WHERE faults = '' AND {_KNOWN_BY_THEN.replace("dim_", "kept_")}
         QUALIFY count(*) OVER (PARTITION BY lot, {SALES_KEY}) = 1)
     SELECT annee, region, categorie, categorie_client, {_TOTALS}
-    FROM {_merged("kept_ventes", "loaded_ventes", SALES_KEY)}
-    {" ".join(f"JOIN {_merged(f'kept_{feed}', f'accepted_{feed}', key)} USING ({key})" for key, feed in DIMENSION_OF.items())}
+    FROM {_merged("kept_ventes", "loaded_ventes", SALES_KEY)} {_KEPT_AND_LOADED}
     GROUP BY ALL"""

@@ -48,8 +48,8 @@ def plan_campaign(
     options = gains.join(customers, "client_id", "left_semi").selectExpr(
         "client_id", "offre_id", f"CAST(gain AS {MONEY}) AS gain", f"CAST(greatest(cout, 0) AS {MONEY}) AS cost"
     )
-    chosen = materialize(_within_budget(options.where("gain > cost"), budget))
-    return customers.select("client_id").join(join_dimension(chosen, offers, "offre_id"), "client_id", "left").selectExpr(
+    chosen = join_dimension(materialize(_within_budget(options.where("gain > cost"), budget)), offers, "offre_id")
+    return customers.select("client_id").join(chosen, "client_id", "left").selectExpr(
         "client_id",
         "offre_id",
         "offre",
@@ -86,7 +86,8 @@ def _traits(sales: DataFrame, customers: DataFrame, mailings: DataFrame) -> Data
         F.concat_ws(":", F.lit(name), sum((F.col(name) >= bound).cast("int") for bound in bounds))
         for name, bounds in _CLASS_BOUNDS.items()
     )
-    category = F.when(F.col("categorie_client").isin(*CUSTOMER_CATEGORIES), F.col("categorie_client")).otherwise("other")
+    stored = F.col("categorie_client")
+    category = F.when(stored.isin(*CUSTOMER_CATEGORIES), stored).otherwise("other")
     return (
         customers.join(mailings.select("client_id").distinct(), "client_id", "full")
         .join(habits.withColumn("away_days", F.datediff(latest_day(sales), "last_visit")), "client_id", "left")
@@ -96,12 +97,13 @@ def _traits(sales: DataFrame, customers: DataFrame, mailings: DataFrame) -> Data
 
 def _offer_terms() -> Column:
     """Each trait crossed with the offer, with its kind and with its weekday; nothing for the control group."""
-    crossed = (f"transform(traits, t -> concat_ws('|', '{name}', {name}, t))" for name in ("offre_id", "offre", "moment"))
+    aspects = ("offre_id", "offre", "moment")
+    crossed = (f"transform(traits, t -> concat_ws('|', '{name}', {name}, t))" for name in aspects)
     return F.expr(f"if(offre_id IS NULL, array(), concat({', '.join(crossed)}))")
 
 
 def _unusual_spend(mailings: DataFrame) -> DataFrame:
-    """As `label`, each known spend less the customer's mean in their other campaigns, which removes noise but no effect."""
+    """As `label`, each spend less the customer's mean in other campaigns, which removes noise but no effect."""
     known = mailings.where("depense IS NOT NULL").withColumn("spend", F.col("depense").cast("double"))
     theirs = Window.partitionBy("client_id")
     usual = (F.sum("spend").over(theirs) - F.col("spend")) / (F.count("*").over(theirs) - 1 + _CUSTOMER_PRIOR)

@@ -62,7 +62,7 @@ def plan_orders(
         .agg(F.sum("purchases").alias("chain_purchases"), F.max("units_per_purchase").alias("quantity"))
     )
     room = f"sqrt({costs.shelf_area_m2} / if(surface_m2 > 0, surface_m2, {costs.shelf_area_m2}))"
-    prices = products.selectExpr("produit_id", "CASE WHEN prix_ht > 0 THEN double(prix_ht) END AS price", "1 AS offered")
+    prices = products.selectExpr("produit_id", "if(prix_ht > 0, double(prix_ht), NULL) AS price", "1 AS offered")
     ruled_out = """
         CASE WHEN trading IS NULL THEN 'unlisted store' WHEN offered IS NULL THEN 'unlisted product'
              WHEN idle THEN 'idle store' END"""

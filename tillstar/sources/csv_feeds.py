@@ -23,7 +23,7 @@ from tillstar.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A CSV file or folder. With `multi_line`, quoted fields may hold line breaks; a bare path means that they do not."""
+    """A CSV file or folder. With `multi_line`, quoted fields may hold line breaks, unlike at a bare path."""
 
     path: str | os.PathLike
     multi_line: bool = False

@@ -33,9 +33,10 @@ def publish(target: Location, fill: Callable[[Location], None]) -> None:
 
 def write_by_month(sales: DataFrame, folder: Location) -> None:
     """One `month_start=<first day>` folder per month. Without any rows, an empty file keeps the columns."""
-    sales.select("*", month_start()).hint("rebalance", "month_start").write.parquet(folder.uri, partitionBy="month_start")
+    dated = sales.select("*", month_start())
+    dated.hint("rebalance", "month_start").write.parquet(folder.uri, partitionBy="month_start")
     if not folder.names():
-        sales.select("*", month_start()).limit(0).write.parquet(folder.uri, mode="append")
+        dated.limit(0).write.parquet(folder.uri, mode="append")
 
 
 class PublishedStar(Star):
