@@ -8,7 +8,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.ranking import top_per_group
 from tillstar.sources.scratch import materialize
 
 
@@ -35,11 +34,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, classes: Sequ
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    # Thinned out first, so that the task that ranks a class does not hear from every partition.
-    drawn = F.lit(False)
+    ticket, chosen = lottery("doc_id"), known.limit(0)
     for value, count in known.groupBy("label").count().collect():
-        drawn |= (F.col("label") == value) & (lottery("doc_id") < (2 * per_class + 100) / count)
-    chosen = top_per_group(known.where(drawn), ["label"], [lottery("doc_id"), "doc_id"], per_class, "place")
+        # Thinned out first, so that the last step does not hear from every partition.
+        drawn = known.where((F.col("label") == value) & (ticket < (2 * per_class + 100) / count))
+        chosen = chosen.union(drawn.orderBy(ticket, "doc_id").limit(per_class))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 
