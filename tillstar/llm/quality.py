@@ -164,7 +164,7 @@ def _cells(texts: pa.Array) -> pa.Array:
         share(pc.and_(pc.utf8_is_upper(words.distinct), pc.greater(pc.utf8_length(words.distinct), 2))),
         share(pc.invert(pc.match_substring_regex(words.distinct, r"\pL"))),
         share(pc.match_substring_regex(words.distinct, _SENTENCE_END)),
-        words.shares((np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.owners, prepend=-1) == 0)),
+        words.shares(words.repeats_last(words.codes)),
         words.repeated_shares(),
         lines.repeated_shares(),
     )

@@ -32,9 +32,10 @@ class Words:
         """Runs of letters and digits, in lower case."""
         return cls(pc.ascii_split_whitespace(pc.utf8_lower(pc.replace_substring_regex(texts, _PUNCTUATION, " "))))
 
-    def hashes(self) -> np.ndarray:
-        """An unsigned 32-bit hash per occurrence."""
-        distinct = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    def hashes(self, letters: int | None = None) -> np.ndarray:
+        """An unsigned 32-bit hash per occurrence: of the word, or of its stem of so many `letters`."""
+        distinct = pc.utf8_slice_codeunits(self.distinct, 0, letters) if letters else self.distinct
+        distinct = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh32_intdigest, distinct), np.uint32, len(distinct))[self.codes]
 
     def totals(self, values: np.ndarray) -> np.ndarray:
@@ -45,6 +46,10 @@ class Words:
         """Per text, the mean of a value that is given for each occurrence; 0 without words."""
         return self.totals(values) / np.maximum(self.counts, 1)
 
+    def repeats_last(self, values: np.ndarray) -> np.ndarray:
+        """Per occurrence, whether its value is that of the one before it in the same text."""
+        return (values == np.roll(values, 1)) & (np.diff(self.owners, prepend=-1) == 0)
+
     def repeated_shares(self) -> np.ndarray:
         """Per text, the share of occurrences that repeat an earlier one."""
         pairs = np.sort(self.owners << 32 | self.codes)
