@@ -37,6 +37,7 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "1m",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,8 +48,8 @@ def read_delivery(spark: SparkSession, files: CsvFiles | str | os.PathLike, spec
     header = (headers[0] if headers else None) or []
     from_folders = [name for name in lines.columns[3:] if name not in header]
     columns = [
-        F.nullif(F.col("fields")[place], F.lit("")).alias(name if name and name not in header[:place] else f"_c{place}")
-        for place, name in enumerate(header)
+        F.nullif(F.col("fields")[place], F.lit("")).alias(name)
+        for place, name in enumerate(_usable_names(header, spec))
         if name != "malformed_line"
     ]
     records = _data_records(lines).withColumn("ligne", F.col("record"))
@@ -61,6 +62,15 @@ def read_delivery(spark: SparkSession, files: CsvFiles | str | os.PathLike, spec
     return rows.withColumn(LOT, F.nvl2("malformed_line", last_lot, LOT))
 
 
+def _usable_names(header: list[str], spec: TableSpec) -> Iterator[str]:
+    """The header, with `_c<place>` for an extra name that is empty or that Spark would take for another."""
+    taken = {"", *spec.feed_columns}
+    for place, name in enumerate(header):
+        is_required = name in spec.feed_columns and header.index(name) == place
+        yield name if is_required or name.lower() not in taken else f"_c{place}"
+        taken.add(name.lower())
+
+
 def read_feed(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
     """A feed given as a DataFrame or as CSV files, with its `lot` as a number if it has one."""
     feed = source if isinstance(source, DataFrame) else read_delivery(spark, source, spec)

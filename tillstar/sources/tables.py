@@ -209,7 +209,7 @@ class Table:
         base, rank = self._current(), F.struct(*map(F.expr, compared))
         part = F.expr(base.partitioning).cast("string")
         with scratch_step(self.location.spark):
-            sent = materialize(rows.selectExpr(*self._typed(), f"{deleted} AS _deleted"))
+            sent = materialize(rows.selectExpr(*self._typed(), f"({deleted}) IS TRUE AS _deleted"))
             touched = self.partitions_of(sent)
             stored = self._read(base, {*touched, *also_in}).select(*self.key, rank.alias("_old"), part.alias("_part"))
             rivals = stored.join(broadcast_if_small(sent).withColumn("_new", rank), self.key)

@@ -47,8 +47,8 @@ class SalesAwaitingCustomer(LiveTable):
         return sightings.unionByName(records, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unknown = join_dimension(batch, self.star.customers.select("client_id"), "client_id", "left_anti")
-        firsts = materialize(unknown.groupBy(*SALES.key).agg(F.min(ARRIVAL).alias("seen")))
+        firsts = materialize(batch.groupBy(*SALES.key).agg(F.min(ARRIVAL).alias("seen")))
+        firsts = materialize(join_dimension(firsts, self.star.customers.select("client_id"), "client_id", "left_anti"))
         sales = firsts.where("date_id IS NOT NULL").withColumnRenamed("seen", "sale_seen")
         records = firsts.where("date_id IS NULL").selectExpr("client_id", "seen AS first_record")
         self.records.upsert_greatest(records, ["-unix_micros(first_record)"])
@@ -56,9 +56,11 @@ class SalesAwaitingCustomer(LiveTable):
         customers = materialize(firsts.select("client_id").distinct())
         either_side = self.sales.partitions_of(customers.withColumn("status", F.explode(F.lit(["ready", "unmatched"]))))
         theirs = join_dimension(self.sales.read(either_side), customers, "client_id", "left_semi")
-        self.sales.upsert(self._settle(theirs.select(sales.columns).unionByName(sales)), also_in=either_side)
+        sightings = theirs.select(sales.columns).unionByName(sales)
+        their_records = self.records.read(self.records.partitions_of(customers))
+        self.sales.upsert(self._settle(sightings, their_records), also_in=either_side)
 
-    def _settle(self, sightings: DataFrame) -> DataFrame:
+    def _settle(self, sightings: DataFrame, records: DataFrame) -> DataFrame:
         first = sightings.groupBy(*SALES.key).agg(F.min("sale_seen").alias("sale_seen"))
         in_time = F.unix_micros("first_record") - F.unix_micros("sale_seen") <= self.wait_hours * 3600 * 10**6
         status = F.expr("""
@@ -67,7 +69,7 @@ class SalesAwaitingCustomer(LiveTable):
                  ELSE 'waited'
             END""")
         return (
-            join_dimension(first, self.records.read(), "client_id", "left")
+            join_dimension(first, records, "client_id", "left")
             .withColumn("customer_seen", F.when(in_time, F.col("first_record")))
             .withColumn("status", status)
         )
