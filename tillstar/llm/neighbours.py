@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by forests of random-projection trees.
 
-The vectors are dealt by id into shards of bounded size, and each shard grows a forest. A query
+The vectors are dealt at random into shards of bounded size, and each shard grows a forest. A query
 descends all trees of a forest through one priority queue, most promising branch first, and the
 vectors in the leaves that it reaches are ranked by their exact distance. How many leaves to visit
 is measured for each shard against brute force, so easy data is searched lightly and hard data still
@@ -17,7 +17,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import ship_library, to_matrix
@@ -54,7 +54,7 @@ def build_index(
         place = {name: rows[name][:1] for name in ("dimension", "shard")}
         return pa.table({**place, "visits": [visits], "recall": [measured], "forest": [forest.to_bytes()]})
 
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    dealt = vectors.withColumn("shard", _one_of(shards))
     columns = "dimension int, shard long, visits long, recall double, forest binary"
     return materialize(_grouped(dealt, "dimension", "shard").applyInArrow(grow, columns))
 
@@ -80,9 +80,8 @@ def search(index: DataFrame, queries: DataFrame, count: int = 10, block_rows: in
                 found.append((np.full(len(ids), query_id), ids, distances))
         return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
 
-    for_each_shard = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn(
-        "shard", F.expr(f"explode(sequence(0L, {last_shard}))")
-    )
+    in_blocks = asked.withColumn("block", _one_of(blocks))
+    for_each_shard = in_blocks.withColumn("shard", F.expr(f"explode(sequence(0L, {last_shard}))"))
     for_each_block = index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
     left, right = (_grouped(side, "dimension", "shard", "block") for side in (for_each_shard, for_each_block))
     candidates = left.cogroup(right).applyInArrow(visit, "query_id long, vec_id long, score double")
@@ -96,6 +95,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.distinct().withColumn("dimension", F.size("embedding"))
 
 
+def _one_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts))
+
+
 def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
     # Going by their bytes, Spark would pack many groups of heavy work into one task.
     return rows.repartition(shuffle_width(rows), *keys).groupBy(*keys)
