@@ -2,7 +2,8 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and
 `sf_dir` is the folder of the tables. All but the last return the columns that they were given.
-Nulls, empty texts, repeated rows and empty tables are treated as each operator describes.
+Every stage reads texts of any length whole, takes nulls in any column, ignores extra columns
+whatever their names, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -16,28 +17,44 @@ from tillstar.sources.scratch import scratch_location, scratch_step
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes texts without words."""
+    """Drop what the quality classifier rejects.
+
+    Null and blank texts go. A score right at the threshold stays, and repeated rows share one fate.
+    """
     score = jobs.quality_score(docs, jobs.read_table(spark, sf_dir, "labels"))
     return docs.where(score >= jobs.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id, null last, of each group of near duplicates.
+
+    Of repeated rows one stays, and so does one of all null and blank texts.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. They are as long as what they replace, so `n_chars` stays true."""
+    """Replace personal data by pseudonyms. They are as long as what they replace, so `n_chars` stays true.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows are rewritten alike.
+    """
     return docs.withColumn("text", pseudonyms.pseudonymize("text", jobs.pseudonym_key(spark))["text"])
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest corpus that has the target weights without bringing duplicates back."""
+    """Draw the largest corpus that has the target weights without bringing duplicates back.
+
+    A row with a null `lang` teaches nothing but is drawn like any other. Null and blank texts belong
+    to all languages equally, and repeated rows are drawn together.
+    """
     return jobs.language_mixture(docs, max_rate=1.0).sample(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document: its SentencePiece `ids`, and whether they decode to exactly its text."""
+    """Per row, repeated or not: its SentencePiece `ids`, and whether they decode to exactly its text.
+
+    A null text counts as empty, and has no ids.
+    """
     coded = pieces.round_trip("text", tokenizer_file(jobs.PIECE_MODEL))
     return docs.select("doc_id", "lang", "source", "text", coded.alias("coded")).select(
         "doc_id",
