@@ -29,10 +29,15 @@ VALUES = {
     "29.02.1984": "date",
     "02/29/1984": "date",
     "2099/12/31": "date",
+    "25/12/1980": "date",
+    "1984-02-29T10": "date",
+    "2001:db8::8a2e:370:7334": "ip",
+    "00:1B:44:11:3A:B7": "mac",
 }
+IN_WORDS = "Born on 29 February 1984, that is February 29, 1984 or 2/29/1984."
 LOOKALIKES = (
     "4111111111111112 DE88370400440532013000 666-12-3456 192.0.2.256 1.2.3.4.5 1983-02-29 13/13/1984 "
-    "version 4.0. a4111111111111111f 12345 @home user@host"
+    "version 4.0. a4111111111111111f 12345 @home user@host 12:30:45 std::abs 31 April 2001 31/04/2001"
 )
 
 
@@ -51,14 +56,15 @@ def shape(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def rewritten(spark):
-    texts = [*VALUES, " ".join(VALUES), f"({'), see '.join(VALUES)}.", LOOKALIKES, "filler " * 50_000 + "192.0.2.44"]
+    texts = [*VALUES, " ".join(VALUES), f"({'), see '.join(VALUES)}.", LOOKALIKES, IN_WORDS]
+    texts.append("filler " * 50_000 + "192.0.2.44")
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     rows = rows.select("text", pseudonymize("text", KEY).alias("new"), pseudonymize("text", "other").alias("other"))
     return {row.text: row for row in rows.withColumn("back", restore("new.text", KEY)).collect()}
 
 
 def test_each_value_changes_within_its_format(rewritten):
-    validators = {"card": luhn_valid, "iban": iban_valid, "ip": ipaddress.IPv4Address}
+    validators = {"card": luhn_valid, "iban": iban_valid, "ip": ipaddress.ip_address}
     for value, kind in VALUES.items():
         new = rewritten[value].new
         assert new.replacements == [(kind, new.text)]
@@ -77,10 +83,13 @@ def test_equal_values_stay_linked_across_documents_and_layouts(rewritten):
     assert re.sub(r"\D", "", new["+1 (877) 555-5242"]) == "1" + new["877.555.5242"].replace(".", "")
     day = datetime.date.fromisoformat(new["1984-02-29"])
     assert (new["29.02.1984"], new["02/29/1984"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
+    spelt = f"{day.day} {day:%B %Y}, that is {day:%B} {day.day}, {day.year} or {day.month}/{day.day}/{day.year}"
+    assert new[IN_WORDS] == f"Born on {spelt}."
 
 
 def test_the_key_restores_every_text(rewritten):
-    assert all(row.back == text for text, row in rewritten.items())
+    assert all(row.back == text for text, row in rewritten.items() if text != IN_WORDS)
+    assert rewritten[IN_WORDS].back in (IN_WORDS, IN_WORDS.replace("2/29", "02/29"))
 
 
 def test_what_fails_validation_stays(rewritten):

@@ -12,16 +12,26 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import MONTH_NAMES
+
 ROUNDS = 10
 
 # Dates from 1900 to 2099, which are 17 times 4297 days.
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
+# The days of a common year that cannot be taken for month and day.
+_PLAINLY_DAY_FIRST = [f"{day:%d/%m}" for n in range(365) if (day := date(2001, 1, 1) + timedelta(n)).day > 12]
 _YEAR = r"(?:19|20)\d\d"
+_MONTH = f"(?:{'|'.join(MONTH_NAMES)})"
+_HEX = r"[\dA-Fa-f]"
+_IPV6 = rf"{_HEX}{{4}}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})"
+_MAC = rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _EMAIL = r"[\p{IsLatin}\d._%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
@@ -51,7 +61,7 @@ class Format:
 def pseudonymize(text: Column | str, key: str, formats: Sequence[Format] | None = None) -> Column:
     """A struct of the `text` with its personal data replaced, and the `kind` and `value` of what now stands there.
 
-    The text keeps its length, and all else in it stays as it is, values that fail validation included.
+    All else in the text stays as it is, values that fail validation included.
     A null text stays null and an empty one empty, both with no `replacements`. Texts of any length
     are searched whole. Each row is treated by itself, so repeated rows, other columns and empty tables
     need no rule. Anyone who can read the query plan can recover the values, as with the key itself.
@@ -60,12 +70,16 @@ def pseudonymize(text: Column | str, key: str, formats: Sequence[Format] | None
 
 
 def restore(text: Column | str, key: str, formats: Sequence[Format] | None = None) -> Column:
-    """The text that `pseudonymize` was given."""
+    """The text that `pseudonymize` was given, except that a day or month may gain or lose a leading zero."""
     return _rewrite(text, key, formats or standard_formats(), -1)["text"]
 
 
-def standard_formats(slash_dates: str = "MM/dd/yyyy") -> list[Format]:
-    """E-mail addresses, IBANs, card, telephone and social security numbers, IPv4 addresses and numeric dates."""
+def standard_formats(day_first: bool = False) -> list[Format]:
+    """E-mail, IP and hardware addresses, IBANs, card, telephone and social security numbers, and dates.
+
+    `day_first` says how to read a date such as 03/05/1980. Of several formats, the first that validates applies.
+    """
+    slashed = ("dd/MM/yyyy", "d/M/yyyy") if day_first else ("MM/dd/yyyy", "M/d/yyyy")
     return [
         Format("email", _EMAIL, _read_email, _write_email),
         Format("iban", _IBAN, _read_iban, _write_iban),
@@ -73,10 +87,16 @@ def standard_formats(slash_dates: str = "MM/dd/yyyy") -> list[Format]:
         Format("phone", f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}", _read_phone, _write_phone),
         Format("ssn", _SSN, _read_ssn, _write_ssn),
         Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_ip, _write_ip),
+        Format("ip", _IPV6, partial(_read_characters, letters=6), _write_characters),
+        Format("mac", _MAC, partial(_read_characters, letters=6), _write_characters),
         _date_format(rf"{_YEAR}-\d\d-\d\d(?:T\d\d)?", "yyyy-MM-dd"),
         _date_format(rf"{_YEAR}/\d\d/\d\d", "yyyy/MM/dd"),
         _date_format(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
-        _date_format(rf"\d\d/\d\d/{_YEAR}", slash_dates),
+        _date_format(rf"\d\d/\d\d/{_YEAR}", slashed[0]),
+        _date_format(rf"\d\d?/\d\d?/{_YEAR}", slashed[1]),
+        _date_format(rf"\d\d? {_MONTH} {_YEAR}", "d MMMM yyyy"),
+        _date_format(rf"{_MONTH} \d\d?, {_YEAR}", "MMMM d, yyyy"),
+        Format("date", rf"\d\d/\d\d/{_YEAR}", _read_day_first, _write_day_first),
     ]
 
 
@@ -108,8 +128,7 @@ def _rewrite(text: Column | str, key: str, formats: Sequence[Format], direction:
     pattern = f"{_START}(?:{'|'.join(form.pattern for form in formats)}){_END}"
 
     def replace(match: Column) -> Column:
-        cases = (_replace(match, form, secret, direction) for form in formats)
-        return F.coalesce(*cases, F.struct(F.lit(None).cast("string").alias("kind"), match.alias("value")))
+        return _let(_recognise(match, formats), lambda found: _replace(match, found, formats, secret, direction))
 
     def assemble(values: Column) -> Column:
         parts = F.zip_with(F.split(text, pattern), values, lambda gap, new: F.concat_ws("", gap, new["value"]))
@@ -122,13 +141,25 @@ def _rewrite(text: Column | str, key: str, formats: Sequence[Format], direction:
     return _let(F.transform(matches, replace), assemble)
 
 
-def _replace(match: Column, form: Format, secret: str, direction: int) -> Column:
-    def permute(value: Column) -> Column:
-        symbols = feistel(value["symbols"], value["radices"], F.lit(f"{secret},{form.kind}"), direction)
-        written = _let(symbols, lambda new: form.write(match, new))
-        return F.when(value.isNotNull(), F.struct(F.lit(form.kind).alias("kind"), written.alias("value")))
+def _recognise(match: Column, formats: Sequence[Format]) -> Column:
+    """The `number` and `kind` of the first format in which the match is valid, and its `value` there; else null."""
+
+    def reading(number: int, form: Format) -> Column:
+        value = F.when(match.rlike(f"^(?:{form.pattern})$"), form.read(match))
+        return F.struct(F.lit(number).alias("number"), F.lit(form.kind).alias("kind"), value.alias("value"))
+
+    readings = F.array(*(reading(*numbered) for numbered in enumerate(formats)))
+    return F.get(F.filter(readings, lambda found: found["value"].isNotNull()), 0)
 
-    return F.when(match.rlike(f"^(?:{form.pattern})$"), _let(form.read(match), permute))
+
+def _replace(match: Column, found: Column, formats: Sequence[Format], secret: str, direction: int) -> Column:
+    def write(symbols: Column) -> Column:
+        cases = (F.when(found["number"] == number, form.write(match, symbols)) for number, form in enumerate(formats))
+        return F.coalesce(*cases, match)
+
+    key = F.concat_ws(",", F.lit(secret), found["kind"])
+    symbols = feistel(found["value"]["symbols"], found["value"]["radices"], key, direction)
+    return F.struct(found["kind"].alias("kind"), _let(symbols, write).alias("value"))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -232,39 +263,68 @@ def _write_ip(match: Column, symbols: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
-def _mailbox_characters(match: Column) -> Column:
-    return F.regexp_extract_all(F.substring_index(match, "@", 1), F.lit(r"[A-Za-z\d]"), 0)
+def _characters(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[A-Za-z\d]"), 0)
 
 
 def _alphabet_start(character: Column) -> Column:
     return F.when(character >= "a", ord("a")).when(character >= "A", ord("A")).otherwise(ord("0"))
 
 
+def _read_characters(text: Column, letters: int) -> Column:
+    """Digits stay digits, and letters stay among the first so many. Case is layout, and changes no pseudonym."""
+    symbols = F.transform(_characters(text), lambda character: F.ascii(character) - _alphabet_start(character))
+    radices = F.transform(_characters(text), lambda character: F.when(character >= "A", letters).otherwise(10))
+    return _symbols(symbols, radices)
+
+
+def _write_characters(text: Column, symbols: Column) -> Column:
+    characters = F.zip_with(_characters(text), symbols, lambda old, new: F.char(_alphabet_start(old) + new))
+    return _fill(text, r"[A-Za-z\d]", characters)
+
+
 def _read_email(match: Column) -> Column:
-    """The letters and digits before the at sign. Case is layout, so it does not change the pseudonym."""
-    characters = _mailbox_characters(match)
-    symbols = F.transform(characters, lambda character: F.ascii(character) - _alphabet_start(character))
-    return _symbols(symbols, F.transform(characters, lambda character: F.when(character >= "A", 26).otherwise(10)))
+    return _read_characters(F.substring_index(match, "@", 1), letters=26)
 
 
 def _write_email(match: Column, symbols: Column) -> Column:
-    characters = F.zip_with(_mailbox_characters(match), symbols, lambda old, new: F.char(_alphabet_start(old) + new))
-    mailbox = _fill(F.substring_index(match, "@", 1), r"[A-Za-z\d]", characters)
+    mailbox = _write_characters(F.substring_index(match, "@", 1), symbols)
     return F.concat_ws("@", mailbox, F.substring_index(match, "@", -1))
 
 
 def _date_format(pattern: str, layout: str) -> Format:
-    """A day has the same pseudonym in every layout."""
+    """A day has the same pseudonym in every layout. An hour that is joined to it by a T stays."""
     first_day, radix = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
+    order = sorted("yMd", key=layout.index)
 
     def read(match: Column) -> Column:
-        year, month, day = (F.substring(match, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+        year, month, day = (F.split(match, "[-/., T]+")[order.index(part)] for part in "yMd")
+        if "MMMM" in layout:
+            month = F.array_position(F.lit(list(MONTH_NAMES)), month)
         number = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), first_day)
         factors = F.array(F.floor(number / radix), number % radix)
         return F.when(number.isNotNull(), _symbols(factors, F.lit(list(_DAY_RADICES))))
 
     def write(match: Column, symbols: Column) -> Column:
         day = F.date_add(first_day, symbols[0] * radix + symbols[1])
-        return F.overlay(match, F.date_format(day, layout), 1)
+        return F.concat(F.date_format(day, layout), F.regexp_extract(match, r"T\d\d", 0))
 
     return Format("date", pattern, read, write)
+
+
+def _day_first_days() -> Column:
+    return F.split(F.lit(" ".join(_PLAINLY_DAY_FIRST)), " ")
+
+
+def _read_day_first(match: Column) -> Column:
+    """A date such as 25/12/1980 among month-first ones moves only among its like, so that it stays recognisable.
+
+    A leap day is not among those; it is recognised only with `day_first`.
+    """
+    day = F.array_position(_day_first_days(), F.left(match, F.lit(5))) - 1
+    year = F.right(match, F.lit(4)).cast("int") - 1900
+    return F.when(day >= 0, _symbols(F.array(day, year), F.lit([len(_PLAINLY_DAY_FIRST), 200])))
+
+
+def _write_day_first(_: Column, symbols: Column) -> Column:
+    return F.concat_ws("/", _day_first_days()[symbols[0]], symbols[1] + 1900)
