@@ -34,11 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. They are as long as what they replace, so `n_chars` stays true.
+    """Replace personal data by pseudonyms, and count `n_chars` anew.
 
     Every row stays. Null and empty texts are unchanged, and repeated rows are rewritten alike.
     """
-    return docs.withColumn("text", pseudonyms.pseudonymize("text", jobs.pseudonym_key(spark))["text"])
+    rewritten = docs.withColumn("text", pseudonyms.pseudonymize("text", jobs.pseudonym_key(spark))["text"])
+    return rewritten.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
