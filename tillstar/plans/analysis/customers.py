@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start, months_apart
 from tillstar.functions.measures import MONEY, age_band, money_sum, ratio, row_count, unit_sum
-from tillstar.operators.joins import join_dimension, join_summary, sum_through
+from tillstar.operators.joins import join_dimension, join_dimensions, join_summary, sum_through
 from tillstar.operators.ranking import percentiles, value_counts
 from tillstar.operators.rollups import baskets, buyers, latest_day
 from tillstar.operators.similarity import probably_similar_sets, similar_sets
@@ -119,7 +119,8 @@ def lifecycle(sales: DataFrame) -> DataFrame:
 def basket_value_percentiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact percentiles of basket value per customer category and year."""
     group = ["categorie_client", "annee"]
-    values = baskets(sales).join(customers.select("client_id", "categorie_client"), "client_id")
+    categories = {"client_id": customers.select("client_id", "categorie_client")}
+    values = join_dimensions(baskets(sales), categories, sample=lambda share: sales.sample(share, seed=0))
     return (
         value_counts(values.withColumn("annee", F.year("date_id")), group, "revenue")
         .groupBy(*group)

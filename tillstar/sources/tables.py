@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstar.operators.merging import keep_greatest
-from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.sizing import broadcast_if_small, fits_broadcast
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import materialize, scratch_step
 
@@ -212,7 +212,9 @@ class Table:
             sent = materialize(rows.selectExpr(*self._typed(), f"({deleted}) IS TRUE AS _deleted"))
             touched = self.partitions_of(sent)
             stored = self._read(base, {*touched, *also_in}).select(*self.key, rank.alias("_old"), part.alias("_part"))
-            rivals = stored.join(broadcast_if_small(sent).withColumn("_new", rank), self.key)
+            # Even of a huge delivery, the rows that fall into stored partitions are often few enough to broadcast.
+            late = sent if also_in or fits_broadcast(sent) else materialize(sent.where(part.isin(*base.writes)))
+            rivals = stored.join(broadcast_if_small(late).withColumn("_new", rank), self.key)
             met = materialize(rivals.select(*self.key, "_part", wins.alias("_wins")))
 
             altered = {row[0] for row in met.where("_wins").select("_part").distinct().collect()}
