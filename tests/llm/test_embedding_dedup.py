@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import UNUSABLE_VECTORS, with_clashing_columns
 from tests.llm.graphs import lowest_reachable
+from tillstar.llm.batches import to_lists
 from tillstar.llm.binary_codes import Codes, bands_needed
 from tillstar.llm.embedding_dedup import near_duplicate_vectors
 
@@ -21,13 +22,14 @@ def at_cosine(rng: np.random.Generator, vector: np.ndarray, cosine: float) -> np
 
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
-    """Chains around the threshold, a crowd of near copies and one of exact copies, mostly under one label."""
+    """Chains around the threshold, two crowds of near copies and one of exact ones, mostly under one label."""
     rng, vectors = np.random.default_rng(1), []
     for start in rng.standard_normal((60, 48)):
         vectors.append(start)
         for cosine in rng.choice([0.9, 0.9299, 0.9301, 0.94], 3):
             vectors.append(at_cosine(rng, vectors[-1], cosine) * rng.uniform(0.1, 9))
-    vectors += [at_cosine(rng, vectors[0], 0.97) for _ in range(130)] + [vectors[7]] * 50
+    vectors += [at_cosine(rng, vectors[0], rng.uniform(0.95, 0.999)) for _ in range(130)] + [vectors[7]] * 50
+    vectors += [at_cosine(rng, vectors[2], 0.995) for _ in range(70)]
     labels = [position // 4 % 5 // 4 for position in range(len(vectors))]
     return list(zip(rng.permutation(len(vectors)).tolist(), np.float32(vectors).tolist(), labels))
 
@@ -64,6 +66,16 @@ def test_bands_miss_about_as_many_pairs_as_promised():
     assert 0.002 < 1 - np.any(met, axis=0).mean() < 0.025
 
 
+def test_a_great_crowd_is_linked_without_comparing_its_pairs(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.vstack([1 + 0.05 * rng.standard_normal((60_000, 16)), -np.eye(16)])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": to_lists(vectors)}))
+    found = near_duplicate_vectors(table.selectExpr("*", "1 AS label"))
+    assert sorted(map(tuple, found.groupBy("n_links", "kept").count().collect())) == [
+        *[(0, True, 16), (59_999, False, 59_999), (59_999, True, 1)]
+    ]
+
+
 def test_awkward_rows(spark):
     same = [1.0, 2.0]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(UNUSABLE_VECTORS * 2)]

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, found on their binary codes and confirmed on the vectors themselves.
 
-Identical vectors are reduced to one. The codes of a label are dealt into buckets by bands of their
-signs, wider for a larger label, and a bucket that is still crowded is cut into tiles. In each tile,
-confidence bounds rule out nearly all pairs. Only vectors with a pair left are then fetched, and
-those pairs are recomputed exactly. A tile reports a count and a group per vector, never its pairs.
+Identical vectors are reduced to one, and the members of a crowd are linked without being compared.
+The codes of a label are dealt into buckets by bands of their signs, wider for a larger label, and a
+bucket that is still too full is cut into tiles. In each tile, confidence bounds rule out nearly all
+pairs. Only vectors with a pair left are then fetched, and those pairs are recomputed exactly. A tile
+reports a count and a group per vector, never its pairs.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +22,19 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.batches import map_batches, to_matrix
 from tillstar.llm.binary_codes import COLUMNS, Codes, bands_needed
+from tillstar.llm.crowds import NO_CROWD, Crowds
 from tillstar.llm.links import least_in_group, stars
 from tillstar.llm.vectors import embedding_of, is_usable, unit_rows
 from tillstar.operators.joins import join_counted
 from tillstar.operators.sizing import shuffle_width
 from tillstar.sources.scratch import materialize
 
-_CODE = ["signs", "factor", "levels", "step"]
+_CODE = ["crowd", "signs", "factor", "levels", "step"]
 _DIGEST = ["digest", "second_digest"]
 _BUCKET = ["family", "width", "band", "value"]
 _TILE = [*_BUCKET, "low", "high"]
 _BUCKET_COLUMNS = "family long, width long, band long, value long"
+_CODED_COLUMNS = f"node long, family long, width long, dimension int, copies long, crowd long, {COLUMNS}"
 _VALUES_AT_ONCE = 2**21
 
 
@@ -82,13 +86,14 @@ class _Search:
     bucket_size: int
 
     def run(self, distinct: DataFrame) -> DataFrame:
-        """Per tile and linked `node`: the rows that it is linked to there (`partners`), and its group's `root`."""
+        """Per tile or crowd, and linked `node`: the rows that it is linked to there (`partners`), and its `root`."""
         sizes = distinct.groupBy("label", "dimension").count()
         families = materialize(sizes.withColumn("family", F.monotonically_increasing_id()))
         sized = join_counted(distinct, families, ["label", "dimension"], "count")
         width = F.greatest(F.ceil(F.log2(F.col("count") / self.bucket_size)), F.lit(0))
-        vectors = sized.select("node", "family", width.alias("width"), "dimension", "embedding")
-        coded = materialize(map_batches(vectors, _encode, f"node long, family long, width long, dimension int, {COLUMNS}"))
+        vectors = sized.select("node", "family", width.alias("width"), "dimension", "copies", "embedding")
+        encode = partial(_encode, crowds=Crowds.among(distinct, self.threshold))
+        coded = materialize(map_batches(vectors, encode, _CODED_COLUMNS))
 
         def screen(tile: pa.Table) -> pa.Table:
             return tile.take(np.unique(self._undecided_pairs(tile))).select([*_TILE, "part", "node"])
@@ -97,24 +102,45 @@ class _Search:
             return self._confirm(tile)
 
         wanted = _per_tile(self._tiles(coded), screen, f"{_BUCKET_COLUMNS}, low long, high long, part long, node long")
-        fetched = wanted.join(coded.select("node", *_CODE), "node").join(distinct["node", "copies", "embedding"], "node")
-        return _per_tile(fetched, confirm, "node long, partners long, root long")
+        fetched = (
+            materialize(wanted)
+            .join(coded.select("node", *_CODE), "node")
+            .join(distinct.select("node", "copies", "embedding"), "node")
+        )
+        return _per_tile(fetched, confirm, "node long, partners long, root long").unionByName(_within_crowds(coded))
 
     def _tiles(self, coded: DataFrame) -> DataFrame:
-        """Each code in each of its buckets. A crowded bucket has several `part`s, and a tile for every two."""
-        dealt = map_batches(coded, self._deal, f"{_BUCKET_COLUMNS}, node long, {COLUMNS}")
-        subtotals = map_batches(coded, self._count_dealt, f"{_BUCKET_COLUMNS}, count_all long")
-        sizes = subtotals.groupBy(*_BUCKET).agg(F.sum("count_all").alias("count"))
-        crowded = materialize(sizes.where(F.col("count") > 1.5 * self.bucket_size))
-        parts = F.ceil(F.coalesce("count", F.lit(1)) / self.bucket_size)
+        """Each code in each of its buckets, and there in each tile of its `part`.
+
+        An overfull bucket has parts for each crowd and for all other vectors, and a tile for every
+        two parts that are not of one crowd.
+        """
+        dealt = map_batches(coded, self._deal, f"{_BUCKET_COLUMNS}, node long, crowd long, {COLUMNS}")
         return (
-            join_counted(dealt, crowded, _BUCKET, "count", "left")
-            .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            join_counted(dealt, self._overfull_buckets(coded), _BUCKET, "count", "left")
+            .withColumn("own", F.expr(f"if(parts IS NULL, {NO_CROWD}, crowd)"))
+            .withColumn("parts", F.expr(f"coalesce(parts, map({NO_CROWD}L, 1L))"))
+            .withColumn("part", F.expr("shiftleft(own, 32) + pmod(xxhash64(node), parts[own])"))
+            .selectExpr("*", "explode(parts) AS (other_crowd, other_parts)")
+            .where(f"other_crowd != own OR own = {NO_CROWD}")
+            .withColumn("other", F.expr("explode(sequence(0, other_parts - 1))"))
+            .withColumn("other", F.expr("shiftleft(other_crowd, 32) + other"))
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
             .select(*_TILE, "part", "node", *_CODE)
         )
 
+    def _overfull_buckets(self, coded: DataFrame) -> DataFrame:
+        """With their `count`, and the number of `parts` of each crowd in them."""
+        parts = F.expr(f"map_from_entries(collect_list(struct(crowd, ceil(size / {self.bucket_size})))) AS parts")
+        return materialize(
+            map_batches(coded, self._count_dealt, f"{_BUCKET_COLUMNS}, crowd long, count_all long")
+            .groupBy(*_BUCKET, "crowd")
+            .agg(F.sum("count_all").alias("size"))
+            .groupBy(*_BUCKET)
+            .agg(F.sum("size").alias("count"), parts)
+            .where(F.col("count") > 1.5 * self.bucket_size)
+        )
+
     def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _split_by(_split_by(batches, "dimension"), "width"):
             codes, width = Codes.unpack(rows), rows["width"][0].as_py()
@@ -124,7 +150,8 @@ class _Search:
 
     def _count_dealt(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in self._deal(batches):
-            yield from pa.table(batch).group_by(_BUCKET, use_threads=False).aggregate([([], "count_all")]).to_batches()
+            groups = pa.table(batch).group_by([*_BUCKET, "crowd"], use_threads=False)
+            yield from groups.aggregate([([], "count_all")]).to_batches()
 
     def _undecided_pairs(self, tile: pa.Table) -> np.ndarray:
         """The positions of the pairs whose upper bound reaches the threshold, and that no earlier band has met."""
@@ -133,6 +160,8 @@ class _Search:
         lows, highs = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
         margins = math.sqrt(2 * math.log(2 / self.miss)) * codes[lows].deviations(codes[highs], self.threshold)
         undecided = codes[lows].estimates(codes[highs]) + margins >= self.threshold
+        crowds = tile["crowd"].to_numpy()
+        undecided &= (crowds[lows, None] != crowds[highs]) | (crowds[highs] == NO_CROWD)
         if low == high:
             undecided &= nodes[:, None] < nodes
         down, across = np.nonzero(undecided)
@@ -154,6 +183,13 @@ class _Search:
         return pa.table({"node": nodes, "partners": partners.astype(np.int64), "root": roots}).filter(partners > 0)
 
 
+def _within_crowds(coded: DataFrame) -> DataFrame:
+    members = coded.where(F.col("crowd") != NO_CROWD).select("family", "crowd", "node", "copies")
+    totals = members.groupBy("family", "crowd").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    joined = join_counted(members, materialize(totals), ["family", "crowd"], "total")
+    return joined.selectExpr("node", "total - copies AS partners", "root")
+
+
 def _per_tile(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
     # Going by the few bytes of the codes, Spark would pack all the work into a few tasks.
     return rows.repartition(shuffle_width(rows), *_TILE).groupBy(*_TILE).applyInArrow(compute, returns)
@@ -163,12 +199,13 @@ def _split_by(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.Recor
     return (batch.filter(pc.equal(batch[name], value)) for batch in batches for value in pc.unique(batch[name]))
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], crowds: Crowds) -> Iterator[pa.RecordBatch]:
     for batch in _split_by(batches, "dimension"):
         for start in range(0, len(batch), 1024):
             rows = batch.slice(start, 1024)
-            keys = {name: rows[name] for name in ("node", "family", "width", "dimension")}
-            yield pa.record_batch(keys | Codes.of(to_matrix(rows["embedding"])).pack())
+            keys = {name: rows[name] for name in ("node", "family", "width", "dimension", "copies")}
+            vectors = to_matrix(rows["embedding"])
+            yield pa.record_batch({**keys, "crowd": crowds.of(vectors), **Codes.of(vectors).pack()})
 
 
 def _cosines(units: np.ndarray, pairs: np.ndarray) -> np.ndarray:

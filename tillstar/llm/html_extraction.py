@@ -23,7 +23,7 @@ from tillstar.llm.batches import map_texts
 from tillstar.llm.bilstm import BiLSTM
 from tillstar.llm.html_blocks import Page, read_page
 from tillstar.llm.html_examples import CLUTTER_MARKS, Example, Typesetter, self_labelled
-from tillstar.llm.learning import Adam, lottery
+from tillstar.llm.learning import Adam, draw
 from tillstar.llm.words import Words
 
 PATH_MARKS = 192
@@ -69,9 +69,9 @@ def fit_labeller(
 
     The sample holds at most `sample_pages` pages of at most `sample_page_bytes` each, drawn by `page_id`.
     """
-    ticket = lottery("page_id")
-    drawn = pages.where((ticket * pages.count() < 2 * sample_pages) & (F.octet_length("html") <= sample_page_bytes))
-    sample = [read_page(html) for (html,) in drawn.orderBy(ticket, "html").limit(sample_pages).select("html").collect()]
+    short_enough = pages.where(F.octet_length("html") <= sample_page_bytes)
+    drawn = draw(short_enough, pages.count(), sample_pages, "page_id").select("html")
+    sample = [read_page(html) for (html,) in drawn.collect()]
     prose = [block.text for page in sample for block in page.blocks if block.link_share < 0.5]
     typesetter = Typesetter([*prose, *("word " * 2**power for power in range(8))], random.Random(0))
     return train([*filter(None, map(self_labelled, sample)), *(typesetter.example() for _ in range(layouts))])

@@ -21,6 +21,13 @@ def lottery(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
 
 
+def draw(rows: DataFrame, n_rows: int, size: int, by: str) -> DataFrame:
+    """At most `size` of about `n_rows` rows, drawn by lot on a column."""
+    ticket = lottery(by)
+    # Thinned out first, so that the last step does not hear from every partition.
+    return rows.where(ticket * n_rows < 2 * size + 100).orderBy(ticket).limit(size)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, classes: Sequence, per_class: int) -> DataFrame:
     """The `text` and `label` of up to `per_class` document ids of each of the classes, drawn by lot.
 
@@ -34,11 +41,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, classes: Sequ
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    ticket, chosen = lottery("doc_id"), known.limit(0)
+    chosen = known.limit(0)
     for value, count in known.groupBy("label").count().collect():
-        # Thinned out first, so that the last step does not hear from every partition.
-        drawn = known.where((F.col("label") == value) & (ticket < (2 * per_class + 100) / count))
-        chosen = chosen.union(drawn.orderBy(ticket, "doc_id").limit(per_class))
+        chosen = chosen.union(draw(known.where(F.col("label") == value), count, per_class, "doc_id"))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 
