@@ -78,6 +78,7 @@ def test_a_table_without_pages_still_gives_a_labeller(spark):
         ("a<!-- <p>b --><style>p{}</style>c<div hidden><p>d</p></div><p style='display: none'>e<p>f", ["ac", "f"]),
         ("<div>a<ul><li>b<li>c<ul><li>d</ul></ul>e</div></span>f<hr>g<a href='cut", list("abcdefg")),
         ("<![if IE]>a<![endif]><![nonsense[ b ]]><p>c", ["a", "c"]),
+        pytest.param(f"\ufeff&#{'9' * 5000};&#xD800;", ["\ufffd\ufffd"], id="impossible characters"),
     ],
 )
 def test_blocks_of_broken_markup(html, blocks):

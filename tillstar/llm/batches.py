@@ -52,8 +52,13 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def readable(text: Column | str) -> Column:
+    """The text as Python can take it: empty if null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """A column that `compute` derives from arrays of texts, in which null has become the empty text.
+    """A column that `compute` derives from arrays of `readable` texts.
 
     `compute` is broadcast, so a model or cache that it holds is unpacked once per Python worker.
     """
@@ -66,7 +71,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
             yield from map(shared.value, slices(batch))
 
     # The mark only stops Spark from running the function once more for each filter on its result.
-    return F.arrow_udf(apply, returns).asNondeterministic()(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(apply, returns).asNondeterministic()(readable(text))
 
 
 def map_batches(

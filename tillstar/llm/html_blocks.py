@@ -30,6 +30,7 @@ _IMPLIED_ENDS = {
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _UNREAD = "#unread"
 
 
@@ -58,8 +59,8 @@ class Page:
 def read_page(html: str) -> Page:
     """Character references are decoded, and white space becomes single spaces. A tag that is cut off is dropped."""
     reader = _BlockReader()
-    # Browsers take "<![" for the start of a comment, whereas the parser would raise.
-    reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
+    # The parser would raise on these two, which browsers take for a comment and for a broken character.
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff").replace("<![", "<! [")))
     if not re.match(r"<[A-Za-z/!?]", reader.rawdata):
         reader.close()
     reader.end_block()

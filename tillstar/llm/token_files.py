@@ -31,7 +31,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import SLICE_BYTES, map_batches, slices, spans
+from tillstar.llm.batches import SLICE_BYTES, map_batches, readable, slices, spans
 from tillstar.llm.tokenizing import WordwiseEncoder
 from tillstar.operators.sizing import shuffle_width
 from tillstar.sources.files import Location
@@ -62,7 +62,7 @@ def write_tokens(
     # The source partition parts a great many copies of one row.
     order = (F.asc_nulls_last("doc_id"), "digest", "origin")
     ordered = (
-        docs.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(text, '') AS text")
+        docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
         .selectExpr("*", "xxhash64(text) AS digest", "spark_partition_id() AS origin")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
