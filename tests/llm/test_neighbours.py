@@ -7,12 +7,17 @@ from tillstar.llm.neighbours import Forest, build_index, search
 EMBEDDINGS = "vec_id long, embedding array<float>"
 
 
-def test_recall_and_exact_scores_across_shards_and_blocks(spark):
-    vectors = np.random.default_rng(1).standard_normal((6000, 24)).astype(np.float32)
+@pytest.mark.parametrize(("spread", "probes"), [(0, range(5, 17)), (30, range(1, 5))], ids=["shapeless", "clustered"])
+def test_recall_and_exact_scores_across_regions_and_blocks(spark, spread, probes):
+    rng = np.random.default_rng(1)
+    vectors = np.float32(spread * rng.standard_normal((150, 24)).repeat(40, axis=0) + rng.standard_normal((6000, 24)))
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS)
-    index = build_index(table, trees=8, leaf_size=16, shard_rows=2000)
+    index = build_index(table, trees=8, leaf_size=16, shard_rows=400, sample_rows=1000)
     found = search(index, table.where("vec_id % 100 = 0"), block_rows=25).toPandas().sort_values(["query_id", "rank"])
-    assert index.count() == 3 and index.where("recall < 0.97").isEmpty()
+    shards = index.shards.collect()
+    assert len({shard.region for shard in shards}) == 16 and index.probes in probes
+    assert sum(len(Forest.from_bytes(shard.forest).ids) for shard in shards) == 6000
+    assert min(shard.recall for shard in shards) >= 0.97
 
     hits = 0
     for query_id, theirs in found.groupby("query_id"):

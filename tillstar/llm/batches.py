@@ -5,16 +5,17 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizing import shuffle_width
 from tillstar.sources.files import Location, TemporaryFolder
 from tillstar.sources.scratch import shared_folder
 
@@ -82,6 +83,16 @@ def map_batches(
     return rows.mapInArrow(compute, returns)
 
 
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups of bounded size and heavy work. Going by their bytes, Spark would pack them into a few tasks."""
+    return rows.repartition(shuffle_width(rows), *keys).groupBy(*keys)
+
+
+def split_by(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Batches in each of which a column has one value."""
+    return (batch.filter(pc.equal(batch[name], value)) for batch in batches for value in pc.unique(batch[name]))
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length, as the rows of a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

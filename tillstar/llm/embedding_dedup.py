@@ -10,23 +10,21 @@ reports a count and a group per vector, never its pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import map_batches, to_matrix
+from tillstar.llm.batches import map_batches, split_by, spread_groups, to_matrix
 from tillstar.llm.binary_codes import COLUMNS, Codes, bands_needed
 from tillstar.llm.crowds import NO_CROWD, Crowds
 from tillstar.llm.links import least_in_group, stars
 from tillstar.llm.vectors import embedding_of, is_usable, unit_rows
 from tillstar.operators.joins import join_counted
-from tillstar.operators.sizing import shuffle_width
 from tillstar.sources.scratch import materialize
 
 _CODE = ["crowd", "signs", "factor", "levels", "step"]
@@ -101,13 +99,15 @@ class _Search:
         def confirm(tile: pa.Table) -> pa.Table:
             return self._confirm(tile)
 
-        wanted = _per_tile(self._tiles(coded), screen, f"{_BUCKET_COLUMNS}, low long, high long, part long, node long")
+        tiles = spread_groups(self._tiles(coded), *_TILE)
+        wanted = tiles.applyInArrow(screen, f"{_BUCKET_COLUMNS}, low long, high long, part long, node long")
         fetched = (
             materialize(wanted)
             .join(coded.select("node", *_CODE), "node")
             .join(distinct.select("node", "copies", "embedding"), "node")
         )
-        return _per_tile(fetched, confirm, "node long, partners long, root long").unionByName(_within_crowds(coded))
+        confirmed = spread_groups(fetched, *_TILE).applyInArrow(confirm, "node long, partners long, root long")
+        return confirmed.unionByName(_within_crowds(coded))
 
     def _tiles(self, coded: DataFrame) -> DataFrame:
         """Each code in each of its buckets, and there in each tile of its `part`.
@@ -142,7 +142,7 @@ class _Search:
         )
 
     def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _split_by(_split_by(batches, "dimension"), "width"):
+        for rows in split_by(split_by(batches, "dimension"), "width"):
             codes, width = Codes.unpack(rows), rows["width"][0].as_py()
             for band in range(bands_needed(codes.signs.shape[1], width, self.threshold, self.miss / 2)):
                 banded = rows.append_column("band", np.full(len(rows), band))
@@ -190,17 +190,8 @@ def _within_crowds(coded: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "total - copies AS partners", "root")
 
 
-def _per_tile(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
-    # Going by the few bytes of the codes, Spark would pack all the work into a few tasks.
-    return rows.repartition(shuffle_width(rows), *_TILE).groupBy(*_TILE).applyInArrow(compute, returns)
-
-
-def _split_by(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
-    return (batch.filter(pc.equal(batch[name], value)) for batch in batches for value in pc.unique(batch[name]))
-
-
 def _encode(batches: Iterator[pa.RecordBatch], crowds: Crowds) -> Iterator[pa.RecordBatch]:
-    for batch in _split_by(batches, "dimension"):
+    for batch in split_by(batches, "dimension"):
         for start in range(0, len(batch), 1024):
             rows = batch.slice(start, 1024)
             keys = {name: rows[name] for name in ("node", "family", "width", "dimension", "copies")}

@@ -21,7 +21,7 @@ def lottery(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
 
 
-def draw(rows: DataFrame, n_rows: int, size: int, by: str) -> DataFrame:
+def draw(rows: DataFrame, n_rows: int, size: int, by: Column | str) -> DataFrame:
     """At most `size` of about `n_rows` rows, drawn by lot on a column."""
     ticket = lottery(by)
     # Thinned out first, so that the last step does not hear from every partition.

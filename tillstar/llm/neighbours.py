@@ -1,31 +1,72 @@
 """Approximate nearest neighbours by forests of random-projection trees.
 
-The vectors are dealt at random into shards of bounded size, and each shard grows a forest. A query
+A top tree, grown on a sample, cuts the space into regions. The vectors of a region form one or more
+shards of bounded size, and each shard grows a forest. A query goes to its nearest regions. There it
 descends all trees of a forest through one priority queue, most promising branch first, and the
-vectors in the leaves that it reaches are ranked by their exact distance. How many leaves to visit
-is measured for each shard against brute force, so easy data is searched lightly and hard data still
-reaches the recall asked for. Queries meet the shards in blocks, and Spark merges the best of each.
+vectors in the leaves that it reaches are ranked by their exact distance.
+
+How many regions and leaves to visit is measured against brute force, so clustered data is searched
+lightly and shapeless data still reaches the recall asked for.
 """
 
 from __future__ import annotations
 
-import io
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import ship_library, to_matrix
-from tillstar.llm.vectors import embedding_of, is_usable, unit_rows
+from tillstar.llm.batches import map_batches, split_by, spread_groups, to_matrix
+from tillstar.llm.learning import draw
+from tillstar.llm.projection_trees import Forest
+from tillstar.llm.vectors import embedding_of, is_usable
+from tillstar.operators.joins import join_counted
 from tillstar.operators.ranking import top_per_group
-from tillstar.operators.sizing import shuffle_width
 from tillstar.sources.scratch import materialize
 
+_REGION = ["dimension", "region"]
+_PLACED = "vec_id long, embedding {}, dimension int, region long"
+_LEAST_SAMPLE_PER_REGION = 8
+
+
+@dataclass(frozen=True)
+class Regions:
+    """The top tree of each dimension that the sample has. Vectors of any other dimension share one region."""
+
+    trees: dict[int, Forest]
+
+    def nearest(self, vector: np.ndarray) -> Iterator[int]:
+        tree = self.trees.get(len(vector))
+        return (leaf for _, leaf in tree.leaves_near(vector)) if tree else iter([0])
+
+    def place(self, vectors: DataFrame, probes: int = 1) -> DataFrame:
+        """Each row once for each of its `probes` nearest regions."""
+        shared = vectors.sparkSession.sparkContext.broadcast(self)
+        columns = _PLACED.format(dict(vectors.dtypes)["embedding"])
+        return map_batches(vectors, lambda batches: shared.value._place(batches, probes), columns)
+
+    def _place(self, batches: Iterator[pa.RecordBatch], probes: int) -> Iterator[pa.RecordBatch]:
+        for rows in split_by(batches, "dimension"):
+            matrix = to_matrix(rows["embedding"]).astype(np.float64)
+            if probes == 1 and (tree := self.trees.get(matrix.shape[1])):
+                choices = [tree.leaves_of(matrix)]
+            else:
+                choices = np.array([list(islice(self.nearest(vector), probes)) for vector in matrix]).T
+            yield from (rows.append_column("region", pa.array(regions)) for regions in choices)
+
+
+@dataclass(frozen=True)
+class Index:
+    """A query goes to `probes` regions. `shards` has each one's `forest`, its `visits` and the `recall` at those."""
+
+    regions: Regions
+    probes: int
+    shards: DataFrame
+
 
 def build_index(
     embeddings: DataFrame,
@@ -34,42 +75,41 @@ def build_index(
     trees: int = 32,
     leaf_size: int = 96,
     shard_rows: int = 32_768,
+    sample_rows: int = 8192,
     trial_queries: int = 100,
-) -> DataFrame:
-    """A table with a row per shard: its `forest`, the leaves that a query `visits`, and the `recall` measured at that.
+) -> Index:
+    """Index every row, for finding the share `recall` of a query's `count` nearest.
 
-    Every row is indexed. `trial_queries` of a shard's own vectors decide how many leaves it takes to
-    find the share `recall` of their `count` nearest. A task holds about `shard_rows` vectors.
-    Rows with a null id, and vectors that are null, zero or have a null or non-finite value, take no
-    part. Repeated rows count once, other columns are ignored, and no rows give an empty index.
+    The top tree is grown on at most `sample_rows` vectors, and `trial_queries` decide how widely to
+    search. A task holds at most about `shard_rows` vectors. Rows with a null id, and vectors that are
+    null, zero or have a null or non-finite value, take no part. Repeated rows count once, other
+    columns are ignored, and no rows give an empty index.
     """
-    ship_library(embeddings.sparkSession)
     vectors = _usable(embeddings)
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
+    regions = _cut_into_regions(vectors, shard_rows, sample_rows)
+    placed = materialize(regions.place(vectors.distinct()))
+    probes = _probes_needed(regions, placed, count, recall ** (1 / 3), trial_queries)
 
     def grow(rows: pa.Table) -> pa.Table:
-        rng = np.random.default_rng(rows["shard"][0].as_py())
+        rng = np.random.default_rng([rows[name][0].as_py() for name in ("region", "shard")])
         forest = Forest.grow(rows["vec_id"].to_numpy(), to_matrix(rows["embedding"]), trees, leaf_size, rng)
-        visits, measured = forest.visits_needed(count, recall, trial_queries, rng)
-        place = {name: rows[name][:1] for name in ("dimension", "shard")}
+        visits, measured = forest.visits_needed(count, recall ** (2 / 3), trial_queries, rng)
+        place = {name: rows[name][:1] for name in (*_REGION, "shard")}
         return pa.table({**place, "visits": [visits], "recall": [measured], "forest": [forest.to_bytes()]})
 
-    dealt = vectors.withColumn("shard", _one_of(shards))
-    columns = "dimension int, shard long, visits long, recall double, forest binary"
-    return materialize(_grouped(dealt, "dimension", "shard").applyInArrow(grow, columns))
+    sized = join_counted(placed, materialize(placed.groupBy(_REGION).count()), _REGION, "count")
+    dealt = spread_groups(sized.withColumn("shard", _one_of(F.ceil(F.col("count") / shard_rows))), *_REGION, "shard")
+    columns = "dimension int, region long, shard long, visits long, recall double, forest binary"
+    return Index(regions, probes, materialize(dealt.applyInArrow(grow, columns)))
 
 
-def search(index: DataFrame, queries: DataFrame, count: int = 10, block_rows: int = 4096) -> DataFrame:
+def search(index: Index, queries: DataFrame, count: int = 10, block_rows: int = 4096) -> DataFrame:
     """The `count` nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and the distance, `score`.
 
     Distance is Euclidean, in double precision, and ties go to the lower id. A query never finds its
     own id or a vector of another length, and finds all others if there are too few. Queries are
     screened as in `build_index`; different ones that share an id share one list.
     """
-    ship_library(index.sparkSession)
-    asked = materialize(_usable(queries))
-    blocks = max(1, math.ceil(asked.count() / block_rows))
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
 
     def visit(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -80,10 +120,15 @@ def search(index: DataFrame, queries: DataFrame, count: int = 10, block_rows: in
                 found.append((np.full(len(ids), query_id), ids, distances))
         return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
 
-    in_blocks = asked.withColumn("block", _one_of(blocks))
-    for_each_shard = in_blocks.withColumn("shard", F.expr(f"explode(sequence(0L, {last_shard}))"))
-    for_each_block = index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
-    left, right = (_grouped(side, "dimension", "shard", "block") for side in (for_each_shard, for_each_block))
+    asked = materialize(index.regions.place(_usable(queries).distinct(), index.probes))
+    last_shards = index.shards.groupBy(_REGION).agg(F.max("shard").alias("last_shard"))
+    sizes = materialize(asked.groupBy(_REGION).count().join(last_shards, _REGION))
+    blocks = F.ceil(F.col("count") / block_rows)
+    asked, shards = (join_counted(side, sizes, _REGION, "count") for side in (asked, index.shards))
+    asked = asked.withColumn("block", _one_of(blocks)).withColumn("shard", F.expr("explode(sequence(0, last_shard))"))
+    shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    meeting = [*_REGION, "shard", "block"]
+    left, right = (spread_groups(side.drop("count", "last_shard"), *meeting) for side in (asked, shards))
     candidates = left.cogroup(right).applyInArrow(visit, "query_id long, vec_id long, score double")
     ranked = top_per_group(candidates, ["query_id"], ["score", "vec_id"], count, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -92,113 +137,45 @@ def search(index: DataFrame, queries: DataFrame, count: int = 10, block_rows: in
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("long"), embedding_of(rows).alias("embedding"))
     usable = vectors.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
-    return usable.distinct().withColumn("dimension", F.size("embedding"))
-
-
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts))
-
-
-def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
-    # Going by their bytes, Spark would pack many groups of heavy work into one task.
-    return rows.repartition(shuffle_width(rows), *keys).groupBy(*keys)
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Balanced trees over the distinct vectors of one shard.
-
-    Node 1 is a tree's root, and node n has the children 2n and 2n + 1. `orders[tree]` lists the
-    vectors leaf by leaf. The ids of vector v are `ids[id_offsets[v]:id_offsets[v + 1]]`, ascending.
-    """
-
-    vectors: np.ndarray
-    ids: np.ndarray
-    id_offsets: np.ndarray
-    orders: np.ndarray
-    directions: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def grow(cls, ids: np.ndarray, rows: np.ndarray, trees: int, leaf_size: int, rng: np.random.Generator) -> Forest:
-        """Each node projects its vectors onto the line through two random ones, and cuts at the median."""
-        vectors, owners, copies = np.unique(rows, axis=0, return_inverse=True, return_counts=True)
-        leaves = 2 ** max(0, math.ceil(math.log2(len(vectors) / max(leaf_size, 2))))
-        orders = np.tile(np.arange(len(vectors), dtype=np.int32), (trees, 1))
-        directions, cuts = np.zeros((trees, leaves, rows.shape[1]), np.float32), np.zeros((trees, leaves))
-        for tree, order in enumerate(orders):
-            for node in range(1, leaves):
-                span = _span(node, len(vectors))
-                members, half = order[span], _span(2 * node, len(vectors)).stop - span.start
-                one, other = vectors[rng.choice(members, 2, replace=False)].astype(np.float64)
-                directions[tree, node] = unit_rows(one - other)
-                heights = vectors[members] @ directions[tree, node]
-                rising = np.argpartition(heights, [half - 1, half])
-                cuts[tree, node] = heights[rising[half - 1 : half + 1]].mean()
-                order[span] = members[rising]
-        offsets = np.concatenate([[0], np.cumsum(copies)])
-        return cls(vectors, ids[np.lexsort([ids, owners])], offsets, orders, directions, cuts)
-
-    @classmethod
-    def from_bytes(cls, content: bytes) -> Forest:
-        return cls(**np.load(io.BytesIO(content)))
-
-    def to_bytes(self) -> bytes:
-        content = io.BytesIO()
-        np.savez(content, **vars(self))
-        return content.getvalue()
-
-    def nearest(self, query: np.ndarray, count: int, visits: int, but: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the nearest rows in the first `visits` leaves, or in more if those hold too few."""
-        reached = np.zeros(len(self.vectors), bool)
-        for number, leaf in enumerate(self._leaves(query), 1):
-            reached[leaf] = True
-            if number >= visits and np.count_nonzero(reached) > count:
-                break
-        candidates = np.flatnonzero(reached)
-        distances = self._distances(candidates, query)
-        last = min(count, len(candidates) - 1)
-        close = distances <= np.partition(distances, last)[last]
-        ids = [self.ids[self.id_offsets[v] : self.id_offsets[v + 1]][: count + 1] for v in candidates[close]]
-        distances, ids = np.repeat(distances[close], [len(some) for some in ids]), np.concatenate(ids)
-        order = np.lexsort([ids, distances])
-        best = order[ids[order] != but][:count]
-        return ids[best], distances[best]
-
-    def visits_needed(self, count: int, recall: float, trials: int, rng: np.random.Generator) -> tuple[int, float]:
-        """The number of leaves within which that share of the true neighbours lies, and the share actually there."""
-        needs = []
-        for trial in rng.permutation(len(self.vectors))[:trials]:
-            query = self.vectors[trial].astype(np.float64)
-            missing = np.zeros(len(self.vectors), bool)
-            missing[np.argsort(self._distances(slice(None), query))[1 : count + 1]] = True
-            complete = len(needs) + np.count_nonzero(missing)
-            for number, leaf in enumerate(self._leaves(query), 1):
-                needs += [number] * np.count_nonzero(missing[leaf])
-                missing[leaf] = False
-                if len(needs) == complete:
-                    break
-        visits = max(len(self.orders), int(np.quantile(needs or [1], recall, method="higher")))
-        return visits, float(np.mean(np.array(needs or [1]) <= visits))
-
-    def _leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, by the sum of the squared margins of the cuts that part them from the query."""
-        trees, leaves = self.cuts.shape
-        queue = [(0.0, tree, 1) for tree in range(trees)]
-        while queue:
-            cost, tree, node = heappop(queue)
-            while node < leaves:
-                margin = float(self.directions[tree, node] @ query - self.cuts[tree, node])
-                node = 2 * node + (margin > 0)
-                heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield self.orders[tree, _span(node, len(self.vectors))]
-
-    def _distances(self, candidates: np.ndarray | slice, query: np.ndarray) -> np.ndarray:
-        differences = self.vectors[candidates] - query
-        return np.sqrt(np.einsum("ij,ij->i", differences, differences))
-
-
-def _span(node: int, size: int) -> slice:
-    """Where a node's vectors lie in its tree's order."""
-    siblings = 1 << (node.bit_length() - 1)
-    return slice(size * (node - siblings) // siblings, size * (node - siblings + 1) // siblings)
+    return usable.withColumn("dimension", F.size("embedding"))
+
+
+def _cut_into_regions(vectors: DataFrame, shard_rows: int, sample_rows: int) -> Regions:
+    total, trees = vectors.count(), {}
+    sample = draw(vectors, total, sample_rows, F.struct("vec_id", "embedding")).toArrow().combine_chunks()
+    per_region = max(_LEAST_SAMPLE_PER_REGION, len(sample) * shard_rows // max(total, 1))
+    for rows in split_by(sample.to_batches(), "dimension"):
+        matrix = to_matrix(rows["embedding"])
+        trees[matrix.shape[1]] = Forest.grow(rows["vec_id"].to_numpy(), matrix, 1, per_region, np.random.default_rng(0))
+    return Regions(trees)
+
+
+def _probes_needed(regions: Regions, placed: DataFrame, count: int, recall: float, trial_queries: int) -> int:
+    """The number of regions within which that share of the trial queries' true neighbours, among all rows, lies."""
+    divided = {dimension: tree for dimension, tree in regions.trees.items() if tree.cuts.size > 1}
+    if not divided:
+        return 1
+    rng = np.random.default_rng(0)
+    trials = {key: rng.permutation(tree.vectors)[:trial_queries].astype(np.float64) for key, tree in divided.items()}
+
+    def nearest_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in split_by(batches, "dimension"):
+            matrix = to_matrix(rows["embedding"]).astype(np.float64)
+            farness = np.einsum("ij,ij->i", matrix, matrix) - 2 * trials[matrix.shape[1]] @ matrix.T
+            near = np.argsort(farness, axis=1)[:, : count + 1]
+            trial = np.arange(len(near)).repeat(near.shape[1])
+            found = rows.select(_REGION).take(near.ravel()).append_column("trial", trial)
+            yield found.append_column("farness", farness[trial, near.ravel()])
+
+    columns = "dimension int, region long, trial long, farness double"
+    found = map_batches(placed.where(F.col("dimension").isin(*trials)), nearest_in, columns)
+    neighbours = top_per_group(found, ["dimension", "trial"], ["farness"], count + 1, "place").where("place > 1")
+    needs = []
+    for dimension, trial, wanted in neighbours.groupBy("dimension", "trial").agg(F.collect_list("region")).collect():
+        order = list(regions.nearest(trials[dimension][trial]))
+        needs += [order.index(region) + 1 for region in wanted]
+    return max(2, int(np.quantile(needs, recall, method="higher")))
+
+
+def _one_of(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("embedding", "vec_id"), parts)
