@@ -47,9 +47,9 @@ def spans(weights: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(weights)])
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Whole texts, a few megabytes at a time."""
-    for start, end in spans(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+    for start, end in spans(pc.binary_length(texts).to_numpy(), size):
         yield texts[start:end]
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
 from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -59,7 +58,6 @@ class PieceCodec(WordwiseEncoder):
     """A model that travels to the executors as its file's bytes, and builds its automaton there."""
 
     def __init__(self, path: str | os.PathLike):
-        super().__init__()
         self._model = Path(path).read_bytes()
         _require_supported(SentencePieceProcessor(model_proto=self._model), path)
 
@@ -75,8 +73,8 @@ class PieceCodec(WordwiseEncoder):
         normalised = [self._processor.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
         return super().encode(pa.array(normalised, pa.large_string()))
 
-    def encode_words(self, words: list[str]) -> Iterable[list[int]]:
-        return map(self._table.encode, words)
+    def encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
+        return pa.array(list(map(self._table.encode, words.to_numpy(zero_copy_only=False))), pa.list_(pa.int32()))
 
     def cuts(self, content: np.ndarray) -> np.ndarray:
         """Between two characters whose adjoining bytes are neighbours in no piece."""

@@ -193,7 +193,7 @@ class _TaskWriter:
     def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], 3 * SLICE_BYTES):
                 ids = self.encoder.encode(texts)
                 offsets = ids.offsets.to_numpy().astype(np.int64)
                 # A copy, since a slice would keep the whole batch in memory until the shard is closed.

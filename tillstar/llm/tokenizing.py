@@ -5,10 +5,8 @@ from __future__ import annotations
 import os
 import re
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Iterable, Sequence
 from functools import cached_property
-from itertools import islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 48
+_WORDS_PER_RUN = 256
 # The last byte but one of each white space character that UTF-8 writes in several bytes.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 # The first byte of the accented letters of Latin-1, and the second bytes of the two signs among them.
@@ -32,17 +31,18 @@ def tokenizer_file(name: str) -> Path:
 class WordwiseEncoder(ABC):
     """A tokenizer that knows places at which a text can be cut into words without changing its ids."""
 
-    def __init__(self) -> None:
-        self._known: dict[str, bytes] = {}
-
     def __getstate__(self) -> dict:
         """Only the definition travels to the executors; they fill their own caches."""
         derived = {name for name in vars(self) if isinstance(getattr(type(self), name, None), cached_property)}
-        return {name: value for name, value in vars(self).items() if name not in derived} | {"_known": {}}
+        return {name: value for name, value in vars(self).items() if name not in derived}
+
+    @cached_property
+    def _known(self) -> pa.Table:
+        return pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
 
     @abstractmethod
-    def encode_words(self, words: list[str]) -> Iterable[Sequence[int]]:
-        """The ids of each word."""
+    def encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """The 32-bit ids of each word."""
 
     @abstractmethod
     def cuts(self, content: np.ndarray) -> np.ndarray:
@@ -50,45 +50,41 @@ class WordwiseEncoder(ABC):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words, first_words = self._cut_into_words(texts)
-        encoded = pc.dictionary_encode(words)
-        packed = self._look_up(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        offsets, content = _buffers(pa.array(packed, pa.large_binary()).take(encoded.indices))
-        return pa.ListArray.from_arrays((offsets[first_words] // 4).astype(np.int32), content.view(np.int32))
-
-    def _cut_into_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of all texts, and the offsets of each text's words among them."""
-        offsets, content = _buffers(texts.cast(pa.large_binary()))
+        starts, content = _buffers(texts.cast(pa.large_string()))
         is_bound = np.zeros(len(content) + 1, bool)
-        is_bound[offsets] = is_bound[self.cuts(content)] = True
+        is_bound[starts] = is_bound[self.cuts(content)] = True
         bounds = np.flatnonzero(is_bound)
-        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
-        return words, np.searchsorted(bounds, offsets)
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            # Frequent words tend to have come first.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS * 2 // 3))
-        packed = list(map(self._known.get, words))
-        new = [position for position, ids in enumerate(packed) if ids is None]
-        for position, ids in zip(new, self.encode_words([words[position] for position in new]), strict=True):
-            packed[position] = array("i", ids).tobytes()
-            if len(words[position]) <= _LONGEST_CACHED_WORD:
-                self._known[words[position]] = packed[position]
-        return packed
+        words = pc.dictionary_encode(_cut(content, bounds, pa.large_string()))
+        offsets, ids = _buffers(self._look_up(words.dictionary).take(words.indices))
+        return pa.ListArray.from_arrays(np.int32(offsets[np.searchsorted(bounds, starts)] // 4), ids.view(np.int32))
+
+    def _look_up(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of distinct words, as bytes. New words are encoded and remembered."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        ids = self.encode_words(words.take(new))
+        packed = _cut(ids.values.to_numpy(), 4 * ids.offsets.to_numpy().astype(np.int64), pa.large_binary())
+        answers = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, packed])
+
+        learnt = pa.table({"word": words.take(new), "ids": packed})
+        learnt = learnt.filter(pc.less_equal(pc.binary_length(learnt["word"]), _LONGEST_CACHED_WORD))
+        # Frequent words tend to have come first.
+        kept = self._known if len(self._known) < CACHED_WORDS else self._known.slice(0, CACHED_WORDS * 3 // 4)
+        self._known = pa.concat_tables([kept, learnt]).combine_chunks()
+        return answers.take(np.argsort(np.concatenate([found, new])))
 
 
 class ByteLevelEncoder(WordwiseEncoder):
     """A byte-level BPE file of the `tokenizers` library, which adds no special tokens of its own."""
 
     def __init__(self, path: str | os.PathLike):
-        super().__init__()
         self._definition = Path(path).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(self._definition)
         splitter = tokenizer.pre_tokenizer
         plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         added = tokenizer.get_added_tokens_decoder().values()
-        spanning = any(token.rstrip or re.search(r"[\s,.]", token.content) for token in added)
+        spanning = any(token.lstrip or token.rstrip or re.search(r"[\s,.]", token.content) for token in added)
         if not plain or spanning or tokenizer.normalizer or tokenizer.truncation or tokenizer.padding:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
 
@@ -98,10 +94,26 @@ class ByteLevelEncoder(WordwiseEncoder):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
-    def encode_words(self, words: list[str]) -> Iterable[Sequence[int]]:
-        for start in range(0, len(words), 4096):
-            encoded = self._tokenizer.encode_batch_fast(words[start : start + 4096], add_special_tokens=False)
-            yield from (word.ids for word in encoded)
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each token. The vocabulary spells a byte as one character, except in added tokens."""
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(token.content.encode())
+        return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+    def encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """Words that the tokenizer would part anyway go in as one run, and the tokens' lengths part them again."""
+        bounds, content = _buffers(words)
+        starts_run = ~np.isin(bounds, self.cuts(content))
+        starts_run[::_WORDS_PER_RUN] = True
+        runs = _cut(content, bounds[starts_run], pa.large_string()).to_pylist()
+        encoded = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        ends = np.cumsum(self._token_bytes[ids])
+        if ends.max(initial=0) != len(content):
+            raise ValueError("the tokenizer does not keep every byte of a text")
+        return pa.ListArray.from_arrays(np.int32(np.searchsorted(ends, bounds, side="right")), ids)
 
     def cuts(self, content: np.ndarray) -> np.ndarray:
         """Where the tokenizer's own pattern always cuts, and neither side's matches depend on the other.
@@ -126,8 +138,13 @@ class ByteLevelEncoder(WordwiseEncoder):
         return np.concatenate([gaps, lines, stops[is_ascii_letter(stops - 1) | accented]])
 
 
-def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+def _buffers(values: pa.LargeBinaryArray | pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values, and the offsets at which they start and end."""
     _, offsets, content = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return offsets - offsets[0], np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
+def _cut(content: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The reverse of `_buffers`, without a copy."""
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
