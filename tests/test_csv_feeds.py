@@ -76,3 +76,9 @@ def test_an_unclosed_quote_spoils_only_its_own_line(spark, warehouse, tmp_path,
         *[("2", "Riz", "B"), ("3", "Sel", "Ada\n\nSA"), ("5", "a\nb", "B"), ("8", "Eau", "B")]
     ]
     assert sorted(row["malformed_line"] for row in csv_rows(audit.folder / "rejected")) == broken
+
+
+def test_extra_columns_may_be_nameless_or_differ_from_another_only_in_case(warehouse, tmp_path):
+    (tmp_path / "sales.csv").write_text(f"Montant,{HEADER},,montant\n99,2021-03-05,7,1,S1,1,5,x,77\n")
+    load(warehouse, SALES, tmp_path / "sales.csv")
+    assert rows_of(warehouse.sales)[-1][-1] == 5

@@ -122,3 +122,14 @@ def test_the_other_ways_to_load_on_the_command_line(spark, warehouse, tmp_path,
     sale.write.save(inbox, "parquet" if command == "stream" else "csv", header=True)
     cli.main([command, warehouse.root.uri, inbox])
     assert warehouse.sales.count() == 3
+
+
+def test_retracting_and_reconciling_on_the_command_line(spark, warehouse, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    for customer in (1, 2):
+        (tmp_path / "sales.csv").write_text(f"{HEADER}\n2021-03-05,7,{customer},S1,1,2\n")
+        cli.main(["load", warehouse.root.uri, f"--ventes={tmp_path / 'sales.csv'}"])
+    cli.main(["retract", warehouse.root.uri, tiny_dir, "1"])
+    cli.main(["reconcile", warehouse.root.uri, tiny_dir, str(tmp_path / "findings")])
+    assert [row.client_id for row in warehouse.sales.where("month(date_id) = 3").collect()] == [2]
+    assert spark.read.parquet(str(tmp_path / "findings" / "mismatches")).isEmpty()
