@@ -87,6 +87,14 @@ def test_equal_values_stay_linked_across_documents_and_layouts(rewritten):
     assert new[IN_WORDS] == f"Born on {spelt}."
 
 
+def test_a_word_or_year_beside_a_value_does_not_hide_it(spark):
+    cases = [("since 2020 ", "4111 1111 1111 1111", " 2031"), ("", "BE68 5390 0754 7034", " BIC ABCD")]
+    rows = spark.createDataFrame(cases, "before string, value string, after string")
+    alone, beside = (pseudonymize(text, KEY)["text"] for text in ("value", F.concat("before", "value", "after")))
+    for before, value, after, new_alone, new_beside in rows.select("*", alone, beside).collect():
+        assert new_alone != value and new_beside == before + new_alone + after
+
+
 def test_the_key_restores_every_text(rewritten):
     assert all(row.back == text for text, row in rewritten.items() if text != IN_WORDS)
     assert rewritten[IN_WORDS].back in (IN_WORDS, IN_WORDS.replace("2/29", "02/29"))

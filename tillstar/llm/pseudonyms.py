@@ -22,6 +22,28 @@ from tillstar.functions.dates import MONTH_NAMES
 
 ROUNDS = 10
 
+# The countries of the IBAN registry, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
 # Dates from 1900 to 2099, which are 17 times 4297 days.
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
@@ -34,8 +56,11 @@ _IPV6 = rf"{_HEX}{{4}}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{
 _MAC = rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _EMAIL = r"[\p{IsLatin}\d._%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
-_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+# A match that took in the word after an IBAN, or the year before a card number, would fail validation and hide it.
+_LISTED_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{size - 4}}}" for size, codes in _IBAN_COUNTRIES.items())
+_OTHER_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+_IBAN = rf"(?=[A-Z]{{2}}\d)(?:{_LISTED_IBAN}|{_OTHER_IBAN})"
+_CARD = r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
 _INTERNATIONAL_PHONE = r"\+[2-9](?:[ .-]?\d){7,14}(?![-/]\d)"
 _SSN = r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}"
@@ -193,13 +218,13 @@ def _luhn_remainder(digits: Column) -> Column:
 
 
 def _read_card(match: Column) -> Column:
-    """All digits but the first, which names the network, and the check digit."""
+    """All digits but the first two, which name the network, and the check digit."""
     digits = _digits(match)
-    return F.when(_luhn_remainder(digits) == 0, _decimal(F.slice(digits, 2, F.size(digits) - 2)))
+    return F.when(_luhn_remainder(digits) == 0, _decimal(F.slice(digits, 3, F.size(digits) - 3)))
 
 
 def _write_card(match: Column, symbols: Column) -> Column:
-    body = F.array_prepend(symbols, _digits(match)[0])
+    body = F.concat(F.slice(_digits(match), 1, 2), symbols)
     return _fill(match, r"\d", F.array_append(body, (10 - _luhn_remainder(F.array_append(body, 0))) % 10))
 
 
