@@ -23,6 +23,10 @@ VALUES = {
     "+1 (877) 555-5242": "phone",
     "877.555.5242": "phone",
     "+33 1 99 00 12 34": "phone",
+    "01 99 00 12 34": "phone",
+    "+44 (0)20 7946 0958": "phone",
+    "020 7946 0958": "phone",
+    "+49 (30) 23125123": "phone",
     "667-12-3456": "ssn",
     "192.0.2.44": "ip",
     "1984-02-29": "date",
@@ -30,14 +34,17 @@ VALUES = {
     "02/29/1984": "date",
     "2099/12/31": "date",
     "25/12/1980": "date",
+    "29/02/1984": "date",
     "1984-02-29T10": "date",
     "2001:db8::8a2e:370:7334": "ip",
     "00:1B:44:11:3A:B7": "mac",
 }
 IN_WORDS = "Born on 29 February 1984, that is February 29, 1984 or 2/29/1984."
+IN_OTHER_LANGUAGES = "le 29 février 1984; am 29. Februar 1984; el 29 de febrero de 1984"
 LOOKALIKES = (
     "4111111111111112 DE88370400440532013000 666-12-3456 192.0.2.256 1.2.3.4.5 1983-02-29 13/13/1984 "
-    "version 4.0. a4111111111111111f 12345 @home user@host 12:30:45 std::abs 31 April 2001 31/04/2001"
+    "version 4.0. a4111111111111111f 12345 @home user@host 12:30:45 std::abs 31 April 2001 31/04/2001 "
+    "29/02/1900 29/02/1983 30 février 1984 31. Juni 2001"
 )
 
 
@@ -56,7 +63,7 @@ def shape(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def rewritten(spark):
-    texts = [*VALUES, " ".join(VALUES), f"({'), see '.join(VALUES)}.", LOOKALIKES, IN_WORDS]
+    texts = [*VALUES, " ".join(VALUES), f"({'), see '.join(VALUES)}.", LOOKALIKES, IN_WORDS, IN_OTHER_LANGUAGES]
     texts.append("filler " * 50_000 + "192.0.2.44")
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     rows = rows.select("text", pseudonymize("text", KEY).alias("new"), pseudonymize("text", "other").alias("other"))
@@ -87,6 +94,16 @@ def test_equal_values_stay_linked_across_documents_and_layouts(rewritten):
     assert new[IN_WORDS] == f"Born on {spelt}."
 
 
+def test_a_date_keeps_its_language_and_stays_linked_to_its_other_spellings(spark, rewritten):
+    parts = rewritten[IN_OTHER_LANGUAGES].new.text.split("; ")
+    layouts = {"fr": "'le' d MMMM yyyy", "de": "'am' d. MMMM yyyy", "es": "'el' d 'de' MMMM 'de' yyyy"}
+    days = (
+        F.from_csv(F.lit(part), "day date", {"dateFormat": layout, "locale": language})["day"]
+        for part, (language, layout) in zip(parts, layouts.items(), strict=True)
+    )
+    assert {str(day) for day in spark.range(1).select(*days).first()} == {rewritten["1984-02-29"].new.text}
+
+
 def test_a_word_or_year_beside_a_value_does_not_hide_it(spark):
     cases = [("since 2020 ", "4111 1111 1111 1111", " 2031"), ("", "BE68 5390 0754 7034", " BIC ABCD")]
     rows = spark.createDataFrame(cases, "before string, value string, after string")

@@ -44,13 +44,17 @@ _IBAN_COUNTRIES = {
     33: "RU",
 }
 
+# The names of the months.
+_FRENCH_MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+_GERMAN_MONTHS = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+_SPANISH_MONTHS = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
+
 # Dates from 1900 to 2099, which are 17 times 4297 days.
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
 # The days of a common year that cannot be taken for month and day.
 _PLAINLY_DAY_FIRST = [f"{day:%d/%m}" for n in range(365) if (day := date(2001, 1, 1) + timedelta(n)).day > 12]
 _YEAR = r"(?:19|20)\d\d"
-_MONTH = f"(?:{'|'.join(MONTH_NAMES)})"
 _HEX = r"[\dA-Fa-f]"
 _IPV6 = rf"{_HEX}{{4}}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})"
 _MAC = rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}"
@@ -62,7 +66,12 @@ _OTHER_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,
 _IBAN = rf"(?=[A-Z]{{2}}\d)(?:{_LISTED_IBAN}|{_OTHER_IBAN})"
 _CARD = r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
-_INTERNATIONAL_PHONE = r"\+[2-9](?:[ .-]?\d){7,14}(?![-/]\d)"
+# French, Spanish and British numbers have a fixed length, which parts them from any digits that follow.
+_INTERNATIONAL_PHONE = (
+    r"\+3[34](?: ?\(0\))?(?:[ .-]?\d){9}|\+44(?: ?\(0\))?(?:[ .-]?\d){10}"
+    r"|\+[2-9](?:(?:[ .-]| ?\(|\)[ .-]?)?\d){7,14}(?![-/]\d)"
+)
+_FRENCH_OR_BRITISH_PHONE = r"0(?:\d(?:[ .]\d\d){4}|\d\d \d{4} \d{4}|\d{3} \d{3} \d{4}|\d{4} \d{6})"
 _SSN = r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}"
 # A value neither starts nor ends inside a word or a longer number.
 _START = r"(?<![A-Za-z\d])(?<!\d\.(?=\d))"
@@ -110,6 +119,7 @@ def standard_formats(day_first: bool = False) -> list[Format]:
         Format("iban", _IBAN, _read_iban, _write_iban),
         Format("card", _CARD, _read_card, _write_card),
         Format("phone", f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}", _read_phone, _write_phone),
+        Format("phone", _FRENCH_OR_BRITISH_PHONE, _read_domestic_phone, _write_phone),
         Format("ssn", _SSN, _read_ssn, _write_ssn),
         Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_ip, _write_ip),
         Format("ip", _IPV6, partial(_read_characters, letters=6), _write_characters),
@@ -119,9 +129,13 @@ def standard_formats(day_first: bool = False) -> list[Format]:
         _date_format(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
         _date_format(rf"\d\d/\d\d/{_YEAR}", slashed[0]),
         _date_format(rf"\d\d?/\d\d?/{_YEAR}", slashed[1]),
-        _date_format(rf"\d\d? {_MONTH} {_YEAR}", "d MMMM yyyy"),
-        _date_format(rf"{_MONTH} \d\d?, {_YEAR}", "MMMM d, yyyy"),
+        _date_format(rf"\d\d? MMMM {_YEAR}", "d MMMM yyyy"),
+        _date_format(rf"MMMM \d\d?, {_YEAR}", "MMMM d, yyyy"),
+        _date_format(rf"\d\d? MMMM {_YEAR}", "d MMMM yyyy", _FRENCH_MONTHS),
+        _date_format(rf"\d\d?\. MMMM {_YEAR}", "d. MMMM yyyy", _GERMAN_MONTHS),
+        _date_format(rf"\d\d? de MMMM de {_YEAR}", "d 'de' MMMM 'de' yyyy", _SPANISH_MONTHS),
         Format("date", rf"\d\d/\d\d/{_YEAR}", _read_day_first, _write_day_first),
+        Format("date", f"29/02/{_YEAR}", _read_leap_day, _write_leap_day),
     ]
 
 
@@ -249,16 +263,23 @@ def _write_iban(match: Column, symbols: Column) -> Column:
 
 
 def _country_digits(match: Column) -> Column:
-    """How many leading digits stay: two of an international number, and the 1 of a North American one."""
-    return F.when(match.rlike(r"^\+[2-9]"), 2).otherwise(F.size(_digits(match)) - 10)
+    """How many leading digits stay: two of an international number, three of +44 (0), the 1 of a North American one."""
+    international = F.when(match.rlike(r"^\+[2-9]\d ?\(\d\)"), 3).when(match.rlike(r"^\+[2-9]"), 2)
+    return international.otherwise(F.size(_digits(match)) - 10)
 
 
 def _read_phone(match: Column) -> Column:
     return _decimal(F.slice(_digits(match), _country_digits(match) + 1, 15))
 
 
+def _read_domestic_phone(match: Column) -> Column:
+    """All but the leading 0: the digits that follow the country code when the number is dialled from abroad."""
+    return _decimal(F.slice(_digits(match), 2, 15))
+
+
 def _write_phone(match: Column, symbols: Column) -> Column:
-    return _fill(match, r"\d", F.concat(F.slice(_digits(match), 1, _country_digits(match)), symbols))
+    digits = _digits(match)
+    return _fill(match, r"\d", F.concat(F.slice(digits, 1, F.size(digits) - F.size(symbols)), symbols))
 
 
 def _read_ssn(match: Column) -> Column:
@@ -317,39 +338,53 @@ def _write_email(match: Column, symbols: Column) -> Column:
     return F.concat_ws("@", mailbox, F.substring_index(match, "@", -1))
 
 
-def _date_format(pattern: str, layout: str) -> Format:
-    """A day has the same pseudonym in every layout. An hour that is joined to it by a T stays."""
+def _date_format(pattern: str, layout: str, months: Sequence[str] = MONTH_NAMES) -> Format:
+    """A day has the same pseudonym in every layout and language. An hour that is joined to it by a T stays.
+
+    In the pattern as in the layout, MMMM stands for one of the `months`.
+    """
     first_day, radix = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
     order = sorted("yMd", key=layout.index)
 
     def read(match: Column) -> Column:
-        year, month, day = (F.split(match, "[-/., T]+")[order.index(part)] for part in "yMd")
+        parts = F.split(match, " de |[-/., T]+")
+        year, month, day = (parts[order.index(part)] for part in "yMd")
         if "MMMM" in layout:
-            month = F.array_position(F.lit(list(MONTH_NAMES)), month)
+            month = F.array_position(_words(months), month)
         number = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), first_day)
         factors = F.array(F.floor(number / radix), number % radix)
         return F.when(number.isNotNull(), _symbols(factors, F.lit(list(_DAY_RADICES))))
 
     def write(match: Column, symbols: Column) -> Column:
         day = F.date_add(first_day, symbols[0] * radix + symbols[1])
+        if "MMMM" in layout:
+            month = F.element_at(_words(months), F.month(day))
+            return F.replace(F.date_format(day, layout.replace("MMMM", "_")), F.lit("_"), month)
         return F.concat(F.date_format(day, layout), F.regexp_extract(match, r"T\d\d", 0))
 
-    return Format("date", pattern, read, write)
+    return Format("date", pattern.replace("MMMM", f"(?:{'|'.join(months)})"), read, write)
 
 
-def _day_first_days() -> Column:
-    return F.split(F.lit(" ".join(_PLAINLY_DAY_FIRST)), " ")
+def _words(words: Sequence[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
 
 
 def _read_day_first(match: Column) -> Column:
-    """A date such as 25/12/1980 among month-first ones moves only among its like, so that it stays recognisable.
-
-    A leap day is not among those; it is recognised only with `day_first`.
-    """
-    day = F.array_position(_day_first_days(), F.left(match, F.lit(5))) - 1
+    """A date such as 25/12/1980 among month-first ones moves only among its like, so that it stays recognisable."""
+    day = F.array_position(_words(_PLAINLY_DAY_FIRST), F.left(match, F.lit(5))) - 1
     year = F.right(match, F.lit(4)).cast("int") - 1900
     return F.when(day >= 0, _symbols(F.array(day, year), F.lit([len(_PLAINLY_DAY_FIRST), 200])))
 
 
 def _write_day_first(_: Column, symbols: Column) -> Column:
-    return F.concat_ws("/", _day_first_days()[symbols[0]], symbols[1] + 1900)
+    return F.concat_ws("/", _words(_PLAINLY_DAY_FIRST)[symbols[0]], symbols[1] + 1900)
+
+
+def _read_leap_day(match: Column) -> Column:
+    """29/02 among month-first dates moves to another of the 7 times 7 leap years from 1904 to 2096."""
+    years = F.right(match, F.lit(4)).cast("int") - 1904
+    return F.when((years >= 0) & (years % 4 == 0), _symbols(F.array(years / 28, years / 4 % 7), F.lit([7, 7])))
+
+
+def _write_leap_day(_: Column, symbols: Column) -> Column:
+    return F.format_string("29/02/%d", 1904 + 28 * symbols[0] + 4 * symbols[1])
