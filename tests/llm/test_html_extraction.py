@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import prose, with_clashing_columns
 from tillstar.llm.bilstm import BiLSTM
 from tillstar.llm.html_blocks import read_page
+from tillstar.llm.html_examples import CLUTTER
 from tillstar.llm.html_extraction import fit_labeller, train
 
 PAGES = "page_id long, html string"
@@ -54,6 +55,13 @@ def test_layouts_that_were_not_in_the_sample(labeller, layout):
     assert np.mean(np.array(labeller.extract(pa.array(pages)).to_pylist()) == expected) >= 0.95
 
 
+def test_named_clutter_inside_the_article_goes(labeller):
+    rng, names = random.Random(7), " ".join(names for _, names in CLUTTER.values()).split()
+    layouts = (TRAINING_LAYOUT.replace("{body}", f'<div class="{name}">{{short}}</div>{{body}}') for name in names)
+    pages, expected = zip(*(page_in(layout, rng) for layout in layouts))
+    assert labeller.extract(pa.array(pages)).to_pylist() == list(expected)
+
+
 def test_awkward_pages_on_spark(spark, labeller):
     long_page, long_text = page_in(TRAINING_LAYOUT, random.Random(3), paragraphs=3000)
     cases = [
@@ -66,6 +74,23 @@ def test_awkward_pages_on_spark(spark, labeller):
     assert [text for (text,) in pages.select(labeller.main_text("html")).collect()] == [text for _, text in cases]
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("Only text, without any tag", "Only text, without any tag"),
+        ("<html><body><p>Hello &amp; goodbye</p></body></html>", "Hello & goodbye"),
+        ("<article><h1>News</h1><p><a href=x>All of this is a link.</a></p></article>", "News\nAll of this is a link."),
+        pytest.param(
+            "<article><h1>Old</h1>" + "<font>A line of text<hr>" * 8000,
+            "Old" + "\nA line of text" * 8000,
+            id="thousands of unclosed inline tags",
+        ),
+    ],
+)
+def test_text_outside_ordinary_paragraphs_is_kept(labeller, html, text):
+    assert labeller.extract(pa.array([html])).to_pylist() == [text]
+
+
 def test_a_table_without_pages_still_gives_a_labeller(spark):
     page, text = page_in(TRAINING_LAYOUT, random.Random(4))
     assert fit_labeller(spark.createDataFrame([], PAGES)).extract(pa.array([page])).to_pylist() == [text]
@@ -77,6 +102,7 @@ def test_a_table_without_pages_still_gives_a_labeller(spark):
         ("<p> a &amp;\n b&#233;&nbsp;<b>c</b>d<br>e<p>&lt;f&gt; &am", ["a & bé cd e", "<f> &am"]),
         ("a<!-- <p>b --><style>p{}</style>c<div hidden><p>d</p></div><p style='display: none'>e<p>f", ["ac", "f"]),
         ("<div>a<ul><li>b<li>c<ul><li>d</ul></ul>e</div></span>f<hr>g<a href='cut", list("abcdefg")),
+        ("<x-a>a</x-a><x-b>b</x-b><p>c<x-c>d</x-c>e <math><mi>f</mi></math> g", ["a", "b", "cde f g"]),
         ("<![if IE]>a<![endif]><![nonsense[ b ]]><p>c", ["a", "c"]),
         pytest.param(f"\ufeff&#{'9' * 5000};&#xD800;", ["\ufffd\ufffd"], id="impossible characters"),
     ],

@@ -9,6 +9,11 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # Elements of the HTML standard, by how they bear on the text.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary "
+    "table tbody td tfoot th thead tr ul".split()
+)
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q ruby s samp "
     "small span strike strong sub sup time tt u var".split()
@@ -27,6 +32,7 @@ _IMPLIED_ENDS = {
     "th": (["td", "th"], ["table"]),
     "tr": (["tr"], ["table"]),
 }
+_PARAGRAPH_TAGS = ["p", "h1", "h2", "h3", "h4", "h5", "h6"]
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -42,19 +48,16 @@ class Block(NamedTuple):
 
 @dataclass
 class Page:
-    """Elements are numbered as they open; 0 is the document. Marks are a tag, then `.name` for each name of it."""
+    """Elements are numbered as they open; 0 is the document. Marks are a tag, then `.name` for each name of it.
+
+    An element's holder is the one that holds its text together with the sibling paragraphs.
+    """
 
     parents: list[int] = field(default_factory=lambda: [0])
+    holders: list[int] = field(default_factory=lambda: [0])
     marks: list[tuple[str, ...]] = field(default_factory=lambda: [("#document",)])
     blocks: list[Block] = field(default_factory=list)
 
-    def holder(self, block: Block) -> int:
-        """The element that holds a block together with its sibling paragraphs."""
-        element = block.element
-        while self.marks[element][0] in INLINE_TAGS:
-            element = self.parents[element]
-        return self.parents[element]
-
 
 def read_page(html: str) -> Page:
     """Character references are decoded, and white space becomes single spaces. A tag that is cut off is dropped."""
@@ -67,10 +70,6 @@ def read_page(html: str) -> Page:
     return reader.page
 
 
-def _breaks_text(tag: str) -> bool:
-    return tag == "hr" or not (tag in INLINE_TAGS or tag in UNREAD_TAGS or tag in VOID_TAGS)
-
-
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -84,9 +83,10 @@ class _BlockReader(HTMLParser):
         self._shallowest = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        breaks_text = self._breaks_text(tag)
         if tag == "br":
             self.handle_data(" ")
-        elif _breaks_text(tag):
+        elif breaks_text:
             if (paragraph := self._depth_of(["p"])) >= self._depth_of([_UNREAD]):
                 self._close_at(paragraph)
             self._break_text()
@@ -102,13 +102,14 @@ class _BlockReader(HTMLParser):
         if tag in UNREAD_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
             self._depths[_UNREAD].append(len(self._open))
         self._depths[tag].append(len(self._open))
-        self.page.parents.append(self._open[-1])
+        self.page.parents.append(parent := self._open[-1])
+        self.page.holders.append(parent if breaks_text else self.page.holders[parent])
         self.page.marks.append((tag, *(f".{part.lower()}" for part in _NAME_PART.findall(names))))
         self._open.append(len(self.page.parents) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         self._close_at(depth := self._depth_of([tag]))
-        if (depth or tag == "p") and _breaks_text(tag):
+        if (depth or tag == "p") and self._breaks_text(tag):
             self._break_text()
 
     def handle_data(self, data: str) -> None:
@@ -127,6 +128,12 @@ class _BlockReader(HTMLParser):
             self.page.blocks.append(Block(text, self._around, min(1.0, self._linked / len(text))))
         self._runs, self._linked, self._around = [], 0, None
 
+    def _breaks_text(self, tag: str) -> bool:
+        """A custom element or a formula is part of the paragraph that it stands in, and elsewhere a block."""
+        if tag in BLOCK_TAGS:
+            return True
+        return not (tag in INLINE_TAGS or tag in UNREAD_TAGS or tag in VOID_TAGS or self._depth_of(_PARAGRAPH_TAGS))
+
     def _break_text(self) -> None:
         if not self._depths[_UNREAD]:
             self.end_block()

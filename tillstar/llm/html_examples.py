@@ -62,6 +62,12 @@ class Typesetter:
 
     def example(self) -> Example:
         rng, self._labels = self._rng, []
+        # Some pages are nothing but their text.
+        body = "".join(self._passage() for _ in range(rng.randint(1, 2))) if rng.random() < 0.12 else self._furnished()
+        return read_page(f"<html><body>{body}</body></html>" if rng.random() < 0.8 else body), self._labels
+
+    def _furnished(self) -> str:
+        rng = self._rng
         # The chance that a part of this page says what it is.
         candour = rng.choice([0.0, 0.5, 1.0, 1.0])
         above = self._clutter(["header", "menu", "notice", "advert", "form", "sidebar"], 3, candour)
@@ -73,7 +79,7 @@ class Typesetter:
         body = f"<table><tr><td>{'<td>'.join(parts)}</table>" if rng.random() < 0.15 else "".join(parts)
         for _ in range(rng.randrange(3)):
             body = self._element("div", rng.choice(LAYOUT_NAMES), body)
-        return read_page(f"<html><body>{body}</body></html>" if rng.random() < 0.8 else body), self._labels
+        return body
 
     def _article(self, candour: float) -> str:
         rng, content = self._rng, ""
@@ -84,9 +90,10 @@ class Typesetter:
             if rng.random() < 0.15:
                 content = self._element("header", "", content + self._block("p", False, 6))
         for _ in range(rng.choice([0, 1, 1, 2, 3, 5, 8, 14])):
+            # Inside an article only its name gives clutter away, so each name has to be met here often.
+            if rng.random() < 0.25 * max(candour, 0.25):
+                content += self._region(rng.choice(["advert", "sidebar", "sharing", "form", "notice", "menu"]), 1.0)
             content += self._passage()
-            if rng.random() < 0.12:
-                content += self._clutter(["advert", "sidebar", "sharing", "form", "notice", "menu"], 1, 1.0)
         content += self._clutter(["sharing", "footer", "comments"], 1, 1.0)
         if rng.random() > candour:
             return content if rng.random() < 0.15 else self._element(rng.choice(["div", "section"]), "", content)
@@ -98,8 +105,10 @@ class Typesetter:
 
     def _passage(self) -> str:
         rng = self._rng
+        if rng.random() < 0.1:
+            return "".join(self._block("", True, rng.choice([3, 40, 400])) + "<hr>" for _ in range(rng.randint(1, 4)))
         if rng.random() < 0.65:
-            emphasis = rng.choice(["", "", "", "", "b", "em", "span"])
+            emphasis = rng.choice(["", "", "", "", "", "a", "b", "em", "span"])
             return self._block("p", True, rng.choice([3, 40, 400, 400]), emphasis)
         paths = ["h2", "h3", "h4", "pre", "div", "blockquote", "blockquote p", "section p", "div p", "ul li", "ol li"]
         *outer, tag = rng.choice([*paths, "dl dd", "table tr td", "table tbody tr th", "figure figcaption"]).split()
@@ -120,7 +129,8 @@ class Typesetter:
             content = self._element("ul", "", "".join(links))
         elif kind == "comments" and rng.random() < 0.7:
             posts = (self._block("", False, 2, "b") + self._block("p", False, 60) for _ in range(rng.randint(1, 4)))
-            content = self._block("h3", False, 4) + "".join(self._element("div", "", post) for post in posts)
+            post_tag = rng.choice(["div", "article"]) if candid else "div"
+            content = self._block("h3", False, 4) + "".join(self._element(post_tag, "", post) for post in posts)
         elif rng.random() < 0.4:
             content = self._block("", False, rng.choice([12, 60]), rng.choice(["", "", "a", "span"]))
         else:

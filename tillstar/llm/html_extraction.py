@@ -39,7 +39,7 @@ Description = tuple[str, int, tuple[float, ...]]
 
 @dataclass(frozen=True)
 class BlockLabeller:
-    """A trained network, and the bit that it knows each tag or name by."""
+    """A trained network, and the bits that it knows each tag or name by."""
 
     mark_bits: dict[str, int]
     network: BiLSTM
@@ -82,8 +82,9 @@ def train(examples: Sequence[Example], steps: int = 500, window: int = 48, seed:
     rng = np.random.default_rng(seed)
     examples = [(page, labels) for page, labels in examples if labels]
     usage = Counter(mark for page, _ in examples for mark in dict.fromkeys(chain.from_iterable(page.marks)))
-    known_marks = [_MOST_TEXT, _TITLED, *(mark for mark, _ in usage.most_common(PATH_MARKS - 2))]
-    mark_bits = {mark: 1 << bit for bit, mark in enumerate(known_marks)}
+    known_marks = [_MOST_TEXT, _TITLED, *(mark for mark, _ in usage.most_common(PATH_MARKS - 3))]
+    # The names of clutter also share the lowest bit, so that a rare one profits from the examples of all.
+    mark_bits = {mark: 2 << bit | (mark in _MISLEADING_MARKS) for bit, mark in enumerate(known_marks)}
     vectors = _vectors([block for page, _ in examples for block in _describe(page, mark_bits)])
     labels = np.concatenate([labels for _, labels in examples]).astype(np.float32)
     lengths = np.array([len(page.blocks) for page, _ in examples])
@@ -104,7 +105,7 @@ def train(examples: Sequence[Example], steps: int = 500, window: int = 48, seed:
 
 
 def _describe(page: Page, mark_bits: dict[str, int]) -> Iterator[Description]:
-    holders = [page.holder(block) for block in page.blocks]
+    holders = [page.holders[block.element] for block in page.blocks]
     held = [0.0] * len(page.parents)
     for holder, block in zip(holders, page.blocks):
         held[holder] += len(block.text) * (1 - block.link_share)
