@@ -59,15 +59,15 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(names)
 
 
-@pytest.mark.parametrize("distance", [3, 5])
-def test_crowded_segments_lose_no_link(spark, settings, distance):
+@pytest.mark.parametrize(("distance", "block_size"), [(3, 8), (5, 8), (3, 512)])
+def test_crowded_segments_lose_no_link(spark, settings, distance, block_size):
     rng = random.Random(distance)
     centres = [rng.getrandbits(64) for _ in range(3)]
     flips = [sum(1 << bit for bit in rng.sample(range(20, 64), rng.randint(1, 7))) for _ in range(600)]
     values = sorted({(rng.choice(centres) ^ flip) - 2**63 for flip in flips})
     distinct = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        links = simhash.hamming_links(distinct, distance, block_size=8).collect()
+        links = simhash.hamming_links(distinct, distance, block_size).collect()
     assert lowest_reachable([*links, *zip(values, values)]) == lowest_reachable(within(values, distance))
 
 

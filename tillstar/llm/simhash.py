@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ BITS = 64
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 _COMPARISONS_AT_ONCE = 2**19
+_COMPARISONS_FOR_A_GRID = 2**11
+_LINKS_AT_ONCE = 2**18
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -150,15 +152,31 @@ def _segment_table(distinct: DataFrame, segments: int, block_size: int) -> DataF
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Compare the two blocks of each row in full, and pass on just enough links to connect what matches."""
-    for batch in batches:
-        asking, found = (column.values.to_numpy() for column in batch.columns)
-        asking_at, found_at = (column.offsets.to_numpy().astype(np.int64) for column in batch.columns)
-        widths = np.diff(found_at)
-        work = np.diff(asking_at) * widths
-        for start, end in spans(work, _COMPARISONS_AT_ONCE):
-            sizes = work[start:end]
-            row = np.repeat(np.arange(start, end), sizes)
-            down, across = np.divmod(np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes), widths[row])
-            left, right = asking[asking_at[row] + down], found[found_at[row] + across]
-            near = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-            yield star_batch(left[near], right[near])
+    held, n_held = [], 0
+    for left, right in chain.from_iterable(map(_comparisons, batches)):
+        near = np.nonzero(np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance)
+        if near[0].size:
+            held.append([side[near] for side in np.broadcast_arrays(left, right)])
+            n_held += near[0].size
+        if n_held >= _LINKS_AT_ONCE:
+            yield star_batch(*np.hstack(held))
+            held, n_held = [], 0
+    if held:
+        yield star_batch(*np.hstack(held))
+
+
+def _comparisons(meetings: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Fingerprints to compare: two large blocks as a column and a row, or many small ones as two flat lists."""
+    asking, found = (column.values.to_numpy() for column in meetings.columns)
+    asking_at, found_at = (column.offsets.to_numpy().astype(np.int64) for column in meetings.columns)
+    widths = np.diff(found_at)
+    work = np.diff(asking_at) * widths
+    large = np.flatnonzero(work >= _COMPARISONS_FOR_A_GRID)
+    for row in large:
+        yield asking[asking_at[row] : asking_at[row + 1], None], found[found_at[row] : found_at[row + 1]]
+    work[large] = 0
+    for start, end in spans(work, _COMPARISONS_AT_ONCE):
+        sizes = work[start:end]
+        row = np.repeat(np.arange(start, end), sizes)
+        down, across = np.divmod(np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes), widths[row])
+        yield asking[asking_at[row] + down], found[found_at[row] + across]
