@@ -73,6 +73,49 @@ def test_every_buyer_gets_ten_new_products_or_all_that_are_left(odd):
         assert theirs.score.is_monotonic_decreasing
 
 
+def assert_best_of_all_products(offers, owned, customers, products):
+    customers, products = customers.toPandas(), products.toPandas()
+    scores = np.stack(customers.features).astype(float) @ np.stack(products.features).astype(float).T
+    pairs = pd.MultiIndex.from_product([customers.client_id, products.produit_id])
+    lacking = ~pairs.isin([tuple(row) for row in owned.select(*pairs.names).collect()])
+    ranked = pd.DataFrame({"score": scores.ravel().round(6)}, pairs)[lacking].reset_index()
+    ranked = ranked.sort_values(["client_id", "score", "produit_id"], ascending=[True, False, True])
+    expected = ranked.assign(offer_rank=ranked.groupby("client_id").cumcount() + 1).query("offer_rank <= 10")
+    found, names = offers.toPandas().sort_values(["client_id", "offer_rank"]), ["client_id", "offer_rank", "produit_id"]
+    assert np.array_equal(found[names], expected[names])
+    assert list(found.score) == pytest.approx(list(expected.score), abs=1e-6)
+
+
+def test_offers_are_the_best_of_the_whole_catalogue_for_customers_unlike_any_other(spark, monkeypatch):
+    rng, learnt, factorise = np.random.default_rng(1), [], recommendations._factorise
+    bought = [(customer, f"{n:03}") for customer in range(60) for n in rng.choice(400, 20)]
+    sales = spark.createDataFrame(bought, "client_id long, produit_id string")
+
+    def remembered(*arguments):
+        learnt.extend(factorise(*arguments))
+        return learnt
+
+    monkeypatch.setattr(recommendations, "_factorise", remembered)
+    offers = recommendations.recommend(sales)
+    assert_best_of_all_products(offers, sales, *learnt)
+
+
+def test_passes_and_tiles_lose_no_offer_to_ties_negative_scores_or_short_vectors(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_FIRST_PASS", 4)
+    monkeypatch.setattr(recommendations, "_MAX_TILE", 16)
+    rng = np.random.default_rng(2)
+    likings = [[0.0] * 3, [-1.0] * 3, [1e-6] * 3, *rng.normal(size=(40, 3)).tolist()]
+    twins = (rng.random((150, 3)) * rng.lognormal(size=(150, 1))).tolist() * 2
+    customers = spark.createDataFrame(list(enumerate(likings)), "client_id long, features array<float>")
+    named = [(f"{n:03}", vector) for n, vector in enumerate(twins)]
+    products = spark.createDataFrame(named, "produit_id string, features array<float>")
+    sizes = [1, 1, 1, 300, 295, *[30] * 38]
+    bought = [(customer, f"{n:03}") for customer, size in enumerate(sizes) for n in rng.permutation(300)[:size]]
+    owned = spark.createDataFrame(bought, "client_id long, produit_id string")
+    offers = recommendations._best_not_owned(owned, customers, products, count=10, factors=3)
+    assert_best_of_all_products(offers, owned, customers, products)
+
+
 def test_the_forecast_beats_repeating_the_last_month_without_seeing_the_future(spark, folder, data, sales):
     rows = jobs.demand_forecast(spark, folder).toPandas().set_index(["produit_id", "month_start"]).sort_index()
     last_known = sales.month.max() - 3
