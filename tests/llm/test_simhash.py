@@ -10,6 +10,7 @@ from tests.llm.corpus import DOCUMENTS, awkward_rows, prose, with_clashing_colum
 from tests.llm.graphs import lowest_reachable
 from tillstar.llm import simhash
 from tillstar.llm.links import linked_groups, stars
+from tillstar.sources.scratch import materialize
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -88,3 +89,23 @@ def test_stars_connect_what_the_links_do():
 def test_no_documents(spark):
     nothing = spark.createDataFrame([], DOCUMENTS)
     assert simhash.near_duplicate_groups(nothing).collect() == simhash.drop_near_duplicates(nothing).collect() == []
+
+
+@pytest.fixture
+def search_plans(monkeypatch) -> list[str]:
+    """The plan of each search for links, as it is run."""
+    plans, search = [], simhash.hamming_links
+
+    def recorded(*arguments):
+        links = search(*arguments)
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return links
+
+    monkeypatch.setattr(simhash, "hamming_links", recorded)
+    return plans
+
+
+def test_dropping_duplicates_broadcasts_neither_probes_nor_kept_ids(spark, rows, search_plans):
+    kept = simhash.drop_near_duplicates(materialize(spark.createDataFrame(rows[-20:], DOCUMENTS)))
+    (search,) = search_plans
+    assert "Broadcast" not in search + kept._jdf.queryExecution().executedPlan().toString()

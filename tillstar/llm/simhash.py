@@ -72,7 +72,7 @@ def drop_near_duplicates(
     keepers = groups.where("own = least").select("own.identity")
     # Both steps go by the same key, so the texts are shuffled only once.
     single = top_per_group(docs.select(identity, F.struct("*").alias("row")), ["identity"], ["identity"], 1, "copy")
-    return single.join(keepers, "identity", "left_semi").select("row.*")
+    return single.join(keepers.hint("merge"), "identity", "left_semi").select("row.*")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -111,16 +111,17 @@ def hamming_links(distinct: DataFrame, max_distance: int, block_size: int) -> Da
         .selectExpr("segment", "value AS origin", "block AS origin_block", "value ^ flip AS value")
         .where("value <= origin")
     )
-    matches = probes.join(keys, ["segment", "value"]).where(
+    # Spark sizes these joins by the table's files, and would broadcast probes that are a whole ball per stored row.
+    matches = probes.join(keys.hint("merge"), ["segment", "value"]).where(
         "value < origin OR block < origin_block OR block = origin_block AND size > 1"
     )
 
     found = table.select("segment", "value", "block", F.col("members").alias("found"))
     asking = table.selectExpr("segment", "value AS origin", "block AS origin_block", "members AS asking")
     meetings = (
-        matches.join(asking, ["segment", "origin", "origin_block"])
+        matches.join(asking.hint("merge"), ["segment", "origin", "origin_block"])
         .repartition(shuffle_width(table), "segment", "value", "block")
-        .join(found, ["segment", "value", "block"])
+        .join(found.hint("merge"), ["segment", "value", "block"])
     )
     return map_batches(meetings.select("asking", "found"), partial(_verify, max_distance=max_distance), LINKS)
 
