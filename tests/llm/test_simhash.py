@@ -109,3 +109,9 @@ def test_dropping_duplicates_broadcasts_neither_probes_nor_kept_ids(spark, rows,
     kept = simhash.drop_near_duplicates(materialize(spark.createDataFrame(rows[-20:], DOCUMENTS)))
     (search,) = search_plans
     assert "Broadcast" not in search + kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grouping_a_corpus_whose_index_would_fit_a_broadcast_still_shuffles_the_probes(spark, rows, search_plans):
+    groups = simhash.near_duplicate_groups(spark.createDataFrame(rows[-20:], DOCUMENTS))
+    (search,) = search_plans
+    assert groups.count() == 20 and "Broadcast" not in search
