@@ -116,6 +116,27 @@ def test_passes_and_tiles_lose_no_offer_to_ties_negative_scores_or_short_vectors
     assert_best_of_all_products(offers, owned, customers, products)
 
 
+def test_few_offers_are_shuffled_even_if_the_longest_vectors_are_the_worst(spark, monkeypatch):
+    shuffled, top = [], recommendations.top_per_group
+
+    def counted(rivals, *arguments):
+        shuffled.append(rivals.count())
+        return top(rivals, *arguments)
+
+    monkeypatch.setattr(recommendations, "top_per_group", counted)
+    rng = np.random.default_rng(3)
+    vectors = np.vstack([-9 - rng.random((200, 3)), rng.random((2500, 3))]).tolist()
+    named = [(f"{n:04}", vector) for n, vector in enumerate(vectors)]
+    products = spark.createDataFrame(named, "produit_id string, features array<float>")
+    likings = (rng.random((300, 3)) - 0.3).tolist()
+    customers = spark.createDataFrame(list(enumerate(likings)), "client_id long, features array<float>")
+    bought = [(customer, f"{n:04}") for customer in range(300) for n in rng.permutation(2700)[:50]]
+    owned = spark.createDataFrame(bought, "client_id long, produit_id string")
+    offers = recommendations._best_not_owned(owned, customers, products, count=10, factors=3)
+    assert_best_of_all_products(offers, owned, customers, products)
+    assert max(shuffled) <= 300 * 20
+
+
 def test_the_forecast_beats_repeating_the_last_month_without_seeing_the_future(spark, folder, data, sales):
     rows = jobs.demand_forecast(spark, folder).toPandas().set_index(["produit_id", "month_start"]).sort_index()
     last_known = sales.month.max() - 3

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,30 +12,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.sizing import shuffle_width
-from tillstar.sources.files import Location, TemporaryFolder
-from tillstar.sources.scratch import shared_folder
+from tillstar.sources.shipping import ship_library
 
 SLICE_BYTES = 2 * 2**20
 
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, including those that join later."""
-    application = spark.sparkContext.applicationId
-    package = Path(__file__).resolve().parents[1]
-    # A library that was imported from an archive came with --py-files, and is there already.
-    if application in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    target = TemporaryFolder(Location(spark, shared_folder(spark)), "tillstar-code") / f"{uuid.uuid4().hex}.zip"
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.full_uri)
-    _supplied_applications.add(application)
-
 
 def spans(weights: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Cut rows into consecutive spans, each of which exceeds the budget by at most its last row."""

@@ -22,8 +22,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillstar.llm.batches import map_texts, ship_library, to_struct
+from tillstar.llm.batches import map_texts, to_struct
 from tillstar.llm.tokenizing import WordwiseEncoder
+from tillstar.sources.shipping import ship_library
 
 SPACE_MARK = "\u2581"
 _CACHED_PAIRS = 2**17
