@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, awkward_rows, prose, with_clashing_columns
+from tillstar.llm import toxicity
 from tillstar.llm.learning import labelled_texts
 from tillstar.llm.toxicity import fit_toxicity
 from tillstar.llm.words import Words
@@ -111,3 +112,23 @@ def test_the_sample_is_bounded_per_class_and_independent_of_partitions(docs):
     first, second = (labelled_texts(rows, rows, "toxic", (0, 1), 20).collect() for rows in (docs, docs.repartition(7)))
     assert sorted(first) == sorted(second)
     assert np.bincount([row.label for row in first]).tolist() == [20, 20]
+
+
+def test_every_labelled_document_is_counted(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text", "int(id < 10) AS toxic")
+    words = Words.folded(pa.array(map(str, range(20_000)))).hashes().view(np.int32)
+    assert set(fit_toxicity(docs, docs).models.vocabulary) == {*words, 0}
+
+
+def test_scores_from_many_shards_equal_those_of_the_model_in_memory(spark, docs, model, settings, monkeypatch):
+    monkeypatch.setattr(toxicity, "_COUNTED_PER_SHARD", 30_000)
+    monkeypatch.setattr(toxicity, "_BIGRAMS_PER_SHARD", model.bigrams.count() // 3)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sharded = fit_toxicity(docs, docs.where("doc_id < 1000").selectExpr("int(doc_id) AS doc_id", "toxic"))
+    others = spark.createDataFrame(awkward_rows(), DOCUMENTS)
+    for rows, found in ((docs, sharded.scores()), (others, sharded.scores(others))):
+        expected = rows.select("doc_id", model.score("text").alias("score"))
+        found, expected = (side.orderBy("doc_id", "score").collect() for side in (found, expected))
+        assert [row.doc_id for row in found] == [row.doc_id for row in expected]
+        assert [row.score for row in found] == pytest.approx([row.score for row in expected], abs=1e-6)
+    assert "models" not in vars(sharded)

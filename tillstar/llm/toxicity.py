@@ -5,78 +5,109 @@ noise would drown the few words that matter. So both start from the counts of bo
 each moves to its own count of an n-gram only as far as the evidence says that the n-gram belongs
 to one class. Evidence is the number of different words seen before it, which copies of a document
 do not raise. Both models back off to continuation counts and, last, to one shared distribution.
+
+Every labelled document is counted. The bigrams stay in a Spark table: to be scored, those of a text
+are sent to the shard that holds their counts. Only the vocabulary, a row per stem, is broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from copy import copy
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import map_texts, to_struct
-from tillstar.llm.learning import labelled_texts, sigmoid, softmax
+from tillstar.llm.batches import SLICE_BYTES, map_batches, map_texts, readable, spans, split_by, to_struct
+from tillstar.llm.learning import sigmoid, softmax
+from tillstar.llm.packets import PACKETS, deal, gathered, unpack
 from tillstar.llm.words import Words
-from tillstar.sources.scratch import materialize, scratch_step
+from tillstar.operators.key_filter import KeyFilter
+from tillstar.sources.scratch import materialize, scratch_location, scratch_step
 
 DISCOUNT = 0.75
 # An n-gram that belongs to one class is so many times likelier there, and about so few n-grams do.
 _SPECIFIC_ODDS = (15.0, 200.0)
 _SPECIFIC_PRIOR = 1e-4
+# The toxic model's lead per word is taken as the arsinh of so many units, which tames very short texts.
+_LEAD_UNIT = 0.02
 # Stands before and after every text.
 _BOUNDARY = 0
 _CLASSES = ("ordinary", "toxic")
-# About so many bigrams are fetched at a time. No result depends on it.
-_PIECE_ROWS = 400_000
+_COMMONEST_FIRST = [("count", "descending"), ("word", "ascending")]
+_MEASURES = [f"{name}_{measure}" for measure in ("count", "contexts") for name in _CLASSES]
+# No result depends on these: the words that a shard counts, the bigrams that it holds,
+# the bytes of text that it scores, and the bytes that are dealt to the shards at a time.
+_COUNTED_PER_SHARD = 1_000_000
+_BIGRAMS_PER_SHARD = 1_000_000
+_SCORED_PER_SHARD = 128 * 2**20
+_DEALT_BYTES = 4 * 2**20
 
 
 class KneserNeyPair:
     """The two models. In every array, the last axis is ordinary, then toxic; the last word is the unknown one.
 
-    `bigrams` come in pieces, each a range of contexts above the one before. The models keep 16 bytes of each bigram.
+    They start from the `words`. Then come the sums of all contexts, and last the bigrams that will be asked for.
     """
 
-    def __init__(self, words: pa.Table, bigrams: Iterable[pa.Table], stem: int | None):
+    def __init__(self, words: pa.Table, stem: int | None):
         self.stem = stem
         self.vocabulary = pd.Index(words["word"].to_numpy())
         continuations = _by_class(words, "contexts")
-        word_specific = _specificity(continuations, _class_shares(continuations))
-        self._unigrams = _continuation_probabilities(continuations, word_specific)
-
-        totals = np.append(words["count"].to_numpy(), 0.0)[:, None].repeat(2, axis=1)
-        self._backoffs = np.ones_like(totals)
-        count_shares, evidence_shares = (_class_shares(_by_class(words, name)) for name in ("count", "evidence"))
-        keys, values = [], []
+        self._word_specific = _specificity(continuations, _class_shares(continuations))
+        self._unigrams = _continuation_probabilities(continuations, self._word_specific)
+        self._shares = {name: _class_shares(_by_class(words, name)) for name in ("count", "evidence")}
+        self._totals = np.append(words["count"].to_numpy(), 0.0)[:, None].repeat(2, axis=1)
+
+    def context_sums(self, bigrams: pa.Table) -> pa.Table:
+        """Per context and class: what blending `added` to these bigrams' counts, and what the discount `left`."""
+        seen, counts = self._counts(bigrams)
+        added, left = counts - seen.sum(axis=1, keepdims=True), np.maximum(counts - DISCOUNT, 0)
+        names = [f"{name}_{measure}" for measure in ("added", "left") for name in _CLASSES]
+        parts = pa.table([bigrams["context"], *added.T, *left.T], names=["context", *names])
+        sums = parts.group_by("context", use_threads=False).aggregate([(name, "sum") for name in names])
+        return sums.rename_columns({f"{name}_sum": name for name in names}).select(parts.column_names)
+
+    def with_contexts(self, sums: pa.Table) -> KneserNeyPair:
+        """The models, given the `context_sums` of all bigrams."""
+        models, context = copy(self), self.vocabulary.get_indexer(sums["context"].to_numpy())
+        added, left = np.zeros((2, *self._totals.shape))
+        added[context], left[context] = _by_class(sums, "added"), _by_class(sums, "left")
+        models._totals = np.maximum(self._totals + added, DISCOUNT)
+        models._backoffs = 1 - left / models._totals
+        return models
+
+    def with_bigrams(self, bigrams: Iterable[pa.Table | pa.RecordBatch]) -> KneserNeyPair:
+        """The models, holding 16 bytes of each of these bigrams. Any other counts as never seen."""
+        # The greatest key stands for every bigram that was never seen.
+        keys, values = [np.array([np.iinfo(np.int64).max])], [np.zeros((1, 2), np.float32)]
         for piece in bigrams:
-            piece = piece.sort_by([("context", "ascending"), ("word", "ascending")])
-            hashes = piece["context"].to_numpy(), piece["word"].to_numpy()
-            context, word = map(self.vocabulary.get_indexer, hashes)
-            seen = _by_class(piece, "count")
-            specific = np.maximum(_specificity(_by_class(piece, "contexts"), evidence_shares), word_specific[word])
-            counts = _blend(seen, count_shares, specific)
-            np.add.at(totals, context, counts - seen.sum(axis=1, keepdims=True))
-            discounted = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals[context], DISCOUNT)
-            np.subtract.at(self._backoffs, context, discounted)
-            keys.append(_bigram_keys(*hashes))
-            values.append(discounted.astype(np.float32))
-
-        # The last entry stands for every bigram that was never seen.
-        self._bigrams = np.concatenate([*keys, [np.iinfo(np.int64).max]])
-        self._discounted = np.vstack([*values, np.zeros(2, np.float32)])
+            keys.append(_bigram_keys(self.vocabulary, piece["context"].to_numpy(), piece["word"].to_numpy()))
+            totals = self._totals[keys[-1] // len(self._totals)]
+            values.append((np.maximum(self._counts(piece)[1] - DISCOUNT, 0) / totals).astype(np.float32))
+        models, keys = copy(self), np.concatenate(keys)
+        order = np.argsort(keys)
+        models._bigrams, models._discounted = keys[order], np.vstack(values)[order]
+        return models
 
     def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The probability of each hashed word after its context."""
-        context, word = self.vocabulary.get_indexer(contexts), self.vocabulary.get_indexer(words)
-        keys, occurrences = np.unique(_bigram_keys(contexts, words), return_inverse=True)
+        keys, occurrences = np.unique(_bigram_keys(self.vocabulary, contexts, words), return_inverse=True)
+        return self.probabilities_by_key(keys)[occurrences]
+
+    def probabilities_by_key(self, keys: np.ndarray) -> np.ndarray:
+        context, word = np.divmod(keys, len(self._totals))
         places = np.searchsorted(self._bigrams, keys)
-        direct = self._discounted[np.where(self._bigrams[places] == keys, places, -1)]
-        return direct[occurrences] + self._backoffs[context] * self._unigrams[word]
+        direct = self._discounted.take(np.where(self._bigrams[places] == keys, places, -1), axis=0)
+        return direct + self._backoffs.take(context, axis=0) * self._unigrams.take(word, axis=0)
 
     def log_likelihoods(self, texts: pa.Array) -> pa.StructArray:
         """Per text: `n_words`, and the mean log-probability of its words and its end under each model."""
@@ -85,51 +116,72 @@ class KneserNeyPair:
         ordinary, toxic = np.add.reduceat(logs, bounds[:-1]).T / np.diff(bounds)
         return to_struct(n_words=np.diff(bounds) - 1, ordinary=ordinary, toxic=toxic)
 
+    def _counts(self, bigrams: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of bigrams as seen, and as blended."""
+        seen, word = _by_class(bigrams, "count"), self.vocabulary.get_indexer(bigrams["word"].to_numpy())
+        specific = _specificity(_by_class(bigrams, "contexts"), self._shares["evidence"])
+        return seen, _blend(seen, self._shares["count"], np.maximum(specific, self._word_specific[word]))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    models: KneserNeyPair
+    """`words` are the models without their `bigrams`, and `leads` what they say of the documents given to the fit."""
+
+    words: KneserNeyPair
+    bigrams: DataFrame
+    leads: DataFrame
     slope: float
     intercept: float
 
+    def scores(self, docs: DataFrame | None = None) -> DataFrame:
+        """Per row of `docs`, or else of all documents given to the fit: `doc_id` and its `score`, at any size."""
+        leads = self.leads if docs is None else _leads(docs, self.words, self.bigrams)
+        curve = 0.5 + 0.5 * F.tanh(0.5 * (self.slope * F.col("lead") + self.intercept))
+        return leads.select("doc_id", F.coalesce(curve, F.lit(0.0)).alias("score"))
+
+    @cached_property
+    def models(self) -> KneserNeyPair:
+        """The two models with all their bigrams in memory."""
+        return self.words.with_bigrams(self.bigrams.toArrow().to_batches())
+
     def score(self, text: Column | str) -> Column:
         """From 0 to 1: a logistic curve of the difference between the two log-likelihoods per word.
 
         A text without words, null included, scores 0. Texts of any length are read whole. Each row is
-        scored by itself, so repeated rows, other columns and empty tables need no rule.
+        scored by itself, so repeated rows, other columns and empty tables need no rule. This form suits
+        a stream, but broadcasts the `models`; `scores` gives the same values without that.
         """
-        return map_texts(text, self._score, "double")
+        return map_texts(text, partial(_score, self.models, self.slope, self.intercept), "double")
 
-    def _score(self, texts: pa.Array) -> pa.Array:
-        n_words, ordinary, toxic = (field.to_numpy() for field in self.models.log_likelihoods(texts).flatten())
-        return pa.array(np.where(n_words > 0, sigmoid(self.slope * _lead(ordinary, toxic) + self.intercept), 0.0))
 
-
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    per_class: int = 15_000,
-    stem: int | None = 5,
-) -> ToxicityModel:
-    """Learn from the documents that `labels` marks 0 or 1, at most `per_class` of each.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", *, stem: int | None = 5) -> ToxicityModel:
+    """Learn from all documents that `labels` marks 0 or 1.
 
     Words with the same first `stem` letters count as one, so that the forms of a word pool their
     evidence in any language. With plenty of labels, None tells all words apart.
 
-    The model holds every word and bigram of those documents, however rare, so its size follows
-    `per_class`. Null labels are ignored, and of conflicting ones toxic holds. Without
-    examples of both classes, every text gets the score of the class that there is, or else 0.
+    The model holds every word and bigram of those documents, however rare. Null labels are ignored,
+    and of conflicting ones toxic holds. Without examples of both classes, every text gets the score
+    of the class that there is, or else 0.
     """
+    marked = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isin(0, 1))
+    known = materialize(marked.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
+    folder = scratch_location(docs.sparkSession, "bigrams").uri
+    with scratch_step(docs.sparkSession):
+        _count_bigrams(docs, known, stem).write.parquet(folder)
+    bigrams = docs.sparkSession.read.parquet(folder)
+    words = _fit_words(bigrams, stem)
+    leads = _leads(docs, words, bigrams)
     with scratch_step(docs.sparkSession):
-        sample = labelled_texts(docs, labels, label, (0, 1), per_class)
-        models = KneserNeyPair(*_count_ngrams(sample, stem), stem)
-        fits = map_texts("text", models.log_likelihoods, "n_words long, ordinary double, toxic double")
-        scored = sample.select("doc_id", "label", fits.alias("fit")).where("fit.n_words > 0")
-        examples = scored.groupBy("doc_id", "label").agg(F.max("fit").alias("fit")).select("doc_id", "label", "fit.*")
-        examples = examples.toArrow().sort_by("doc_id")
-    leads = _lead(examples["ordinary"].to_numpy(), examples["toxic"].to_numpy())
-    return ToxicityModel(models, *_fit_curve(leads, examples["label"].to_numpy() == 1))
+        examples = leads.where("lead IS NOT NULL").groupBy("doc_id").agg(F.max(F.struct("length", "lead")).alias("fit"))
+        curve = _fit_curve(materialize(examples.join(known, "doc_id").select("fit.lead", "label")))
+    return ToxicityModel(words, bigrams, leads, *curve)
+
+
+def _score(models: KneserNeyPair, slope: float, intercept: float, texts: pa.Array) -> pa.Array:
+    n_words, ordinary, toxic = (field.to_numpy() for field in models.log_likelihoods(texts).flatten())
+    lead = np.arcsinh((toxic - ordinary) / _LEAD_UNIT)
+    return pa.array(np.where(n_words > 0, sigmoid(slope * lead + intercept), 0.0))
 
 
 def _word_stream(texts: pa.Array, stem: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -139,47 +191,157 @@ def _word_stream(texts: pa.Array, stem: int | None) -> tuple[np.ndarray, np.ndar
     return stream, np.concatenate([[0], np.cumsum(words.counts + 1)])
 
 
-def _bigrams(texts: pa.Array, stem: int | None) -> pa.ListArray:
-    """Each text's bigrams, with the word `before` each one reduced to one of 64 marks.
-
-    A word that is said many times in a row counts twice, or a single garbled text would outweigh the rest.
-    """
+def _word_lists(texts: pa.Array, stem: int | None) -> pa.ListArray:
     stream, bounds = _word_stream(texts, stem)
-    context = np.roll(stream, 1)
-    before = np.where(context == _BOUNDARY, _BOUNDARY, np.roll(stream, 2))
-    counted = np.flatnonzero((stream != context) | (context != before))
-    bigrams = to_struct(before=before & 63, context=context, word=stream).take(counted)
-    return pa.ListArray.from_arrays(np.searchsorted(counted, bounds).astype(np.int32), bigrams)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), stream)
+
+
+def _bigram_keys(vocabulary: pd.Index, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for each pair of hashed words, from their places in the vocabulary. An unknown word comes last."""
+    size = len(vocabulary) + 1
+    context, word = (vocabulary.get_indexer(hashes) % size for hashes in (contexts, words))
+    return context * size + word
+
+
+def _bigram_table(vocabulary: pd.Index, keys: np.ndarray, *measures: np.ndarray) -> pa.RecordBatch:
+    hashes = (vocabulary.to_numpy()[places] for places in np.divmod(keys, len(vocabulary) + 1))
+    return pa.record_batch([*hashes, *measures], names=["context", "word", *_MEASURES])
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    return (shard for _, shard in groupby(split_by(batches, "shard"), lambda batch: batch["shard"][0].as_py()))
 
 
-def _bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One number for each pair of 32-bit hashes, which sorts by context and then by word."""
-    return contexts.astype(np.int64) << 32 | (words.astype(np.int64) + 2**31)
+def _count_bigrams(docs: DataFrame, known: DataFrame, stem: int | None) -> DataFrame:
+    """Each bigram of the labelled texts with, for each class, its `count` and its different `contexts`, up to 64."""
+    texts = KeyFilter(known, ["doc_id"], like=docs).candidates(docs.select("doc_id", "text"))
+    listed = map_texts("text", partial(_word_lists, stem=stem), "array<int>")
+    hashed = materialize(texts.select("doc_id", listed.alias("words")))
+    # The commonest words come first, so that most keys lie close together.
+    words = hashed.select(F.explode("words").alias("word")).groupBy("word").count().toArrow().sort_by(_COMMONEST_FIRST)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(pd.Index(words["word"].to_numpy()))
+    shards = int(words["count"].to_numpy().sum()) // _COUNTED_PER_SHARD + 1
 
+    labelled = hashed.join(known, "doc_id").select("label", "words")
+    packets = map_batches(labelled, partial(_deal_labelled, vocabulary=vocabulary, shards=shards), PACKETS)
+    packets = packets.repartition(shards, "shard").sortWithinPartitions("shard")
+    returns = ", ".join(["context int", "word int", *(f"{name} long" for name in _MEASURES)])
+    return map_batches(packets, partial(_count_shards, vocabulary=vocabulary), returns)
 
-def _count_ngrams(sample: DataFrame, stem: int | None) -> tuple[pa.Table, Iterator[pa.Table]]:
-    """Words and bigrams with, for each class, their different `contexts`; those of a bigram are counted up to 64.
 
-    A word's `evidence` is the sum of the `contexts` of the bigrams that end in it.
+def _deal_labelled(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    """Each bigram with a mark: its text's label, and the word before it reduced to one of 64.
+
+    A word that is said many times in a row counts twice, or a single garbled text would outweigh the rest.
     """
-    per_bigram, per_word = [], []
-    for number, name in enumerate(_CLASSES):
-        marks = f"bit_or(if(label = {number}, shiftleft(1L, before), 0L))"
-        per_bigram += [f"count_if(label = {number}) AS {name}_count", f"bit_count({marks}) AS {name}_contexts"]
+    for texts in gathered(batches, _DEALT_BYTES):
+        lengths = pc.list_value_length(texts["words"]).to_numpy()
+        for start, end in spans(4 * lengths.astype(np.int64), _DEALT_BYTES):
+            stream = pc.list_flatten(texts["words"][start:end]).to_numpy()
+            labels = np.repeat(texts["label"][start:end].to_numpy(), lengths[start:end])
+            context = np.roll(stream, 1)
+            before = np.where(context == _BOUNDARY, _BOUNDARY, np.roll(stream, 2))
+            counted = (stream != context) | (context != before)
+            keys = _bigram_keys(vocabulary.value, context[counted], stream[counted])
+            yield deal(shards, keys, (labels << 6 | before & 63)[counted])
+
+
+def _count_shards(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Add up each shard's packets, a few at a time, so that memory follows its distinct bigrams."""
+    for shard in _by_shard(batches):
+        keys, counts, marks = np.empty(0, np.int64), np.empty((2, 0), np.int64), np.empty((2, 0), np.int64)
+        singles = (batch[row : row + 1] for batch in shard for row in range(len(batch)))
+        for packets in gathered(singles, _DEALT_BYTES // 4):
+            new, tags = np.hstack([unpack(packet, 2) for packet in packets["packet"]])
+            earlier = counts, marks
+            keys, places = np.unique(np.concatenate([new, keys]), return_inverse=True)
+            counts, marks = np.zeros((2, 2, len(keys)), np.int64)
+            counts[:, places[len(new) :]], marks[:, places[len(new) :]] = earlier
+            cells = (tags >> 6) * len(keys) + places[: len(new)]
+            np.add.at(counts.reshape(-1), cells, 1)
+            np.bitwise_or.at(marks.reshape(-1), cells, 1 << (tags & 63))
+        contexts = np.bitwise_count(marks.view(np.uint64)).astype(np.int64)
+        counted = _bigram_table(vocabulary.value, keys, *counts, *contexts)
+        yield from pa.Table.from_batches([counted]).to_batches(2**16)
+
+
+def _fit_words(bigrams: DataFrame, stem: int | None) -> KneserNeyPair:
+    """All that the models know per word. A word's `evidence` is the sum of the `contexts` of bigrams that end in it."""
+    per_word = ["sum(ordinary_count + toxic_count) AS count"]
+    for name in _CLASSES:
         per_word.append(f"count_if({name}_count > 0) AS {name}_contexts")
         per_word += [f"sum({name}_count) AS {name}_count", f"sum({name}_contexts) AS {name}_evidence"]
-    listed = map_texts("text", partial(_bigrams, stem=stem), "array<struct<before: int, context: int, word: int>>")
-    occurrences = sample.select("label", listed.alias("bigrams")).select("label", F.inline("bigrams"))
-    bigrams = materialize(occurrences.groupBy("context", "word").agg(*map(F.expr, per_bigram)))
-    words = bigrams.groupBy("word").agg(F.expr("sum(ordinary_count + toxic_count) AS count"), *map(F.expr, per_word))
-    return words.toArrow().sort_by("word"), _by_context(bigrams)
-
-
-def _by_context(bigrams: DataFrame) -> Iterator[pa.Table]:
-    """All bigrams, in ascending ranges of their context, so that their raw counts are never in memory at once."""
-    pieces = bigrams.count() // _PIECE_ROWS + 1
-    for low, high in pairwise(2**32 * piece // pieces - 2**31 for piece in range(pieces + 1)):
-        yield bigrams.where(F.col("context").between(low, high - 1)).toArrow()
+    words = KneserNeyPair(bigrams.groupBy("word").agg(*map(F.expr, per_word)).toArrow().sort_by(_COMMONEST_FIRST), stem)
+    shared = bigrams.sparkSession.sparkContext.broadcast(words)
+
+    def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in gathered(batches, _DEALT_BYTES):
+            yield from shared.value.context_sums(piece).to_batches()
+
+    names = [f"{name}_{measure}" for measure in ("added", "left") for name in _CLASSES]
+    parts = map_batches(bigrams, sum_contexts, ", ".join(["context int", *(f"{name} double" for name in names)]))
+    return words.with_contexts(parts.groupBy("context").agg(*(F.sum(name).alias(name) for name in names)).toArrow())
+
+
+def _leads(docs: DataFrame, words: KneserNeyPair, bigrams: DataFrame) -> DataFrame:
+    """Per row: `doc_id`, the `length` of its text in bigrams, and the toxic model's `lead`, null without words."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+    texts = docs.select("doc_id", readable("text").alias("text"))
+    n_bytes = texts.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    shards = max(bigrams.count() // _BIGRAMS_PER_SHARD, n_bytes // _SCORED_PER_SHARD) + 1
+
+    def deal_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in gathered(batches, _DEALT_BYTES):
+            keys = _bigram_keys(shared.value.vocabulary, piece["context"].to_numpy(), piece["word"].to_numpy())
+            yield deal(shards, keys, *(piece[name].to_numpy() for name in _MEASURES))
+
+    # A row goes by its id and a hash of its text, which are the same whenever a task is run again.
+    named = texts.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), "text")
+    row = named.schema["row"].dataType.simpleString()
+    asked = map_batches(named, partial(_deal_texts, words=shared, shards=shards), f"{PACKETS}, rows array<{row}>")
+    packets = map_batches(bigrams, deal_counts, PACKETS).unionByName(asked, allowMissingColumns=True)
+    packets = packets.repartition(shards, "shard").sortWithinPartitions("shard", F.isnotnull("rows"))
+    parts = map_batches(packets, partial(_score_shards, words=shared), f"row {row}, gain double, n long, ends long")
+    sums = parts.groupBy("row.doc_id", "row.hash").agg(*(F.sum(name).alias(name) for name in ("gain", "n", "ends")))
+    lead = F.when(F.col("n") > F.col("ends"), F.asinh(F.col("gain") / F.col("n") / _LEAD_UNIT))
+    # Every text ends once, so a row that came several times has as many ends.
+    distinct = sums.select("doc_id", F.expr("n div ends AS length"), lead.alias("lead"), "ends")
+    return materialize(distinct.withColumn("ends", F.expr("explode(sequence(1L, ends))")).drop("ends"))
+
+
+def _deal_texts(batches: Iterator[pa.RecordBatch], words: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    """Each bigram with the place of its text among the `rows` that come with its packet."""
+
+    def hashed() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in spans(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+                lists = _word_lists(batch["text"][start:end], words.value.stem)
+                yield pa.record_batch([batch["row"][start:end], lists], names=["row", "words"])
+
+    for texts in gathered(hashed(), _DEALT_BYTES):
+        lists, rows = texts["words"].combine_chunks(), texts["row"].combine_chunks()
+        stream = lists.flatten().to_numpy()
+        keys = _bigram_keys(words.value.vocabulary, np.roll(stream, 1), stream)
+        yield deal(shards, keys, pc.list_parent_indices(lists).to_numpy(), rows=rows)
+
+
+def _score_shards(batches: Iterator[pa.RecordBatch], words: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Per text and shard: the toxic model's `gain` in log-probability over `n` bigrams, of which `ends` end a text."""
+    end = words.value.vocabulary.get_indexer([_BOUNDARY])[0] % (size := len(words.value.vocabulary) + 1)
+    for shard in _by_shard(batches):
+        held, models = [], None
+        for packet, rows in (pair for batch in shard for pair in zip(batch["packet"], batch["rows"])):
+            if not rows.is_valid:
+                held.append(pa.scalar(packet.as_py()))
+                continue
+            if models is None:
+                counts = (unpack(stored, 1 + len(_MEASURES)) for stored in held)
+                models = words.value.with_bigrams(_bigram_table(words.value.vocabulary, *piece) for piece in counts)
+            keys, places = unpack(packet, 2)
+            ordinary, toxic = models.probabilities_by_key(keys).T
+            gain, n = np.bincount(places, np.log(toxic / ordinary)), np.bincount(places)
+            ends = np.bincount(places[keys % size == end], minlength=len(n))
+            yield pa.record_batch([rows.values, gain, n, ends], names=["row", "gain", "n", "ends"])
 
 
 def _by_class(table: pa.Table, measure: str) -> np.ndarray:
@@ -212,19 +374,32 @@ def _continuation_probabilities(continuations: np.ndarray, specific: np.ndarray)
     return (np.maximum(own - DISCOUNT, 0) + np.outer(shared / shared.sum(), freed)) / own.sum(axis=0)
 
 
-def _lead(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The toxic model's lead per word, on a scale that tames the extremes of very short texts."""
-    return np.arcsinh((toxic - ordinary) / 0.02)
-
+def _fit_curve(examples: DataFrame) -> tuple[float, float]:
+    """The slope and intercept of a logistic regression of `label` on `lead`, with Platt's softened targets.
 
-def _fit_curve(leads: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic regression, with Platt's softened targets, by damped Newton steps."""
-    if not toxic.any() or toxic.all():
-        return 0.0, np.inf if toxic.any() else -np.inf
-    targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    inputs, curve = np.column_stack([leads, np.ones(len(leads))]), np.zeros(2)
+    Spark sums each Newton step over all examples. A step that raises the loss is halved.
+    """
+    ordinary, toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    if not ordinary or not toxic:
+        return 0.0, np.inf if toxic else -np.inf
+    target = F.when(F.col("label") == 1, 1 - 1 / (toxic + 2)).otherwise(1 / (ordinary + 2))
+    terms = ("loss", "error * lead", "error", "weight * lead * lead", "weight * lead", "weight")
+    curve, step, least = np.zeros(2), np.zeros(2), np.inf
     for _ in range(100):
-        fitted = sigmoid(inputs @ curve)
-        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + 1e-6 * np.eye(2)
-        curve -= 0.5 * np.linalg.solve(curvature, inputs.T @ (fitted - targets))
-    return float(curve[0]), float(curve[1])
+        slope, intercept = (curve - step).tolist()
+        odds = examples.select("lead", target.alias("target"), (slope * F.col("lead") + intercept).alias("odds"))
+        fits = odds.withColumn("fitted", F.expr("0.5D + 0.5D * tanh(odds / 2)")).selectExpr(
+            "lead",
+            "greatest(odds, 0) + log1p(exp(-abs(odds))) - target * odds AS loss",
+            "fitted - target AS error",
+            "fitted * (1 - fitted) AS weight",
+        )
+        loss, *gradient, square, mixed, plain = fits.selectExpr(*(f"sum({term})" for term in terms)).first()
+        if loss > least * (1 + 1e-9):
+            step /= 2
+            continue
+        curve, least = curve - step, loss
+        step = np.linalg.solve([[square, mixed], [mixed, plain]] + 1e-6 * np.eye(2), gradient)
+        if np.abs(step).max() < 1e-6:
+            break
+    return tuple((curve - step).tolist())
