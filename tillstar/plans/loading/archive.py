@@ -88,26 +88,33 @@ def reconcile_sales(opening: DataFrame, archived: DataFrame, closing: DataFrame,
             f"zeroifnull(sum(montant) FILTER (WHERE side = '{side}')) AS {side}_revenue",
         )
     ]
-    keys = rows.groupBy(*SALES.key).agg(
+    # A key has a row per side and lot, so nothing could be combined before the shuffle.
+    # After it, the leading hash spares the sort nearly all comparisons of whole keys.
+    keys = rows.repartition(*SALES.key).groupBy(F.xxhash64(*SALES.key), *SALES.key).agg(
         *per_side,
         F.expr(f"max_by({values}, struct({LOT}, run)) FILTER (WHERE side != 'closing') AS expected"),
         F.expr(f"max({values}) FILTER (WHERE side = 'closing') AS found"),
     )
+    compared = keys.withColumn("differs", F.expr("NOT expected <=> found"))
+    mismatch = F.when(F.col("differs"), F.struct(*SALES.key, "expected", "found")).alias("mismatch")
+    # Keys that agree are summed up at once; only the others keep a row of their own.
+    subtotals = compared.groupBy(month_start(), mismatch).agg(
+        unit_sum("opening_rows", "opening_rows"),
+        money_sum("opening_revenue", "opening_revenue"),
+        unit_sum("archived_rows", "archived_rows"),
+        money_sum("archived_revenue", "archived_revenue"),
+        unit_sum("greatest(opening_rows + archived_rows - 1, 0)", "replaced_rows"),
+        money_sum("opening_revenue + archived_revenue - zeroifnull(expected.montant)", "replaced_revenue"),
+        F.count("found").alias("closing_rows"),
+        money_sum("found.montant", "closing_revenue"),
+        F.count_if("differs").alias("mismatched_keys"),
+    )
+    totals = [(money_sum if name.endswith("revenue") else unit_sum)(name, name) for name in subtotals.columns[2:]]
 
     def fill(draft: Location) -> None:
-        compared = materialize(keys).withColumn("differs", F.expr("NOT expected <=> found"))
-        compared.where("differs").select(*SALES.key, "expected", "found").write.parquet((draft / "mismatches").uri)
-        compared.groupBy(month_start()).agg(
-            unit_sum("opening_rows", "opening_rows"),
-            money_sum("opening_revenue", "opening_revenue"),
-            unit_sum("archived_rows", "archived_rows"),
-            money_sum("archived_revenue", "archived_revenue"),
-            unit_sum("greatest(opening_rows + archived_rows - 1, 0)", "replaced_rows"),
-            money_sum("opening_revenue + archived_revenue - zeroifnull(expected.montant)", "replaced_revenue"),
-            F.count("found").alias("closing_rows"),
-            money_sum("found.montant", "closing_revenue"),
-            F.count_if("differs").alias("mismatched_keys"),
-        ).write.parquet((draft / "months").uri)
+        stored = materialize(subtotals)
+        stored.where("mismatch IS NOT NULL").select("mismatch.*").write.parquet((draft / "mismatches").uri)
+        stored.groupBy("month_start").agg(*totals).write.parquet((draft / "months").uri)
 
     with scratch_step(target.spark):
         target.create(fill)

@@ -123,9 +123,10 @@ class AuditTrail:
     def _read(self, folders: Sequence[Location], schema: T.StructType) -> DataFrame:
         reader = self.folder.spark.read.schema(schema).options(multiLine=True, recursiveFileLookup=True)
         rows = reader.csv([folder.uri for folder in folders], **CSV_OPTIONS)
-        lot = F.regexp_extract("_metadata.file_path", f"/{LOT}=(-?[0-9]+)/[^/]*$", 1)
-        run = F.regexp_extract("_metadata.file_path", f"/([^/=]+)/(?:{LOT}=[^/]+/)?[^/]*$", 1)
-        return rows.select(run.alias("run"), F.nullif(lot, F.lit("")).cast("int").alias(LOT), *schema.names)
+        parent, above = (F.substring_index(F.substring_index("_metadata.file_path", "/", -n), "/", 1) for n in (2, 3))
+        by_lot = parent.startswith(f"{LOT}=")
+        lot = F.when(by_lot, F.substring_index(parent, "=", -1).try_cast("int"))
+        return rows.select(F.when(by_lot, above).otherwise(parent).alias("run"), lot.alias(LOT), *schema.names)
 
 
 def _lot_if_any(rows: DataFrame) -> list[str]:
