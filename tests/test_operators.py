@@ -159,3 +159,10 @@ def test_minhash_finds_nearly_all_pairs_from_few_candidates_on_a_fixed_catalogue
     assert candidates.count() < 600
     found = set(map(tuple, probably_similar_sets(rows, "g", "member", half).collect()))
     assert len(found) >= 190 and found <= {(n, n + 1200, 20, 40) for n in range(200)}
+
+
+def test_popular_items_alone_make_no_candidates(spark):
+    sets = [{*range(8), *range(100 + 12 * n, 112 + 12 * n)} for n in range(300)]
+    rows = memberships(spark, [*sets, sets[0]]).selectExpr("g AS owner", "member AS item", "20 AS size")
+    candidates = minhash_candidates(rows, Fraction(1, 2), 0.01, 5).collect()
+    assert (0, 300, 40) in candidates and len(candidates) < 10

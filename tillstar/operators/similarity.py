@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_buckets, join_counted, join_dimension, join_summary
+from tillstar.operators.key_filter import KeyFilter
 from tillstar.operators.ranking import running_totals
-from tillstar.operators.sizing import shuffle_width
+from tillstar.operators.sizing import fits_broadcast, tasks_for
 from tillstar.sources.scratch import materialize
 
 BUCKET_SIZE = 1024
@@ -18,6 +19,10 @@ BUCKET_SIZE = 1024
 # Prefixes are lengthened so that similar sets must meet this many times in them, not just once.
 _MEETINGS = 3
 
+# No result depends on these: the 64-bit words of a set's sketch, and the most items of a set that one task hashes.
+_SKETCH_WORDS = 4
+_HUGE_SET = 100_000
+
 
 def similar_sets(
     rows: DataFrame, owner: str, item: str, threshold: Fraction, min_size: int = 1, bucket_size: int = BUCKET_SIZE
@@ -78,31 +83,55 @@ def minhash_candidates(
     """From `owner`, `item` and `size`: each smaller set `a` and larger `b` that agree in a band of MinHashes.
 
     Sets of similarity s agree in a band with probability s ** band_rows, however popular their items
-    are. More rows thus thin out the unrelated pairs geometrically, at the price of more bands.
+    are. More rows thus thin out the unrelated pairs geometrically, at the price of more bands. Those that
+    popular items still bring together are dropped where they meet, if a bit sketch proves them too far apart.
     """
     bands = 1 if threshold == 1 else math.ceil(math.log(miss) / math.log1p(-float(threshold**band_rows)))
     minima = (F.min(F.xxhash64("hash", F.col("band") * band_rows + row)) for row in range(band_rows))
-    signatures = materialize(
-        # Ranges keep a set together, so that its minima are taken before the shuffle, yet split a huge one.
-        sets.repartitionByRange(shuffle_width(sets), "owner", "item")
-        .select("owner", "size", F.xxhash64("item").alias("hash"))
-        .withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))"))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-    )
-    shared = materialize(signatures.groupBy("bucket").agg(F.count("*").alias("owners")).where("owners > 1"))
-    members = materialize(join_counted(signatures, shared, ["bucket"], "owners"))
+
+    def buckets(rows: DataFrame) -> DataFrame:
+        return (
+            rows.sortWithinPartitions("owner")
+            .select("owner", F.xxhash64("item").alias("hash"))
+            .withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))"))
+            .groupBy("owner", "band")
+            .agg(F.xxhash64("band", *minima).alias("bucket"))
+            .drop("band")
+        )
+
+    hashed = sets.withColumn("bit", F.pmod(F.hash("item"), 64 * _SKETCH_WORDS))
+    words = [f"bit_or(if(bit DIV 64 = {n}, shiftleft(1L, bit % 64), 0L))" for n in range(_SKETCH_WORDS)]
+    sketches = materialize(hashed.groupBy("owner", "size").agg(F.array(*map(F.expr, words)).alias("sketch")))
+    tasks, huge = tasks_for(sets, sketches.count() * bands), F.col("size") > _HUGE_SET
+    # A set stays together, so that its minima need no shuffle. Only a huge one is split.
+    whole, split = sets.where(~huge).repartition(tasks, "owner"), sets.where(huge).repartition("owner", "item")
+    signatures = materialize(buckets(whole).union(buckets(split)))
+
+    spread = signatures.select("bucket").repartition(tasks, "bucket")
+    shared = materialize(spread.groupBy("bucket").agg(F.count("*").alias("owners")).where("owners > 1"))
+    signatures = signatures if fits_broadcast(shared) else KeyFilter(shared, ["bucket"]).candidates(signatures)
+    members = materialize(join_counted(signatures, shared, ["bucket"], "owners").join(sketches, "owner"))
     salts = f"ceil(owners / {bucket_size})"
-    smaller = members.selectExpr("bucket", f"pmod(xxhash64(owner), {salts}) AS salt", "owner AS a", "size AS size_a")
-    larger = members.selectExpr("bucket", f"explode(sequence(0, {salts} - 1)) AS salt", "owner AS b", "size AS size_b")
+
+    def side(name: str, salt: str) -> DataFrame:
+        own = f"owner AS {name}", f"size AS size_{name}", f"sketch AS sketch_{name}"
+        return members.selectExpr("bucket", f"{salt} AS salt", *own)
+
+    smaller, larger = side("a", f"pmod(xxhash64(owner), {salts})"), side("b", f"explode(sequence(0, {salts} - 1))")
     return (
         join_buckets(larger, smaller, ["bucket", "salt"])
-        .where(_may_match(threshold))
+        .where(f"{_may_match(threshold)} AND {_sketches_agree(threshold)}")
         .selectExpr("a", "b", "size_a + size_b AS sizes")
         .distinct()
     )
 
 
+def _sketches_agree(threshold: Fraction) -> str:
+    """SQL that holds for all similar pairs. Each bit in which two sketches differ is an item that only one set has."""
+    apart = " + ".join(f"bit_count(sketch_a[{n}] ^ sketch_b[{n}])" for n in range(_SKETCH_WORDS))
+    return f"{apart} <= size_a + size_b - 2 * ({_at_least(threshold / (1 + threshold), 'size_a + size_b')})"
+
+
 def _may_match(threshold: Fraction) -> str:
     """SQL that keeps each pair once, the smaller set as `a`, if their sizes allow them to be similar."""
     return f"(size_a < size_b OR size_a = size_b AND a < b) AND size_a >= {_at_least(threshold, 'size_b')}"
