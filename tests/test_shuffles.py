@@ -6,10 +6,13 @@ from contextlib import contextmanager
 
 import pytest
 
-from tillstar.plans.loading.archive import reconcile_sales
-from tillstar.schema import SALES
+from tillstar import Warehouse
+from tillstar.plans.loading.archive import reconcile_sales, retract_lot
+from tillstar.plans.loading.load import load
+from tillstar.schema import SALES, TABLES
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import materialize
+from tillstar.sources.star import Snapshot
 
 STORED = 20_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -45,3 +48,28 @@ def test_reconciling_writes_no_row_for_a_key_that_agrees(spark, sales, tmp_path)
     assert [(row.client_id, row.found) for row in found.mismatches.collect()] == [(5, None)] * 2
     assert found.months.select("opening_rows", "replaced_rows", "mismatched_keys").collect() == [(10_000, 1, 1)] * 2
     assert 0 < moved["wrote"] < 20
+
+
+@pytest.fixture
+def star(tiny, sales) -> Snapshot:
+    return Snapshot({spec: tiny.read(spec) for spec in TABLES} | {SALES: sales})
+
+
+@pytest.fixture
+def large(spark, star, tmp_path) -> Warehouse:
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.create(star)
+    return warehouse
+
+
+def as_feed(sales):
+    fields = (f"string({name}) AS {name}" for name in SALES.key)
+    return sales.selectExpr(*fields, "'77' AS quantite", "'1' AS montant", "1 AS lot", "timestamp(0) AS recu_le")
+
+
+def test_retracting_a_small_lot_does_not_shuffle_the_table(spark, settings, sales, large):
+    load(large, SALES, as_feed(sales.where("client_id = 1")))
+    with settings(NO_BROADCAST), traffic(spark) as moved:
+        fates = retract_lot(large, SALES, sales, 1)
+    assert [row.action for row in fates.collect()] == ["restored"] * 2
+    assert sorted(large.sales.collect()) == sorted(sales.collect()) and 0 < moved["shuffled"] < STORED / 10

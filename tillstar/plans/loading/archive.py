@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.measures import money_sum, unit_sum
+from tillstar.operators.key_filter import KeyFilter
 from tillstar.operators.merging import keep_greatest
-from tillstar.operators.sizing import broadcast_if_small
 from tillstar.schema import LOT, SALES, TableSpec
 from tillstar.sources.audit import ArchivedLot, new_run_id
 from tillstar.sources.files import Drafts, Location
@@ -49,7 +49,7 @@ def retract_lot(warehouse: Warehouse, spec: TableSpec, opening: DataFrame, lot:
         keys = materialize(audit.read_archived(undone).select(key).distinct())
         others = audit.read_archived(entry for entry in in_force if entry.lot != lot)
         versions = others.unionByName(opening.select(spec.columns), allowMissingColumns=True)
-        latest = keep_greatest(versions.join(broadcast_if_small(keys), key, "left_semi"), key, [LOT, "run"])
+        latest = keep_greatest(KeyFilter(keys, key, like=versions).matching(versions), key, [LOT, "run"])
         found = latest.selectExpr(*spec.columns, f"if({LOT} > {lot}, 'kept', 'restored') AS action", LOT)
         fates = materialize(keys.join(found, key, "left").fillna("deleted", ["action"]))
 

@@ -167,7 +167,7 @@ def retract_sales_lot(spark: SparkSession, data_dir: str, lot: int = 3) -> DataF
     warehouse = Warehouse.scratch_copy(spark, data)
     load(warehouse, SALES, data.feed(SALES))
     fates, table = archive.retract_lot(warehouse, SALES, data.sales, lot), warehouse.table(SALES)
-    now = fates.join(table.read(table.partitions_of(fates)), list(SALES.key), "left")
+    now = fates.join(table.candidates(fates), list(SALES.key), "left")
     return now.select(*SALES.key, "action", *SALES.attributes, "source_lot")
 
 

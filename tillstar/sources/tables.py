@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillstar.operators.key_filter import KeyFilter
 from tillstar.operators.merging import keep_greatest
 from tillstar.operators.sizing import broadcast_if_small, fits_broadcast
 from tillstar.sources.files import Location
@@ -89,6 +90,17 @@ class Table:
         """All rows, or those of some partitions. A table that does not exist yet has none."""
         return self._read(self._current(), partitions)
 
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share key and partition with one of the given rows, and perhaps a few others.
+
+        Join to these rather than to the table, and the rest of it is not shuffled.
+        """
+        base = self._current()
+        late = rows.where(F.expr(base.partitioning).cast("string").isin(*base.writes))
+        late = materialize(late.select([name for name in self.schema.names if name in rows.columns]))
+        stored = self._read(base, self.partitions_of(late))
+        return KeyFilter(late, self.key, like=stored).candidates(stored)
+
     def create(self, rows: DataFrame | None = None) -> bool:
         """Create the table, empty or filled, unless it exists. Says whether it was created."""
         base = self._current()
@@ -214,19 +226,18 @@ class Table:
             stored = self._read(base, {*touched, *also_in}).select(*self.key, rank.alias("_old"), part.alias("_part"))
             # Even of a huge delivery, the rows that fall into stored partitions are often few enough to broadcast.
             late = sent if also_in or fits_broadcast(sent) else materialize(sent.where(part.isin(*base.writes)))
+            stored = stored if fits_broadcast(late) else KeyFilter(late, self.key).candidates(stored)
             rivals = stored.join(broadcast_if_small(late).withColumn("_new", rank), self.key)
             met = materialize(rivals.select(*self.key, "_part", wins.alias("_wins")))
 
             altered = {row[0] for row in met.where("_wins").select("_part").distinct().collect()}
             scattered = {name for name in touched if len(base.writes.get(name, [])) >= self.max_pieces}
-            winners, losers = (broadcast_if_small(met.where(outcome)) for outcome in ("_wins", "NOT _wins"))
-            fresh = sent.where("NOT _deleted").drop("_deleted").join(losers, self.key, "left_anti")
-            # Stored rows are shuffled only to gather a partition that has fallen into too many pieces.
-            gathered, kept = (
-                self._read(base, partitions).join(winners, self.key, "left_anti")
-                for partitions in (scattered, altered - scattered)
-            )
-            written = self._write(base, fresh.unionByName(gathered), kept) if touched else {}
+            winners, losers = (KeyFilter(met.where(outcome), self.key) for outcome in ("_wins", "NOT _wins"))
+            fresh = losers.without(sent.where("NOT _deleted").drop("_deleted"))
+            # Stored rows are shuffled only if they may be replaced, or to gather a partition of too many pieces.
+            gathered, kept = (self._read(base, partitions) for partitions in (scattered, altered - scattered))
+            moved = fresh.unionByName(winners.without(gathered)).unionByName(winners.cleared(kept))
+            written = self._write(base, moved, winners.others(kept)) if touched else {}
 
         writes = {name: pieces for name, pieces in base.writes.items() if name not in altered and name not in scattered}
         writes |= {name: writes.get(name, []) + pieces for name, pieces in written.items()}
