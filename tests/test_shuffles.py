@@ -11,6 +11,7 @@ from tillstar.plans.loading.archive import reconcile_sales, retract_lot
 from tillstar.plans.loading.load import load
 from tillstar.schema import SALES, TABLES
 from tillstar.sources.files import Location
+from tillstar.sources.published import PublishedStar
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Snapshot
 
@@ -73,3 +74,11 @@ def test_retracting_a_small_lot_does_not_shuffle_the_table(spark, settings, sale
         fates = retract_lot(large, SALES, sales, 1)
     assert [row.action for row in fates.collect()] == ["restored"] * 2
     assert sorted(large.sales.collect()) == sorted(sales.collect()) and 0 < moved["shuffled"] < STORED / 10
+
+
+def test_publishing_sales_that_lie_by_day_needs_no_shuffle(spark, settings, sales, large, tmp_path):
+    published = PublishedStar(Location(spark, tmp_path / "tables"))
+    with settings(NO_BROADCAST), traffic(spark) as moved:
+        published.replace_with(large)
+    assert sorted(published.sales.collect()) == sorted(sales.collect())
+    assert moved["wrote"] > STORED and moved["shuffled"] == 0

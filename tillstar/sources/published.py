@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillstar.functions.dates import month_start
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.schema import SALES, TABLES, TableSpec
 from tillstar.session import for_each
 from tillstar.sources.files import Drafts, Location
@@ -31,10 +32,13 @@ def publish(target: Location, fill: Callable[[Location], None]) -> None:
         (edition / _MARKER).write_text("")
 
 
-def write_by_month(sales: DataFrame, folder: Location) -> None:
-    """One `month_start=<first day>` folder per month. Without any rows, an empty file keeps the columns."""
+def write_by_month(sales: DataFrame, folder: Location, arranged: bool = False) -> None:
+    """One `month_start=<first day>` folder per month. Without any rows, an empty file keeps the columns.
+
+    Sales that are `arranged` lie by day or month already, and are not shuffled again.
+    """
     dated = sales.select("*", month_start())
-    dated.hint("rebalance", "month_start").write.parquet(folder.uri, partitionBy="month_start")
+    (dated if arranged else dated.hint("rebalance", "month_start")).write.parquet(folder.uri, partitionBy="month_start")
     if not folder.names():
         dated.limit(0).write.parquet(folder.uri, mode="append")
 
@@ -57,7 +61,8 @@ class PublishedStar(Star):
 
         def write(spec: TableSpec, edition: Location) -> None:
             if spec is SALES:
-                write_by_month(now.sales, edition / spec.name)
+                # A small table is gathered all the same, for the sake of fewer files.
+                write_by_month(now.sales, edition / spec.name, star.sales_lie_by_date and not fits_broadcast(now.sales))
             else:
                 now.read(spec).write.parquet((edition / spec.name).uri)
 

@@ -21,6 +21,11 @@ class Star(ABC):
     def sales(self) -> DataFrame:
         return self.read(SALES)
 
+    @property
+    def sales_lie_by_date(self) -> bool:
+        """Whether it is known that no file of the sales spans two months."""
+        return False
+
     @property
     def products(self) -> DataFrame:
         return self.read(PRODUCTS)

@@ -75,6 +75,11 @@ class Table:
     def marks(self) -> Marks:
         return self._current().marks
 
+    @property
+    def stored_partitioning(self) -> str:
+        """The partitioning that the table was created with."""
+        return self._current().partitioning
+
     def partitions(self) -> list[str]:
         return sorted(self._current().writes)
 

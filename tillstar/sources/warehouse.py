@@ -13,7 +13,7 @@ from tillstar.sources.audit import AuditTrail
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import scratch_location
 from tillstar.sources.star import Star
-from tillstar.sources.tables import BY_DAY, UNPARTITIONED, Table, by_hash
+from tillstar.sources.tables import BY_DAY, BY_MONTH, UNPARTITIONED, Table, by_hash
 
 
 class Warehouse(Star):
@@ -55,6 +55,10 @@ class Warehouse(Star):
         created = run_together(self.spark, [partial(create_table, spec) for spec in specs])
         return [spec.name for spec, is_new in zip(specs, created) if is_new]
 
+    @property
+    def sales_lie_by_date(self) -> bool:
+        return self.table(SALES).stored_partitioning in (BY_DAY, BY_MONTH)
+
     def table(self, spec: TableSpec) -> Table:
         return self._tables[spec.name]
 
