@@ -14,6 +14,7 @@ from tillstar.sources.files import Location
 from tillstar.sources.published import PublishedStar
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Snapshot
+from tillstar.streaming.dashboards import TrendingProducts
 
 STORED = 20_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -82,3 +83,11 @@ def test_publishing_sales_that_lie_by_day_needs_no_shuffle(spark, settings, sale
         published.replace_with(large)
     assert sorted(published.sales.collect()) == sorted(sales.collect())
     assert moved["wrote"] > STORED and moved["shuffled"] == 0
+
+
+def test_a_batch_writes_each_window_count_once(spark, settings, tiny, tmp_path):
+    trending = TrendingProducts(Location(spark, tmp_path / "trending"), tiny, days=20)
+    with settings(NO_BROADCAST), traffic(spark) as moved:
+        trending.apply(as_feed(tiny.sales), 0)
+    assert [row.purchases for row in trending.read().collect()] == [1] * 40
+    assert 40 < moved["wrote"] < 80

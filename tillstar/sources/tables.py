@@ -115,13 +115,20 @@ class Table:
         return True
 
     def overwrite(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, marks: Marks | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        marks: Marks | None = None,
+        arranged: bool = False,
     ) -> None:
-        """Replace the whole table, or the given partitions, by the rows."""
+        """Replace the whole table, or the given partitions, by the rows.
+
+        Rows that are `arranged` lie by partition already, and are not shuffled again.
+        """
         base = self._current()
         replaced = base.writes if partitions is None else partitions
         kept = {part: writes for part, writes in base.writes.items() if part not in replaced}
-        written = self._write(base, rows)
+        written = self._write(base, *([rows.limit(0), rows.selectExpr(*self._typed())] if arranged else [rows]))
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
         self._publish(base, kept | written, marks)

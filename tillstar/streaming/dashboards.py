@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions.measures import MONEY, money_sum, row_count, unit_sum
 from tillstar.operators.joins import join_summary
+from tillstar.operators.key_filter import KeyFilter
 from tillstar.operators.ranking import top_per_group
 from tillstar.operators.screening import valid_rows
-from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.sizing import tasks_for
 from tillstar.schema import ARRIVAL, SALES
 from tillstar.sources.files import Location
 from tillstar.sources.scratch import materialize
@@ -65,7 +68,7 @@ class TrendingProducts(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         keys = materialize(valid_rows(batch, SALES, self.star.known_keys(SALES)).select(*SALES.key).distinct())
-        new = materialize(keys.join(self.seen.read(self.seen.partitions_of(keys)), list(SALES.key), "left_anti"))
+        new = materialize(KeyFilter(materialize(self.seen.candidates(keys)), SALES.key).without(keys))
         if new.isEmpty():
             return
         # Counted first, remembered last: a repeated batch finds either the same new keys or none.
@@ -74,16 +77,19 @@ class TrendingProducts(LiveTable):
         self.seen.upsert(new)
 
     def _add_to_windows(self, new: DataFrame, batch_id: int) -> None:
-        additions = materialize(
-            new.groupBy("date_id", "produit_id")
-            .agg(row_count("purchases"))
-            .selectExpr("*", f"explode(sequence(0, {self.days - 1})) AS back")
-            .selectExpr("date_sub(date_id, back) AS window_start", "produit_id", "purchases")
+        """Write the windows that the new sales fall in afresh. One shuffle both sums and arranges their counts."""
+        daily = materialize(new.groupBy("date_id", "produit_id").agg(row_count("purchases")))
+        additions = daily.selectExpr("*", f"explode(sequence(0, {self.days - 1})) AS back").selectExpr(
+            "date_sub(date_id, back) AS window_start", "produit_id", "purchases"
         )
-        windows = self.counts.read(self.counts.partitions_of(additions))
-        before = windows.join(broadcast_if_small(additions), self.counts.key, "left_semi")
-        totals = before.unionByName(additions).groupBy(self.counts.key).agg(unit_sum("purchases", "purchases"))
-        self.counts.upsert(totals, marks={"batch": batch_id})
+        windows = self.counts.partitions_of(additions)
+        before = self.counts.read(windows)
+        tasks = tasks_for(daily, before.count() + self.days * daily.count())
+        # Cut by product, so that even a few windows keep all tasks busy.
+        piece = F.pmod(F.xxhash64("produit_id"), ceil(2 * tasks / len(windows)))
+        rows = before.unionByName(additions).withColumn("piece", piece).repartition(tasks, "window_start", "piece")
+        totals = rows.groupBy(*self.counts.key, "piece").agg(unit_sum("purchases", "purchases"))
+        self.counts.overwrite(totals, windows, {"batch": batch_id}, arranged=True)
 
     def read(self) -> DataFrame:
         order = [F.desc("purchases"), "produit_id"]
