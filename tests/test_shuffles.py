@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 
 from tillstar import Warehouse
+from tillstar.operators.screening import triage
 from tillstar.plans.loading.archive import reconcile_sales, retract_lot
 from tillstar.plans.loading.load import load
 from tillstar.schema import SALES, TABLES
@@ -91,3 +92,10 @@ def test_a_batch_writes_each_window_count_once(spark, settings, tiny, tmp_path):
         trending.apply(as_feed(tiny.sales), 0)
     assert [row.purchases for row in trending.read().collect()] == [1] * 40
     assert 40 < moved["wrote"] < 80
+
+
+def test_a_few_repeated_keys_do_not_make_triage_write_the_feed_twice(spark, settings, sales):
+    feed = as_feed(sales.union(sales.where("client_id < 50")))
+    with settings(NO_BROADCAST), traffic(spark) as moved:
+        verdicts = dict(triage(feed, SALES, {}).groupBy("verdict").count().collect())
+    assert verdicts == {"valid": STORED - 100, "duplicated": 200} and STORED < moved["wrote"] < 1.1 * STORED
