@@ -10,6 +10,7 @@ from tillstar import Warehouse
 from tillstar.operators.screening import triage
 from tillstar.plans.loading.archive import reconcile_sales, retract_lot
 from tillstar.plans.loading.load import load
+from tillstar.plans.loading.refresh import refresh
 from tillstar.schema import SALES, TABLES
 from tillstar.sources.files import Location
 from tillstar.sources.published import PublishedStar
@@ -99,3 +100,9 @@ def test_a_few_repeated_keys_do_not_make_triage_write_the_feed_twice(spark, sett
     with settings(NO_BROADCAST), traffic(spark) as moved:
         verdicts = dict(triage(feed, SALES, {}).groupBy("verdict").count().collect())
     assert verdicts == {"valid": STORED - 100, "duplicated": 200} and STORED < moved["wrote"] < 1.1 * STORED
+
+
+def test_a_refresh_counts_the_table_without_shuffling_it(spark, settings, sales, large):
+    with settings(NO_BROADCAST), traffic(spark) as moved:
+        counts = refresh(large, {SALES: as_feed(sales.where("client_id = 1"))})
+    assert counts.collect() == [("ventes", 1, 2, 0, 2, STORED)] and 0 < moved["shuffled"] < STORED / 10
