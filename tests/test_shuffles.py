@@ -11,7 +11,8 @@ from tillstar.operators.screening import triage
 from tillstar.plans.loading.archive import reconcile_sales, retract_lot
 from tillstar.plans.loading.load import load
 from tillstar.plans.loading.refresh import refresh
-from tillstar.schema import SALES, TABLES
+from tillstar.plans.reporting.publishing import export_wide_sales
+from tillstar.schema import CUSTOMERS, SALES, TABLES
 from tillstar.sources.files import Location
 from tillstar.sources.published import PublishedStar
 from tillstar.sources.scratch import materialize
@@ -106,3 +107,12 @@ def test_a_refresh_counts_the_table_without_shuffling_it(spark, settings, sales,
     with settings(NO_BROADCAST), traffic(spark) as moved:
         counts = refresh(large, {SALES: as_feed(sales.where("client_id = 1"))})
     assert counts.collect() == [("ventes", 1, 2, 0, 2, STORED)] and 0 < moved["shuffled"] < STORED / 10
+
+
+def test_an_export_does_not_shuffle_the_attributes_that_it_broadcasts(spark, tiny, sales, tmp_path):
+    town = "concat(sha2(string(id), 512), sha2(string(-id), 384)) AS ville"
+    customers = spark.range(STORED // 2).selectExpr("id AS client_id", "30 AS age", town, "'VIP' AS categorie_client")
+    star = Snapshot({spec: tiny.read(spec) for spec in TABLES} | {SALES: sales, CUSTOMERS: materialize(customers)})
+    with traffic(spark) as moved:
+        exported = export_wide_sales(star, Location(spark, tmp_path / "export"))
+    assert exported.count() == STORED and 0 < moved["bytes"] < 40 * STORED

@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import month_start
 from tillstar.functions.measures import age_band
 from tillstar.operators.joins import join_dimensions
+from tillstar.operators.sizing import fits_broadcast, tasks_for
 from tillstar.plans.reporting import reports
 from tillstar.schema import SALES
 from tillstar.session import run_together
@@ -19,25 +21,30 @@ from tillstar.sources.star import Star
 
 
 def wide_sales(star: Star) -> DataFrame:
-    """Each sale whose four references exist, with their attributes beside it."""
-    customers = star.customers.withColumn("tranche_age", age_band())
+    """Each sale whose four references exist, with their attributes beside it, in ranges of month and product.
+
+    The sales are arranged while they are narrow: attributes that can be broadcast are never shuffled.
+    """
     attributes = {
         "date_id": star.calendar.select("date_id", "annee", "mois"),
+        "client_id": star.customers.selectExpr("client_id", "categorie_client", "age", "ville AS client_ville"),
         "produit_id": star.products,
-        "client_id": customers.selectExpr("client_id", "categorie_client", "tranche_age", "ville AS client_ville"),
         "magasin_id": star.stores.selectExpr("magasin_id", "region", "ville AS magasin_ville"),
     }
-    return join_dimensions(star.sales, attributes).select(
+    sales, small = star.sales, {key: rows for key, rows in attributes.items() if fits_broadcast(rows)}
+    narrow = join_dimensions(sales, {key: rows for key, rows in attributes.items() if key not in small})
+    ranged = narrow.repartitionByRange(tasks_for(sales, sales.count()), month_start(), "produit_id", "client_id")
+    return join_dimensions(ranged, small).select(
         *SALES.columns,
         *["annee", "mois", "designation", "categorie", "fournisseur"],
         (F.col("quantite") * F.col("prix_ht")).alias("list_value"),
-        *["categorie_client", "tranche_age", "client_ville", "region", "magasin_ville"],
+        *["categorie_client", age_band().alias("tranche_age"), "client_ville", "region", "magasin_ville"],
     )
 
 
 def export_wide_sales(star: Star, target: Location) -> DataFrame:
     """Publish `wide_sales` as a plain Parquet folder by month, in place of any earlier export, and read it back."""
-    publish(target, partial(write_by_month, wide_sales(star)))
+    publish(target, lambda edition: write_by_month(wide_sales(star), edition, arranged=True))
     return target.spark.read.parquet(target.uri).drop("month_start")
 
 
