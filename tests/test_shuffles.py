@@ -18,6 +18,7 @@ from tillstar.sources.published import PublishedStar
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Snapshot
 from tillstar.streaming.dashboards import TrendingProducts
+from tillstar.streaming.upserts import StreamingUpsert
 
 STORED = 20_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -116,3 +117,13 @@ def test_an_export_does_not_shuffle_the_attributes_that_it_broadcasts(spark, tin
     with traffic(spark) as moved:
         exported = export_wide_sales(star, Location(spark, tmp_path / "export"))
     assert exported.count() == STORED and 0 < moved["bytes"] < 40 * STORED
+
+
+@pytest.mark.parametrize("corrected", [2, 3000])
+def test_a_streamed_batch_shuffles_only_the_stored_rows_that_it_may_correct(spark, settings, sales, large, corrected):
+    stream = StreamingUpsert(large, SALES)
+    sent = sales.where(f"client_id < {corrected // 2}").selectExpr(*SALES.key, "77 AS quantite", "montant")
+    with settings(NO_BROADCAST), traffic(spark) as moved:
+        stream.table.upsert_greatest(sent.selectExpr("*", "timestamp(0) AS recu_le"), ["recu_le"])
+    assert sorted(large.sales.collect()) == sorted(sales.where(f"client_id >= {corrected // 2}").union(sent).collect())
+    assert 0 < moved["shuffled"] < 8 * corrected + STORED / 10
