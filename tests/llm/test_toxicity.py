@@ -5,8 +5,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, awkward_rows, prose, with_clashing_columns
+from tests.test_shuffles import traffic
 from tillstar.llm import toxicity
 from tillstar.llm.learning import labelled_texts
+from tillstar.llm.packets import deal, unpack
 from tillstar.llm.toxicity import fit_toxicity
 from tillstar.llm.words import Words
 
@@ -132,3 +134,36 @@ def test_scores_from_many_shards_equal_those_of_the_model_in_memory(spark, docs,
         assert [row.doc_id for row in found] == [row.doc_id for row in expected]
         assert [row.score for row in found] == pytest.approx([row.score for row in expected], abs=1e-6)
     assert "models" not in vars(sharded)
+
+
+@pytest.mark.parametrize("common", [0, 300])
+def test_the_rows_that_scoring_shuffles_do_not_multiply_with_the_shards(spark, docs, model, monkeypatch, common):
+    monkeypatch.setattr(toxicity, "_BIGRAMS_PER_SHARD", model.bigrams.count() // 12)
+    monkeypatch.setattr(toxicity, "_COMMON_BIGRAMS", common, raising=False)
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(awkward_rows(), DOCUMENTS))
+    with traffic(spark) as moved:
+        found = model.scores(rows)
+    expected = rows.select("doc_id", model.score("text").alias("score"))
+    found, expected = (side.orderBy("doc_id", "score").collect() for side in (found, expected))
+    assert [row.doc_id for row in found] == [row.doc_id for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected], abs=1e-9)
+    assert 0 < moved["shuffled"] < 3 * len(found)
+
+
+def test_ordinary_texts_get_their_label_without_a_shuffle(spark, settings):
+    words = "transform(sequence(1, 500), n -> hash(id, n)) AS words"
+    texts = spark.range(3000).selectExpr("nullif(id, 7) AS doc_id", words)
+    known = spark.range(2950).selectExpr("id AS doc_id", "int(id % 50 = 0) AS label")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), traffic(spark) as moved:
+        found = toxicity._with_labels(texts, known).collect()
+    assert sorted((row.doc_id, row.label) for row in found) == [(n, int(n % 50 == 0)) for n in range(2950) if n != 7]
+    assert 0 < moved["bytes"] < 3000 * 500
+
+
+@pytest.mark.parametrize("shards", [1, 7, 256, 1000])
+@pytest.mark.parametrize("keys", [[0], [5, 2**62, 5, -3], range(0, 70_000, 7)])
+def test_packets_give_back_their_records_and_keep_equal_keys_together(shards, keys):
+    keys = np.array(keys, np.int64)
+    packets = [unpack(packet, 2) for packet in deal(shards, keys, -keys)["packet"]]
+    assert sorted(map(tuple, np.hstack(packets).T)) == sorted(zip(keys, -keys))
+    assert sum(len(set(packet[0])) for packet in packets) == len(set(keys))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from io import BytesIO
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
 PACKETS = "shard int, packet binary"
+# The number of shards, the packet's own, and the number of its records.
+_HEADER = Struct("<III")
 
 
 def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -24,36 +28,40 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(held)
 
 
-def deal(shards: int, keys: np.ndarray, *values: np.ndarray, rows: pa.Array | None = None) -> pa.RecordBatch:
+def deal(shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """Records of whole numbers as `PACKETS`, one per shard. Equal keys go to the same shard.
 
-    With `rows`, the last value is a place among them. Each packet then comes with just the `rows` that it refers to.
+    A packet's shard implies the remainders of its keys, so more shards do not make a record longer.
     """
-    order = np.argsort(keys)
-    homes = (keys[order].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32) % shards
-    homes = homes.astype(np.min_scalar_type(shards))
+    order = np.argsort(keys, kind="stable")
+    quotients, remainders = np.divmod(keys, shards)
+    homes = ((remainders + _turns(quotients, shards)) % shards)[order].astype(np.min_scalar_type(shards))
     sizes = np.bincount(homes)
-    filled, packets, referred = np.flatnonzero(sizes), [], []
-    for members in np.split(order[np.argsort(homes, kind="stable")], np.cumsum(sizes[filled]))[:-1]:
-        fields = np.stack([np.diff(keys[members], prepend=0), *(field[members] for field in values)]).astype("<i8")
-        if rows is not None:
-            used = np.bincount(fields[-1]) > 0
-            fields[-1] = np.cumsum(used)[fields[-1]] - 1
-            referred.append(np.flatnonzero(used))
+    filled, packets = np.flatnonzero(sizes), []
+    for home, members in zip(filled, np.split(order[np.argsort(homes, kind="stable")], np.cumsum(sizes[filled]))):
+        fields = np.stack([np.diff(quotients[members], prepend=0), *(field[members] for field in values)]).astype("<i8")
         # Steps between sorted keys are small, and bytes of the same weight compress best side by side.
-        planes = fields.view(np.uint8).reshape(len(fields), -1, 8).transpose(0, 2, 1)
-        packets.append(b"".join(zstandard.compress(plane.tobytes(), 1) for field in planes for plane in field))
-    columns = {"shard": pa.array(filled, pa.int32()), "packet": pa.array(packets, pa.binary())}
-    if rows is not None:
-        offsets = np.cumsum([0, *map(len, referred)], dtype=np.int32)
-        columns["rows"] = pa.ListArray.from_arrays(offsets, rows.take(np.concatenate(referred)))
-    return pa.record_batch(columns)
+        planes = fields.view(np.uint8).reshape(len(fields), -1, 8).transpose(0, 2, 1).reshape(8 * len(fields), -1)
+        used = planes.any(axis=1)
+        frames = (zstandard.compress(plane.tobytes(), 1) for plane in planes[used])
+        packets.append(b"".join([_HEADER.pack(shards, home, len(members)), np.packbits(used).tobytes(), *frames]))
+    return pa.record_batch({"shard": pa.array(filled, pa.int32()), "packet": pa.array(packets, pa.binary())})
 
 
 def unpack(packet: pa.Scalar, fields: int) -> np.ndarray:
     """The ascending keys of a packet, and each of its values, as the rows of a matrix."""
-    content = zstandard.ZstdDecompressor().stream_reader(packet.as_py(), read_across_frames=True).read()
-    planes = np.frombuffer(content, np.uint8).reshape(fields, 8, -1)
-    records = planes.transpose(0, 2, 1).copy().view("<i8").reshape(fields, -1)
-    records[0] = np.cumsum(records[0])
+    source = BytesIO(packet.as_py())
+    shards, home, size = _HEADER.unpack(source.read(_HEADER.size))
+    used = np.flatnonzero(np.unpackbits(np.frombuffer(source.read(fields), np.uint8)))
+    content = zstandard.ZstdDecompressor().stream_reader(source, read_across_frames=True).read()
+    digits = np.zeros((fields, size, 8), np.uint8)
+    digits[used // 8, :, used % 8] = np.frombuffer(content, np.uint8).reshape(len(used), size)
+    records = digits.view("<i8").reshape(fields, size)
+    quotients = np.cumsum(records[0])
+    records[0] = quotients * shards + (home - _turns(quotients, shards)) % shards
     return records
+
+
+def _turns(quotients: np.ndarray, shards: int) -> np.ndarray:
+    """By how many shards the keys of each quotient move on, so that no pattern in the keys fills one shard."""
+    return (quotients.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32).view(np.int64) % shards

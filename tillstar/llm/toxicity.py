@@ -6,8 +6,9 @@ each moves to its own count of an n-gram only as far as the evidence says that t
 to one class. Evidence is the number of different words seen before it, which copies of a document
 do not raise. Both models back off to continuation counts and, last, to one shared distribution.
 
-Every labelled document is counted. The bigrams stay in a Spark table: to be scored, those of a text
-are sent to the shard that holds their counts. Only the vocabulary, a row per stem, is broadcast.
+Every labelled document is counted, and the bigrams stay in a Spark table. Only the vocabulary, a row
+per stem, and a bounded number of the commonest bigrams are broadcast. A text is first scored by those
+alone. Its other bigrams go to the shard that holds their counts, which corrects the score if it knows them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,13 +44,15 @@ _LEAD_UNIT = 0.02
 _BOUNDARY = 0
 _CLASSES = ("ordinary", "toxic")
 _COMMONEST_FIRST = [("count", "descending"), ("word", "ascending")]
+_COUNT = "ordinary_count + toxic_count"
 _MEASURES = [f"{name}_{measure}" for measure in ("count", "contexts") for name in _CLASSES]
-# No result depends on these: the words that a shard counts, the bigrams that it holds,
-# the bytes of text that it scores, and the bytes that are dealt to the shards at a time.
+# No result depends on these: the words that a shard counts, the bigrams that it holds, the bytes of text that it
+# scores, the bytes that are dealt to the shards at a time, and the bigrams that are broadcast.
 _COUNTED_PER_SHARD = 1_000_000
 _BIGRAMS_PER_SHARD = 1_000_000
 _SCORED_PER_SHARD = 128 * 2**20
 _DEALT_BYTES = 4 * 2**20
+_COMMON_BIGRAMS = 500_000
 
 
 class KneserNeyPair:
@@ -109,6 +112,14 @@ class KneserNeyPair:
         direct = self._discounted.take(np.where(self._bigrams[places] == keys, places, -1), axis=0)
         return direct + self._backoffs.take(context, axis=0) * self._unigrams.take(word, axis=0)
 
+    def gains(self, keys: np.ndarray) -> np.ndarray:
+        """By how much the toxic model's log-probability of each bigram exceeds the ordinary one's."""
+        ordinary, toxic = self.probabilities_by_key(keys).T
+        return np.log(toxic / ordinary)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        return self._bigrams[np.searchsorted(self._bigrams, keys)] == keys
+
     def log_likelihoods(self, texts: pa.Array) -> pa.StructArray:
         """Per text: `n_words`, and the mean log-probability of its words and its end under each model."""
         stream, bounds = _word_stream(texts, self.stem)
@@ -222,13 +233,22 @@ def _count_bigrams(docs: DataFrame, known: DataFrame, stem: int | None) -> DataF
     vocabulary = docs.sparkSession.sparkContext.broadcast(pd.Index(words["word"].to_numpy()))
     shards = int(words["count"].to_numpy().sum()) // _COUNTED_PER_SHARD + 1
 
-    labelled = hashed.join(known, "doc_id").select("label", "words")
+    labelled = _with_labels(hashed, known).select("label", "words")
     packets = map_batches(labelled, partial(_deal_labelled, vocabulary=vocabulary, shards=shards), PACKETS)
     packets = packets.repartition(shards, "shard").sortWithinPartitions("shard")
     returns = ", ".join(["context int", "word int", *(f"{name} long" for name in _MEASURES)])
     return map_batches(packets, partial(_count_shards, vocabulary=vocabulary), returns)
 
 
+def _with_labels(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The join of stored texts to their `label`. Most are ordinary, and are told so without being shuffled."""
+    texts = texts.where("doc_id IS NOT NULL")
+    unusual = materialize(texts.select("doc_id").join(known.where("label = 0").hint("merge"), "doc_id", "left_anti"))
+    suspects = KeyFilter(unusual, ["doc_id"])
+    ordinary = suspects.others(texts).withColumn("label", F.lit(0))
+    return ordinary.unionByName(suspects.candidates(texts).join(known.hint("merge"), "doc_id"))
+
+
 def _deal_labelled(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
     """Each bigram with a mark: its text's label, and the word before it reduced to one of 64.
 
@@ -283,65 +303,106 @@ def _fit_words(bigrams: DataFrame, stem: int | None) -> KneserNeyPair:
     return words.with_contexts(parts.groupBy("context").agg(*(F.sum(name).alias(name) for name in names)).toArrow())
 
 
+def _least_common_count(bigrams: DataFrame) -> int:
+    """The lowest count that no more than `_COMMON_BIGRAMS` bigrams reach."""
+    reached = 0
+    for count, n_bigrams in sorted(bigrams.groupBy(F.expr(_COUNT)).count().collect(), reverse=True):
+        reached += n_bigrams
+        if reached > _COMMON_BIGRAMS:
+            return count + 1
+    return 0
+
+
 def _leads(docs: DataFrame, words: KneserNeyPair, bigrams: DataFrame) -> DataFrame:
     """Per row: `doc_id`, the `length` of its text in bigrams, and the toxic model's `lead`, null without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-    texts = docs.select("doc_id", readable("text").alias("text"))
+    spark, is_common = docs.sparkSession, F.expr(_COUNT) >= _least_common_count(bigrams)
+    common = spark.sparkContext.broadcast(words.with_bigrams(bigrams.where(is_common).toArrow().to_batches()))
+    texts, rare = docs.select("doc_id", readable("text").alias("text")), bigrams.where(~is_common)
     n_bytes = texts.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     shards = max(bigrams.count() // _BIGRAMS_PER_SHARD, n_bytes // _SCORED_PER_SHARD) + 1
 
     def deal_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in gathered(batches, _DEALT_BYTES):
-            keys = _bigram_keys(shared.value.vocabulary, piece["context"].to_numpy(), piece["word"].to_numpy())
+        for piece in gathered(batches, 4 * _DEALT_BYTES):
+            keys = _bigram_keys(common.value.vocabulary, piece["context"].to_numpy(), piece["word"].to_numpy())
             yield deal(shards, keys, *(piece[name].to_numpy() for name in _MEASURES))
 
-    # A row goes by its id and a hash of its text, which are the same whenever a task is run again.
-    named = texts.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), "text")
-    row = named.schema["row"].dataType.simpleString()
-    asked = map_batches(named, partial(_deal_texts, words=shared, shards=shards), f"{PACKETS}, rows array<{row}>")
-    packets = map_batches(bigrams, deal_counts, PACKETS).unionByName(asked, allowMissingColumns=True)
-    packets = packets.repartition(shards, "shard").sortWithinPartitions("shard", F.isnotnull("rows"))
-    parts = map_batches(packets, partial(_score_shards, words=shared), f"row {row}, gain double, n long, ends long")
-    sums = parts.groupBy("row.doc_id", "row.hash").agg(*(F.sum(name).alias(name) for name in ("gain", "n", "ends")))
-    lead = F.when(F.col("n") > F.col("ends"), F.asinh(F.col("gain") / F.col("n") / _LEAD_UNIT))
-    # Every text ends once, so a row that came several times has as many ends.
-    distinct = sums.select("doc_id", F.expr("n div ends AS length"), lead.alias("lead"), "ends")
-    return materialize(distinct.withColumn("ends", F.expr("explode(sequence(1L, ends))")).drop("ends"))
+    returns = f"doc_id {dict(texts.dtypes)['doc_id']}, number long, length long, gain double, {PACKETS}"
+    folder = scratch_location(spark, "leads").uri
+    with scratch_step(spark):
+        # Texts and packets are written together, so their numbers agree even if a task is run again.
+        begun = materialize(map_batches(texts, partial(_deal_texts, common=common, shards=shards), returns))
+        asked = begun.where("shard IS NOT NULL").selectExpr("shard", "packet", "true AS asked")
+        packets = map_batches(rare, deal_counts, PACKETS).withColumn("asked", F.lit(False)).unionByName(asked)
+        packets = packets.repartition(shards, "shard").sortWithinPartitions("shard", "asked")
+        answers = map_batches(packets, partial(_score_shards, common=common, shards=shards), PACKETS)
+        corrections = map_batches(answers.repartition(shards, "shard"), _sum_answers, "number long, correction double")
+
+        rows = begun.where("number IS NOT NULL").join(corrections.hint("merge"), "number", "left")
+        lead = F.asinh((F.col("gain") + F.zeroifnull("correction")) / F.col("length") / _LEAD_UNIT)
+        rows.select("doc_id", "length", F.when(F.col("length") > 1, lead).alias("lead")).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
-def _deal_texts(batches: Iterator[pa.RecordBatch], words: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    """Each bigram with the place of its text among the `rows` that come with its packet."""
+def _deal_texts(batches: Iterator[pa.RecordBatch], common: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    """Per text a `number` and its `gain` by the common bigrams, and packets of the other bigrams with that number."""
+    models, first = common.value, TaskContext.get().partitionId() << 33
+    unknown = len(models.vocabulary)
 
     def hashed() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in spans(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-                lists = _word_lists(batch["text"][start:end], words.value.stem)
-                yield pa.record_batch([batch["row"][start:end], lists], names=["row", "words"])
+                lists = _word_lists(batch["text"][start:end], models.stem)
+                yield pa.record_batch([batch["doc_id"][start:end], lists], names=["doc_id", "words"])
 
     for texts in gathered(hashed(), _DEALT_BYTES):
-        lists, rows = texts["words"].combine_chunks(), texts["row"].combine_chunks()
-        stream = lists.flatten().to_numpy()
-        keys = _bigram_keys(words.value.vocabulary, np.roll(stream, 1), stream)
-        yield deal(shards, keys, pc.list_parent_indices(lists).to_numpy(), rows=rows)
-
-
-def _score_shards(batches: Iterator[pa.RecordBatch], words: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per text and shard: the toxic model's `gain` in log-probability over `n` bigrams, of which `ends` end a text."""
-    end = words.value.vocabulary.get_indexer([_BOUNDARY])[0] % (size := len(words.value.vocabulary) + 1)
-    for shard in _by_shard(batches):
-        held, models = [], None
-        for packet, rows in (pair for batch in shard for pair in zip(batch["packet"], batch["rows"])):
-            if not rows.is_valid:
-                held.append(pa.scalar(packet.as_py()))
-                continue
-            if models is None:
-                counts = (unpack(stored, 1 + len(_MEASURES)) for stored in held)
-                models = words.value.with_bigrams(_bigram_table(words.value.vocabulary, *piece) for piece in counts)
-            keys, places = unpack(packet, 2)
-            ordinary, toxic = models.probabilities_by_key(keys).T
-            gain, n = np.bincount(places, np.log(toxic / ordinary)), np.bincount(places)
-            ends = np.bincount(places[keys % size == end], minlength=len(n))
-            yield pa.record_batch([rows.values, gain, n, ends], names=["row", "gain", "n", "ends"])
+        lists = texts["words"].combine_chunks()
+        stream, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+        keys = _bigram_keys(models.vocabulary, np.roll(stream, 1), stream)
+        order = np.argsort(keys)
+        keys, owners = keys[order], owners[order]
+        rows = {"doc_id": texts["doc_id"], "number": first + np.arange(len(lists)), "length": np.bincount(owners)}
+        rows["gain"] = np.bincount(owners, models.gains(keys))
+        # No shard holds a bigram with an unknown word.
+        asked = ~models.holds(keys) & (np.maximum(*np.divmod(keys, unknown + 1)) < unknown)
+        packets = deal(shards, keys[asked], first + owners[asked])
+        yield from pa.concat_tables([pa.table(rows), pa.table(packets)], promote_options="default").to_batches()
+        first += len(lists)
+
+
+def _score_shards(batches: Iterator[pa.RecordBatch], common: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    """Packets that hold, by the number of a text, what its gain lacks for the bigrams that were taken as never seen."""
+
+    def corrections() -> Iterator[pa.RecordBatch]:
+        for shard in _by_shard(batches):
+            held, models = [], None
+            for packet, asked in (pair for batch in shard for pair in zip(batch["packet"], batch["asked"])):
+                if not asked.as_py():
+                    held.append(pa.scalar(packet.as_py()))
+                    continue
+                if models is None:
+                    counts = (unpack(stored, 1 + len(_MEASURES)) for stored in held)
+                    models = common.value.with_bigrams(_bigram_table(common.value.vocabulary, *part) for part in counts)
+                records = unpack(packet, 2)
+                keys, numbers = records[:, models.holds(records[0])]
+                yield _per_number(numbers, models.gains(keys) - common.value.gains(keys))
+
+    for found in gathered(corrections(), _DEALT_BYTES):
+        yield deal(shards, found["number"].to_numpy(), found["correction"].to_numpy().view(np.int64))
+
+
+def _sum_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the corrections of each text, a few packets at a time, so that memory follows the texts."""
+    sums = _per_number(np.empty(0, np.int64), np.empty(0))
+    singles = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+    for packets in gathered(singles, _DEALT_BYTES):
+        numbers, bits = np.hstack([unpack(packet, 2) for packet in packets["packet"]])
+        sums = _per_number(np.append(sums["number"], numbers), np.append(sums["correction"], bits.view(float)))
+    yield sums
+
+
+def _per_number(numbers: np.ndarray, corrections: np.ndarray) -> pa.RecordBatch:
+    distinct, places = np.unique(numbers, return_inverse=True)
+    return pa.record_batch({"number": distinct, "correction": np.bincount(places, corrections).astype(float)})
 
 
 def _by_class(table: pa.Table, measure: str) -> np.ndarray:
