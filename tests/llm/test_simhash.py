@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import DOCUMENTS, awkward_rows, prose, with_clashing_columns
@@ -115,3 +116,16 @@ def test_grouping_a_corpus_whose_index_would_fit_a_broadcast_still_shuffles_the_
     groups = simhash.near_duplicate_groups(spark.createDataFrame(rows[-20:], DOCUMENTS))
     (search,) = search_plans
     assert groups.count() == 20 and "Broadcast" not in search
+
+
+def test_grouping_broadcasts_nothing_but_the_crowded_segment_values(spark, rows, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, folder):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    groups = materialize(simhash.near_duplicate_groups(spark.createDataFrame(rows[-20:], DOCUMENTS)))
+    assert groups.count() == 20
+    assert re.findall(r"Broadcast\w+Join \[?(\w+)", "".join(plans)) == ["segment"]

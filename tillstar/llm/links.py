@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.batches import map_batches
 from tillstar.operators.components import connected_components
-from tillstar.operators.joins import join_counted
+from tillstar.operators.joins import merge_counted
 from tillstar.sources.scratch import materialize
 
 LINKS = "a long, b long"
@@ -61,10 +61,11 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
 
 def least_in_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """To a stored table with one row per `node`, add `least`: the least value of `own` in the node's group."""
-    linked = materialize(nodes.select("node", "own").join(linked_groups(links), "node"))
+    # Each of these tables may have a row per node, and a broadcast of one takes many times the size of its files.
+    linked = materialize(nodes.select("node", "own").join(linked_groups(links).hint("merge"), "node"))
     groups = materialize(linked.groupBy("component").agg(F.min("own").alias("least"), F.count("*").alias("size")))
-    named = join_counted(linked, groups, ["component"], "size").select("node", "least")
-    return nodes.join(named, "node", "left").withColumn("least", F.coalesce("least", "own"))
+    named = merge_counted(linked, groups, ["component"], "size").select("node", "least")
+    return nodes.join(named.hint("merge"), "node", "left").withColumn("least", F.coalesce("least", "own"))
 
 
 def _merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tillstar.llm.batches import map_batches, map_texts, spans
 from tillstar.llm.links import LINKS, least_in_group, star_batch
-from tillstar.operators.joins import join_counted
+from tillstar.operators.joins import join_counted, merge_counted
 from tillstar.operators.ranking import top_per_group
 from tillstar.operators.sizing import shuffle_width
 from tillstar.sources.scratch import materialize
@@ -53,7 +53,7 @@ def near_duplicate_groups(
     """
     prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     lowest = _least_in_group(prints, F.col("doc_id"), max_distance, block_size)
-    return join_counted(prints, lowest, ["fingerprint"], "copies").selectExpr(
+    return merge_counted(prints, lowest, ["fingerprint"], "copies").selectExpr(
         "doc_id", "fingerprint", "least AS component_id"
     )
 

@@ -26,7 +26,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
+    """Up to a row per node, at every step, so it is never broadcast."""
+    return edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest").hint("merge")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
