@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillstar import Warehouse
 from tillstar.operators.screening import triage
@@ -56,6 +57,30 @@ def test_reconciling_writes_no_row_for_a_key_that_agrees(spark, sales, tmp_path)
     assert 0 < moved["wrote"] < 20
 
 
+def test_reconciling_sorts_no_rows_even_if_keys_repeat_or_are_null(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, folder):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, folder)
+
+    def side(*rows):
+        made = spark.createDataFrame(rows, "client_id long, quantite int, amount int, lot int, run string")
+        key = ("DATE'2021-03-04' AS date_id", "'P' AS produit_id", "'M' AS magasin_id")
+        return made.selectExpr("*", *key, "CAST(amount AS decimal(12, 2)) AS montant")
+
+    opening = side((1, 1, 10, 0, ""), (1, 1, 10, 0, ""), (None, None, None, 0, ""), (2, 2, 5, 0, ""), (3, 1, 7, 0, ""))
+    archived = side((1, 9, 90, 1, "c"), (1, None, 30, 2, "b"), (1, 4, 40, 2, "a"))
+    repeated = [(2, 1, 99, 0, ""), (2, 2, None, 0, ""), (2, 2, 6, 0, ""), (2, None, 100, 0, "")]
+    closing = side((1, None, 30, 0, ""), (None, None, None, 0, ""), (4, None, None, 0, ""), *repeated)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    found = reconcile_sales(opening, archived, closing, Location(spark, tmp_path / "findings"))
+    listed = sorted(found.mismatches.select("client_id", "expected", "found").collect())
+    assert listed == [(2, (2, 5), (2, 6)), (3, (1, 7), None), (4, None, (None, None))]
+    assert found.months.drop("month_start").collect() == [(5, 32, 3, 160, 4, 150, 4, 36, 3)]
+    assert plans and "SortAggregate" not in "".join(plans)
+
+
 @pytest.fixture
 def star(tiny, sales) -> Snapshot:
     return Snapshot({spec: tiny.read(spec) for spec in TABLES} | {SALES: sales})

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
-from tillstar.functions.measures import money_sum, unit_sum
+from tillstar.functions.measures import money_sum, row_count, unit_sum
+from tillstar.operators.joins import join_summary
 from tillstar.operators.key_filter import KeyFilter
 from tillstar.operators.merging import keep_greatest
+from tillstar.operators.ranking import numbered
+from tillstar.operators.sizing import tasks_for
 from tillstar.schema import LOT, SALES, TableSpec
 from tillstar.sources.audit import ArchivedLot, new_run_id
 from tillstar.sources.files import Drafts, Location
@@ -74,48 +77,67 @@ def reconcile_sales(opening: DataFrame, archived: DataFrame, closing: DataFrame,
     else its opening row. Every key that is missing, unexpected or has other values is listed with
     the structs `expected` and `found`.
     """
-    values = "struct(quantite, montant)"
-    rows = (
-        archived.selectExpr(*SALES.columns, "'archived' AS side", LOT, "run")
-        .unionByName(opening.selectExpr(*SALES.columns, "'opening' AS side"), allowMissingColumns=True)
-        .unionByName(closing.selectExpr(*SALES.columns, "'closing' AS side"), allowMissingColumns=True)
-    )
-    per_side = [
-        F.expr(measure)
-        for side in ("opening", "archived")
-        for measure in (
-            f"count_if(side = '{side}') AS {side}_rows",
-            f"zeroifnull(sum(montant) FILTER (WHERE side = '{side}')) AS {side}_revenue",
-        )
-    ]
-    # A key has a row per side and lot, so nothing could be combined before the shuffle.
-    # After it, the leading hash spares the sort nearly all comparisons of whole keys.
-    keys = rows.repartition(*SALES.key).groupBy(F.xxhash64(*SALES.key), *SALES.key).agg(
-        *per_side,
-        F.expr(f"max_by({values}, struct({LOT}, run)) FILTER (WHERE side != 'closing') AS expected"),
-        F.expr(f"max({values}) FILTER (WHERE side = 'closing') AS found"),
-    )
-    compared = keys.withColumn("differs", F.expr("NOT expected <=> found"))
-    mismatch = F.when(F.col("differs"), F.struct(*SALES.key, "expected", "found")).alias("mismatch")
-    # Keys that agree are summed up at once; only the others keep a row of their own.
-    subtotals = compared.groupBy(month_start(), mismatch).agg(
-        unit_sum("opening_rows", "opening_rows"),
-        money_sum("opening_revenue", "opening_revenue"),
-        unit_sum("archived_rows", "archived_rows"),
-        money_sum("archived_revenue", "archived_revenue"),
-        unit_sum("greatest(opening_rows + archived_rows - 1, 0)", "replaced_rows"),
-        money_sum("opening_revenue + archived_revenue - zeroifnull(expected.montant)", "replaced_revenue"),
-        F.count("found").alias("closing_rows"),
-        money_sum("found.montant", "closing_revenue"),
-        F.count_if("differs").alias("mismatched_keys"),
-    )
-    totals = [(money_sum if name.endswith("revenue") else unit_sum)(name, name) for name in subtotals.columns[2:]]
 
     def fill(draft: Location) -> None:
-        stored = materialize(subtotals)
-        stored.where("mismatch IS NOT NULL").select("mismatch.*").write.parquet((draft / "mismatches").uri)
-        stored.groupBy("month_start").agg(*totals).write.parquet((draft / "months").uri)
+        versions = materialize(archived.select(*SALES.columns, LOT, "run"))
+        mismatch = F.when(F.col("differs"), F.struct(*SALES.key, "expected", "found")).alias("mismatch")
+        # Keys that agree are summed up at once; only the others keep a row of their own.
+        keys = _compare_keys(opening, versions, closing).groupBy(month_start(), mismatch)
+        subtotals = materialize(keys.agg(F.count_if("is_found").alias("closing_rows"), money_sum("found_montant")))
+        subtotals.where("mismatch IS NOT NULL").select("mismatch.*").write.parquet((draft / "mismatches").uri)
+        _month_totals(opening, versions, subtotals).write.parquet((draft / "months").uri)
 
     with scratch_step(target.spark):
         target.create(fill)
     return Reconciliation(*(target.spark.read.parquet((target / name).uri) for name in ("months", "mismatches")))
+
+
+def _compare_keys(opening: DataFrame, archived: DataFrame, closing: DataFrame) -> DataFrame:
+    """Per sales key: the values `expected` and `found`, and whether one `differs` from the other.
+
+    Only numbers are aggregated. A struct or a text among them would make Spark sort all rows instead of hashing them.
+    """
+    lots = numbered(archived.select(LOT, "run").distinct(), [LOT, "run"], "precedence")
+    rows = (
+        join_summary(archived, F.broadcast(lots), [LOT, "run"])
+        .select(*SALES.columns, "precedence")
+        .unionByName(opening.selectExpr(*SALES.columns, "0 AS precedence"))
+        .unionByName(closing.select(*SALES.columns), allowMissingColumns=True)
+    )
+    # Should the table hold a key twice, the greater quantity counts, then the greater amount. Null is least.
+    greatness = "nvl(quantite, -3e9BD) * 1e11BD + nvl(montant, -1e10BD)"
+    tasks = tasks_for(rows, sum(side.count() for side in (opening, archived, closing)))
+    # A key has a row per side and lot, so nothing could be combined before the shuffle.
+    keys = rows.repartition(tasks, *SALES.key).groupBy(*SALES.key).agg(
+        F.expr("bool_or(precedence IS NOT NULL) AS is_expected"),
+        *(F.expr(f"max_by({name}, precedence) AS expected_{name}") for name in SALES.attributes),
+        F.expr("bool_or(precedence IS NULL) AS is_found"),
+        F.expr("max(quantite) FILTER (WHERE precedence IS NULL) AS found_quantite"),
+        F.expr(f"max_by(montant, {greatness}) FILTER (WHERE precedence IS NULL) AS found_montant"),
+    )
+    values = "if(is_{0}, struct({0}_quantite AS quantite, {0}_montant AS montant), NULL) AS {0}"
+    same = " AND ".join(f"expected_{name} <=> found_{name}" for name in SALES.attributes)
+    differs = f"NOT (is_expected AND is_found AND {same}) AS differs"
+    return keys.selectExpr("*", values.format("expected"), values.format("found"), differs)
+
+
+def _month_totals(opening: DataFrame, archived: DataFrame, subtotals: DataFrame) -> DataFrame:
+    """A month has replaced all that it opened with or gained, except the one row that is expected of each key."""
+    parts = subtotals.selectExpr(
+        "month_start",
+        "-if(mismatch IS NULL, closing_rows, int(mismatch.expected IS NOT NULL)) AS replaced_rows",
+        "-if(mismatch IS NULL, revenue, mismatch.expected.montant) AS replaced_revenue",
+        "closing_rows",
+        "revenue AS closing_revenue",
+        "int(mismatch IS NOT NULL) AS mismatched_keys",
+    )
+    for side, rows in {"opening": opening, "archived": archived}.items():
+        sums = rows.groupBy(month_start()).agg(row_count(f"{side}_rows"), money_sum(name=f"{side}_revenue"))
+        sums = sums.selectExpr("*", f"{side}_rows AS replaced_rows", f"{side}_revenue AS replaced_revenue")
+        parts = parts.unionByName(sums, allowMissingColumns=True)
+    totals = [
+        total(f"{side}_{measure}", f"{side}_{measure}")
+        for side in ("opening", "archived", "replaced", "closing")
+        for measure, total in (("rows", unit_sum), ("revenue", money_sum))
+    ]
+    return parts.groupBy("month_start").agg(*totals, unit_sum("mismatched_keys", "mismatched_keys"))
