@@ -19,6 +19,7 @@ from tillstar.sources.published import PublishedStar
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Snapshot
 from tillstar.streaming.dashboards import TrendingProducts
+from tillstar.streaming.replay import replay
 from tillstar.streaming.upserts import StreamingUpsert
 
 STORED = 20_000
@@ -152,3 +153,15 @@ def test_a_streamed_batch_shuffles_only_the_stored_rows_that_it_may_correct(spar
         stream.table.upsert_greatest(sent.selectExpr("*", "timestamp(0) AS recu_le"), ["recu_le"])
     assert sorted(large.sales.collect()) == sorted(sales.where(f"client_id >= {corrected // 2}").union(sent).collect())
     assert 0 < moved["shuffled"] < 8 * corrected + STORED / 10
+
+
+def test_a_replayed_span_that_lies_in_one_file_is_shared_among_tasks(spark, sales, large, monkeypatch):
+    stream, shares = StreamingUpsert(large, SALES), []
+
+    def count_shares(batch, batch_id):
+        tasks = batch.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        shares.extend(rows for _, rows in tasks.collect())
+
+    monkeypatch.setattr(stream, "apply", count_shares)
+    replay(stream, {SALES: materialize(as_feed(sales.crossJoin(spark.range(15))).coalesce(1))}, batches=1)
+    assert sum(shares) == 15 * STORED and max(shares) <= 10 * STORED

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tillstar.schema import ARRIVAL, TableSpec
 from tillstar.streaming.live import LiveTable, feed_schema, read_feed_stream
 
+# A span of time tends to lie in a few of a feed's files. As a file each, those would be cleaned by as few tasks.
+_ROWS_PER_FILE = 50_000
+
 
 def replay(live: LiveTable, feeds: Mapping[TableSpec, DataFrame], batches: int = 3) -> DataFrame:
     """Deliver the feeds in equal spans of arrival time, and return the table's final rows.
@@ -22,7 +25,8 @@ def replay(live: LiveTable, feeds: Mapping[TableSpec, DataFrame], batches: int =
     for start, end in pairwise(_cuts(list(feeds.values()), batches)):
         arrived = f"{ARRIVAL} >= timestamp_micros({start}) AND {ARRIVAL} < timestamp_micros({end})"
         for spec, feed in feeds.items():
-            feed.where(arrived).to(feed_schema(spec)).write.mode("append").parquet(inboxes[spec])
+            span = feed.where(arrived).to(feed_schema(spec))
+            span.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(inboxes[spec])
         streams = [read_feed_stream(live.folder.spark, inbox, spec) for spec, inbox in inboxes.items()]
         live.start(*streams).awaitTermination()
     return live.read()
