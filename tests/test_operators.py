@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import frame
+from tests.test_shuffles import traffic
 from tillstar import SALES
 from tillstar.operators import joins
 from tillstar.operators.components import connected_components
 from tillstar.operators.cooccurrence import count_together, frequent_sets
-from tillstar.operators.joins import join_dimension, sum_through
+from tillstar.operators.joins import join_dimension, merge_counted, sum_through
 from tillstar.operators.ranking import running_totals
 from tillstar.operators.screening import triage
 from tillstar.operators.similarity import minhash_candidates, probably_similar_sets, similar_sets
@@ -68,6 +69,19 @@ def test_a_large_dimension_is_joined_without_gathering_hot_or_null_keys(spark, s
         assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
 
 
+def test_hot_keys_are_found_without_fetching_those_of_every_partition(spark, settings):
+    partitions = 20
+    rows = spark.range(0, 60_000, numPartitions=16).selectExpr("id", "if(id % 2 = 0, 59999, id) AS k")
+    counts = spark.range(1, 60_000, 2, partitions).selectExpr("id AS k", "if(id = 59999, 30001, 1) AS copies")
+    with settings(UNAIDED):
+        with traffic(spark) as moved:
+            salted = merge_counted(rows, counts, ["k"], "copies")
+        plain = rows.join(counts, "k")
+        assert Counter(salted.collect()) == Counter(plain.collect())
+        assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
+    assert 0 < moved["fetched"] < partitions * joins.HOT_KEYS * 8
+
+
 def test_a_feed_that_is_one_third_copies_of_a_row_stays_spread(spark, settings, tiny):
     feed = spark.range(0, 30_000, numPartitions=16).selectExpr(
         *["'2021-01-05' AS date_id", "'7' AS produit_id", "string(if(id % 3 = 0, 1, id + 9)) AS client_id"],

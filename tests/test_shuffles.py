@@ -28,7 +28,10 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @contextmanager
 def traffic(spark):
-    """Once the block has ended: the rows that its jobs `shuffled` and that they `wrote`, and the shuffled `bytes`."""
+    """Once the block has ended: the rows that its jobs `shuffled` and that they `wrote`, and the shuffled `bytes`.
+
+    `fetched` is the bytes that their tasks sent back to the session.
+    """
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -40,6 +43,7 @@ def traffic(spark):
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
         moved.update(shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords(), bytes=stage.shuffleWriteBytes())
+        moved.update(fetched=stage.resultSize())
 
 
 @pytest.fixture
