@@ -14,6 +14,7 @@ from tillstar.plans.loading.load import load
 from tillstar.plans.loading.refresh import refresh
 from tillstar.plans.reporting.publishing import export_wide_sales
 from tillstar.schema import CUSTOMERS, SALES, TABLES
+from tillstar.sources.audit import ArchivedLot
 from tillstar.sources.files import Location
 from tillstar.sources.published import PublishedStar
 from tillstar.sources.scratch import materialize
@@ -30,7 +31,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 def traffic(spark):
     """Once the block has ended: the rows that its jobs `shuffled` and that they `wrote`, and the shuffled `bytes`.
 
-    `fetched` is the bytes that their tasks sent back to the session.
+    `fetched` is the bytes that their tasks sent back to the session, and `read` the rows that they scanned.
     """
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -43,7 +44,7 @@ def traffic(spark):
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
         moved.update(shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords(), bytes=stage.shuffleWriteBytes())
-        moved.update(fetched=stage.resultSize())
+        moved.update(fetched=stage.resultSize(), read=stage.inputRecords())
 
 
 @pytest.fixture
@@ -86,6 +87,44 @@ def test_reconciling_sorts_no_rows_even_if_keys_repeat_or_are_null(spark, tmp_pa
     assert plans and "SortAggregate" not in "".join(plans)
 
 
+def test_reconciling_reads_each_side_no_more_than_twice(spark, sales, tmp_path):
+    archived = materialize(sales.where("client_id = 1").selectExpr("*", "1 AS lot", "'first' AS run"))
+    with traffic(spark) as alone:
+        reconcile_sales(sales, archived, sales, Location(spark, tmp_path / "alone"))
+    assert 0 < alone["read"] < 4.1 * STORED
+
+    scopes = {"full": [], "gap": [ArchivedLot(1, "first")]}
+    with traffic(spark) as together:
+        reconcile_sales(sales, archived, sales, Location(spark, tmp_path / "together"), scopes)
+    assert 0 < together["read"] < 4.1 * STORED and together["shuffled"] < 2.1 * STORED
+
+
+def test_each_scope_is_reconciled_as_if_the_archive_lacked_its_lots(spark, tmp_path):
+    def side(*rows):
+        made = spark.createDataFrame(rows, "client_id long, month int, quantite int, lot int, run string")
+        key = ("make_date(2021, month, 4) AS date_id", "'P' AS produit_id", "'M' AS magasin_id")
+        return materialize(made.selectExpr("*", *key, "CAST(10 * quantite AS decimal(12, 2)) AS montant"))
+
+    opening = side((1, 3, 1, 0, ""), (1, 3, 1, 0, ""), (None, 3, None, 0, ""), (2, None, 2, 0, ""))
+    # The table lacks the only sale of May, so a scope without its lot has no such month.
+    archived = side((1, 3, 9, 1, "c"), (1, 3, None, 2, "b"), (1, 3, 4, 2, "a"), (5, 5, 1, 2, "b"), (6, 3, 1, 2, "b"))
+    closing = side((1, 3, None, 0, ""), (None, 3, None, 0, ""), (6, 3, 1, 0, ""), (6, 3, 1, 0, ""))
+    scopes = {
+        "gap": [ArchivedLot(2, "b"), ArchivedLot(3, "without rows")],
+        "no archive": [ArchivedLot(1, "c"), ArchivedLot(2, "a"), ArchivedLot(2, "b")],
+    }
+    together = reconcile_sales(opening, archived, closing, Location(spark, tmp_path / "together"), scopes)
+    for scope, rest in {"gap": archived.where("run != 'b'"), "no archive": archived.limit(0)}.items():
+        alone = reconcile_sales(opening, rest, closing, Location(spark, tmp_path / scope))
+        for joint, single in ((together.months, alone.months), (together.mismatches, alone.mismatches)):
+            assert Counter(joint.where(joint.scope == scope).drop("scope").collect()) == Counter(single.collect())
+    listed = sorted(together.mismatches.select("scope", "client_id").collect())
+    assert listed == [(scope, customer) for scope in scopes for customer in (1, 2, 6)]
+
+    empty = reconcile_sales(side(), side(), side(), Location(spark, tmp_path / "empty"), scopes)
+    assert empty.months.isEmpty() and empty.mismatches.isEmpty()
+
+
 @pytest.fixture
 def star(tiny, sales) -> Snapshot:
     return Snapshot({spec: tiny.read(spec) for spec in TABLES} | {SALES: sales})

reconcile_sales_archive: reconcile all scopes in one pass

Symptom: Each scope parsed the archive, counted all three sides, shuffled them by key and summed them by month again.
Evidence: With 5.8M stored sales and 2.8M feed rows, reconciling read 88.7M of the job's 136.3M rows and ran a 417 MB shuffle twice.
Fix: reconcile_sales takes the lots that each scope leaves out and answers all scopes from one shuffle; one table of monthly sums per lot also gives the lot order and the row count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2361 -> 2164 s, shuffle 11.78 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 6.78 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 453 -> 604 MB; at 6 GB of input CPU 14513 -> 10319 s, shuffle 92.89 -> 64.07 GB, spill 8.79 -> 4.63 GB, read 73.59 -> 54.17 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 2320 -> 1921 s, shuffle 11.55 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 6.59 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 470 -> 604 MB.

@@ -5,9 +5,10 @@ Both go by lots, so they are for a table that is not also fed by streams or file
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
@@ -20,11 +21,14 @@ from tillstar.operators.sizing import tasks_for
 from tillstar.schema import LOT, SALES, TableSpec
 from tillstar.sources.audit import ArchivedLot, new_run_id
 from tillstar.sources.files import Drafts, Location
-from tillstar.sources.scratch import materialize, scratch_step
+from tillstar.sources.scratch import detached, materialize, scratch_step
 from tillstar.sources.warehouse import Warehouse
 
 _RETRACTED = "retracted_lots"
 
+# For each name of a reconciliation, the archived lots that it leaves out.
+Scopes = Mapping[str, Collection[ArchivedLot]]
+
 
 def lots_in_force(warehouse: Warehouse, spec: TableSpec) -> list[ArchivedLot]:
     """The archived lots that have not been retracted."""
@@ -70,60 +74,88 @@ class Reconciliation:
     mismatches: DataFrame
 
 
-def reconcile_sales(opening: DataFrame, archived: DataFrame, closing: DataFrame, target: Location) -> Reconciliation:
+def reconcile_sales(
+    opening: DataFrame, archived: DataFrame, closing: DataFrame, target: Location, leaving_out: Scopes | None = None
+) -> Reconciliation:
     """Compare the sales table with its opening state plus the archived lots, and write the findings to a new folder.
 
     `archived` comes from `AuditTrail.read_archived`. A key should have its row of the highest lot,
     else its opening row. Every key that is missing, unexpected or has other values is listed with
     the structs `expected` and `found`.
+
+    `leaving_out` asks for several reconciliations in one pass, each as if the archive lacked some
+    lots. The findings then begin with the column `scope`, the name of their reconciliation.
     """
+    scopes, unasked = (leaving_out, []) if leaving_out else ({"full": []}, ["scope"])
 
     def fill(draft: Location) -> None:
         versions = materialize(archived.select(*SALES.columns, LOT, "run"))
-        mismatch = F.when(F.col("differs"), F.struct(*SALES.key, "expected", "found")).alias("mismatch")
+        inflows = materialize(_inflows(opening, versions))
+        mismatch = F.when(F.expr("NOT expected <=> found"), F.struct(*SALES.key, "expected", "found")).alias("mismatch")
         # Keys that agree are summed up at once; only the others keep a row of their own.
-        keys = _compare_keys(opening, versions, closing).groupBy(month_start(), mismatch)
-        subtotals = materialize(keys.agg(F.count_if("is_found").alias("closing_rows"), money_sum("found_montant")))
-        subtotals.where("mismatch IS NOT NULL").select("mismatch.*").write.parquet((draft / "mismatches").uri)
-        _month_totals(opening, versions, subtotals).write.parquet((draft / "months").uri)
+        keys = _compare_keys(opening, versions, closing, inflows, scopes).groupBy("scope", month_start(), mismatch)
+        subtotals = materialize(keys.agg(F.count("found").alias("closing_rows"), money_sum("found.montant")))
+        mismatches = subtotals.where("mismatch IS NOT NULL").select("scope", "mismatch.*")
+        mismatches.drop(*unasked).write.parquet((draft / "mismatches").uri)
+        _month_totals(inflows, subtotals, scopes).drop(*unasked).write.parquet((draft / "months").uri)
 
     with scratch_step(target.spark):
         target.create(fill)
     return Reconciliation(*(target.spark.read.parquet((target / name).uri) for name in ("months", "mismatches")))
 
 
-def _compare_keys(opening: DataFrame, archived: DataFrame, closing: DataFrame) -> DataFrame:
-    """Per sales key: the values `expected` and `found`, and whether one `differs` from the other.
+def _inflows(opening: DataFrame, archived: DataFrame) -> DataFrame:
+    """Per month, the `sales_rows` and `revenue` of the opening state and of each lot that `is_archived`."""
+    rows = archived.withColumn("is_archived", F.lit(True)).unionByName(
+        opening.selectExpr(*SALES.columns, "false AS is_archived"), allowMissingColumns=True
+    )
+    return rows.groupBy(month_start(), "is_archived", LOT, "run").agg(row_count(), money_sum())
+
+
+def _compare_keys(
+    opening: DataFrame, archived: DataFrame, closing: DataFrame, inflows: DataFrame, scopes: Scopes
+) -> DataFrame:
+    """Per scope and sales key: the values `expected` and `found`, null on a side that lacks the key.
 
     Only numbers are aggregated. A struct or a text among them would make Spark sort all rows instead of hashing them.
     """
-    lots = numbered(archived.select(LOT, "run").distinct(), [LOT, "run"], "precedence")
+    lots = detached(numbered(inflows.where("is_archived").select(LOT, "run").distinct(), [LOT, "run"], "precedence"))
+    ranks = {ArchivedLot(row[LOT], row.run): row.precedence for row in lots.collect()}
     rows = (
         join_summary(archived, F.broadcast(lots), [LOT, "run"])
         .select(*SALES.columns, "precedence")
         .unionByName(opening.selectExpr(*SALES.columns, "0 AS precedence"))
         .unionByName(closing.select(*SALES.columns), allowMissingColumns=True)
     )
+
+    def expected(left_out: Collection[ArchivedLot]) -> Column:
+        rank = F.when(~F.col("precedence").isin([ranks[lot] for lot in left_out if lot in ranks]), F.col("precedence"))
+        values = [F.max_by(name, rank).alias(name) for name in SALES.attributes]
+        return F.when(F.bool_or(rank.isNotNull()), F.struct(values))
+
     # Should the table hold a key twice, the greater quantity counts, then the greater amount. Null is least.
     greatness = "nvl(quantite, -3e9BD) * 1e11BD + nvl(montant, -1e10BD)"
-    tasks = tasks_for(rows, sum(side.count() for side in (opening, archived, closing)))
+    found = F.expr(f"""
+        CASE WHEN bool_or(precedence IS NULL) THEN struct(
+            max(quantite) FILTER (WHERE precedence IS NULL) AS quantite,
+            max_by(montant, {greatness}) FILTER (WHERE precedence IS NULL) AS montant)
+        END AS found""")
+    columns = {scope: f"expected_{number}" for number, scope in enumerate(scopes)}
+    # Each scope adds to what a task holds per key, so the task gets that many times fewer keys.
+    tasks = len(scopes) * tasks_for(rows, inflows.agg(unit_sum("sales_rows")).first()[0] + closing.count())
     # A key has a row per side and lot, so nothing could be combined before the shuffle.
     keys = rows.repartition(tasks, *SALES.key).groupBy(*SALES.key).agg(
-        F.expr("bool_or(precedence IS NOT NULL) AS is_expected"),
-        *(F.expr(f"max_by({name}, precedence) AS expected_{name}") for name in SALES.attributes),
-        F.expr("bool_or(precedence IS NULL) AS is_found"),
-        F.expr("max(quantite) FILTER (WHERE precedence IS NULL) AS found_quantite"),
-        F.expr(f"max_by(montant, {greatness}) FILTER (WHERE precedence IS NULL) AS found_montant"),
+        found, *(expected(scopes[scope]).alias(column) for scope, column in columns.items())
     )
-    values = "if(is_{0}, struct({0}_quantite AS quantite, {0}_montant AS montant), NULL) AS {0}"
-    same = " AND ".join(f"expected_{name} <=> found_{name}" for name in SALES.attributes)
-    differs = f"NOT (is_expected AND is_found AND {same}) AS differs"
-    return keys.selectExpr("*", values.format("expected"), values.format("found"), differs)
+    named = [F.col(column).alias(scope) for scope, column in columns.items()]
+    by_scope = keys.unpivot([*SALES.key, "found"], named, "scope", "expected")
+    return by_scope.where("expected IS NOT NULL OR found IS NOT NULL")
 
 
-def _month_totals(opening: DataFrame, archived: DataFrame, subtotals: DataFrame) -> DataFrame:
+def _month_totals(inflows: DataFrame, subtotals: DataFrame, scopes: Scopes) -> DataFrame:
     """A month has replaced all that it opened with or gained, except the one row that is expected of each key."""
     parts = subtotals.selectExpr(
+        "scope",
         "month_start",
         "-if(mismatch IS NULL, closing_rows, int(mismatch.expected IS NOT NULL)) AS replaced_rows",
         "-if(mismatch IS NULL, revenue, mismatch.expected.montant) AS replaced_revenue",
@@ -131,13 +163,24 @@ def _month_totals(opening: DataFrame, archived: DataFrame, subtotals: DataFrame)
         "revenue AS closing_revenue",
         "int(mismatch IS NOT NULL) AS mismatched_keys",
     )
-    for side, rows in {"opening": opening, "archived": archived}.items():
-        sums = rows.groupBy(month_start()).agg(row_count(f"{side}_rows"), money_sum(name=f"{side}_revenue"))
-        sums = sums.selectExpr("*", f"{side}_rows AS replaced_rows", f"{side}_revenue AS replaced_revenue")
+    for scope, left_out in scopes.items():
+        sums = inflows.withColumn("scope", F.lit(scope))
+        for lot, run in left_out:
+            sums = sums.where(~(F.col(LOT).eqNullSafe(lot) & F.col("run").eqNullSafe(run)))
+        sums = sums.selectExpr(
+            "scope",
+            "month_start",
+            "if(is_archived, 0, sales_rows) AS opening_rows",
+            "if(is_archived, 0, revenue) AS opening_revenue",
+            "if(is_archived, sales_rows, 0) AS archived_rows",
+            "if(is_archived, revenue, 0) AS archived_revenue",
+            "sales_rows AS replaced_rows",
+            "revenue AS replaced_revenue",
+        )
         parts = parts.unionByName(sums, allowMissingColumns=True)
     totals = [
         total(f"{side}_{measure}", f"{side}_{measure}")
         for side in ("opening", "archived", "replaced", "closing")
         for measure, total in (("rows", unit_sum), ("revenue", money_sum))
     ]
-    return parts.groupBy("month_start").agg(*totals, unit_sum("mismatched_keys", "mismatched_keys"))
+    return parts.groupBy("scope", "month_start").agg(*totals, unit_sum("mismatched_keys", "mismatched_keys"))

@@ -27,7 +27,7 @@ from tillstar.plans.quality.tables import control_totals, describe_tables
 from tillstar.plans.reporting.publishing import publish_reports
 from tillstar.schema import CALENDAR, CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, STORES, TableSpec
 from tillstar.session import run_together
-from tillstar.sources.audit import ArchivedLot, AuditTrail
+from tillstar.sources.audit import AuditTrail
 from tillstar.sources.csv_feeds import lots_of
 from tillstar.sources.database import Database
 from tillstar.sources.dataset import Dataset
@@ -177,13 +177,9 @@ def reconcile_sales_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch_copy(spark, data)
     load(warehouse, SALES, data.feed(SALES))
     lots, closing = archive.lots_in_force(warehouse, SALES), warehouse.sales
-
-    def months(scope: str, known: list[ArchivedLot]) -> DataFrame:
-        archived, target = warehouse.audit(SALES).read_archived(known), scratch_location(spark, "reconciliation")
-        found = archive.reconcile_sales(data.sales, archived, closing, target)
-        return found.months.select(F.lit(scope).alias("scope"), "*")
-
-    return months("full", lots).unionByName(months("gap", lots[:-1]))
+    archived, target = warehouse.audit(SALES).read_archived(lots), scratch_location(spark, "reconciliation")
+    leaving_out = {"full": [], "gap": lots[-1:]}
+    return archive.reconcile_sales(data.sales, archived, closing, target, leaving_out).months
 
 
 def read_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
