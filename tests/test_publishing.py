@@ -2,17 +2,23 @@
 
 import csv
 import re
+from datetime import date
 from decimal import Decimal
 
 import duckdb
 import pytest
 
-from tests.odd_tables import FEB, HEADER, JAN, at, frame
+from tests.odd_tables import FEB, HEADER, JAN, TINY, at, frame
 from tillstar import cli
 from tillstar.plans.analysis.customers import export_audience
 from tillstar.plans.quality.tables import count_repeated_keys
 from tillstar.plans.reporting import kpis, reports
-from tillstar.plans.reporting.publishing import create_report_views, export_wide_sales, standard_reports
+from tillstar.plans.reporting.publishing import (
+    create_report_views,
+    export_wide_sales,
+    publish_reports,
+    standard_reports,
+)
 from tillstar.schema import SALES, TABLES
 from tillstar.sources.dataset import open_star
 from tillstar.sources.files import Location
@@ -31,6 +37,26 @@ def test_reports_come_in_their_order_of_presentation(odd):
         assert positions == list(range(1, len(positions) + 1))
 
 
+@pytest.mark.parametrize(("threshold", "copies"), [("-1", 2), ("10m", 1), ("10m", 0)])
+def test_published_reports_equal_those_of_the_single_sales(spark, settings, tmp_path, threshold, copies):
+    # The 1st is listed twice, the 4th to the 7th are wrongly labelled, and the 8th is not listed.
+    labels = [(day, "January", 2021, 1) for day in (1, 1, 2, 3, None)]
+    labels += [(4, "March", 2021, 1), (5, "January", 2020, 1), (6, "January", 2021, 2), (7, None, None, None)]
+    calendar = [(day and date(2021, 1, day), day, 1, *month) for day, *month in labels]
+    sales = [
+        (day and date(2021, 1, day), product, 1, store, day if known else None, Decimal(day or 9) if known else None)
+        for day in (*range(1, 9), None)
+        for product, store, known in [("007", "S1", True), ("7", "S2", False), (None, "S1", True), ("8", None, True)]
+    ]
+    tables = TINY | {"dim_temps": calendar, "dim_produits": TINY["dim_produits"] * 2, "fact_ventes": sales * copies}
+    star = Snapshot({spec: frame(spark, tables[spec.extract], spec.schema) for spec in TABLES})
+    with settings({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        edition = publish_reports(star, Location(spark, tmp_path / "reports"))
+    for name, report in standard_reports(star).items():
+        published = spark.read.parquet((edition / name).uri)
+        assert (published.dtypes, published.collect()) == (report.dtypes, report.collect())
+
+
 def test_a_report_reads_only_its_columns_and_shuffles_the_sales_once(odd):
     plan = plan_of(reports.top_product_months(odd.sales, odd.products, odd.calendar))
     assert re.search(r"FileScan parquet \[date_id#\d+,produit_id#\d+,montant#\d+\]", plan)

@@ -12,7 +12,7 @@ from tillstar.operators.screening import triage
 from tillstar.plans.loading.archive import reconcile_sales, retract_lot
 from tillstar.plans.loading.load import load
 from tillstar.plans.loading.refresh import refresh
-from tillstar.plans.reporting.publishing import export_wide_sales
+from tillstar.plans.reporting.publishing import export_wide_sales, publish_reports
 from tillstar.schema import CUSTOMERS, SALES, TABLES
 from tillstar.sources.audit import ArchivedLot
 from tillstar.sources.files import Location
@@ -158,6 +158,12 @@ def test_publishing_sales_that_lie_by_day_needs_no_shuffle(spark, settings, sale
     assert moved["wrote"] > STORED and moved["shuffled"] == 0
 
 
+def test_the_published_reports_share_two_scans_of_the_sales(spark, star, tmp_path):
+    with traffic(spark) as moved:
+        edition = publish_reports(star, Location(spark, tmp_path / "reports"))
+    assert len(edition.names()) == 7 and 0 < moved["read"] < 2.1 * STORED
+
+
 def test_a_batch_writes_each_window_count_once(spark, settings, tiny, tmp_path):
     trending = TrendingProducts(Location(spark, tmp_path / "trending"), tiny, days=20)
     with settings(NO_BROADCAST), traffic(spark) as moved:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
-from tillstar.functions.measures import age_band
-from tillstar.operators.joins import join_dimensions
+from tillstar.functions.measures import age_band, row_count
+from tillstar.operators.joins import join_dimension, join_dimensions
 from tillstar.operators.sizing import fits_broadcast, tasks_for
 from tillstar.plans.reporting import reports
 from tillstar.schema import SALES
@@ -17,6 +17,7 @@ from tillstar.session import run_together
 from tillstar.sources.audit import new_run_id
 from tillstar.sources.files import Location
 from tillstar.sources.published import publish, write_by_month
+from tillstar.sources.scratch import materialize, scratch_step
 from tillstar.sources.star import Star
 
 
@@ -48,17 +49,42 @@ def export_wide_sales(star: Star, target: Location) -> DataFrame:
     return target.spark.read.parquet(target.uri).drop("month_start")
 
 
-def standard_reports(star: Star) -> dict[str, DataFrame]:
-    """The seven published reports by name, all over one state of the tables."""
+def _per_product_and_month(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Subtotals of the sales, each dated on the first day that the calendar puts in its month.
+
+    A date that the calendar lacks or repeats stands for itself, so a later join drops or repeats the same sales.
+    """
+    once = calendar.withColumn("copies", F.count("*").over(Window.partitionBy("date_id"))).where("copies = 1")
+    first_day = F.min("date_id").over(Window.partitionBy("annee", "mois", "mois_num"))
+    dated = join_dimension(sales, once.select("date_id", first_day.alias("first_day")), "date_id", "left")
+    months = dated.groupBy("produit_id", F.coalesce("first_day", "date_id").alias("date_id"))
+    return months.agg(*[F.sum(name).alias(name) for name in SALES.attributes], row_count())
+
+
+def _per_store_or_day(sales: DataFrame) -> DataFrame:
+    """A subtotal for each store and one for each day. The other key is null, so each join finds only its own kind."""
+    either = sales.groupingSets([["magasin_id"], ["date_id"]], "magasin_id", "date_id")
+    return either.agg(F.sum("montant").alias("montant"))
+
+
+def standard_reports(star: Star, share_subtotals: bool = False) -> dict[str, DataFrame]:
+    """The seven published reports by name, all over one state of the tables.
+
+    If all will be computed, `share_subtotals` sums the sales into working files first, and no report scans them again.
+    """
     now = star.snapshot()
+    by_product, by_store_or_day, counted_in = now.sales, now.sales, None
+    if share_subtotals:
+        by_product, counted_in = materialize(_per_product_and_month(now.sales, now.calendar)), "sales_rows"
+        by_store_or_day = materialize(_per_store_or_day(now.sales))
     return {
-        "top_product_months": reports.top_product_months(now.sales, now.products, now.calendar),
+        "top_product_months": reports.top_product_months(by_product, now.products, now.calendar),
         "customer_mix": reports.customer_mix(now.customers),
-        "revenue_by_region": reports.revenue_by_region(now.sales, now.stores),
-        "category_seasonality": reports.category_seasonality(now.sales, now.products, now.calendar),
-        "monthly_revenue": reports.monthly_revenue(now.sales, now.calendar),
-        "purchases_by_category": reports.purchases_by_category(now.sales, now.products),
-        "revenue_by_day_of_month": reports.revenue_by_day_of_month(now.sales, now.calendar),
+        "revenue_by_region": reports.revenue_by_region(by_store_or_day, now.stores),
+        "category_seasonality": reports.category_seasonality(by_product, now.products, now.calendar),
+        "monthly_revenue": reports.monthly_revenue(by_store_or_day, now.calendar),
+        "purchases_by_category": reports.purchases_by_category(by_product, now.products, counted_in),
+        "revenue_by_day_of_month": reports.revenue_by_day_of_month(by_store_or_day, now.calendar),
     }
 
 
@@ -72,12 +98,13 @@ def create_report_views(star: Star) -> None:
 
 def publish_reports(star: Star, folder: Location) -> Location:
     """Write a new edition of the reports under `folder`, all or none, and return where it is."""
-    named = standard_reports(star)
 
     def fill(draft: Location) -> None:
+        named = standard_reports(star, share_subtotals=True)
         writes = [partial(report.write.parquet, (draft / name).uri) for name, report in named.items()]
         run_together(folder.spark, writes)
 
     edition = folder / new_run_id()
-    edition.create(fill)
+    with scratch_step(folder.spark):
+        edition.create(fill)
     return edition

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_ordinal
-from tillstar.functions.measures import LIST_VALUE, MONEY, age_band, row_count
+from tillstar.functions.measures import LIST_VALUE, MONEY, age_band, row_count, unit_sum
 from tillstar.operators.joins import join_dimension, sum_through
 from tillstar.operators.ranking import ascending, descending, numbered, top
 
@@ -72,9 +72,13 @@ def monthly_revenue(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     return numbered(revenue, [ascending("annee"), ascending("mois_num"), ascending("mois")]).drop("mois_num")
 
 
-def purchases_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The number of sales rows per product category, largest first."""
-    per_product = sales.groupBy("produit_id").agg(row_count("nombre_achats"))
+def purchases_by_category(sales: DataFrame, products: DataFrame, counted_in: str | None = None) -> DataFrame:
+    """The number of sales rows per product category, largest first.
+
+    If the sales are subtotals, `counted_in` names the column that says how many rows each stands for.
+    """
+    count = unit_sum(counted_in, "nombre_achats") if counted_in else row_count("nombre_achats")
+    per_product = sales.groupBy("produit_id").agg(count)
     purchases = sum_through(per_product, products, "produit_id", ["categorie"], ["nombre_achats"])
     return numbered(purchases, [descending("nombre_achats"), ascending("categorie")])
 
